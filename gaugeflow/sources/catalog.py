@@ -56,12 +56,11 @@ class SignalCatalog:
 
     @classmethod
     def from_table(cls, table: DataFrame, **serial_settings) -> SignalCatalog:
-        """Load the catalog, ordering its signals by frame and bit."""
+        """Load the catalog. Its row order only sets the column order of wide tables."""
         signals = []
         for row in collect_bounded(table, MAX_SIGNALS, "the signal catalog"):
             choices = None if row.choices is None else dict(map(tuple, row.choices))
             signals.append(Signal(**{**row.asDict(), "choices": choices}))
-        signals.sort(key=lambda signal: (signal.frame_id, signal.start_bit, signal.signal_name))
         return cls(tuple(signals), **serial_settings)
 
     @property
