@@ -12,7 +12,7 @@ _PREFIXED_NUMBERS = {
     2: r"^0[bB]0*[01]{1,63}\z",
 }
 _DECIMAL_NUMBER = r"^(?:0|[1-9][0-9]{0,18})\z"
-_PREFIX_AND_HEX_PAIRS = r"(?s)^..(?:[0-9a-fA-F]{2}){0,8}\z"
+_PREFIX_AND_HEX_PAIRS = r"(?s)^..(?:\p{XDigit}\p{XDigit}){0,8}+\z"
 
 
 def frame_number(can_id: Column | str) -> Column:

@@ -11,7 +11,7 @@ from gaugeflow.learning.bundle import ModelBundle, fit_bundle
 from gaugeflow.learning.splits import Fractions, labelled_split_of
 from gaugeflow.operators import diagnosis
 from gaugeflow.operators.frames import decodable_frames, malformed_rows, parse_frames
-from gaugeflow.operators.resampling import Grid
+from gaugeflow.operators.resampling import Grid, LinkedPoints
 from gaugeflow.operators.uploads import check_headers, upload_rows
 from gaugeflow.session import checkpointed, run_together
 from gaugeflow.sources.catalog import SignalCatalog
@@ -33,17 +33,20 @@ class Diagnoser:
 
     def seconds(self, rows: DataFrame) -> DataFrame:
         """Return the model's unscaled features for every second of every log."""
-        return self._seconds(self._points(rows))
+        points = self._points(decodable_frames(parse_frames(rows), self.catalog))
+        return diagnosis.features_per_second(points, self.model.inputs)
 
     def logs(self, rows: DataFrame) -> DataFrame:
         """Return ``log_id, status, serial, n_seconds, fault_pct, verdict`` from all log rows."""
-        return self._judge(rows.select("log_id").distinct(), rows)
+        frames = decodable_frames(parse_frames(rows), self.catalog)
+        return self._judge(rows.select("log_id").distinct(), frames)
 
     def uploads(self, uploads: DataFrame) -> DataFrame:
         """Return ``upload_id, status, serial, fault_pct, verdict`` for whole CSV logs."""
         checked = check_headers(uploads)
         headers = checked.selectExpr("upload_id AS log_id", "header_status")
-        return self._judge(headers, _log_rows(checked, self.rows_per_upload)).selectExpr(
+        frames = _upload_frames(checked, self.catalog, self.rows_per_upload)
+        return self._judge(headers, frames).selectExpr(
             "log_id AS upload_id",
             "if(header_status = 'ok', status, header_status) AS status",
             "serial",
@@ -53,18 +56,18 @@ class Diagnoser:
 
     def malformed_upload_rows(self, uploads: DataFrame) -> DataFrame:
         """Return the rows that :meth:`uploads` passes over because they are malformed."""
-        return malformed_rows(parse_frames(upload_rows(check_headers(uploads), self.rows_per_upload)))
+        rows = upload_rows(check_headers(uploads), self.rows_per_upload)
+        return malformed_rows(parse_frames(rows))
 
-    def _points(self, rows: DataFrame) -> DataFrame:
-        return _stored_points(rows, self.catalog, self.model.inputs)
+    def _points(self, frames: DataFrame) -> LinkedPoints:
+        points = diagnosis.feature_points(frames, self.catalog, self.model.inputs)
+        return LinkedPoints.of(points, self.grid)
 
-    def _seconds(self, points: DataFrame) -> DataFrame:
-        return diagnosis.features_per_second(points, self.model.inputs, self.grid)
-
-    def _judge(self, logs: DataFrame, rows: DataFrame) -> DataFrame:
-        points = self._points(rows)
-        percentages = _percentages(self._seconds(points), self.model)
-        return diagnosis.judge_logs(logs, points, percentages, self.grid, self.threshold_pct)
+    def _judge(self, logs: DataFrame, frames: DataFrame) -> DataFrame:
+        points = self._points(frames)
+        seconds = diagnosis.features_per_second(points, self.model.inputs)
+        percentages = _percentages(seconds, self.model)
+        return diagnosis.judge_logs(logs, points, percentages, self.threshold_pct)
 
 
 @dataclass(frozen=True)
@@ -117,12 +120,12 @@ def retrain_fault_model(
     found_faulty, fault_pct`` under the new model for every upload that can be diagnosed.
     """
     features = diagnosis.catalog_features(catalog)
-    rows = _log_rows(check_headers(uploads), ROWS_PER_DIAGNOSIS)
+    frames = _upload_frames(check_headers(uploads), catalog, ROWS_PER_DIAGNOSIS)
     split = labelled_split_of("upload_id", F.expr("found_faulty IN (0, 1)"), fractions)
     labels = uploads.select(F.expr("upload_id AS log_id"), split.alias("split"), "found_faulty")
+    points = LinkedPoints.of(diagnosis.feature_points(frames, catalog, features))
     # A diagnosed log spans at most a day, which bounds the rows of one join key.
-    seconds = diagnosis.features_per_second(_stored_points(rows, catalog, features), features)
-    seconds = checkpointed(seconds.join(labels, "log_id"))
+    seconds = checkpointed(diagnosis.features_per_second(points, features).join(labels, "log_id"))
 
     # The seconds of a log are far from independent, hence a stronger penalty than the default.
     train = seconds.where("split = 'train'")
@@ -133,13 +136,10 @@ def retrain_fault_model(
     )
 
 
-def _log_rows(checked: DataFrame, max_rows: int) -> DataFrame:
-    return upload_rows(checked, max_rows).withColumnRenamed("upload_id", "log_id")
-
-
-def _stored_points(rows: DataFrame, catalog: SignalCatalog, features: list[str]) -> DataFrame:
-    frames = decodable_frames(parse_frames(rows), catalog)
-    return checkpointed(diagnosis.feature_points(frames, catalog, features))
+def _upload_frames(checked: DataFrame, catalog: SignalCatalog, max_rows: int) -> DataFrame:
+    rows = upload_rows(checked, max_rows).withColumnRenamed("upload_id", "log_id")
+    # The row limit bounds every log, so one shuffle by log can safely serve the next three steps.
+    return decodable_frames(parse_frames(rows), catalog).repartition("log_id")
 
 
 def _percentages(seconds: DataFrame, model: ModelBundle) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.frames import decodable_frames, parse_frames
-from gaugeflow.operators.resampling import Grid, overlong_logs
+from gaugeflow.operators.resampling import Grid, LinkedPoints
 from gaugeflow.operators.signals import decode_readings, regular_series, signal_points
 from gaugeflow.operators.uploads import check_headers, count_rows, upload_rows, with_body_digest
-from gaugeflow.session import checkpointed
 from gaugeflow.sources.catalog import SignalCatalog
 from gaugeflow.sources.files import append_new, read_whole_files, store
 
@@ -67,7 +66,7 @@ def resample_logs(
     rows: DataFrame, catalog: SignalCatalog, left_out_folder: str, grid: Grid = Grid()
 ) -> DataFrame:
     """Return the numeric signals on a regular grid, and list the logs left out for their span."""
-    points = checkpointed(signal_points(readings_of(rows, catalog)))
-    append_new(overlong_logs(points, grid), left_out_folder, ["log_id"])
+    points = LinkedPoints.of(signal_points(readings_of(rows, catalog)), grid)
+    append_new(points.overlong_logs(), left_out_folder, ["log_id"])
     logger.info("logs that span over %d ms are listed in %s", grid.max_span_ms, left_out_folder)
-    return regular_series(points, catalog, grid)
+    return regular_series(points, catalog)

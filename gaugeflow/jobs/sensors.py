@@ -79,15 +79,15 @@ def reencode(
     return _store(rewritten, folder).where(is_valid).drop("status")
 
 
-def publish(records: DataFrame, folder: str, schema: AvroSchema = WIDE_SCHEMA) -> DataFrame:
-    """Publish rows of ``message_id, device_id, event_time, sensors`` as binary messages.
+def publish(inspections: DataFrame, folder: str, schema: AvroSchema = WIDE_SCHEMA) -> DataFrame:
+    """Publish each inspection's device, time and sensors as a message with the inspection's id.
 
     ``<folder>/status=ok`` is a feed that the scoring jobs read. A record that does not fit the
     schema is listed under the reason as its status. Returns all messages of the feed.
     """
-    checked = fit_to_schema(records, "device_id", "event_time", "sensors", schema)
+    checked = fit_to_schema(inspections, "device_id", "inspected_at", "sensors", schema)
     messages = checked.select(
-        "message_id",
+        F.expr("inspection_id AS message_id"),
         F.current_timestamp().alias("publish_time"),
         F.when(F.isnull("misfit"), vector_payload("sensors", schema)).alias("payload"),
         F.expr("nvl(misfit, 'ok') AS status"),

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.numbers import is_complete
 from gaugeflow.learning.early_stopping import train_stepwise
 from gaugeflow.learning.kernel import KernelModel, fit_kernel_model
+from gaugeflow.learning.objectives import Objective
 from gaugeflow.learning.scoring import kernel_decision, with_decision
-from gaugeflow.learning.search import Budget, SearchResult, search
+from gaugeflow.learning.search import QUICK_SEARCH, Budget, SearchResult, Waves, search
 from gaugeflow.learning.splits import Fractions, split_of
 from gaugeflow.learning.tabular import Problem, TrainingSet
+from gaugeflow.operators.sensor_messages import WIDE_SCHEMA, sensor_names
 from gaugeflow.session import checkpointed, small_table
 from gaugeflow.sources import storage
 
@@ -25,11 +27,12 @@ def train_tabular(
     problem: Problem,
     models_folder: str,
     display_name: str,
-    objective: str | None = None,
+    objective: Objective | None = None,
     budget: Budget = Budget(),
+    waves: Waves = QUICK_SEARCH,
 ) -> SearchResult:
     """Search for the best model, and save it with its encodings and report under a name."""
-    result = search(TrainingSet.prepare(rows, problem), objective, budget)
+    result = search(TrainingSet.prepare(rows, problem), objective, budget, waves)
     result.best.model.save(rows.sparkSession, models_folder, display_name, result.report())
     return result
 
@@ -50,14 +53,15 @@ def train_until_stalled(
     )
 
 
-def labelled_vectors(rows: DataFrame, key: str, vector: str, label: str, width: int) -> DataFrame:
-    """Return ``key, vector, label`` for the rows with a complete vector and a label of 0 or 1."""
-    usable = rows.where(F.col(label).isin(0, 1) & is_complete(vector, width))
-    return usable.select(key, vector, label).toDF("key", "vector", "label")
+def sensor_examples(inspections: DataFrame) -> DataFrame:
+    """Return ``key, vector, label`` for the inspections with complete sensors and a 0/1 label."""
+    has_sensors = is_complete("sensors", len(sensor_names(WIDE_SCHEMA)))
+    usable = inspections.where(F.expr("faulty IN (0, 1)") & has_sensors)
+    return usable.selectExpr("inspection_id AS key", "sensors AS vector", "faulty AS label")
 
 
 def train_kernel(examples: DataFrame, folder: str, fractions: Fractions = Fractions()) -> DataFrame:
-    """Fit a kernel model to the training split of :func:`labelled_vectors` and save it.
+    """Fit a kernel model to the training split of :func:`sensor_examples` and save it.
 
     Returns ``key, split, label, decision, predicted``. The accuracy per split is logged and saved
     beside the model.
@@ -77,7 +81,7 @@ def train_kernel(examples: DataFrame, folder: str, fractions: Fractions = Fracti
 
 
 def train_kernel_for_serving(examples: DataFrame, folder: str) -> KernelModel:
-    """Tune a kernel model on a holdout, fit it to all :func:`labelled_vectors` and save it."""
+    """Tune a kernel model on a holdout, fit it to all :func:`sensor_examples` and save it."""
     is_validation = split_of("key", Fractions(0.8, 0.2, 0.0)) != "train"
     model = fit_kernel_model(examples.withColumn("is_validation", is_validation), refit_on_all=True)
     model.save(examples.sparkSession, folder)

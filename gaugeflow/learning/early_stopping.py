@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
 
+from gaugeflow.learning.objectives import Objective
 from gaugeflow.learning.tabular import ML_COLUMNS, TabularModel, TrainingSet
 
 # Keeps a row that the model is all but sure about from getting an unbounded working target.
@@ -39,7 +40,7 @@ def train_stepwise(
     """
 
     def measured(model: TabularModel) -> Step:
-        return Step(model, *training.evaluate(model, "log_loss", ("train", "validation")))
+        return Step(model, *training.evaluate(model, Objective("log_loss"), ("train", "validation")))
 
     curve = [measured(training.baseline)]
     failures = 0

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.skew import running_totals
 
 OBJECTIVES = ("log_loss", "roc_area", "pr_area", "precision_at_recall", "recall_at_precision")
-MINIMISED = ("log_loss", "rmse")
 PROBABILITY_FLOOR = 1e-15
 
 # Each sound row is beaten by the faulty rows above its score, and by half of those tied with it.
@@ -20,6 +21,21 @@ _ROC_AREA = (
 )
 
 
+@dataclass(frozen=True)
+class Objective:
+    """What a search optimises. ``at`` is the recall that ``precision_at_recall`` requires, or the
+    precision that ``recall_at_precision`` does."""
+
+    name: str
+    at: float = 0.5
+
+    def cost(self, value: float | None) -> float:
+        """Turn a value of this objective into a number that is lower for better models."""
+        if value is None:
+            return math.inf
+        return value if self.name in ("log_loss", "rmse") else -value
+
+
 def surprise(probability: str) -> str:
     """SQL for the log loss of a row whose true class was given ``probability``."""
     return f"-ln(greatest({probability}, {PROBABILITY_FLOOR}D))"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 import time
 import uuid
 from collections.abc import Sequence
@@ -18,7 +17,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.learning.objectives import MINIMISED, OBJECTIVES, binary_objectives
+from gaugeflow.learning.objectives import OBJECTIVES, Objective, binary_objectives
 from gaugeflow.learning.tabular import (
     CLASSIFIER_COLUMNS,
     ML_COLUMNS,
@@ -66,25 +65,26 @@ _FAMILIES = {
     ),
 }
 
+Waves = Sequence[Sequence[Candidate]]
+
 # Candidates from cheap to costly. Those of one wave are fitted at the same time.
-WAVES = (
+QUICK_SEARCH: Waves = (
     (
         Candidate("linear", {"regParam": 0.001}),
         Candidate("linear", {"regParam": 0.03}),
-        Candidate("forest", {"numTrees": 16, "maxDepth": 5}),
+        Candidate("forest", {"numTrees": 16, "maxDepth": 6}),
     ),
+)
+FULL_SEARCH: Waves = (
+    *QUICK_SEARCH,
     (
         Candidate("linear", {"regParam": 0.003, "elasticNetParam": 1.0}),
         Candidate("forest", {"numTrees": 30, "maxDepth": 8}),
-        Candidate("boosting", {"maxIter": 30, "maxDepth": 3, "stepSize": 0.3}),
-    ),
-    (
-        Candidate("forest", {"numTrees": 100, "maxDepth": 12}),
-        Candidate("boosting", {"maxIter": 100, "maxDepth": 5, "validationTol": 0.001}),
+        Candidate("boosting", {"maxIter": 25, "maxDepth": 3, "stepSize": 0.3}),
     ),
     (
-        Candidate("forest", {"numTrees": 300, "maxDepth": 14}),
-        Candidate("boosting", {"maxIter": 500, "maxDepth": 7, "validationTol": 0.0001}),
+        Candidate("forest", {"numTrees": 50, "maxDepth": 10}),
+        Candidate("boosting", {"maxIter": 50, "maxDepth": 4, "validationTol": 0.002}),
     ),
 )
 
@@ -93,15 +93,14 @@ WAVES = (
 class Budget:
     """How long a search may go on. A node is ``cores_per_node`` cores of the cluster.
 
-    With ``stop_early`` the search also ends after a wave whose trees do not beat the best other
-    model by the share ``min_gain``, since later waves only grow larger trees.
+    With ``stop_early`` the search also ends after a wave that does not improve on the best earlier
+    model by the share ``min_gain``.
     """
 
     node_hours: float = 8.0
     cores_per_node: int = 8
     stop_early: bool = True
-    min_waves: int = 1
-    min_gain: float = 0.005
+    min_gain: float = 0.01
 
     def nodes(self, spark: SparkSession) -> float:
         return spark.sparkContext.defaultParallelism / self.cores_per_node
@@ -120,7 +119,7 @@ class Trial:
 
 @dataclass(frozen=True)
 class SearchResult:
-    objective: str
+    objective: Objective
     trials: list[Trial]
     best: Trial
     stop_reason: str
@@ -128,7 +127,7 @@ class SearchResult:
 
     def report(self) -> dict:
         return {
-            "objective": self.objective,
+            "objective": self.objective.name,
             "candidate": self.best.candidate,
             "validation_value": self.best.validation_value,
             "test_value": self.best.test_value,
@@ -140,23 +139,21 @@ class SearchResult:
 
 def search(
     training: TrainingSet,
-    objective: str | None = None,
+    objective: Objective | None = None,
     budget: Budget = Budget(),
-    waves: Sequence[Sequence[Candidate]] = WAVES,
+    waves: Waves = QUICK_SEARCH,
 ) -> SearchResult:
     """Fit candidates on the training rows and choose the best on the validation rows.
 
     Test values are reported but decide nothing. Fits that outlast the budget are cancelled.
     """
     task = training.baseline.task
-    objective = objective or TASK_OBJECTIVES[task][0]
-    if objective not in TASK_OBJECTIVES[task]:
+    objective = objective or Objective(TASK_OBJECTIVES[task][0])
+    if objective.name not in TASK_OBJECTIVES[task]:
         raise ValueError(f"a {task} task is optimised for one of {TASK_OBJECTIVES[task]}")
 
     def cost(trial: Trial) -> float:
-        if trial.validation_value is None:
-            return math.inf
-        return trial.validation_value if objective in MINIMISED else -trial.validation_value
+        return objective.cost(trial.validation_value)
 
     nodes = budget.nodes(training.examples.sparkSession)
     started = time.monotonic()
@@ -166,15 +163,13 @@ def search(
     stop_reason = "all_tried" if training.is_learnable else "nothing_to_learn"
     for wave_no, wave in enumerate(waves if training.is_learnable else (), start=1):
         usable = [each for each in wave if (each.family, task) != ("boosting", "multiclass")]
+        to_beat = min(map(cost, trials))
         trials += _run_wave(training, objective, wave_no, usable, deadline)
         if time.monotonic() >= deadline:
             stop_reason = "budget_spent"
             break
-        trees = {each.name for each in usable if each.family != "linear"}
-        newest = min((cost(t) for t in trials if t.candidate in trees), default=math.inf)
-        others = min(cost(t) for t in trials if t.candidate not in trees)
-        has_gained = newest < others - budget.min_gain * abs(others)
-        if budget.stop_early and wave_no >= budget.min_waves and not has_gained:
+        has_gained = min(map(cost, trials)) < to_beat - budget.min_gain * abs(to_beat)
+        if budget.stop_early and not has_gained:
             stop_reason = "no_gain"
             break
 
@@ -186,7 +181,7 @@ def search(
 
 def _run_wave(
     training: TrainingSet,
-    objective: str,
+    objective: Objective,
     wave_no: int,
     candidates: Sequence[Candidate],
     deadline: float,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.names import clean_name, quoted
 from gaugeflow.functions.numbers import finite_sql, sigmoid
 from gaugeflow.learning.encoding import TableEncoder
-from gaugeflow.learning.objectives import OBJECTIVES, binary_objectives, surprise
+from gaugeflow.learning.objectives import OBJECTIVES, Objective, binary_objectives, surprise
 from gaugeflow.learning.splits import Fractions, labelled_split_of
 from gaugeflow.session import checkpointed, collect_bounded, run_together
 from gaugeflow.sources import storage
@@ -27,6 +27,11 @@ MAX_CLASSES = 1000
 ML_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
 CLASSIFIER_COLUMNS = {"rawPredictionCol": "_margins", "probabilityCol": "_probabilities"}
 
+_MEAN_ERRORS = {
+    "rmse": "sqrt(avg(pow(prediction - _label, 2)))",
+    "log_loss": f"avg({surprise('prediction[int(_label)]')})",
+}
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -162,17 +167,18 @@ class TrainingSet:
         return replace(self.baseline, fitted=fitted)
 
     def evaluate(
-        self, model: TabularModel, objective: str, splits: Sequence[str] = ("validation", "test")
+        self,
+        model: TabularModel,
+        objective: Objective,
+        splits: Sequence[str] = ("validation", "test"),
     ) -> list[float | None]:
         """Return the objective on each of ``splits``; None where it has no value."""
         predicted = model.predict_encoded(self.examples.where(F.col("split").isin(*splits)))
-        if objective == "rmse":
-            values = predicted.groupBy("split").agg(F.expr("sqrt(avg(pow(prediction - _label, 2)))"))
-        elif objective == "log_loss":
-            loss = surprise("prediction[int(_label)]")
-            values = predicted.groupBy("split").agg(F.expr(f"avg({loss})"))
+        if objective.name in _MEAN_ERRORS:
+            values = predicted.groupBy("split").agg(F.expr(_MEAN_ERRORS[objective.name]))
         else:
-            values = binary_objectives(as_scores(predicted), ["split"]).select("split", objective)
+            rated = binary_objectives(as_scores(predicted), ["split"], objective.at, objective.at)
+            values = rated.select("split", objective.name)
         by_split = dict(values.collect())
         return [by_split.get(split) for split in splits]
 

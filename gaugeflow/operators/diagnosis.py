@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.names import clean_name, clean_names, quoted
 from gaugeflow.functions.times import format_utc
-from gaugeflow.operators.resampling import Grid, first_points, resample
+from gaugeflow.operators.resampling import LinkedPoints, first_points
 from gaugeflow.operators.signals import decode_signals, drop_repeats, known_readings
 from gaugeflow.session import small_table
 from gaugeflow.sources.catalog import Signal, SignalCatalog
@@ -24,7 +24,7 @@ REPLY_FORMAT = "Probability of faulty ISO Board: %.2f %%"
 _BOUNDS_ONLY = -1
 _SERIAL = -2
 
-_ROUTE = "signal_no int, series int, labels array<string>"
+_ROUTE = "signal_no int, series int, codes array<bigint>"
 
 
 def catalog_features(catalog: SignalCatalog) -> list[str]:
@@ -42,7 +42,8 @@ def feature_points(frames: DataFrame, catalog: SignalCatalog, features: Sequence
     """Return the points of each feature, with its place in ``features`` as the series number.
 
     Repeated frames are dropped first. Two more series carry what else a diagnosis needs, so that
-    the frames are read only once: the log's first serial, and the times of all unused signals.
+    the frames are read only once: the times of all unused signals, and the log's first serial as a
+    point without a time.
     """
     routes = small_table(frames.sparkSession, list(_routes(catalog, features)), _ROUTE)
     readings = known_readings(decode_signals(drop_repeats(frames, catalog), catalog))
@@ -53,42 +54,46 @@ def feature_points(frames: DataFrame, catalog: SignalCatalog, features: Sequence
             "series",
             "row_no",
             f"if(series = {_SERIAL}, NULL, ms) AS ms",
-            "nvl2(labels, double(array_contains(labels, choice_label)), signal_value) AS value",
+            "nvl2(codes, double(array_contains(codes, choice_code)), signal_value) AS value",
         )
     )
 
 
 def _routes(catalog: SignalCatalog, features: Sequence[str]) -> Iterator[tuple]:
-    """Say which series each signal feeds and, for an indicator, which labels make it 1."""
+    """Say which series each signal feeds and, for an indicator, which codes make it 1."""
     places = {feature: place for place, feature in enumerate(features)}
     for signal_no, signal in enumerate(catalog.signals):
         if signal.frame_id == catalog.serial_frame_id:
             fed = {_SERIAL: None} if signal.signal_name == catalog.serial_signal else {}
         elif signal.is_choice:
-            labels = {place: _labels_named(signal, feature) for feature, place in places.items()}
-            fed = {place: found for place, found in labels.items() if found} or {_BOUNDS_ONLY: None}
+            found = {place: _indicated_codes(signal, feature) for feature, place in places.items()}
+            fed = {place: codes for place, codes in found.items() if codes} or {_BOUNDS_ONLY: None}
         else:
             fed = {places.get(clean_name(signal.signal_name), _BOUNDS_ONLY): None}
-        for series, labels in fed.items():
-            yield signal_no, series, labels
+        for series, codes in fed.items():
+            yield signal_no, series, codes
 
 
-def _labels_named(signal: Signal, feature: str) -> list[str]:
-    # A code without a choice is its own label, so the feature's last digits are candidates too.
-    codes = [sign + digits for digits in re.findall(r"\d+$", feature) for sign in ("", "-")]
-    candidates = [*signal.choices.values(), *codes]
-    return [x for x in candidates if clean_name(f"{signal.signal_name}_{x}") == feature]
+def _indicated_codes(signal: Signal, feature: str) -> list[int]:
+    # A code without a choice is its own label, so the feature's last digits may be a label too.
+    numbers = [sign + digits for digits in re.findall(r"\d+$", feature) for sign in ("", "-")]
+    return [
+        code
+        for label in dict.fromkeys([*signal.choices.values(), *numbers])
+        if clean_name(f"{signal.signal_name}_{label}") == feature
+        for code in signal.codes_of(label)
+    ]
 
 
-def features_per_second(points: DataFrame, features: Sequence[str], grid: Grid = Grid()) -> DataFrame:
-    """Turn stored :func:`feature_points` into ``log_id``, ``ts`` and a column per feature.
+def features_per_second(points: LinkedPoints, features: Sequence[str]) -> DataFrame:
+    """Turn linked :func:`feature_points` into ``log_id``, ``ts`` and a column per feature.
 
     There is a row for each grid point strictly after a log's earliest reading, through its
     latest. A feature that the log lacks is null.
     """
     columns = [f"max(if(series = {n}, value, NULL)) AS series{n}" for n in range(len(features))]
     return (
-        resample(points.where(f"series <> {_SERIAL}"), grid)
+        points.resample()
         .where("NOT is_first")
         .groupBy("log_id", "ms")
         .agg(F.timestamp_millis("ms").alias("ts"), *map(F.expr, columns))
@@ -106,10 +111,10 @@ def fault_percentages(scored_seconds: DataFrame) -> DataFrame:
 
 
 def judge_logs(
-    logs: DataFrame, points: DataFrame, percentages: DataFrame, grid: Grid, threshold_pct: float
+    logs: DataFrame, points: LinkedPoints, percentages: DataFrame, threshold_pct: float
 ) -> DataFrame:
     """Add ``status, serial, n_seconds, fault_pct, verdict`` to a table with a row per log."""
-    facts = points.groupBy("log_id").agg(
+    facts = points.block_ends().groupBy("log_id").agg(
         F.expr(f"try_cast(max(if(series = {_SERIAL}, value, NULL)) AS bigint) AS serial"),
         F.expr("max(ms) - min(ms) AS span_ms"),
     )
@@ -120,7 +125,7 @@ def judge_logs(
         .select(
             *logs.columns,
             F.expr(
-                f"""CASE WHEN span_ms > {grid.max_span_ms} THEN 'too_long'
+                f"""CASE WHEN span_ms > {points.grid.max_span_ms} THEN 'too_long'
                          WHEN n_seconds IS NULL THEN 'too_short'
                          ELSE 'ok' END AS status"""
             ),

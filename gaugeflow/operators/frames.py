@@ -53,7 +53,7 @@ def decodable_frames(parsed: DataFrame, catalog: SignalCatalog) -> DataFrame:
     catalog, on its keep list and long enough. ``word`` is the payload as a 64-bit number."""
     frames = (
         parsed.where("status = 'ok'")
-        .join(catalog.layouts(parsed.sparkSession), "frame_id")
+        .join(catalog.frame_table(parsed.sparkSession), "frame_id")
         .where("is_kept AND octet_length(digits) >= 2 * frame_bytes")
     )
     return evaluate_once(frames, word=payload_word("digits")).select(
@@ -64,7 +64,7 @@ def decodable_frames(parsed: DataFrame, catalog: SignalCatalog) -> DataFrame:
 def count_outcomes(parsed: DataFrame, catalog: SignalCatalog) -> DataFrame:
     """Count each log's rows by what becomes of them: decoded, or dropped and why."""
     return (
-        parsed.join(catalog.layouts(parsed.sparkSession), "frame_id", "left")
+        parsed.join(catalog.frame_table(parsed.sparkSession), "frame_id", "left")
         .groupBy("log_id", _outcome(catalog).alias("outcome"))
         .agg(F.count("*").alias("n_rows"))
     )
@@ -85,7 +85,7 @@ def unknown_ids(parsed: DataFrame, catalog: SignalCatalog) -> DataFrame:
     """Summarise the well-formed frames whose id the catalog lacks."""
     return (
         parsed.where("status = 'ok'")
-        .join(catalog.layouts(parsed.sparkSession), "frame_id", "left_anti")
+        .join(catalog.frame_table(parsed.sparkSession), "frame_id", "left_anti")
         .groupBy("frame_id")
         .agg(
             F.count("*").alias("n_frames"),

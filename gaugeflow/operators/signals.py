@@ -13,53 +13,39 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.can_text import swap_bytes
 from gaugeflow.functions.names import clean_names, feature_name
-from gaugeflow.operators.gaps import fill_linear
-from gaugeflow.operators.resampling import Grid, first_points, resample
+from gaugeflow.operators.alignment import align_series
+from gaugeflow.operators.columns import evaluate_once
+from gaugeflow.operators.resampling import LinkedPoints, first_points
+from gaugeflow.session import checkpointed
 from gaugeflow.sources.catalog import Signal, SignalCatalog
 
 # A log has at most one reading per signal and millisecond, which bounds the rows of a block.
-BLOCK_MS = 300_000
+BLOCK_MS = 60_000
 
 _NOT_MISSING = "signal_value IS NOT NULL OR choice_code IS NOT NULL"
 
-
-def _raw(field: str) -> str:
-    """SQL for the integer in a bit field: shifted to the top of the word, then down again."""
-    at_top = f"shiftleft(if({field}.is_big, swapped, word), {field}.bits_above)"
-    down = f"{at_top}, 64 - {field}.bit_length"
-    return f"if({field}.is_signed, shiftright({down}), shiftrightunsigned({down}))"
-
-
-def _raw_if_present(signal: str) -> str:
-    is_selected = f"{_raw(f'{signal}.selector')} = {signal}.selector_code"
-    return f"if({signal}.selector IS NULL OR {is_selected}, {_raw(f'{signal}.field')}, NULL)"
-
-
-def _float32(bits: str) -> str:
-    """SQL for the value of IEEE single-precision bits; null for NaN and the infinities."""
-    exponent = f"(shiftright({bits}, 23) & 255)"
-    significand = f"(({bits} & 8388607) + if({exponent} = 0, 0, 8388608))"
-    sign = f"(1 - 2 * (shiftright({bits}, 31) & 1))"
-    value = f"{sign} * {significand} * pow(2, greatest({exponent}, 1) - 150)"
-    return f"if({exponent} = 255, NULL, {value})"
-
-
-def _value(signal: str, raw: str) -> str:
-    number = f"if({raw} < 0 AND NOT {signal}.field.is_signed, {raw} + pow(2, 64), {raw})"
-    return f"""CASE WHEN {signal}.choices IS NOT NULL THEN NULL
-                    WHEN {signal}.is_float THEN {_float32(raw)}
-                    ELSE {number} * {signal}.factor + {signal}.offset END"""
-
-
-def _label(signal: str, raw: str) -> str:
-    label = f"nvl(try_element_at({signal}.choices, {raw}), string({raw}))"
-    return f"nvl2({signal}.choices, {label}, NULL)"
-
-
-def _with_layouts(frames: DataFrame, catalog: SignalCatalog) -> DataFrame:
-    return frames.withColumn("swapped", swap_bytes("word")).join(
-        catalog.layouts(frames.sparkSession), "frame_id"
-    )
+# A field is shifted to the top of the word and down again, which also extends its sign.
+_AT_TOP = "shiftleft(if(is_big, swapped, word), bits_above)"
+_RAW = "if(is_signed, shiftright(at_top, bits_unused), shiftrightunsigned(at_top, bits_unused))"
+# Spark cannot reinterpret bits, so a float is put together from its IEEE parts, which is exact.
+_VALUE = """
+    CASE WHEN choices IS NOT NULL OR is_float AND exponent = 255 THEN NULL
+         WHEN is_float THEN
+             if(raw & 2147483648 = 0, 1D, -1D)
+             * (raw & 8388607 | if(exponent = 0, 0, 8388608))
+             * pow(2, greatest(exponent, 1) - 150D)
+         ELSE (raw + if(raw < 0 AND NOT is_signed, pow(2, 64), 0D)) * value_factor + value_offset
+    END
+"""
+# The word with all bits cleared or unified that make no difference to its decoded values: those of
+# absent signals, the sign of a zero, the kind of a missing float, and which code gave a label.
+_CONTENT = """
+    aggregate(special_fields, word & plain_bits, (content, field) -> content | CASE
+        WHEN word & field.selector_bits <> field.selected OR word & field.magnitude = 0 THEN 0
+        WHEN word & field.exponent = field.exponent THEN field.exponent
+        ELSE nvl(try_element_at(field.aliases, word & field.bits), word & field.bits)
+    END)
+"""
 
 
 def decode_signals(frames: DataFrame, catalog: SignalCatalog) -> DataFrame:
@@ -68,22 +54,27 @@ def decode_signals(frames: DataFrame, catalog: SignalCatalog) -> DataFrame:
     A numeric signal has ``signal_value``, null if it is missing. A choice signal has
     ``choice_code`` and ``choice_label``; a code without a choice is its own label.
     """
-    return (
-        _with_layouts(frames, catalog)
-        .selectExpr("*", "explode(signals) AS signal")
-        .selectExpr("*", f"{_raw_if_present('signal')} AS raw")
-        .where("raw IS NOT NULL")
-        .selectExpr(
-            "log_id",
-            "row_no",
-            "frame_id",
-            "signal.signal_no",
-            "signal.name AS signal_name",
-            "ts",
-            f"{_value('signal', 'raw')} AS signal_value",
-            "nvl2(signal.choices, raw, NULL) AS choice_code",
-            f"{_label('signal', 'raw')} AS choice_label",
-        )
+    raws = (
+        frames.withColumn("swapped", swap_bytes("word"))
+        .join(catalog.signal_table(frames.sparkSession), "frame_id")
+        .where("word & selector_bits = selected")
+        .selectExpr("*", f"{_AT_TOP} AS at_top")
+        .selectExpr("*", f"{_RAW} AS raw")
+        .selectExpr("*", "shiftright(raw, 23) & 255 AS exponent")
+    )
+    decoded = evaluate_once(
+        raws, signal_value=F.expr(_VALUE), choice_code=F.expr("nvl2(choices, raw, NULL)")
+    )
+    return decoded.selectExpr(
+        "log_id",
+        "row_no",
+        "frame_id",
+        "signal_no",
+        "signal_name",
+        "ts",
+        "signal_value",
+        "choice_code",
+        "nvl(try_element_at(choices, choice_code), string(choice_code)) AS choice_label",
     )
 
 
@@ -120,27 +111,19 @@ def drop_repeats(
     """Keep the first of a log's frames that have the same id and decoded values.
 
     ``n_frames`` is the number of frames that the kept one stands for. A value that returns later
-    is a repeat too, unless ``compare_time`` is set. The decoded values are part of the grouping
-    key, so a long log spreads over all tasks and a frame that never changes shrinks before the
-    shuffle.
+    is a repeat too, unless ``compare_time`` is set. Nothing is decoded: payloads are reduced to a
+    word that is equal exactly when their values are. That word is part of the grouping key, so a
+    long log spreads over all tasks and a frame that never changes shrinks before the shuffle.
     """
-    places = range(catalog.most_signals_in_a_frame)
-    values = [f"{_value(f'signal{n}', f'raw{n}')} AS value{n}" for n in places]
-    labels = [f"{_label(f'signal{n}', f'raw{n}')} AS label{n}" for n in places]
-    decoded = (
-        _with_layouts(frames, catalog)
-        .selectExpr("*", *[f"get(signals, {n}) AS signal{n}" for n in places])
-        .selectExpr("*", *[f"{_raw_if_present(f'signal{n}')} AS raw{n}" for n in places])
-        .selectExpr("log_id", "frame_id", "row_no", "ts AS frame_ts", "word", *values, *labels)
-    )
-    content = [f"{part}{n}" for part in ("value", "label") for n in places]
+    keys = ["log_id", "frame_id", "word", *(["frame_ts"] if compare_time else [])]
     return (
-        decoded.groupBy("log_id", "frame_id", *content, *(["frame_ts"] if compare_time else []))
+        frames.join(catalog.frame_table(frames.sparkSession), "frame_id")
+        .selectExpr("log_id", "frame_id", "row_no", "ts AS frame_ts", f"{_CONTENT} AS word")
+        .groupBy(keys)
         .agg(
-            F.min("row_no").alias("row_no"),
-            F.min_by("frame_ts", "row_no").alias("ts"),
-            F.min("word").alias("word"),
-            F.count("*").alias("n_frames"),
+            F.expr("min(row_no) AS row_no"),
+            F.expr("min_by(frame_ts, row_no) AS ts"),
+            F.expr("count(*) AS n_frames"),
         )
         .select("log_id", "row_no", "frame_id", "ts", "word", "n_frames")
     )
@@ -152,27 +135,23 @@ def merge_wide(readings: DataFrame, catalog: SignalCatalog) -> DataFrame:
     A signal's column holds its first reading of that millisecond that is not missing.
     """
     signals = catalog.reading_signals
-    names = clean_names(signal.signal_name for signal in signals.values())
-    columns = [
-        (_choice_label(signal, f"signal{n}") if signal.is_choice else F.expr(f"signal{n}"))
-        for n, signal in signals.items()
-    ]
-    merged = _first_per_millisecond(readings, signals)
-    return merged.select("log_id", F.timestamp_millis("ms"), *columns).toDF("log_id", "ts", *names)
-
-
-def _first_per_millisecond(readings: DataFrame, signals: dict[int, Signal]) -> DataFrame:
+    names = clean_names(["log_id", "ts", *[signal.signal_name for signal in signals.values()]])
     # Codes stand in for labels, because text in an aggregation buffer would force a sort.
     firsts = [
-        f"min_by({'choice_code' if signal.is_choice else 'signal_value'}, "
-        f"if(signal_no = {n}, row_no, NULL)) AS signal{n}"
-        for n, signal in signals.items()
+        _labelled(_first_of(signal_no, "choice_code"), signal)
+        if signal.is_choice
+        else _first_of(signal_no, "signal_value")
+        for signal_no, signal in signals.items()
     ]
-    return known_readings(readings).groupBy("log_id", "ms").agg(*map(F.expr, firsts))
+    merged = known_readings(readings).groupBy("log_id", F.timestamp_millis("ms")).agg(*firsts)
+    return merged.toDF(*names)
+
+
+def _first_of(signal_no: int, column: str) -> Column:
+    return F.expr(f"min_by({column}, if(signal_no = {signal_no}, row_no, NULL))")
 
 
-def _choice_label(signal: Signal, code_column: str) -> Column:
-    code = F.col(code_column)
+def _labelled(code: Column, signal: Signal) -> Column:
     choices = F.create_map(*map(F.lit, chain(*signal.choices.items()))).cast("map<bigint, string>")
     return F.coalesce(F.try_element_at(choices, code), code.cast("string"))
 
@@ -180,78 +159,53 @@ def _choice_label(signal: Signal, code_column: str) -> Column:
 def one_hot(readings: DataFrame, block_ms: int = BLOCK_MS) -> DataFrame:
     """Return ``log_id, ts, feature, indicator`` for the first choice reading of each millisecond,
     once for every label that its signal takes in that log."""
-    states = (
+    series = ["log_id", "signal_name"]
+    states = checkpointed(
         known_readings(readings.where("choice_code IS NOT NULL"))
-        .groupBy("log_id", "signal_name", "ms")
+        .groupBy(*series, "ms")
         .agg(F.min_by("choice_label", "row_no").alias("choice_label"))
         .selectExpr("*", f"ms div {block_ms} AS block")
     )
+    labels = states.selectExpr(*series, "choice_label AS label").distinct()
+    labels = labels.withColumn("feature", feature_name(F.concat_ws("_", "signal_name", "label")))
     # A log's labels are copied to each of its blocks of time, so that no join key is heavy.
-    series = ["log_id", "signal_name"]
-    labels = (
-        states.groupBy(*series, "block")
-        .agg(F.collect_set("choice_label").alias("in_block"))
-        .selectExpr("*", "collect_set(in_block) OVER (PARTITION BY log_id, signal_name) AS in_log")
-        .selectExpr(*series, "block", "explode(array_distinct(flatten(in_log))) AS label")
-        .withColumn("feature", feature_name(F.concat_ws("_", "signal_name", "label")))
-    )
-    return states.join(labels, [*series, "block"]).selectExpr(
+    labels_per_block = states.select(*series, "block").distinct().join(labels, series)
+    return states.join(labels_per_block, [*series, "block"]).selectExpr(
         "log_id", "timestamp_millis(ms) AS ts", "feature", "int(label = choice_label) AS indicator"
     )
 
 
-def align_signals(
-    readings: DataFrame, catalog: SignalCatalog, block_ms: int = BLOCK_MS
-) -> DataFrame:
-    """Give each numeric signal of a log a value at every millisecond with any reading in that log.
+def signal_points(readings: DataFrame) -> DataFrame:
+    """Return the first reading per log, millisecond and signal, with ``signal_no`` as its series.
 
-    The gaps are filled in wide form, so the shuffles carry one row per time, not per signal.
+    Choice signals share series -1, since only their times matter.
     """
-    numeric = {n: signal for n, signal in catalog.reading_signals.items() if not signal.is_choice}
-    columns = [f"signal{n}" for n in numeric]
-    filled = fill_linear(_first_per_millisecond(readings, numeric), "log_id", "ms", columns, block_ms)
-    cells = ", ".join(f"{n}, signal{n}_filled, signal{n} IS NULL" for n in numeric)
-    return (
-        filled.selectExpr(
-            "log_id", "ms", f"stack({len(numeric)}, {cells}) AS (series, signal_value, is_filled)"
-        )
-        .where("signal_value IS NOT NULL")
-        .select(
-            "log_id",
-            F.timestamp_millis("ms").alias("ts"),
-            _signal_name(catalog, "series"),
-            "signal_value",
-            "is_filled",
-        )
-    )
+    series = "nvl2(choice_code, -1, signal_no) AS series"
+    known = known_readings(readings)
+    return first_points(known.selectExpr("log_id", series, "ms", "row_no", "signal_value AS value"))
 
 
-def signal_points(readings: DataFrame) -> DataFrame:
-    """Return the readings as points for resampling. Choice signals only mark the log's bounds."""
-    return first_points(
-        known_readings(readings).selectExpr(
-            "log_id", "nvl2(choice_code, -1, signal_no) AS series", "ms", "row_no", "signal_value AS value"
-        )
-    )
+def align_signals(
+    readings: DataFrame, catalog: SignalCatalog, block_ms: int = BLOCK_MS
+) -> DataFrame:
+    """Give each numeric signal of a log a value at every millisecond in which it has any reading."""
+    aligned = align_series(signal_points(readings), len(catalog.signals), block_ms)
+    return aligned.select(*_as_signals(catalog), "is_filled")
 
 
-def regular_series(points: DataFrame, catalog: SignalCatalog, grid: Grid = Grid()) -> DataFrame:
-    """Resample stored :func:`signal_points` to ``log_id, ts, signal_name, signal_value``."""
-    return (
-        resample(points, grid)
-        .where("series >= 0")
-        .select(
-            "log_id",
-            F.timestamp_millis("ms").alias("ts"),
-            _signal_name(catalog, "series"),
-            F.col("value").alias("signal_value"),
-        )
-    )
+def regular_series(points: LinkedPoints, catalog: SignalCatalog) -> DataFrame:
+    """Resample linked :func:`signal_points` to ``log_id, ts, signal_name, signal_value``."""
+    return points.resample().where("series >= 0").select(_as_signals(catalog))
 
 
-def _signal_name(catalog: SignalCatalog, signal_no: str) -> Column:
+def _as_signals(catalog: SignalCatalog) -> list[Column | str]:
     names = F.lit([signal.signal_name for signal in catalog.signals])
-    return F.get(names, signal_no).alias("signal_name")
+    return [
+        "log_id",
+        F.expr("timestamp_millis(ms) AS ts"),
+        F.get(names, "series").alias("signal_name"),
+        F.expr("value AS signal_value"),
+    ]
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:

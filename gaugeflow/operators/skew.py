@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.session import checkpointed
+from gaugeflow.session import checkpointed, small_table
 
 ROWS_PER_SLICE = 1 << 18
 # The size bound of the broadcast in salted_lookup. A key outside the heaviest this many has less
 # than one part in this many of all rows.
 MAX_HOT_KEYS = 10_000
+# The size bound of the broadcast in without_keys, and the salts of its join beyond that.
+MAX_BROADCAST_KEYS = 200_000
+SALTS_PER_KEY = 256
 
 
 def running_totals(
@@ -87,3 +90,26 @@ def salted_lookup(
         *lookup.columns, F.expr("explode(sequence(0L, nvl(_n_salts, 1) - 1)) AS _salt")
     )
     return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
+def without_keys(
+    rows: DataFrame,
+    excluded: DataFrame,
+    key: str,
+    spread_by: str,
+    max_broadcast: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Drop the rows whose 64-bit ``key`` is in ``excluded``, which is counted first.
+
+    Few keys are broadcast, and the rows stay where they are. More are joined on the key and a salt
+    taken from ``spread_by``.
+    """
+    few = excluded.select(key).take(max_broadcast + 1)
+    if not few:
+        return rows
+    if len(few) <= max_broadcast:
+        keys = small_table(rows.sparkSession, few, f"{key} bigint")
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS_PER_KEY}) AS _salt")
+    copied = excluded.selectExpr(key, f"explode(sequence(0L, {SALTS_PER_KEY - 1})) AS _salt")
+    return dealt.join(copied, [key, "_salt"], "left_anti").drop("_salt")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.can_text import frame_number
@@ -14,7 +14,7 @@ from gaugeflow.operators import frames, signals
 from gaugeflow.session import work_folder
 from gaugeflow.sources.catalog import SignalCatalog
 from gaugeflow.sources.files import store
-from gaugeflow.sources.tables import read_spread, read_table, stream_table
+from gaugeflow.sources.tables import read_table, stream_table
 from gaugeflow.streaming.output import Output
 from gaugeflow.streaming.totals import start_latest_signals
 
@@ -28,8 +28,12 @@ def served_diagnoser(spark: SparkSession, data_dir: str) -> Diagnoser:
     return Diagnoser(signal_catalog(spark, data_dir), model)
 
 
+def _runs_of_rows() -> list[Column | str]:
+    return ["log_id", F.expr("row_no div 65536")]
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "can_frames", "log_id", F.expr("row_no div 65536"))
+    return read_table(spark, data_dir, "can_frames", spread_by=_runs_of_rows())
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +143,6 @@ def fit_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value of every signal per log, kept current as frames land."""
-    rows = stream_table(spark, data_dir, "can_frames")
+    rows = stream_table(spark, data_dir, "can_frames", spread_by=_runs_of_rows())
     output = Output(work_folder(spark, "latest-signals"))
     return start_latest_signals(rows, signal_catalog(spark, data_dir), output).wait()

@@ -15,11 +15,10 @@ from gaugeflow.learning.bundle import ModelBundle, fit_bundle
 from gaugeflow.learning.encoding import TableEncoder
 from gaugeflow.learning.kernel import KernelModel
 from gaugeflow.learning.scoring import kernel_decision
-from gaugeflow.learning.search import WAVES, Budget, compare_on_objectives, search
+from gaugeflow.learning.search import FULL_SEARCH, compare_on_objectives, search
 from gaugeflow.learning.splits import split_of
 from gaugeflow.learning.statistics import profile_columns
 from gaugeflow.learning.tabular import Problem, TabularModel, TrainingSet
-from gaugeflow.operators.sensor_messages import WIDE_SCHEMA, sensor_names
 from gaugeflow.plans.sensors import served_kernel_model
 from gaugeflow.session import small_table, work_folder
 from gaugeflow.sources import datasets, storage
@@ -40,9 +39,7 @@ def _inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sensor_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    width = len(sensor_names(WIDE_SCHEMA))
-    rows = _inspections(spark, data_dir)
-    return training.labelled_vectors(rows, "inspection_id", "sensors", "faulty", width)
+    return training.sensor_examples(_inspections(spark, data_dir))
 
 
 def _self_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +145,7 @@ def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 def select_model_by_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate fault classifiers rated on all five objectives, with the best under each."""
     prepared = TrainingSet.prepare(_inspections(spark, data_dir), FAULTS)
-    return compare_on_objectives(prepared, search(prepared, waves=WAVES[:1]).trials)
+    return compare_on_objectives(prepared, search(prepared).trials)
 
 
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +160,7 @@ def budgeted_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     Eight node-hours are the ceiling. The search ends sooner once larger models stop paying.
     """
     rows, folder = _inspections(spark, data_dir), work_folder(spark, "models")
-    result = training.train_tabular(rows, FAULTS, folder, "fault model", budget=Budget(min_waves=2))
+    result = training.train_tabular(rows, FAULTS, folder, "fault model", waves=FULL_SEARCH)
     return small_table(
         spark,
         [

@@ -10,14 +10,14 @@ from gaugeflow.operators.orders import change_history, fold_logs, look_up_orders
 from gaugeflow.operators.work_logs import LOG_FIELDS
 from gaugeflow.session import work_folder
 from gaugeflow.sources.files import export_table, read_export
-from gaugeflow.sources.tables import read_spread, read_table, stream_table
+from gaugeflow.sources.tables import read_table, stream_table
 from gaugeflow.streaming.messages import start_envelope_decoding
 from gaugeflow.streaming.orders import start_order_upsert
 from gaugeflow.streaming.output import Output
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "work_messages", "message_id")
+    return read_table(spark, data_dir, "work_messages", spread_by=["message_id"])
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def merge_work_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table, kept current from the live stream of work logs."""
-    messages = stream_table(spark, data_dir, "work_messages")
+    messages = stream_table(spark, data_dir, "work_messages", spread_by=["message_id"])
     output = Output(work_folder(spark, "order-stream"))
     return start_order_upsert(messages, _new_store(spark, data_dir), output).wait()
 

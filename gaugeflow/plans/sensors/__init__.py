@@ -90,10 +90,8 @@ def score_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections encoded as fifty-sensor messages and published for the scoring jobs."""
-    records = read_table(spark, data_dir, "inspections").selectExpr(
-        "inspection_id AS message_id", "device_id", "inspected_at AS event_time", "sensors"
-    )
-    return jobs.publish(records, work_folder(spark, "feed")).selectExpr(
+    inspections = read_table(spark, data_dir, "inspections")
+    return jobs.publish(inspections, work_folder(spark, "feed")).selectExpr(
         "message_id AS inspection_id", "payload", "octet_length(payload) AS payload_bytes"
     )
 

@@ -10,13 +10,13 @@ from gaugeflow.operators.diagnosis import charger_history
 from gaugeflow.operators.uploads import header_columns, with_body_digest
 from gaugeflow.plans.bus_logs import served_diagnoser, signal_catalog
 from gaugeflow.session import work_folder
-from gaugeflow.sources.tables import read_spread, read_table, stream_table
+from gaugeflow.sources.tables import read_table, stream_table
 from gaugeflow.streaming.diagnosis import start_diagnosis
 from gaugeflow.streaming.output import Output
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "can_uploads", "upload_id")
+    return read_table(spark, data_dir, "can_uploads", spread_by=["upload_id"])
 
 
 def _diagnosed(spark: SparkSession, data_dir: str) -> DiagnosisTables:
@@ -57,7 +57,7 @@ def charger_fault_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_diagnose_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log diagnosed and archived as it is posted, with the reply for its sender."""
-    uploads = stream_table(spark, data_dir, "can_uploads")
+    uploads = stream_table(spark, data_dir, "can_uploads", spread_by=["upload_id"])
     output = Output(work_folder(spark, "diagnoses"))
     return start_diagnosis(uploads, served_diagnoser(spark, data_dir), output).wait()
 

@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site per column operation makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A diagnosis compiles over the default 100 classes, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

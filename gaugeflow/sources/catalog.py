@@ -1,8 +1,12 @@
-"""The signal catalog: which signals each bus frame holds, and where."""
+"""The signal catalog: which signals each bus frame holds, and where.
+
+A payload is handled as one 64-bit word whose bit ``k`` is bit ``k % 8`` of byte ``k // 8``. The
+catalog turns each signal's position into shifts and masks on that word.
+"""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +17,24 @@ from gaugeflow.session import collect_bounded, small_table
 # The catalog is broadcast. It describes a product, not a fleet, so it does not grow with the data.
 MAX_SIGNALS = 50_000
 
-_BIT_FIELD = "struct<is_big: boolean, is_signed: boolean, bits_above: int, bit_length: int>"
-_SIGNAL = (
-    f"struct<name: string, signal_no: int, field: {_BIT_FIELD}, is_float: boolean, factor: double,"
-    f" offset: double, choices: map<bigint, string>, selector: {_BIT_FIELD}, selector_code: bigint>"
-)
-_LAYOUT = f"frame_id bigint, frame_bytes int, is_kept boolean, signals array<{_SIGNAL}>"
+_FLOAT_EXPONENT = 0x7F80_0000
+_FLOAT_MAGNITUDE = 0x7FFF_FFFF
+
+_SIGNAL_TABLE = """
+    frame_id bigint NOT NULL, signal_no int NOT NULL, signal_name string NOT NULL,
+    selector_bits bigint NOT NULL, selected bigint NOT NULL,
+    is_big boolean NOT NULL, bits_above int NOT NULL, bits_unused int NOT NULL,
+    is_signed boolean NOT NULL, is_float boolean NOT NULL,
+    value_factor double NOT NULL, value_offset double NOT NULL, choices map<bigint, string>
+"""
+_FRAME_TABLE = """
+    frame_id bigint NOT NULL, frame_bytes int NOT NULL, is_kept boolean NOT NULL,
+    plain_bits bigint NOT NULL,
+    special_fields array<struct<
+        selector_bits: bigint, selected: bigint,
+        bits: bigint, magnitude: bigint, exponent: bigint, aliases: map<bigint, bigint>
+    >>
+"""
 
 
 @dataclass(frozen=True)
@@ -41,10 +57,43 @@ class Signal:
     selector_name: str | None = None
     selector_code: int | None = None
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.bits_above <= 64 - self.bit_length < 64:
+            raise ValueError(f"signal {self.signal_name!r} does not fit in eight bytes")
+
     @property
     def is_choice(self) -> bool:
         return self.choices is not None
 
+    @property
+    def is_big(self) -> bool:
+        return self.byte_order == "big"
+
+    @property
+    def bits_above(self) -> int:
+        """The number of bits above the signal in the word, or if big-endian, the swapped word."""
+        if self.is_big:
+            byte, bit = divmod(self.start_bit, 8)
+            return 8 * byte + 7 - bit
+        return 64 - self.start_bit - self.bit_length
+
+    def can_hold(self, raw: int | None) -> bool:
+        lowest = -(1 << (self.bit_length - 1)) if self.is_signed else 0
+        return raw is not None and lowest <= raw < lowest + (1 << self.bit_length)
+
+    def word_with(self, raw: int) -> int:
+        """Return the word that has this raw value and no other bit. That of -1 is the mask."""
+        bits = (raw % (1 << self.bit_length)) << (64 - self.bits_above - self.bit_length)
+        return int.from_bytes(bits.to_bytes(8, self.byte_order), "little", signed=True)
+
+    def codes_of(self, label: str) -> list[int]:
+        """Return the raw values with this label. One without a choice is its own label."""
+        codes = [code for code, choice in self.choices.items() if choice == label]
+        is_number = label.removeprefix("-").isdecimal() and str(int(label)) == label
+        if is_number and int(label) not in self.choices:
+            codes.append(int(label))
+        return sorted(filter(self.can_hold, codes))
+
 
 @dataclass(frozen=True)
 class SignalCatalog:
@@ -59,8 +108,9 @@ class SignalCatalog:
         """Load the catalog. Its row order only sets the column order of wide tables."""
         signals = []
         for row in collect_bounded(table, MAX_SIGNALS, "the signal catalog"):
-            choices = None if row.choices is None else dict(map(tuple, row.choices))
-            signals.append(Signal(**{**row.asDict(), "choices": choices}))
+            choices = row.choices and [tuple(c) for c in row.choices if c and None not in tuple(c)]
+            settings = {**row.asDict(), "choices": None if choices is None else dict(choices)}
+            signals.append(Signal(**settings))
         return cls(tuple(signals), **serial_settings)
 
     @property
@@ -72,51 +122,62 @@ class SignalCatalog:
             if signal.is_kept and signal.frame_id != self.serial_frame_id
         }
 
-    @property
-    def most_signals_in_a_frame(self) -> int:
-        kept = Counter(signal.frame_id for signal in self.signals if signal.is_kept)
-        return max(kept.values(), default=0)
-
-    def layouts(self, spark: SparkSession) -> DataFrame:
-        """Return ``frame_id, frame_bytes, is_kept, signals`` per frame, ready to broadcast."""
-        fields = {(signal.frame_id, signal.signal_name): _bit_field(signal) for signal in self.signals}
-        frames = defaultdict(list)
-        for number, signal in enumerate(self.signals):
-            selector = fields.get((signal.frame_id, signal.selector_name))
-            if signal.selector_name is not None and selector is None:
-                raise ValueError(f"the selector of {signal.signal_name!r} is not in its frame")
-            frames[signal.frame_id, signal.frame_bytes, signal.is_kept].append(
-                {
-                    "name": signal.signal_name,
-                    "signal_no": number,
-                    "field": _bit_field(signal),
-                    "is_float": signal.is_float,
-                    "factor": signal.value_factor,
-                    "offset": signal.value_offset,
-                    "choices": signal.choices,
-                    "selector": selector,
-                    "selector_code": signal.selector_code,
-                }
-            )
+    def signal_table(self, spark: SparkSession) -> DataFrame:
+        """Return a row per signal with all that decoding needs, ready to broadcast.
+
+        A signal is present in a word if ``word & selector_bits = selected``.
+        """
+        rows = [
+            (s.frame_id, number, s.signal_name, *selection)
+            + (s.is_big, s.bits_above, 64 - s.bit_length, s.is_signed, s.is_float)
+            + (s.value_factor, s.value_offset, s.choices)
+            for number, (s, selection) in enumerate(zip(self.signals, self._selections()))
+        ]
+        return F.broadcast(small_table(spark, rows, _SIGNAL_TABLE))
+
+    def frame_table(self, spark: SparkSession) -> DataFrame:
+        """Return a row per frame, ready to broadcast.
+
+        ``plain_bits`` masks the signals whose values differ whenever their bits do. The others are
+        ``special_fields``: selected signals, floats, and choices where codes share a label.
+        """
+        plain_bits, special_fields = defaultdict(int), defaultdict(list)
+        for signal, selection in zip(self.signals, self._selections()):
+            bits, aliases = signal.word_with(-1), _aliases(signal)
+            if signal.is_float and not signal.is_choice:
+                parts = map(signal.word_with, (_FLOAT_MAGNITUDE, _FLOAT_EXPONENT))
+                special_fields[signal.frame_id].append((*selection, bits, *parts, None))
+            elif signal.value_factor == 0 and not signal.is_choice:
+                continue
+            elif aliases or signal.selector_name is not None:
+                special_fields[signal.frame_id].append((*selection, bits, None, None, aliases))
+            else:
+                plain_bits[signal.frame_id] |= bits
+
+        frames = sorted({(s.frame_id, s.frame_bytes, s.is_kept) for s in self.signals})
         if len(frames) > len({signal.frame_id for signal in self.signals}):
             raise ValueError("the signals of a frame disagree in frame_bytes or is_kept")
-        rows = [(*frame, signals) for frame, signals in frames.items()]
-        return F.broadcast(small_table(spark, rows, _LAYOUT))
-
-
-def _bit_field(signal: Signal) -> dict:
-    """Place a signal in the payload's 64-bit word; a big-endian one in the byte-swapped word."""
-    is_big = signal.byte_order == "big"
-    if is_big:
-        byte, bit = divmod(signal.start_bit, 8)
-        bits_above = 8 * byte + 7 - bit
-    else:
-        bits_above = 64 - signal.start_bit - signal.bit_length
-    if not 0 <= bits_above <= 64 - signal.bit_length < 64:
-        raise ValueError(f"signal {signal.signal_name!r} does not fit in eight bytes")
-    return {
-        "is_big": is_big,
-        "is_signed": signal.is_signed,
-        "bits_above": bits_above,
-        "bit_length": signal.bit_length,
-    }
+        rows = [(*frame, plain_bits[frame[0]], special_fields[frame[0]]) for frame in frames]
+        return F.broadcast(small_table(spark, rows, _FRAME_TABLE))
+
+    def _selections(self) -> list[tuple[int, int]]:
+        """Return ``selector_bits`` and ``selected`` for each signal."""
+        always, never = (0, 0), (0, 1)
+        by_name = {(signal.frame_id, signal.signal_name): signal for signal in self.signals}
+        selections = []
+        for signal in self.signals:
+            selector = by_name.get((signal.frame_id, signal.selector_name))
+            if selector and selector.can_hold(signal.selector_code):
+                selections.append((selector.word_with(-1), selector.word_with(signal.selector_code)))
+            else:
+                selections.append(always if signal.selector_name is None else never)
+        return selections
+
+
+def _aliases(signal: Signal) -> dict[int, int] | None:
+    """Map the bits of each code to those of the lowest code with the same label, if another."""
+    aliases = {}
+    for label in set((signal.choices or {}).values()):
+        words = [signal.word_with(code) for code in signal.codes_of(label)]
+        aliases |= {word: words[0] for word in words[1:]}
+    return aliases or None

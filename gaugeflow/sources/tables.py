@@ -6,6 +6,8 @@ instants, whatever the session's time zone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gaugeflow.sources import storage
@@ -54,23 +56,16 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the file or folder ``<data_dir>/<name>.parquet``."""
-    return read_path(spark, _table_path(data_dir, name), name)
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str, *keys: Column | str) -> DataFrame:
-    """Read a table that is costly to parse, so that every core gets a share of it.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Read the file or folder ``<data_dir>/<name>.parquet``.
 
-    A table with too few row groups to occupy the cores is shuffled by ``keys`` first. Any larger
-    table is read as it is.
+    Give ``spread_by`` if the rows are costly to parse. A table with too few row groups to occupy
+    the cores is then shuffled by those keys first; any larger table is read as it is.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    n_files, n_bytes = storage.usage(spark, _table_path(data_dir, name))
-    if n_files < cores and _WORTH_SPREADING_BYTES < n_bytes < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, *keys)
-    return rows
+    path = _table_path(data_dir, name)
+    return _spread(read_path(spark, path, name), path, spread_by)
 
 
 def stream_path(
@@ -83,10 +78,22 @@ def stream_path(
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the file or folder ``<data_dir>/<name>.parquet`` as a stream."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """As :func:`read_table`, but as a stream."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return stream_path(spark, _table_path(data_dir, f"{{{name}}}"), name)
+    rows = stream_path(spark, _table_path(data_dir, f"{{{name}}}"), name)
+    return _spread(rows, _table_path(data_dir, name), spread_by)
+
+
+def _spread(rows: DataFrame, path: str, keys: Sequence[Column | str]) -> DataFrame:
+    if not keys:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = storage.usage(rows.sparkSession, path)
+    is_narrow = n_files < cores and _WORTH_SPREADING_BYTES < n_bytes < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, *keys) if is_narrow else rows
 
 
 def _table_path(data_dir: str, name: str) -> str:

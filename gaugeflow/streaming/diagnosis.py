@@ -43,7 +43,7 @@ def start_diagnosis(uploads: DataFrame, diagnoser: Diagnoser, output: Output) ->
         run_together(batch.sparkSession, diagnose, set_aside)
 
     return RunningJob(
-        (output.each_version(uploads, _NAME, write),),
+        (output.each_version(uploads, _NAME, write), *output.printing(uploads, _NAME, "append")),
         lambda: read_diagnoses(uploads.sparkSession, output, "results"),
     )
 

@@ -56,22 +56,38 @@ class Output:
     """A job's tables and checkpoints lie under ``folder``; the same folder resumes the job.
 
     With an ``interval`` such as ``"10 seconds"`` the job runs until it is stopped. Without one it
-    works off the input that is there and ends.
+    works off the input that is there and ends. With ``show``, each table's new rows are also
+    printed for inspection, by a query of their own.
     """
 
     folder: str
     interval: str | None = None
+    show: bool = False
 
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> RunningJob:
         """Append each row exactly once to the Parquet table ``name``."""
         path = f"{self.folder}/{name}"
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-        return RunningJob((self._start(rows, writer, name),), lambda: read_like(rows, path))
+        queries = (self._start(rows, writer, name), *self.printing(rows, name, "append"))
+        return RunningJob(queries, lambda: read_like(rows, path))
 
     def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> RunningJob:
         """Keep the table ``name`` equal to a streaming aggregation, writing only changed rows."""
         table = KeyedTable(self.versions(rows, name), "rows", rows.schema, keys)
-        return RunningJob((self.each_version(rows, name, table.write_changes),), table.read)
+        query = self.each_version(rows, name, table.write_changes)
+        return RunningJob((query, *self.printing(rows, name, "update")), table.read)
+
+    def append_updates(self, rows: DataFrame, name: str) -> RunningJob:
+        """Append every row that a streaming aggregation emits as it changes, exactly once."""
+        folder = self.versions(rows, name)
+
+        def write(batch: DataFrame, version: Version) -> None:
+            batch.write.parquet(folder.path("rows", version))
+
+        return RunningJob(
+            (self.each_version(rows, name, write), *self.printing(rows, name, "update")),
+            lambda: folder.read("rows", rows.schema, folder.versions()).drop("version"),
+        )
 
     def versions(self, rows: DataFrame, name: str) -> VersionedFolder:
         return VersionedFolder(rows.sparkSession, f"{self.folder}/{name}")
@@ -101,10 +117,12 @@ class Output:
         """Hand the new or changed rows of each micro-batch to ``handle``, at least once."""
         return self._start(rows, rows.writeStream.outputMode("update").foreachBatch(handle), name)
 
-    def show(self, rows: DataFrame, name: str, n_rows: int = 20) -> StreamingQuery:
-        """Print the first rows of each micro-batch, for inspection."""
-        writer = rows.writeStream.outputMode("update").format("console")
-        return self._start(rows, writer.options(numRows=n_rows, truncate=False), name)
+    def printing(self, rows: DataFrame, name: str, mode: str) -> list[StreamingQuery]:
+        """Start printing the first rows of each micro-batch, if ``show`` is set."""
+        if not self.show:
+            return []
+        writer = rows.writeStream.outputMode(mode).format("console")
+        return [self._start(rows, writer, f"{name}_shown")]
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

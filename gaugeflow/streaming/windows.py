@@ -26,11 +26,11 @@ from gaugeflow.operators.sensor_messages import (
     valid_records,
 )
 from gaugeflow.operators.windows import SlidingWindows, in_time_order
-from gaugeflow.sources.versions import Version
 from gaugeflow.streaming.output import Output, RunningJob
 
 # Later than the close of any window of a 32-bit time.
 _END_OF_TIME = 2**33
+_WINDOWS_PER_RUN = 6
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,12 @@ def _in_open_windows(records: DataFrame, windows: SlidingWindows) -> DataFrame:
     # metadata to the device's time makes the broker's clock close the device's windows.
     event_time = F.timestamp_seconds("ts").alias("event_time", metadata=records.schema["clock"].metadata)
     window = F.window("event_time", f"{windows.size} seconds", f"{windows.period} seconds")
+    # Records that are close in time are brought together while there is still one copy of each.
+    # Their windows are then merged before the shuffle to the state, whatever the source's layout.
+    neighbours = F.expr(f"ts div {_WINDOWS_PER_RUN * windows.size}")
     return (
-        records.select("*", event_time)
+        records.repartition("id", neighbours)
+        .select("*", event_time)
         .withColumn("window", window)
         .drop("clock", "event_time")
         .where(f"unix_seconds(publish_time) < unix_seconds(window.end) + {windows.lateness}")
@@ -168,12 +172,4 @@ def start_late_corrections(
             "place + 1L AS n_records",
         )
     )
-    folder = output.versions(corrections, "corrections")
-
-    def write(batch: DataFrame, version: Version) -> None:
-        batch.write.parquet(folder.path("rows", version))
-
-    return RunningJob(
-        (output.each_version(corrections, "corrections", write),),
-        lambda: folder.read("rows", corrections.schema, folder.versions()).drop("version"),
-    )
+    return output.append_updates(corrections, "corrections")

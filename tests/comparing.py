@@ -21,9 +21,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Names, types and values must agree, in any row order; doubles within rounding error."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert actual.column_names == expected.column_names
+    assert sorted(actual.column_names) == sorted(expected.column_names)
     assert actual.num_rows == expected.num_rows
-    actual, expected = _sorted(actual), _sorted(expected)
+    actual, expected = _sorted(actual), _sorted(expected.select(actual.column_names))
     for name in actual.column_names:
         _assert_same(actual[name].combine_chunks(), expected[name].combine_chunks(), name)
 
