@@ -28,13 +28,15 @@ _NOT_MISSING = "signal_value IS NOT NULL OR choice_code IS NOT NULL"
 _AT_TOP = "shiftleft(if(is_big, swapped, word), bits_above)"
 _RAW = "if(is_signed, shiftright(at_top, bits_unused), shiftrightunsigned(at_top, bits_unused))"
 # Spark cannot reinterpret bits, so a float is put together from its IEEE parts, which is exact.
+# The last case is an unsigned number that needs all 64 bits.
 _VALUE = """
     CASE WHEN choices IS NOT NULL OR is_float AND exponent = 255 THEN NULL
          WHEN is_float THEN
              if(raw & 2147483648 = 0, 1D, -1D)
              * (raw & 8388607 | if(exponent = 0, 0, 8388608))
              * pow(2, greatest(exponent, 1) - 150D)
-         ELSE (raw + if(raw < 0 AND NOT is_signed, pow(2, 64), 0D)) * value_factor + value_offset
+         WHEN raw >= 0 OR is_signed THEN raw * value_factor + value_offset
+         ELSE (shiftrightunsigned(raw, 1) | raw & 1) * 2D * value_factor + value_offset
     END
 """
 # The word with all bits cleared or unified that make no difference to its decoded values: those of
