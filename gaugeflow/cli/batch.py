@@ -71,7 +71,8 @@ def intake_logs(spark: SparkSession, args: Namespace) -> None:
 @commands.add(UPLOADS, options.DIAGNOSER, OUTPUT)
 def diagnose_uploads(spark: SparkSession, args: Namespace) -> None:
     """Diagnose posted CSV logs and archive them by verdict."""
-    diagnosis.diagnose_and_archive(_uploads(spark, args), options.diagnoser(spark, args), args.output)
+    uploads, diagnoser = _uploads(spark, args), options.diagnoser(spark, args)
+    diagnosis.diagnose_and_archive(uploads, diagnoser, args.output)
 
 
 @commands.add(table_input("can_frames"), options.DIAGNOSER, OUTPUT)

@@ -73,7 +73,7 @@ LAYOUTS = optional(
     action="append",
     metavar="NAME=FILE",
 )
-KERNEL_MODEL = required("--model", "a .parquet table of support vectors, or a trained model's folder")
+KERNEL_MODEL = required("--model", "a .parquet table of support vectors, or a saved model's folder")
 CATALOG = required("--catalog", "Parquet table of the signal catalog")
 DIAGNOSER = {
     **CATALOG,

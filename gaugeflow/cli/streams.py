@@ -19,9 +19,9 @@ commands = Commands()
 
 LIVE_WINDOWS = {
     **options.WINDOWS,
-    **optional("--lateness", "seconds after its end that a window stays open", SlidingWindows.lateness),
-    **optional("--max-disorder", "seconds that messages may be out of order", windows.Feed.max_disorder),
-    **optional("--last-message-id", "the message that ends the feed and closes all windows", type=int),
+    **optional("--lateness", "seconds a window stays open after its end", SlidingWindows.lateness),
+    **optional("--max-disorder", "seconds messages may be out of order", windows.Feed.max_disorder),
+    **optional("--last-message-id", "the message that ends the feed and all windows", type=int),
 }
 TEXT_FILES = switch("--text-files", "the input is a folder or pattern of plain text files instead")
 
@@ -29,7 +29,7 @@ TEXT_FILES = switch("--text-files", "the input is a folder or pattern of plain t
 def _stream_of(table: str) -> Options:
     topic = "; or kafka://host:port/topic" if table.endswith("_messages") else ""
     return {
-        **required("--input", f"folder where Parquet files with the columns of {table} land{topic}"),
+        **required("--input", f"folder where Parquet files like {table} land{topic}"),
         **required("--output", "folder for the job's tables and checkpoints"),
         **optional("--interval", "such as '10 seconds'; without it, stop when the input is done"),
         **optional("--files-per-batch", "the most input files in one micro-batch", type=int),

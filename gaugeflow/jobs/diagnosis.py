@@ -100,10 +100,11 @@ def diagnose_and_archive(uploads: DataFrame, diagnoser: Diagnoser, folder: str)
 
 def diagnose_logs(rows: DataFrame, diagnoser: Diagnoser, malformed_folder: str) -> DataFrame:
     """Diagnose logs of any length from all their rows, and set the malformed rows aside."""
+    malformed = malformed_rows(parse_frames(rows))
     results, _ = run_together(
         rows.sparkSession,
         lambda: diagnoser.logs(rows),
-        lambda: append_new(malformed_rows(parse_frames(rows)), malformed_folder, ["log_id", "row_no"]),
+        lambda: append_new(malformed, malformed_folder, ["log_id", "row_no"]),
     )
     return results
 
@@ -129,9 +130,9 @@ def retrain_fault_model(
 
     # The seconds of a log are far from independent, hence a stronger penalty than the default.
     train = seconds.where("split = 'train'")
-    model = fit_bundle(train, features, "found_faulty", fill=0.0, penalty=0.05, tolerance=1e-4).bundle
-    model.save(uploads.sparkSession, bundle_folder)
-    return labels.join(_percentages(seconds, model), "log_id").selectExpr(
+    fit = fit_bundle(train, features, "found_faulty", fill=0.0, penalty=0.05, tolerance=1e-4)
+    fit.bundle.save(uploads.sparkSession, bundle_folder)
+    return labels.join(_percentages(seconds, fit.bundle), "log_id").selectExpr(
         "log_id AS upload_id", "split", "found_faulty", "fault_pct"
     )
 
@@ -143,4 +144,5 @@ def _upload_frames(checked: DataFrame, catalog: SignalCatalog, max_rows: int) ->
 
 
 def _percentages(seconds: DataFrame, model: ModelBundle) -> DataFrame:
-    return diagnosis.fault_percentages(seconds.select("log_id", model.probability().alias("probability")))
+    scored = seconds.select("log_id", model.probability().alias("probability"))
+    return diagnosis.fault_percentages(scored)

@@ -21,6 +21,8 @@ from gaugeflow.sources import storage
 
 logger = logging.getLogger(__name__)
 
+N_SENSORS = len(sensor_names(WIDE_SCHEMA))
+
 
 def train_tabular(
     rows: DataFrame,
@@ -55,7 +57,7 @@ def train_until_stalled(
 
 def sensor_examples(inspections: DataFrame) -> DataFrame:
     """Return ``key, vector, label`` for the inspections with complete sensors and a 0/1 label."""
-    has_sensors = is_complete("sensors", len(sensor_names(WIDE_SCHEMA)))
+    has_sensors = is_complete("sensors", N_SENSORS)
     usable = inspections.where(F.expr("faulty IN (0, 1)") & has_sensors)
     return usable.selectExpr("inspection_id AS key", "sensors AS vector", "faulty AS label")
 
@@ -68,8 +70,9 @@ def train_kernel(examples: DataFrame, folder: str, fractions: Fractions = Fracti
     """
     spark = examples.sparkSession
     examples = examples.withColumn("split", split_of("key", fractions))
-    seen = examples.where("split <> 'test'").selectExpr("*", "split = 'validation' AS is_validation")
-    model = fit_kernel_model(seen)
+    is_validation = F.col("split") == "validation"
+    seen = examples.where("split <> 'test'").withColumn("is_validation", is_validation)
+    model = fit_kernel_model(seen, N_SENSORS)
     model.save(spark, folder)
 
     decided = with_decision(examples, kernel_decision("vector", model))
@@ -83,6 +86,7 @@ def train_kernel(examples: DataFrame, folder: str, fractions: Fractions = Fracti
 def train_kernel_for_serving(examples: DataFrame, folder: str) -> KernelModel:
     """Tune a kernel model on a holdout, fit it to all :func:`sensor_examples` and save it."""
     is_validation = split_of("key", Fractions(0.8, 0.2, 0.0)) != "train"
-    model = fit_kernel_model(examples.withColumn("is_validation", is_validation), refit_on_all=True)
+    examples = examples.withColumn("is_validation", is_validation)
+    model = fit_kernel_model(examples, N_SENSORS, refit_on_all=True)
     model.save(examples.sparkSession, folder)
     return model

@@ -133,7 +133,7 @@ def fit_bundle(
     log_odds = math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
     bundle = ModelBundle(scaler, dict.fromkeys(features, 0.0), log_odds)
     if not 0 < n_positive < n_rows:
-        logger.warning("%s lacks a class in the %d training rows; nothing was fitted", label, n_rows)
+        logger.warning("nothing was fitted: %s lacks a class in the %d rows", label, n_rows)
         return LogisticFit(bundle, has_both_classes=False, converged=False)
 
     model = LogisticRegression(

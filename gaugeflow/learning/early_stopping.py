@@ -40,7 +40,8 @@ def train_stepwise(
     """
 
     def measured(model: TabularModel) -> Step:
-        return Step(model, *training.evaluate(model, Objective("log_loss"), ("train", "validation")))
+        losses = training.evaluate(model, Objective("log_loss"), ("train", "validation"))
+        return Step(model, *losses)
 
     curve = [measured(training.baseline)]
     failures = 0

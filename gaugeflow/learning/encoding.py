@@ -129,10 +129,12 @@ class TableEncoder:
         elements = [element for column in self._elements() for element in column]
         vector = array_to_vector(_array(elements))
         size = {"ml_attr": {"num_attrs": len(elements)}}
-        return self._prepare(rows).select(*map(quoted, rows.columns), vector.alias(name, metadata=size))
+        own_columns = map(quoted, rows.columns)
+        return self._prepare(rows).select(*own_columns, vector.alias(name, metadata=size))
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({f"_x{n}": each.prepared() for n, each in enumerate(self.encodings)})
+        prepared = {f"_x{n}": encoding.prepared() for n, encoding in enumerate(self.encodings)}
+        return rows.withColumns(prepared)
 
     def _elements(self) -> list[list[str]]:
         return [encoding.elements(f"_x{n}") for n, encoding in enumerate(self.encodings)]
@@ -184,7 +186,7 @@ def _fit_categories(rows: DataFrame, columns: list[str]) -> list[Encoding]:
         .groupBy("column_no", "value")
         .count()
         .where(f"count >= {MIN_CATEGORY_ROWS}")
-        .selectExpr("*", "row_number() OVER (PARTITION BY column_no ORDER BY count DESC, value) AS n")
+        .selectExpr("*", "rank() OVER (PARTITION BY column_no ORDER BY count DESC, value) AS n")
         .where(f"n <= {MAX_INDICATORS + 1}")
         .collect()
     )

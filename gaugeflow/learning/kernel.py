@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from gaugeflow.session import collect_bounded
 from gaugeflow.sources import storage
 
+logger = logging.getLogger(__name__)
+
 # The model is sent to every task, so its size is bounded.
 MAX_SUPPORT_VECTORS = 100_000
 
@@ -86,6 +89,7 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 def fit_kernel_model(
     examples: DataFrame,
+    n_features: int,
     n_supports: int = 256,
     penalties: Sequence[float] = (0.1, 0.01, 1.0, 10.0),
     refit_on_all: bool = False,
@@ -105,7 +109,8 @@ def fit_kernel_model(
         .take(n_supports)
     )
     if not picked:
-        raise ValueError("there are no training rows")
+        logger.warning("there are no training rows; the kernel model always answers 0")
+        return KernelModel(np.zeros((1, n_features)), np.zeros(1), 1.0, 0.0)
     supports = np.array([row.vector for row in picked], np.float64)
     gamma = _typical_gamma(supports)
     train, validation = _summed_products(examples, supports, gamma)

@@ -63,7 +63,8 @@ def score_messages(
     def decode_and_score(payloads: pa.Array) -> pa.Array:
         records, matrix = decode_matrix(payloads, schema)
         is_usable = np.isfinite(matrix).all(axis=1)
-        scores = [_scattered(model.decide(matrix[is_usable]), is_usable) for model in models.values()]
+        vectors = matrix[is_usable]
+        scores = [_scattered(model.decide(vectors), is_usable) for model in models.values()]
         return pa.StructArray.from_arrays(
             [records.field("id"), records.field("ts"), pa.array(is_usable), *scores],
             ["id", "ts", "is_complete", *models],

@@ -26,6 +26,7 @@ from gaugeflow.learning.tabular import (
     TrainingSet,
     as_scores,
 )
+from gaugeflow.session import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -125,7 +126,21 @@ class SearchResult:
     stop_reason: str
     node_hours: float
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Return a row per trial."""
+        rows = [
+            (trial.wave, trial.candidate, self.objective.name)
+            + (trial.validation_value, trial.test_value, trial is self.best, self.stop_reason)
+            for trial in self.trials
+        ]
+        schema = (
+            "wave int, candidate string, objective string, validation_value double, "
+            "test_value double, is_best boolean, stop_reason string"
+        )
+        return small_table(spark, rows, schema)
+
     def report(self) -> dict:
+        """Summarise the search for the log and for the saved model."""
         return {
             "objective": self.objective.name,
             "candidate": self.best.candidate,
@@ -193,7 +208,8 @@ def _run_wave(
     def run(candidate: Candidate) -> Trial:
         spark.sparkContext.addJobTag(tag)
         rows = training.examples.selectExpr("*", "split = 'validation' AS _is_validation")
-        rows = rows.where("split <> 'test'" if candidate.family == "boosting" else "split = 'train'")
+        stops_on_validation = candidate.family == "boosting"
+        rows = rows.where("split <> 'test'" if stops_on_validation else "split = 'train'")
         model = training.model(candidate.estimator(training.baseline.task).fit(rows))
         return Trial(wave_no, candidate.name, model, *training.evaluate(model, objective))
 
@@ -212,8 +228,8 @@ def compare_on_objectives(training: TrainingSet, trials: Sequence[Trial]) -> Dat
     """Rate binary candidates on all five objectives, and mark the best under each."""
     held_out = training.examples.where("split <> 'train'")
     scores = [
-        as_scores(trial.model.predict_encoded(held_out)).withColumn("candidate", F.lit(trial.candidate))
-        for trial in trials
+        as_scores(t.model.predict_encoded(held_out)).withColumn("candidate", F.lit(t.candidate))
+        for t in trials
     ]
     values = (
         binary_objectives(reduce(DataFrame.unionByName, scores), ["candidate", "split"])

@@ -28,6 +28,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _measures(column: StructField) -> list[str]:
+    is_number = isinstance(column.dataType, NumericType)
     is_fraction = isinstance(column.dataType, FractionalType)
     value = finite_sql(column.name) if is_fraction else quoted(column.name)
     sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})"
@@ -36,7 +37,7 @@ def _measures(column: StructField) -> list[str]:
         f"count(*) - count({value}) AS n_missing",
         f"count({value}) AS n_present",
         f"hll_sketch_estimate({sketch}) AS n_distinct",
-        f"double({median if isinstance(column.dataType, NumericType) else 'NULL'}) AS median_estimate",
+        f"double({median if is_number else 'NULL'}) AS median_estimate",
     ]
 
 

@@ -15,6 +15,7 @@ from gaugeflow.functions.numbers import finite_sql, sigmoid
 from gaugeflow.learning.encoding import TableEncoder
 from gaugeflow.learning.objectives import OBJECTIVES, Objective, binary_objectives, surprise
 from gaugeflow.learning.splits import Fractions, labelled_split_of
+from gaugeflow.operators.columns import evaluate_once
 from gaugeflow.session import checkpointed, collect_bounded, run_together
 from gaugeflow.sources import storage
 from gaugeflow.sources.versions import VersionedFolder
@@ -76,8 +77,9 @@ class TabularModel:
 
     def predict_encoded(self, examples: DataFrame) -> DataFrame:
         if self.fitted is None:
-            constant = self.constant[0] if self.task == "regression" else self.constant
-            return examples.withColumn("prediction", F.lit(constant))
+            answer = F.lit(self.constant).cast("array<double>")
+            prediction = answer[0] if self.task == "regression" else answer
+            return examples.withColumn("prediction", prediction)
         if self.task == "regression":
             prediction = F.col("_prediction")
         elif self.fitted.hasParam("probabilityCol"):
@@ -87,9 +89,12 @@ class TabularModel:
             log_odds = F.col("_prediction")
             prediction = F.array(sigmoid(-log_odds), sigmoid(log_odds))
         kept = [quoted(name) for name in examples.columns if name != "prediction"]
-        return self.fitted.transform(examples).select(*kept, prediction.alias("prediction"))
+        answered = self.fitted.transform(examples.select(kept))
+        return evaluate_once(answered, prediction=prediction).select(*kept, "prediction")
 
-    def save(self, spark: SparkSession, models_folder: str, display_name: str, report: dict) -> None:
+    def save(
+        self, spark: SparkSession, models_folder: str, display_name: str, report: dict
+    ) -> None:
         """Store the model and a report on its training as the newest version of a name."""
         folder = VersionedFolder(spark, f"{models_folder}/{clean_name(display_name)}")
         with folder.new_version() as version:

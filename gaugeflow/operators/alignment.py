@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.session import checkpointed
 
 
-def align_series(points: DataFrame, n_series: int, block_ms: int) -> DataFrame:
+def align_series(points: DataFrame, series: Sequence[int], block_ms: int) -> DataFrame:
     """Return ``log_id, series, ms, value, is_filled`` for each series at every time of its log.
 
-    ``points`` has one ``value`` per ``log_id``, ``series`` and ``ms``. Series are numbered from 0;
-    points with a negative number only add their times. A filled value is linear between the
-    series' neighbouring points, however far apart, and flat beyond its ends.
+    ``points`` has one ``value`` per ``log_id``, ``series`` and ``ms``. Points of a series that is
+    not listed only add their times. A filled value is linear between the series' neighbouring
+    points, however far apart, and flat beyond its ends.
 
     The output is many times the input, so it is generated after the last shuffle. A block of time,
     which has at most ``block_ms`` times, becomes one row with its sorted times and points. Each
@@ -21,7 +23,7 @@ def align_series(points: DataFrame, n_series: int, block_ms: int) -> DataFrame:
     """
     blocks = checkpointed(_as_blocks(points, block_ms))
     segments = (
-        blocks.join(_points_beyond(blocks, n_series), ["log_id", "block"])
+        blocks.join(_points_beyond(blocks, series), ["log_id", "block"])
         .selectExpr("log_id", "times", "points", "inline(beyond)")
         .selectExpr("*", "nvl(try_element_at(points, series), array()) AS own")
         .selectExpr("*", "explode(sequence(0, size(own))) AS n")
@@ -62,11 +64,11 @@ def _as_blocks(points: DataFrame, block_ms: int) -> DataFrame:
     )
 
 
-def _points_beyond(blocks: DataFrame, n_series: int) -> DataFrame:
+def _points_beyond(blocks: DataFrame, series: Sequence[int]) -> DataFrame:
     """List per block the series of its log, each with its nearest point on either side."""
     across_blocks = "IGNORE NULLS OVER (PARTITION BY log_id, series ORDER BY block)"
     return (
-        blocks.selectExpr("*", f"explode(sequence(0, {n_series - 1})) AS series")
+        blocks.withColumn("series", F.explode(F.lit(list(series)).cast("array<int>")))
         .selectExpr(
             "log_id",
             "block",

@@ -15,7 +15,7 @@ SECONDS_PER_DAY = 86_400
 def first_known(
     rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]
 ) -> DataFrame:
-    """Merge the rows of each key; every value column takes its first non-null value by ``order``."""
+    """Merge the rows of each key; every column takes its first non-null value by ``order``."""
     firsts = (f"min_by({v}, nvl2({v}, {order}, NULL)) AS {v}" for v in map(quoted, values))
     return rows.groupBy(*keys).agg(*map(F.expr, firsts))
 

@@ -107,7 +107,8 @@ def feature_vectors(messages: DataFrame, schema: AvroSchema = WIDE_SCHEMA) -> Da
         records, matrix = decode_matrix(payloads, schema)
         values = pa.array(matrix.ravel(), mask=~np.isfinite(matrix).ravel())
         bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-        fields = [records.field("id"), records.field("ts"), pa.ListArray.from_arrays(bounds, values)]
+        features = pa.ListArray.from_arrays(bounds, values)
+        fields = [records.field("id"), records.field("ts"), features]
         return pa.StructArray.from_arrays(fields, ["id", "ts", "features"], mask=records.is_null())
 
     return (

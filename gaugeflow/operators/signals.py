@@ -190,8 +190,9 @@ def signal_points(readings: DataFrame) -> DataFrame:
 def align_signals(
     readings: DataFrame, catalog: SignalCatalog, block_ms: int = BLOCK_MS
 ) -> DataFrame:
-    """Give each numeric signal of a log a value at every millisecond in which it has any reading."""
-    aligned = align_series(signal_points(readings), len(catalog.signals), block_ms)
+    """Give each numeric signal a value at every millisecond in which its log has any reading."""
+    numeric = [number for number, signal in catalog.reading_signals.items() if not signal.is_choice]
+    aligned = align_series(signal_points(readings), numeric, block_ms)
     return aligned.select(*_as_signals(catalog), "is_filled")
 
 

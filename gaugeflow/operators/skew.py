@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.session import checkpointed, small_table
+from gaugeflow.session import checkpointed
 
 ROWS_PER_SLICE = 1 << 18
+ROWS_PER_SALT = 10_000
+# Far more salts than a shuffle has partitions would spread a key no further.
+MAX_SALTS = 100_000
 # The size bound of the broadcast in salted_lookup. A key outside the heaviest this many has less
 # than one part in this many of all rows.
 MAX_HOT_KEYS = 10_000
-# The size bound of the broadcast in without_keys, and the salts of its join beyond that.
+# The size bound of the broadcast in with_keys.
 MAX_BROADCAST_KEYS = 200_000
-SALTS_PER_KEY = 256
 
 
 def running_totals(
@@ -67,7 +70,8 @@ def salted_lookup(
     lookup: DataFrame,
     key: str,
     fact_id: str,
-    rows_per_salt: int = ROWS_PER_SLICE,
+    rows_per_salt: int = ROWS_PER_SALT,
+    how: str = "left",
 ) -> DataFrame:
     """Left-join ``facts`` to a table of any size that has at most one row per ``key``.
 
@@ -81,7 +85,7 @@ def salted_lookup(
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), key)
         .limit(MAX_HOT_KEYS)
-        .select(key, F.expr(f"count div {rows_per_salt} + 1").alias("_n_salts"))
+        .select(key, F.expr(f"least(count div {rows_per_salt} + 1, {MAX_SALTS})").alias("_n_salts"))
     )
     dealt = facts.join(hot_keys, key, "left").select(
         *facts.columns, F.expr(f"pmod(xxhash64({fact_id}), nvl(_n_salts, 1)) AS _salt")
@@ -89,27 +93,28 @@ def salted_lookup(
     copied = lookup.join(hot_keys, key, "left").select(
         *lookup.columns, F.expr("explode(sequence(0L, nvl(_n_salts, 1) - 1)) AS _salt")
     )
-    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def without_keys(
+def with_keys(
     rows: DataFrame,
-    excluded: DataFrame,
+    keys: DataFrame,
     key: str,
     spread_by: str,
     max_broadcast: int = MAX_BROADCAST_KEYS,
+    how: str = "left_semi",
 ) -> DataFrame:
-    """Drop the rows whose 64-bit ``key`` is in ``excluded``, which is counted first.
+    """Keep the rows whose 64-bit ``key`` is in ``keys``, a table whose size is checked first.
 
-    Few keys are broadcast, and the rows stay where they are. More are joined on the key and a salt
-    taken from ``spread_by``.
+    Few keys are broadcast, and the rows stay where they are. With more, the heavy keys of ``rows``
+    are salted by ``spread_by``. ``keys`` must have no repeats.
     """
-    few = excluded.select(key).take(max_broadcast + 1)
-    if not few:
-        return rows
-    if len(few) <= max_broadcast:
-        keys = small_table(rows.sparkSession, few, f"{key} bigint")
-        return rows.join(F.broadcast(keys), key, "left_anti")
-    dealt = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS_PER_KEY}) AS _salt")
-    copied = excluded.selectExpr(key, f"explode(sequence(0L, {SALTS_PER_KEY - 1})) AS _salt")
-    return dealt.join(copied, [key, "_salt"], "left_anti").drop("_salt")
+    few = keys.select(key).limit(max_broadcast + 1).toArrow()
+    if few.num_rows <= max_broadcast:
+        joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(few)), key, how)
+    else:
+        joined = salted_lookup(rows, keys.select(key), key, spread_by, how=how)
+    return joined.select(rows.columns)
+
+
+without_keys = partial(with_keys, how="left_anti")

@@ -35,17 +35,11 @@ def _header_names() -> Column:
 
 def header_columns(uploads: DataFrame) -> DataFrame:
     """Return a row per header field: as written, without spaces, and whether the name is new."""
+    first_place = "min(column_no) OVER (PARTITION BY upload_id, stripped_name)"
     return (
-        evaluate_once(uploads, names=_header_names())
-        .selectExpr("upload_id", "names", "transform(names, n -> replace(n, ' ')) AS stripped")
-        .selectExpr("upload_id", "stripped", "posexplode(names) AS (column_no, raw_name)")
-        .selectExpr(
-            "upload_id",
-            "column_no",
-            "raw_name",
-            "stripped[column_no] AS stripped_name",
-            "array_position(stripped, stripped[column_no]) = column_no + 1 AS is_first",
-        )
+        uploads.select("upload_id", F.posexplode(_header_names()).alias("column_no", "raw_name"))
+        .selectExpr("*", "replace(raw_name, ' ') AS stripped_name")
+        .selectExpr("*", f"column_no = {first_place} AS is_first")
     )
 
 
@@ -107,5 +101,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 def with_body_digest(logs: DataFrame) -> DataFrame:
     """Replace ``body`` with the length and SHA-256 of its UTF-8 bytes."""
     return logs.selectExpr(
-        "* EXCEPT (body)", "bigint(octet_length(body)) AS body_bytes", "sha2(body, 256) AS body_sha256"
+        "* EXCEPT (body)",
+        "bigint(octet_length(body)) AS body_bytes",
+        "sha2(body, 256) AS body_sha256",
     )

@@ -85,7 +85,8 @@ def drop_repeated_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of each log's frames with equal decoded values, and how many there are."""
     catalog = signal_catalog(spark, data_dir)
     decodable = frames.decodable_frames(frames.parse_frames(_rows(spark, data_dir)), catalog)
-    return signals.drop_repeats(signals.without_serial_frames(decodable, catalog), catalog).drop("word")
+    with_readings = signals.without_serial_frames(decodable, catalog)
+    return signals.drop_repeats(with_readings, catalog).drop("word")
 
 
 def merge_signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def one_hot_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each numeric signal filled, linearly in time, at the times of all other signals of its log."""
+    """Each numeric signal filled, linearly in time, at the times of its log's other signals."""
     catalog = signal_catalog(spark, data_dir)
     return signals.align_signals(readings_of(_rows(spark, data_dir), catalog), catalog)
 

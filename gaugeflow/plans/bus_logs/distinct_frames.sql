@@ -7,6 +7,7 @@ WITH frames AS (
     WHERE frame_id <> 807
     GROUP BY ALL
 )
-SELECT origin, log_id, min(row_no) AS row_no, frame_id, arg_min(ts, row_no) AS ts, count(*) AS n_frames
+SELECT origin, log_id, min(row_no) AS row_no, frame_id, arg_min(ts, row_no) AS ts,
+    count(*) AS n_frames
 FROM frames
 GROUP BY origin, log_id, frame_id, content

@@ -15,13 +15,15 @@ WITH layouts AS (
     WHERE status = 'ok' AND (origin = 'frames' OR row_no < 10000)
 ), unsigned AS (
     SELECT *, list_sum(list_transform(
-        bits_from_lowest, lambda b, place: ((bytes[b // 8 + 1] >> (b % 8)) & 1)::HUGEINT << (place - 1)
+        bits_from_lowest,
+        lambda b, place: ((bytes[b // 8 + 1] >> (b % 8)) & 1)::HUGEINT << (place - 1)
     )) AS bits
     FROM frames JOIN layouts USING (frame_id)
     WHERE len(bytes) >= frame_bytes
 ), raws AS (
     SELECT *,
-        if(is_signed AND bits >> (bit_length - 1) = 1, bits - (1::HUGEINT << bit_length), bits) AS raw,
+        if(is_signed AND bits >> (bit_length - 1) = 1, bits - (1::HUGEINT << bit_length), bits)
+            AS raw,
         TRY_CAST(bits AS UINTEGER)::BIT::FLOAT::DOUBLE AS as_float
     FROM unsigned
 )
@@ -30,7 +32,8 @@ SELECT origin, log_id, row_no, frame_id, ts, signal_name,
          WHEN is_float THEN if(isfinite(as_float), as_float, NULL)
          ELSE raw::DOUBLE * value_factor + value_offset END AS signal_value,
     CASE WHEN choices IS NOT NULL
-         THEN coalesce([c.choice FOR c IN choices IF c.code = raw][1], raw::VARCHAR) END AS choice_label
+         THEN coalesce([c.choice FOR c IN choices IF c.code = raw][1], raw::VARCHAR)
+    END AS choice_label
 FROM raws r
 WHERE selector_name IS NULL OR EXISTS (
     SELECT 1 FROM raws s

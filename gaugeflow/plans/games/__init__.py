@@ -22,7 +22,8 @@ def parse_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         parse_lines(_lines(spark, data_dir))
         .where("is_valid")
-        .selectExpr("line_id", "user_name", "team_name", "score", "event_ms / 1000 AS event_seconds")
+        .withColumn("event_seconds", F.col("event_ms") / 1000)
+        .select("line_id", "user_name", "team_name", "score", "event_seconds")
     )
 
 
@@ -31,6 +32,11 @@ def game_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_parse_errors(_lines(spark, data_dir), work_folder(spark, "rejects"))
 
 
+def user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total score of each user."""
+    return sum_scores(parse_lines(_lines(spark, data_dir)), "user")
+
+
 def team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total score of each team."""
     return sum_scores(parse_lines(_lines(spark, data_dir)), "team")

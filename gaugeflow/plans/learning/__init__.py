@@ -106,7 +106,8 @@ def kernel_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_log_loss_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a linear fault classifier on the standardised measurements."""
     is_usable = reduce(and_, map(is_finite, MEASURED), F.expr("faulty IN (0, 1)"))
-    fit = fit_bundle(_inspections(spark, data_dir).where(is_usable), MEASURED, "faulty", tolerance=1e-9)
+    rows = _inspections(spark, data_dir).where(is_usable)
+    fit = fit_bundle(rows, MEASURED, "faulty", tolerance=1e-9)
     terms = [("intercept", fit.bundle.intercept), *fit.bundle.weights.items()]
     return small_table(spark, terms if fit.has_both_classes else [], "term string, weight double")
 
@@ -137,21 +138,21 @@ def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """Each inspection's probability of every kind of fault."""
     model, predicted = _trained(_inspections(spark, data_dir), FAULT_KINDS)
     class_name = F.get(F.lit(model.classes).cast("array<string>"), "class_no").alias("class_name")
-    return predicted.selectExpr("*", "posexplode(prediction) AS (class_no, probability)").select(
-        "inspection_id", class_name, "split", "probability"
-    )
+    per_class = predicted.selectExpr("*", "posexplode(prediction) AS (class_no, probability)")
+    return per_class.select("inspection_id", class_name, "split", "probability")
 
 
 def select_model_by_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate fault classifiers rated on all five objectives, with the best under each."""
     prepared = TrainingSet.prepare(_inspections(spark, data_dir), FAULTS)
-    return compare_on_objectives(prepared, search(prepared).trials)
+    baseline, *fitted = search(prepared).trials
+    return compare_on_objectives(prepared, fitted or [baseline])
 
 
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of a fault classifier trained until its validation loss stalls."""
-    folder = work_folder(spark, "models")
-    return training.train_until_stalled(_inspections(spark, data_dir), FAULTS, folder, "fault model")
+    rows, folder = _inspections(spark, data_dir), work_folder(spark, "models")
+    return training.train_until_stalled(rows, FAULTS, folder, "fault model")
 
 
 def budgeted_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,15 +162,7 @@ def budgeted_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows, folder = _inspections(spark, data_dir), work_folder(spark, "models")
     result = training.train_tabular(rows, FAULTS, folder, "fault model", waves=FULL_SEARCH)
-    return small_table(
-        spark,
-        [
-            (t.wave, t.candidate, t.validation_value, t.test_value, t is result.best, result.stop_reason)
-            for t in result.trials
-        ],
-        "wave int, candidate string, validation_log_loss double, test_log_loss double, "
-        "is_best boolean, stop_reason string",
-    )
+    return result.table(spark)
 
 
 def train_kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

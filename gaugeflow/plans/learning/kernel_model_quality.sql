@@ -9,5 +9,6 @@ SELECT count(*) FILTER (faulty = 1 AND decision > 0) AS true_pos,
     count(*) FILTER (faulty = 0 AND decision > 0) AS false_pos,
     count(*) FILTER (faulty = 0 AND decision <= 0) AS true_neg,
     count(*) FILTER (faulty = 1 AND decision <= 0) AS false_neg,
-    (avg(place) FILTER (faulty = 1) - (sum(faulty) + 1) / 2) / nullif(sum(1 - faulty), 0) AS roc_area
+    (avg(place) FILTER (faulty = 1) - (sum(faulty) + 1) / 2) / nullif(sum(1 - faulty), 0)
+        AS roc_area
 FROM ranked

@@ -7,7 +7,8 @@ WITH cells AS (
     SELECT * FROM cells WHERE x IS NOT NULL
 ), filled AS (
     SELECT c.id, c.ts, c.sensor,
-        coalesce(c.x, a.x + (b.x - a.x) * (c.ts::BIGINT - a.ts) / (b.ts::BIGINT - a.ts), a.x, b.x) AS x
+        coalesce(c.x, a.x + (b.x - a.x) * (c.ts::BIGINT - a.ts) / (b.ts::BIGINT - a.ts), a.x, b.x)
+            AS x
     FROM cells c
     ASOF LEFT JOIN known a ON c.id = a.id AND c.sensor = a.sensor AND c.ts > a.ts
     ASOF LEFT JOIN known b ON c.id = b.id AND c.sensor = b.sensor AND c.ts < b.ts

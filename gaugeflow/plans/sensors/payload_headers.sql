@@ -5,7 +5,9 @@ WITH messages AS (
     SELECT DISTINCT 'wide', message_id, publish_time, 'wide', payload FROM wide_messages
 ), cut AS (
     SELECT *, regexp_extract(
-        hex(payload), '^((?:[89A-F].){0,4}[0-7].)((?:[89A-F].){0,4}[0-7].)(.*)$', ['id', 'ts', 'rest']
+        hex(payload),
+        '^((?:[89A-F].){0,4}[0-7].)((?:[89A-F].){0,4}[0-7].)(.*)$',
+        ['id', 'ts', 'rest']
     ) AS part
     FROM messages
 ), zigzags AS (

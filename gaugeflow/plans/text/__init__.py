@@ -22,6 +22,11 @@ def unicode_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.count_words(_lines(spark, data_dir), UNICODE_WORD)
 
 
+def window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts per fixed 10-second window of stored lines, to backfill the live counts."""
+    return text.count_words_per_window(_lines(spark, data_dir))
+
+
 def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least a thousandth of the text. The counts have no error."""
     return text.frequent_words(_lines(spark, data_dir)).withColumnRenamed("n", "n_estimate")

@@ -20,8 +20,8 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _diagnosed(spark: SparkSession, data_dir: str) -> DiagnosisTables:
-    diagnoser = served_diagnoser(spark, data_dir)
-    return diagnose_and_archive(_uploads(spark, data_dir), diagnoser, work_folder(spark, "diagnoses"))
+    diagnoser, folder = served_diagnoser(spark, data_dir), work_folder(spark, "diagnoses")
+    return diagnose_and_archive(_uploads(spark, data_dir), diagnoser, folder)
 
 
 def store_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +64,5 @@ def stream_diagnose_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault percentages under a model retrained from the technicians' findings."""
-    catalog = signal_catalog(spark, data_dir)
-    return retrain_fault_model(_uploads(spark, data_dir), catalog, work_folder(spark, "fault-model"))
+    catalog, folder = signal_catalog(spark, data_dir), work_folder(spark, "fault-model")
+    return retrain_fault_model(_uploads(spark, data_dir), catalog, folder)

@@ -1,2 +1,3 @@
 -- uses: diagnose_uploads
-SELECT *, printf('Probability of faulty ISO Board: %.2f %%', fault_pct) AS reply FROM diagnose_uploads
+SELECT *, printf('Probability of faulty ISO Board: %.2f %%', fault_pct) AS reply
+FROM diagnose_uploads

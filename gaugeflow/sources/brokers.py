@@ -32,7 +32,7 @@ def stream_kafka(spark: SparkSession, url: str, table: str) -> DataFrame:
 
 
 def as_messages(records: DataFrame, table: str, layout: str = "optional") -> DataFrame:
-    """Give Kafka records the columns of ``sensor_messages``, ``wide_messages`` or ``work_messages``."""
+    """Give Kafka records the columns of one of the three message tables."""
     last_headers = """transform(array_distinct(headers.key), name ->
         (name, string(element_at(filter(headers, header -> header.key = name), -1).value)))"""
     return (

@@ -168,7 +168,8 @@ class SignalCatalog:
         for signal in self.signals:
             selector = by_name.get((signal.frame_id, signal.selector_name))
             if selector and selector.can_hold(signal.selector_code):
-                selections.append((selector.word_with(-1), selector.word_with(signal.selector_code)))
+                selected = selector.word_with(signal.selector_code)
+                selections.append((selector.word_with(-1), selected))
             else:
                 selections.append(always if signal.selector_name is None else never)
         return selections

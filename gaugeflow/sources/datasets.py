@@ -10,7 +10,7 @@ from gaugeflow.sources.files import READ_OPTIONS, WRITE_OPTIONS
 
 
 def write_dataset_files(rows: DataFrame, folder: str) -> None:
-    """Write a table to a new folder of headed CSV files. Only empty text is lost: it becomes null."""
+    """Write a table to a new folder of headed CSV files. Empty text will read back as null."""
     rows.write.save(folder, "csv", **WRITE_OPTIONS["csv"])
 
 

@@ -16,9 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in ``folder``; an absent folder has none."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    if not entries:
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # The paths leave the JVM as one text, "{a,b}", since a call per entry makes long listings slow.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def usage(spark: SparkSession, path: str) -> tuple[int, int]:

@@ -109,12 +109,14 @@ class KeyedTable:
         rows.write.parquet(self.folder.path(self.name, version))
 
     def write_changes(self, changes: DataFrame, version: Version, snapshot: bool = False) -> None:
-        """Store ``changes``, at most one row per key, as part of ``version``."""
+        """Store ``changes``, at most one row per key, as part of ``version``.
+
+        They are computed only once, as the output of a stateful micro-batch must be.
+        """
+        changes.write.parquet(self.folder.path(self._changes, version))
         base, later = self._live_versions()
         if snapshot or len(later) + 1 >= self.snapshot_every:
-            self.write_snapshot(self._overlay(self._merge(base, later), changes), version)
-        else:
-            changes.write.parquet(self.folder.path(self._changes, version))
+            self.write_snapshot(self._merge(base, [*later, version]), version)
 
     @property
     def _changes(self) -> str:
@@ -137,9 +139,7 @@ class KeyedTable:
             newest = F.max_by(F.struct(*changes.columns), "version").alias("newest")
             changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
         changes = changes.drop("version")
-        return self._overlay(self._merge(base, []), changes) if base else changes
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes, list(self.keys), "left_anti").select(rows.columns).unionByName(
-            changes
-        )
+        if not base:
+            return changes
+        unchanged = self._merge(base, []).join(changes, list(self.keys), "left_anti")
+        return changes.unionByName(unchanged)

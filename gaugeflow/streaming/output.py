@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugeflow.session import default_settings
+from gaugeflow.session import default_settings, is_local
 from gaugeflow.sources.files import read_like
 from gaugeflow.sources.versions import KeyedTable, Version, VersionedFolder
 
@@ -63,6 +63,7 @@ class Output:
     folder: str
     interval: str | None = None
     show: bool = False
+    snapshot_every: int = KeyedTable.snapshot_every
 
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> RunningJob:
         """Append each row exactly once to the Parquet table ``name``."""
@@ -73,7 +74,8 @@ class Output:
 
     def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> RunningJob:
         """Keep the table ``name`` equal to a streaming aggregation, writing only changed rows."""
-        table = KeyedTable(self.versions(rows, name), "rows", rows.schema, keys)
+        folder = self.versions(rows, name)
+        table = KeyedTable(folder, "rows", rows.schema, keys, self.snapshot_every)
         query = self.each_version(rows, name, table.write_changes)
         return RunningJob((query, *self.printing(rows, name, "update")), table.read)
 
@@ -95,7 +97,7 @@ class Output:
     def each_version(
         self, rows: DataFrame, name: str, write: Callable[[DataFrame, Version], None]
     ) -> StreamingQuery:
-        """Commit each micro-batch as one version of ``name``. A replayed one is not written again."""
+        """Commit each micro-batch as one version of ``name``, and skip a replayed one."""
         folder = self.versions(rows, name)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
@@ -127,6 +129,10 @@ class Output:
     def _start(self, rows: DataFrame, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
+        spark, defaults = rows.sparkSession, dict(STATE_DEFAULTS)
+        if is_local(spark):
+            # State partitions are never coalesced, and one machine has no use for 200 of them.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A query copies the session's settings as it starts, so they need not outlast this call.
-        with default_settings(rows.sparkSession, STATE_DEFAULTS):
+        with default_settings(spark, defaults):
             return writer.trigger(**trigger).start()

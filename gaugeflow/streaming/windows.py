@@ -53,7 +53,8 @@ def last_message_id(messages: DataFrame) -> int | None:
 
 def _with_clock(messages: DataFrame, windows: SlidingWindows, feed: Feed) -> DataFrame:
     is_last = F.col("message_id") == F.lit(feed.last_message_id)
-    clock = F.when(is_last, F.timestamp_seconds(F.lit(_END_OF_TIME))).otherwise(F.col("publish_time"))
+    end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
+    clock = F.when(is_last, end_of_time).otherwise(F.col("publish_time"))
     delay = f"{windows.lateness + feed.max_disorder} seconds"
     return messages.withColumn("clock", clock).withWatermark("clock", delay)
 
@@ -62,7 +63,8 @@ def _in_open_windows(records: DataFrame, windows: SlidingWindows) -> DataFrame:
     """Return each record once for every ``window`` that it joins."""
     # Spark closes the groups whose key has the metadata of the watermarked column. Handing that
     # metadata to the device's time makes the broker's clock close the device's windows.
-    event_time = F.timestamp_seconds("ts").alias("event_time", metadata=records.schema["clock"].metadata)
+    watermark = records.schema["clock"].metadata
+    event_time = F.timestamp_seconds("ts").alias("event_time", metadata=watermark)
     window = F.window("event_time", f"{windows.size} seconds", f"{windows.period} seconds")
     # Records that are close in time are brought together while there is still one copy of each.
     # Their windows are then merged before the shuffle to the state, whatever the source's layout.
@@ -138,7 +140,7 @@ def start_window_scores(
             "window.start AS window_start",
             "bigint(size(predictions)) AS n_records",
             "bigint(size(filter(predictions, p -> p > 0))) AS n_faulty",
-            "aggregate(predictions, 0D, (sum, p) -> sum + p) / size(predictions) AS mean_prediction",
+            "aggregate(predictions, 0D, (a, b) -> a + b) / size(predictions) AS mean_prediction",
         )
     )
     return output.append(smoothed, "window_scores")
@@ -151,7 +153,7 @@ def start_late_corrections(
     feed: Feed = Feed(),
     layouts: Mapping[str, AvroSchema] = SENSOR_LAYOUTS,
 ) -> RunningJob:
-    """Append a row as soon as a record joins a window that has ended, with the window's new size."""
+    """Append a row, with the window's new size, as soon as a record joins an ended window."""
     sensors = layout_sensors(layouts)
     first_copies = _with_clock(messages, windows, feed).dropDuplicates(["message_id", "clock"])
     # The current time is fixed per micro-batch, also on replay. So it tells a window's new records

@@ -48,4 +48,5 @@ def _assert_same(actual: pa.Array, expected: pa.Array, name: str) -> None:
         np.testing.assert_allclose(actual, expected, rtol=1e-12, atol=1e-9, err_msg=name)
     else:
         differs = pc.not_equal(actual, expected)
-        assert actual.filter(differs)[:5].to_pylist() == expected.filter(differs)[:5].to_pylist(), name
+        mismatches = list(zip(actual.filter(differs)[:5], expected.filter(differs)[:5]))
+        assert not mismatches, name

@@ -50,7 +50,9 @@ def test_commands_over_text_files(spark, run, tmp_path):
     run("user-scores --input {out}/*.csv --output {out}/scores")
     run("load-json --input {out}/*.json --output {out}/json")
     run("stream-word-count --text-files --input {out}/*.csv --output {out}/live")
-    lines = {row.value for row in spark.read.text([f"{tmp_path}/words", f"{tmp_path}/scores"]).collect()}
+    lines = {
+        row.value for row in spark.read.text([f"{tmp_path}/words", f"{tmp_path}/scores"]).collect()
+    }
     assert lines == {"ann: 1", "red: 1", "user: ann, total_score: 10"}
     assert spark.read.parquet(f"{tmp_path}/json/members").first().member_name == "Some name"
     assert spark.read.parquet(f"{tmp_path}/live/word_counts/rows_changes").count() == 2
@@ -77,9 +79,13 @@ def test_publish_train_and_serve(spark, run, tmp_path):
 
 def test_register_train_and_predict(spark, run, tmp_path):
     (tmp_path / "csv").mkdir()
-    (tmp_path / "csv" / "a.csv").write_text("id,x,y\n" + "".join(f"{n},{n},{2 * n}\n" for n in range(99)))
+    (tmp_path / "csv" / "a.csv").write_text(
+        "id,x,y\n" + "".join(f"{n},{n},{2 * n}\n" for n in range(99))
+    )
     run("register-dataset --name 'Straight line' --location {out}/csv")
     model = "--dataset 'Straight line' --models {out}/models --name 'Line model'"
-    run(f"train-tabular {model} --key id --target y --inputs x --task regression --fractions .6 .2 .2")
+    problem = "--key id --target y --inputs x --task regression"
+    run(f"train-tabular {model} {problem} --fractions .6 .2 .2")
     run(f"predict {model} --output {{out}}/predicted")
-    assert spark.read.parquet(f"{tmp_path}/predicted").where("abs(prediction - y) < 1").count() == 99
+    predicted = spark.read.parquet(f"{tmp_path}/predicted")
+    assert predicted.where("abs(prediction - y) < 1").count() == 99

@@ -68,7 +68,11 @@ def test_unusable_logs_are_quarantined_with_their_reason(spark, tmp_path):
         (4, "ok", 0, 0),
     ]
     quarantined = spark.read.parquet(f"{tmp_path}/q").select("upload_id", "reason", "body")
-    assert rows_of(quarantined) == [(0, "no_id", None), (1, "no_data", "ID\n1"), (2, "no_time", "data,ID")]
+    assert rows_of(quarantined) == [
+        (0, "no_id", None),
+        (1, "no_data", "ID\n1"),
+        (2, "no_time", "data,ID"),
+    ]
 
 
 def test_stored_logs_keep_every_byte_and_a_rerun_adds_nothing(spark, tmp_path):
@@ -97,7 +101,8 @@ def test_the_model_input_of_each_second(spark):
     model = ModelBundle(scaler, dict.fromkeys([*scaler, "door"], 1.0), 0.0)
     repeat_of_the_first = (4.5, 1, 11)
     log = body((0, 3, 1), (0.5, 1, 11), (2.5, 1, 31), (1, 2, 1), (3, 2, 7), repeat_of_the_first)
-    rows = upload_rows(check_headers(uploads_of(spark, [log]))).withColumnRenamed("upload_id", "log_id")
+    checked = check_headers(uploads_of(spark, [log]))
+    rows = upload_rows(checked).withColumnRenamed("upload_id", "log_id")
     assert rows_of(Diagnoser(CATALOG, model).seconds(rows).select("ts", model.model_input())) == [
         (at(1), [7.5, 1.0, 0.0, -5.0, 0.0]),
         (at(2), [12.5, 0.5, 0.5, -5.0, 0.0]),

@@ -3,7 +3,7 @@
 import json
 import math
 import random
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -37,7 +37,8 @@ def test_user_scores_tolerate_and_count_bad_lines(spark, tmp_path):
         ("user: ann, total_score: 7",),
         ("user: b,c, total_score: 7",),
     ]
-    assert n_errors == json.loads((tmp_path / "out" / "_report.json").read_text())["parse_errors"] == 4
+    report = json.loads((tmp_path / "out" / "_report.json").read_text())
+    assert n_errors == report["parse_errors"] == 4
 
 
 def test_partial_sums_may_pass_64_bits(spark):
@@ -49,14 +50,25 @@ def test_partial_sums_may_pass_64_bits(spark):
 
 def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path):
     def lines(*events):
-        rows = [(n, "f", at(received), f"u,t,{score},{ms}") for n, (received, score, ms) in enumerate(events)]
+        rows = [
+            (n, "f", at(received), f"u,t,{score},{ms}")
+            for n, (received, score, ms) in enumerate(events)
+        ]
         return table(spark, "game_lines", rows)
 
     folder, first, second = str(tmp_path), date(1970, 1, 1), date(1970, 1, 2)
-    games.write_daily_scores(lines((DAY - 0.001, 1, 0), (DAY, 2, 5), (0, 4, DAY * 1000), (0, 8, -1)), folder)
-    assert rows_of(games.read_daily_scores(spark, folder)) == [(first, "u", 1, 2), (second, "u", 4, 0)]
+    games.write_daily_scores(
+        lines((DAY - 0.001, 1, 0), (DAY, 2, 5), (0, 4, DAY * 1000), (0, 8, -1)), folder
+    )
+    assert rows_of(games.read_daily_scores(spark, folder)) == [
+        (first, "u", 1, 2),
+        (second, "u", 4, 0),
+    ]
     games.write_daily_scores(lines((0, 16, 0), (0, 32, DAY * 1000)), folder, second)
-    assert rows_of(games.read_daily_scores(spark, folder)) == [(first, "u", 1, 2), (second, "u", 32, 0)]
+    assert rows_of(games.read_daily_scores(spark, folder)) == [
+        (first, "u", 1, 2),
+        (second, "u", 32, 0),
+    ]
     games.write_daily_scores(lines(), folder, first)
     assert rows_of(games.read_daily_scores(spark, folder)) == [(second, "u", 32, 0)]
     games.write_daily_scores(lines(), folder, second)
@@ -64,8 +76,9 @@ def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path):
 
 
 def test_an_export_reads_back_whole_and_replaces_the_earlier_one(spark, tmp_path):
+    earliest, latest = datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)
     orders = [
-        (-(2**63), 2**63 - 1, None, -1, at(-62135596800), at(253402300799) + (at(0.999999) - at(0)), None, 0),
+        (-(2**63), 2**63 - 1, None, -1, earliest, latest, None, 0),
         (1, None, None, None, at(1710037800.000001), None, None, None),
     ]
     rows = table(spark, "app_order", orders)
@@ -86,16 +99,24 @@ def test_a_registered_dataset_keeps_any_text_and_number(spark, tmp_path):
     for folder, content in (("old", source.limit(1)), ("new", source)):
         datasets.write_dataset_files(content, f"{tmp_path}/{folder}")
         datasets.register_dataset(spark, "Odd values", f"{tmp_path}/{folder}", source.schema)
-    assert list(map(repr, rows_of(datasets.load_dataset(spark, "Odd values")))) == list(map(repr, rows))
+    loaded = rows_of(datasets.load_dataset(spark, "Odd values"))
+    assert list(map(repr, loaded)) == list(map(repr, rows))
     assert list((tmp_path / "old").glob("*.csv"))
     with pytest.raises(ValueError, match="taken"):
         datasets.register_dataset(spark, "odd-values", f"{tmp_path}/old", source.schema)
 
 
 def test_the_last_occurrence_of_a_json_member_decides(spark, tmp_path):
-    documents = [(1, '{"a": "x", "a": 1, "b": 1, "b": "y", "B": "z"}'), (2, '{"a": "x", "cut'), (3, "{}")]
+    documents = [
+        (1, '{"a": "x", "a": 1, "b": 1, "b": "y", "B": "z"}'),
+        (2, '{"a": "x", "cut'),
+        (3, "{}"),
+    ]
     rows = small_table(spark, documents, "n int, document string")
-    assert rows_of(text.load_documents(rows, "n", f"{tmp_path}/broken")) == [(1, "B", "z"), (1, "b", "y")]
+    assert rows_of(text.load_documents(rows, "n", f"{tmp_path}/broken")) == [
+        (1, "B", "z"),
+        (1, "b", "y"),
+    ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/broken")) == [documents[1]]
 
 
@@ -119,5 +140,9 @@ def test_kafka_records_become_messages(spark):
         "partition int, offset bigint, timestamp timestamp, value binary, "
         "headers array<struct<key: string, value: binary>>",
     )
-    assert rows_of(as_messages(records, "work_messages")) == [(65538, at(5), "U3Bhcms=", '{"a":"new"}')]
-    assert rows_of(as_messages(records, "sensor_messages")) == [(65538, at(5), "optional", b"Spark")]
+    assert rows_of(as_messages(records, "work_messages")) == [
+        (65538, at(5), "U3Bhcms=", '{"a":"new"}')
+    ]
+    assert rows_of(as_messages(records, "sensor_messages")) == [
+        (65538, at(5), "optional", b"Spark")
+    ]

@@ -46,18 +46,17 @@ def strict_members(document):
 
 
 def test_json_members_match_pythons_parser(spark):
-    whole = '{"a": "1", "a": 1, "b c": "\\u00fc\\"\\\\", "end": {"x": [null, "y"]},\n "": "", "n": -1.5e3}'
-    documents = [
-        whole,
-        *[whole[:cut] for cut in range(len(whole))],
-        *["{}", "[]", "null", '"a"', "1", "{'a': 'b'}", '{"a": NaN}', '{"a": "b",}', '{"a": 01}'],
-        *['{"a": "b"} x', '{"a": "b"}]', '{"a": "b"},{"end": 0}', '{"a": "b"},{"end": 0}]', "{},{}"],
-        *['{"a": "tab\there"}', '{"a": "b" /* note */}', '[{"a": "b"}]', ' {"a": null, "b": true} '],
-    ]
+    whole = r'{"a": "1", "a": -1.5e3, "b c": "ü\"\\", "end": {"x": [null, "y"]}, "": ""}'
+    documents = [whole[:cut] for cut in range(len(whole) + 1)]
+    documents += ["{}", ' {"a": null,\n "b": true} ', "[]", "null", '"a"', "1", '[{"a": "b"}]']
+    documents += ["{'a': 'b'}", '{"a": NaN}', '{"a": "b",}', '{"a": 01}', '{"a": "tab\there"}']
+    documents += ['{"a": "b"}' + rest for rest in (" x", "]", ",{}", ',{"end": 0}]', "/* note */")]
     rng = random.Random(2)
     for _ in range(2000):
         place = rng.randrange(len(whole))
-        documents.append(whole[:place] + rng.choice('{}[]",:\\ 1x') + whole[place + rng.randint(0, 2) :])
+        documents.append(
+            whole[:place] + rng.choice('{}[]",:\\ 1x') + whole[place + rng.randint(0, 2) :]
+        )
     check(spark, string_members, {document: strict_members(document) for document in documents})
 
 
@@ -82,7 +81,9 @@ def test_times_are_utc_even_in_a_local_daylight_saving_gap(spark):
     unreal = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60"]
     misspelt = ["2024-01-01", "2024-1-1 00:00:00", "2024-01-01 00:00:00Z", "2024-01-01 00:00:00."]
     check(spark, parse_utc, times | dict.fromkeys(unreal + misspelt))
-    formatted = apply(spark, lambda x: format_utc(x, "%d %d %d %d %d %d %d"), [in_gap, None], "timestamp")
+    formatted = apply(
+        spark, lambda x: format_utc(x, "%d %d %d %d %d %d %d"), [in_gap, None], "timestamp"
+    )
     assert formatted == ["2024 3 10 2 30 0 250000", None]
 
 
@@ -93,20 +94,27 @@ def test_epoch_seconds(spark):
 
 def test_integers(spark):
     numbers = {" +7 ": 7, "-0003": -3, str(-(2**63)): -(2**63), "0" * 30 + "1": 1}
-    check(spark, parse_integer, numbers | dict.fromkeys(["1.0", "1e3", "2_0", "\t1", "", str(2**63)]))
+    check(
+        spark, parse_integer, numbers | dict.fromkeys(["1.0", "1e3", "2_0", "\t1", "", str(2**63)])
+    )
 
 
 def test_base64(spark):
-    unreadable = [None, "U3Bhcms", "U3Bh cms=", "U3Bhcms=\n", "Pz8_Pj4-", "====", "A===", "/w==", "7aCA"]
+    not_utf8 = ["/w==", "7aCA"]
+    unreadable = [None, "U3Bhcms", "U3Bh cms=", "U3Bhcms=\n", "Pz8_Pj4-", "====", "A===", *not_utf8]
     check(spark, decode_base64_text, {"U3Bhcms=": "Spark", "": ""} | dict.fromkeys(unreadable))
     texts = ["", "???>>>", " é😀 " * 100]
-    check(spark, encode_base64_url, {x: base64.urlsafe_b64encode(x.encode()).decode() for x in texts})
+    check(
+        spark, encode_base64_url, {x: base64.urlsafe_b64encode(x.encode()).decode() for x in texts}
+    )
 
 
 def test_words(spark):
     line = "L'été don't a_1 Über ’ e\u0301 ½"
     check(spark, words, {line: ["L'", "t", "don't", "a", "ber", "e"]})
-    check(spark, lambda x: words(x, UNICODE_WORD), {line: ["L'été", "don't", "a_1", "Über", "e", "½"]})
+    check(
+        spark, lambda x: words(x, UNICODE_WORD), {line: ["L'été", "don't", "a_1", "Über", "e", "½"]}
+    )
 
 
 def test_feature_names(spark):

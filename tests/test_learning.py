@@ -32,6 +32,10 @@ def log_loss(labels, probabilities):
     return -np.log(np.where(labels == 1, probabilities, 1 - probabilities)).mean()
 
 
+def predictions(model, rows, key):
+    return np.array([value for _, value in rows_of(model.predict(rows).select(key, "prediction"))])
+
+
 def test_splits_have_their_shares_and_depend_on_the_key_alone(spark):
     splits = rows_of(spark.range(10_000).select("id", split_of("id")))
     for half in (splits[:5000], splits[5000:]):
@@ -45,14 +49,19 @@ def test_splits_have_their_shares_and_depend_on_the_key_alone(spark):
 def test_encodings_keep_order_and_tell_common_values_apart(spark):
     numbers = [-1e100, -1.0, 0.0, 1e-30, 2e-30, 1.0, math.nextafter(1, 2), None, math.nan, math.inf]
     n_names = encoding.MAX_INDICATORS + 20
-    rows = [(n, numbers[n % 10], f"it's {n % n_names}", at(n / 1e6), None) for n in range(5 * n_names)]
+    rows = [
+        (n, numbers[n % 10], f"it's {n % n_names}", at(n / 1e6), None) for n in range(5 * n_names)
+    ]
     schema = "n int, x double, `na.me` string, t timestamp, flag boolean"
-    fitted = encoding.TableEncoder.fit(small_table(spark, rows, schema), ["x", "na.me", "t", "flag"])
+    fitted = encoding.TableEncoder.fit(
+        small_table(spark, rows, schema), ["x", "na.me", "t", "flag"]
+    )
     encoder = encoding.TableEncoder.from_json(fitted.to_json())
 
     unseen = (9999, 7.0, "new", None, True)
     encoded = {"x": [], "na.me": [], "t": [], "flag": []}
-    for _, column, values in rows_of(encoder.encode_each(small_table(spark, [*rows, unseen], schema), "n")):
+    new_rows = small_table(spark, [*rows, unseen], schema)
+    for _, column, values in rows_of(encoder.encode_each(new_rows, "n")):
         encoded[column].append(tuple(values))
     assert all(np.isfinite(np.array(arrays)).all() for arrays in encoded.values())
     assert (np.diff([values[0] for values in encoded["x"][:7]]) > 0).all()
@@ -73,7 +82,8 @@ def test_profile(spark):
 
 
 def test_robust_scaler(spark):
-    rows = [("A b", float(n)) for n in range(10_000)] + [("A b", 1e30), ("A b", None), ("Flat", 2.0)]
+    rows = [("A b", float(n)) for n in range(10_000)]
+    rows += [("A b", 1e30), ("A b", None), ("Flat", 2.0)]
     readings = small_table(spark, rows, "signal_name string, signal_value double")
     assert rows_of(robust_scaler(readings)) == [
         ("a_b", 10_001, *[pytest.approx(x, abs=30) for x in (2500, 5000, 7500, 5000)]),
@@ -83,7 +93,10 @@ def test_robust_scaler(spark):
 
 def test_objectives_match_their_definitions(spark):
     rng = random.Random(11)
-    rows = [(score, int(rng.random() < score / 2 + 0.1)) for score in rng.choices(np.linspace(0, 1, 21), k=300)]
+    rows = [
+        (score, int(rng.random() < score / 2 + 0.1))
+        for score in rng.choices(np.linspace(0, 1, 21), k=300)
+    ]
     scores, labels = map(np.array, zip(*rows))
     gaps = scores[labels == 1, None] - scores[labels == 0]
     thresholds = np.unique(scores)[::-1]
@@ -99,7 +112,9 @@ def test_objectives_match_their_definitions(spark):
     )
     scored = small_table(spark, rows, "score double, label int")
     assert rows_of(objectives.binary_objectives(scored)) == [pytest.approx(expected)]
-    assert rows_of(objectives.binary_objectives(scored.where("label = 0"))) == [((labels == 0).sum(), *[None] * 5)]
+    assert rows_of(objectives.binary_objectives(scored.where("label = 0"))) == [
+        ((labels == 0).sum(), *[None] * 5)
+    ]
     assert rows_of(objectives.decision_quality(scored.where("label = 2"))) == [(0, 0, 0, 0, None)]
 
 
@@ -113,7 +128,8 @@ def test_fitted_weights_are_the_minimiser(spark, data_dir, inspections):
         slope = design.T @ (p - labels) / len(rows) + penalty @ best
         best -= np.linalg.solve(design.T * (p * (1 - p)) @ design / len(rows) + penalty, slope)
     expected = dict(zip([*plans.MEASURED, "intercept"], best))
-    assert dict(rows_of(plans.fit_log_loss_weights(spark, data_dir))) == pytest.approx(expected, abs=1e-5)
+    weights = dict(rows_of(plans.fit_log_loss_weights(spark, data_dir)))
+    assert weights == pytest.approx(expected, abs=1e-5)
 
 
 def test_a_fit_reports_a_constant_input_an_absent_class_and_no_convergence(spark):
@@ -130,7 +146,8 @@ def test_a_loaded_bundle_scores_like_the_fitted_one(spark, data_dir, inspections
     assert scored.fitted_probability.between(0, 1).all()
     assert scored.fitted_probability.equals(scored.loaded_probability)
     known = scored.dropna()
-    assert log_loss(known.faulty, known.loaded_probability) <= 0.9 * log_loss(known.faulty, known.faulty.mean())
+    constant_loss = log_loss(known.faulty, known.faulty.mean())
+    assert log_loss(known.faulty, known.loaded_probability) <= 0.9 * constant_loss
 
 
 def test_a_bundle_names_its_absent_piece(spark, tmp_path):
@@ -189,12 +206,14 @@ def test_the_regressor_beats_a_constant_on_test_rows(spark, data_dir):
     rows = plans.train_tabular_regressor(spark, data_dir).toPandas()
     assert np.isfinite(rows.prediction).all()
     test, mean = rows[rows.split == "test"], rows[rows.split == "train"].life_days.mean()
-    assert np.linalg.norm(test.prediction - test.life_days) <= 0.6 * np.linalg.norm(mean - test.life_days)
+    constant_error = np.linalg.norm(mean - test.life_days)
+    assert np.linalg.norm(test.prediction - test.life_days) <= 0.6 * constant_error
 
 
 def test_the_multiclass_classifier_beats_a_constant_on_test_rows(spark, data_dir, inspections):
     predicted = plans.train_multiclass_classifier(spark, data_dir)
-    rows = predicted.join(inspections.select("inspection_id", "fault_kind"), "inspection_id").toPandas()
+    kinds = inspections.select("inspection_id", "fault_kind")
+    rows = predicted.join(kinds, "inspection_id").toPandas()
     assert np.allclose(rows.groupby("inspection_id").probability.sum(), 1)
     true = rows[rows.class_name == rows.fault_kind]
     shares = true[true.split == "train"].class_name.value_counts(normalize=True)
@@ -214,11 +233,8 @@ def test_a_saved_model_predicts_alike_and_owes_nothing_to_test_rows(spark, inspe
     fitted = search(TrainingSet.prepare(inspections, plans.FAULTS), roc_area).best.model
     training.train_tabular(spoiled, plans.FAULTS, str(tmp_path), "Fault model", roc_area)
     loaded = TabularModel.load(spark, str(tmp_path), "Fault model")
-    expected, actual = (
-        np.array([p for _, p in rows_of(model.predict(inspections).select("inspection_id", "prediction"))])
-        for model in (fitted, loaded)
-    )
-    assert actual == pytest.approx(expected, abs=1e-9)
+    expected = predictions(fitted, inspections, "inspection_id")
+    assert predictions(loaded, inspections, "inspection_id") == pytest.approx(expected, abs=1e-9)
 
 
 @pytest.mark.parametrize(
@@ -230,9 +246,10 @@ def test_a_saved_model_predicts_alike_and_owes_nothing_to_test_rows(spark, inspe
     ],
 )
 def test_targets_that_lack_a_class_in_training(spark, task, target, width):
-    rows = spark.range(60).withColumn("split", split_of("id")).selectExpr("id", "id AS x", f"{target} AS y")
+    rows = spark.range(60).withColumn("split", split_of("id"))
+    rows = rows.selectExpr("id", "id AS x", f"{target} AS y")
     model = search(TrainingSet.prepare(rows, Problem("id", "y", ["x"], task))).best.model
-    answers = np.array([p for _, p in rows_of(model.predict(rows).select("id", "prediction"))])
+    answers = predictions(model, rows, "id")
     assert answers.shape == (60, width) and np.allclose(answers.sum(axis=1), 1)
 
 
@@ -248,9 +265,10 @@ def test_a_fit_that_outlasts_the_budget_is_cancelled(spark, inspections):
 
 def test_the_full_search_keeps_the_trial_with_the_least_validation_loss(spark, data_dir):
     trials = plans.budgeted_model_search(spark, data_dir).toPandas()
-    assert set(trials.candidate.str.partition("(")[0]) == {"constant", "linear", "forest", "boosting"}
-    assert trials[trials.is_best].validation_log_loss.tolist() == [trials.validation_log_loss.min()]
-    assert trials[trials.is_best].test_log_loss.item() <= 0.85 * trials.test_log_loss[0]
+    families = set(trials.candidate.str.partition("(")[0])
+    assert families == {"constant", "linear", "forest", "boosting"}
+    assert trials[trials.is_best].validation_value.tolist() == [trials.validation_value.min()]
+    assert trials[trials.is_best].test_value.item() <= 0.85 * trials.test_value[0]
 
 
 def test_each_objective_chooses_its_best_candidate(spark, data_dir):
@@ -265,7 +283,9 @@ def test_each_objective_chooses_its_best_candidate(spark, data_dir):
 def test_training_stops_after_three_steps_without_gain(spark, inspections, tmp_path):
     curve = training.train_until_stalled(inspections, plans.FAULTS, str(tmp_path), "m").toPandas()
     losses = curve.validation_loss
-    outcomes = "".join("+" if losses[:n].min() - losses[n] >= 0.001 else "-" for n in curve.round_no[1:])
+    outcomes = "".join(
+        "+" if losses[:n].min() - losses[n] >= 0.001 else "-" for n in curve.round_no[1:]
+    )
     assert outcomes.index("---") == len(outcomes) - 3
     assert curve.round_no[curve.is_best].tolist() == [losses.idxmin()]
     assert losses.min() <= 0.85 * losses[0]
@@ -274,4 +294,5 @@ def test_training_stops_after_three_steps_without_gain(spark, inspections, tmp_p
     saved = TabularModel.load(spark, str(tmp_path), "m").predict(validation)
     saved = saved.selectExpr("faulty", "prediction[1] AS p").toPandas()
     assert log_loss(saved.faulty, saved.p) == pytest.approx(losses.min())
-    assert training.train_until_stalled(inspections, plans.FAULTS, str(tmp_path), "m", 1).count() == 2
+    one_step = training.train_until_stalled(inspections, plans.FAULTS, str(tmp_path), "m", 1)
+    assert one_step.count() == 2

@@ -17,7 +17,10 @@ def make_logs():
     rng = random.Random(7)
 
     def series(n_points):
-        times = {rng.choice([1, 500, 1000]) * rng.randint(-9, 9) + rng.choice([0, 0, 37]) for _ in range(n_points)}
+        times = {
+            rng.choice([1, 500, 1000]) * rng.randint(-9, 9) + rng.choice([0, 0, 37])
+            for _ in range(n_points)
+        }
         return {ms: rng.uniform(-5, 5) for ms in sorted(times)}
 
     logs = {log: {n: series(rng.choice([1, 2, 40])) for n in range(3)} for log in range(12)}
@@ -70,4 +73,4 @@ def test_alignment(points, block_ms):
         for number, known in series.items()
         for ms in sorted(set().union(*series.values()))
     ]
-    assert rows_of(align_series(points, 3, block_ms)) == expected
+    assert rows_of(align_series(points, range(3), block_ms)) == expected

@@ -76,12 +76,18 @@ def log_rows(spark, logged):
     return table(spark, "can_frames", rows)
 
 
+def decodable_frames(rows):
+    return frames.decodable_frames(frames.parse_frames(rows), CATALOG)
+
+
+def values_of(readings):
+    return rows_of(readings.select("row_no", "signal_name", "signal_value", "choice_label"))
+
+
 def test_decoding(spark):
     logged = list(random_frames([1, 2, 3, 4, 5, 6, 7, 807]))
     expected = sorted((n, *reading) for n, *frame in logged for reading in decode_by_hand(*frame))
-    decoded = readings_of(log_rows(spark, logged), CATALOG)
-    actual = rows_of(decoded.select("row_no", "signal_name", "signal_value", "choice_label"))
-    assert actual == expected
+    assert values_of(readings_of(log_rows(spark, logged), CATALOG)) == expected
 
 
 def test_frames_repeat_exactly_when_their_decoded_values_do(spark):
@@ -91,18 +97,20 @@ def test_frames_repeat_exactly_when_their_decoded_values_do(spark):
         if values := tuple(decode_by_hand(frame_id, payload)):
             groups[values].append(row_no)
 
-    decodable = frames.decodable_frames(frames.parse_frames(log_rows(spark, logged)), CATALOG)
+    decodable = decodable_frames(log_rows(spark, logged))
     kept = signals.drop_repeats(decodable, CATALOG)
     assert rows_of(kept.select("row_no", "n_frames")) == [(g[0], len(g)) for g in groups.values()]
-    decoded = signals.decode_signals(kept, CATALOG)
-    assert rows_of(decoded.select("row_no", "signal_name", "signal_value", "choice_label")) == sorted(
+    assert values_of(signals.decode_signals(kept, CATALOG)) == sorted(
         (group[0], *reading) for values, group in groups.items() for reading in values
     )
 
 
 def test_a_returning_value_stays_only_if_time_is_compared(spark):
-    rows = [(1, n, f"1970-01-01 00:00:0{n}", "4", data) for n, data in enumerate(["0x01", "0x00", "0x01"])]
-    decodable = frames.decodable_frames(frames.parse_frames(table(spark, "can_frames", rows)), CATALOG)
+    rows = [
+        (1, n, f"1970-01-01 00:00:0{n}", "4", data)
+        for n, data in enumerate(["0x01", "0x00", "0x01"])
+    ]
+    decodable = decodable_frames(table(spark, "can_frames", rows))
     assert signals.drop_repeats(decodable, CATALOG).count() == 2
     assert signals.drop_repeats(decodable, CATALOG, compare_time=True).count() == 3
 
@@ -114,16 +122,22 @@ def test_the_serial_comes_from_the_first_whole_frame_in_the_file(spark):
         (1, 5, "1970-01-01 00:00:09", "0x327", "0x00000003"),
         (1, 6, TIME, "807", "0x00000004"),
     ]
-    decodable = frames.decodable_frames(frames.parse_frames(table(spark, "can_frames", rows)), CATALOG)
+    decodable = decodable_frames(table(spark, "can_frames", rows))
     assert rows_of(signals.first_serials(decodable, CATALOG)) == [(1, 3, 5)]
 
 
 def test_first_rows_are_counted_across_blocks_and_gaps(spark):
-    numbers = {1: sorted(random.Random(6).sample(range(-50, 400), 90)), 2: [2**62], 3: list(range(30))}
+    numbers = {
+        1: sorted(random.Random(6).sample(range(-50, 400), 90)),
+        2: [2**62],
+        3: list(range(30)),
+    }
     rows = [(log, n, None, None, None) for log, row_numbers in numbers.items() for n in row_numbers]
     kept = frames.first_rows(table(spark, "can_frames", rows), n_rows=25, block_length=8)
     assert rows_of(kept.select("log_id", "seq_no", "row_no")) == [
-        (log, *entry) for log, row_numbers in numbers.items() for entry in enumerate(row_numbers[:25])
+        (log, *entry)
+        for log, row_numbers in numbers.items()
+        for entry in enumerate(row_numbers[:25])
     ]
 
 

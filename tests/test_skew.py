@@ -37,7 +37,8 @@ def test_running_totals_overall_use_many_tasks(facts):
     totals = running_totals(facts, [], [F.desc("n")], ["amount"], rows_per_slice=16)
     falling = sorted(FACTS, key=lambda fact: -fact[1])
     expected = list(accumulate(amount for _, _, amount in falling))
-    assert [so_far for _, so_far in rows_of(totals.select(-F.col("n"), "amount_so_far"))] == expected
+    in_order = rows_of(totals.select(-F.col("n"), "amount_so_far"))
+    assert [so_far for _, so_far in in_order] == expected
     assert totals.select(F.spark_partition_id()).distinct().count() > 4
 
 
@@ -45,7 +46,11 @@ def test_a_salted_lookup_equals_a_left_join_but_spreads_the_heavy_key(spark, fac
     lookup = spark.range(0, 40, 2).selectExpr("id AS key", "id * 10 AS found")
     joined = salted_lookup(facts, lookup, "key", "n", rows_per_salt=10)
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
-    tasks = {task for key, _, task in joined.select("key", "found", F.spark_partition_id()).collect() if key == 0}
+    tasks = {
+        task
+        for key, _, task in joined.select("key", "found", F.spark_partition_id()).collect()
+        if key == 0
+    }
     assert len(tasks) > 4
 
 

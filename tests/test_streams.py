@@ -66,7 +66,7 @@ class Replay:
 
 @pytest.fixture
 def output(tmp_path):
-    return Output(str(tmp_path / "output"))
+    return Output(str(tmp_path / "output"), snapshot_every=2)
 
 
 @pytest.fixture
@@ -76,7 +76,9 @@ def replay(spark, small_data_dir, tmp_path, output):
 
 def test_windows_with_lateness(replay, output):
     feed = replay.feed("sensor_messages")
-    result = replay("sensor_messages", lambda rows: windows.start_window_series(rows, output, feed=feed))
+    result = replay(
+        "sensor_messages", lambda rows: windows.start_window_series(rows, output, feed=feed)
+    )
     replay.check(result, "stream_sensor_windows")
 
 
@@ -96,7 +98,9 @@ def test_late_corrections(replay, output):
 
 def test_window_scores(spark, replay, output):
     model, feed = served_kernel_model(spark, replay.data_dir), replay.feed("wide_messages")
-    result = replay("wide_messages", lambda rows: windows.start_window_scores(rows, model, output, feed=feed))
+    result = replay(
+        "wide_messages", lambda rows: windows.start_window_scores(rows, model, output, feed=feed)
+    )
     replay.check(result, "stream_window_scores")
 
 
@@ -156,7 +160,9 @@ def test_the_brokers_clock_closes_windows_while_the_job_runs(spark, tmp_path):
     stream = stream_path(spark, str(inbox), "sensor_messages")
     shape = SlidingWindows(size=10, period=10, lateness=20)
     series = windows.start_window_series(stream, Output(f"{tmp_path}/a", "0 seconds"), shape)
-    corrections = windows.start_late_corrections(stream, Output(f"{tmp_path}/b", "0 seconds"), shape)
+    corrections = windows.start_late_corrections(
+        stream, Output(f"{tmp_path}/b", "0 seconds"), shape
+    )
     both = series.alongside(corrections)
 
     def send(*rows):

@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 
 from gaugeflow.operators.gaps import fill_sensor_values
-from gaugeflow.operators.windows import SlidingWindows, hourly_series, lateness_report, window_series
+from gaugeflow.operators.windows import (
+    SlidingWindows,
+    hourly_series,
+    lateness_report,
+    window_series,
+)
 from gaugeflow.session import small_table
 from tests.building import at, rows_of
 
@@ -55,7 +60,9 @@ def test_lateness_report(redelivered, windows):
         kind = 0 if published < at(ends[0]) else 1 if not missed else 2 if missed < len(ends) else 3
         counts[device][kind] += 1
         counts[device][4] += missed
-    assert rows_of(lateness_report(redelivered, windows)) == [(d, *counts[d]) for d in sorted(counts)]
+    assert rows_of(lateness_report(redelivered, windows)) == [
+        (d, *counts[d]) for d in sorted(counts)
+    ]
 
 
 def test_hours_before_1970_are_rounded_down(spark):
@@ -68,15 +75,25 @@ def test_hours_before_1970_are_rounded_down(spark):
 
 def test_gaps_are_filled_across_any_number_of_days(spark):
     rng = random.Random(4)
-    times = [*(rng.randint(-9, 9) * 40_000 + rng.randint(0, 3) for _ in range(120)), -(2**31), 2**31 - 1]
-    rows = [(n, at(0), 1, ts, float(n) if rng.random() < 0.1 else None) for n, ts in enumerate(times)]
+    times = [
+        *(rng.randint(-9, 9) * 40_000 + rng.randint(0, 3) for _ in range(120)),
+        -(2**31),
+        2**31 - 1,
+    ]
+    rows = [
+        (n, at(0), 1, ts, float(n) if rng.random() < 0.1 else None) for n, ts in enumerate(times)
+    ]
     known = dict(sorted({ts: x for _, _, _, ts, x in reversed(rows) if x is not None}.items()))
     never_known = (999, at(0), 2, 5, None)
 
-    *filled, last = rows_of(fill_sensor_values(small_table(spark, [*rows, never_known], SCHEMA), ["x"]))
+    *filled, last = rows_of(
+        fill_sensor_values(small_table(spark, [*rows, never_known], SCHEMA), ["x"])
+    )
     seconds = sorted(set(times))
     assert [ts for _, ts, _ in filled] == seconds
-    assert [x for _, _, x in filled] == pytest.approx(np.interp(seconds, list(known), list(known.values())))
+    assert [x for _, _, x in filled] == pytest.approx(
+        np.interp(seconds, list(known), list(known.values()))
+    )
     assert last == (2, 5, None)
 
 
