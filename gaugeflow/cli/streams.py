@@ -14,13 +14,15 @@ from gaugeflow.sources.files import stream_lines
 from gaugeflow.sources.tables import stream_path
 from gaugeflow.streaming import diagnosis, messages, orders, totals, windows
 from gaugeflow.streaming.output import Output
+from gaugeflow.streaming.windows import Closing
 
 commands = Commands()
 
 LIVE_WINDOWS = {
     **options.WINDOWS,
     **optional("--lateness", "seconds a window stays open after its end", SlidingWindows.lateness),
-    **optional("--max-disorder", "seconds messages may be out of order", windows.Feed.max_disorder),
+    **optional("--max-disorder", "seconds messages may be out of order", Closing.max_disorder),
+    **optional("--close-every", "seconds of windows to close at once, to save work", Closing.every),
     **optional("--last-message-id", "the message that ends the feed and all windows", type=int),
 }
 TEXT_FILES = switch("--text-files", "the input is a folder or pattern of plain text files instead")
@@ -53,9 +55,10 @@ def _output(args: Namespace) -> Output:
     return Output(args.output, args.interval, args.show)
 
 
-def _window_settings(args: Namespace) -> tuple[Output, SlidingWindows, windows.Feed]:
+def _window_settings(args: Namespace) -> tuple[Output, SlidingWindows, Closing]:
     sliding = SlidingWindows(args.size, args.period, args.lateness)
-    return _output(args), sliding, windows.Feed(args.max_disorder, args.last_message_id)
+    closing = Closing(args.max_disorder, args.close_every, args.last_message_id)
+    return _output(args), sliding, closing
 
 
 @commands.add(

@@ -28,7 +28,10 @@ def finite_sql(column: str) -> str:
 
 def is_complete(vector: Column | str, size: int) -> Column:
     """Tell whether an array has exactly ``size`` values, all finite. Never null."""
-    return F.coalesce((F.array_size(vector) == size) & F.forall(vector, is_finite), F.lit(False))
+    # A search that finds nothing is null if the array has a null. Unlike forall, these compile.
+    has_no_null = ~F.array_contains(vector, F.lit(math.inf).cast("float"))
+    is_bounded = is_finite(F.array_min(vector)) & is_finite(F.array_max(vector))
+    return F.equal_null((F.array_size(vector) == size) & has_no_null & is_bounded, F.lit(True))
 
 
 def parse_integer(text: Column) -> Column:

@@ -91,7 +91,8 @@ def features_per_second(points: LinkedPoints, features: Sequence[str]) -> DataFr
     There is a row for each grid point strictly after a log's earliest reading, through its
     latest. A feature that the log lacks is null.
     """
-    columns = [f"max(if(series = {n}, value, NULL)) AS series{n}" for n in range(len(features))]
+    places = range(len(features))
+    columns = [f"max(value) FILTER (WHERE series = {n}) AS series{n}" for n in places]
     return (
         points.resample()
         .where("NOT is_first")

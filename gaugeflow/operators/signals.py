@@ -39,6 +39,7 @@ _VALUE = """
          ELSE (shiftrightunsigned(raw, 1) | raw & 1) * 2D * value_factor + value_offset
     END
 """
+_LABEL = "nvl(try_element_at(choices, choice_code), string(choice_code))"
 # The word with all bits cleared or unified that make no difference to its decoded values: those of
 # absent signals, the sign of a zero, the kind of a missing float, and which code gave a label.
 _CONTENT = """
@@ -76,7 +77,7 @@ def decode_signals(frames: DataFrame, catalog: SignalCatalog) -> DataFrame:
         "ts",
         "signal_value",
         "choice_code",
-        "nvl(try_element_at(choices, choice_code), string(choice_code)) AS choice_label",
+        f"{_LABEL} AS choice_label",
     )
 
 
@@ -150,7 +151,7 @@ def merge_wide(readings: DataFrame, catalog: SignalCatalog) -> DataFrame:
 
 
 def _first_of(signal_no: int, column: str) -> Column:
-    return F.expr(f"min_by({column}, if(signal_no = {signal_no}, row_no, NULL))")
+    return F.expr(f"min_by({column}, row_no) FILTER (WHERE signal_no = {signal_no})")
 
 
 def _labelled(code: Column, signal: Signal) -> Column:
@@ -158,22 +159,33 @@ def _labelled(code: Column, signal: Signal) -> Column:
     return F.coalesce(F.try_element_at(choices, code), code.cast("string"))
 
 
-def one_hot(readings: DataFrame, block_ms: int = BLOCK_MS) -> DataFrame:
+def one_hot(readings: DataFrame, catalog: SignalCatalog, block_ms: int = BLOCK_MS) -> DataFrame:
     """Return ``log_id, ts, feature, indicator`` for the first choice reading of each millisecond,
     once for every label that its signal takes in that log."""
-    series = ["log_id", "signal_name"]
-    states = checkpointed(
-        known_readings(readings.where("choice_code IS NOT NULL"))
+    series = ["log_id", "signal_no"]
+    choice_signals = [n for n, signal in catalog.reading_signals.items() if signal.is_choice]
+    codes = checkpointed(
+        known_readings(readings.where(F.col("signal_no").isin(choice_signals)))
         .groupBy(*series, "ms")
-        .agg(F.min_by("choice_label", "row_no").alias("choice_label"))
+        .agg(F.expr("min_by(choice_code, row_no) AS choice_code"))
         .selectExpr("*", f"ms div {block_ms} AS block")
     )
-    labels = states.selectExpr(*series, "choice_label AS label").distinct()
-    labels = labels.withColumn("feature", feature_name(F.concat_ws("_", "signal_name", "label")))
-    # A log's labels are copied to each of its blocks of time, so that no join key is heavy.
-    labels_per_block = states.select(*series, "block").distinct().join(labels, series)
-    return states.join(labels_per_block, [*series, "block"]).selectExpr(
-        "log_id", "timestamp_millis(ms) AS ts", "feature", "int(label = choice_label) AS indicator"
+    names = catalog.signal_table(readings.sparkSession)
+    # Each label goes with all its codes, and is copied to each block of time in its log, so that
+    # no join key is heavy.
+    labels = (
+        codes.select(*series, "choice_code")
+        .distinct()
+        .join(names, "signal_no")
+        .groupBy(*series, feature_name(F.expr(f"signal_name || '_' || {_LABEL}")).alias("feature"))
+        .agg(F.collect_list("choice_code").alias("codes"))
+        .join(codes.select(*series, "block").distinct(), series)
+    )
+    return codes.join(labels, [*series, "block"]).selectExpr(
+        "log_id",
+        "timestamp_millis(ms) AS ts",
+        "feature",
+        "int(array_contains(codes, choice_code)) AS indicator",
     )
 
 

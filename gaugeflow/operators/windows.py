@@ -6,6 +6,7 @@ They may include redeliveries: each operator here counts a ``message_id`` once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,40 +39,75 @@ def in_time_order(*fields: str) -> Column:
     return F.sort_array(F.collect_set(F.struct("ts", "message_id", *fields)))
 
 
-def window_series(
-    records: DataFrame, sensors: Sequence[str], windows: SlidingWindows = SlidingWindows()
-) -> DataFrame:
-    """Return one aligned, time-ordered array per sensor for each device and window with a record.
+@dataclass(frozen=True)
+class WindowRuns:
+    """Sliding windows taken in runs: those that start within ``seconds`` of each other.
 
-    Grouping by window would shuffle a record once per window, ten times by default. Instead,
-    windows are taken in runs that start within one window size. A record is shuffled to the at
-    most two runs that it falls in, and a run's windows are cut from its one sorted array, which
-    spans less than two windows.
+    Grouping by window would shuffle a record once per window, ten times by default. With runs as
+    long as a window it is shuffled at most twice. A run's windows are then cut from its one sorted
+    array, which spans less than two windows.
     """
-    size, period = windows.size, windows.period
-    run = -(-size // period) * period
-    runs = (
-        records.selectExpr("*", f"bigint(ts) - pmod(ts, {run}) AS own_run")
-        .selectExpr("*", f"explode(array(own_run, own_run - {run})) AS run_start")
-        .where(f"ts < run_start + {run - period + size}")
-        .groupBy("id", "run_start")
-        .agg(in_time_order(*sensors).alias("records"))
-    )
-    members = f"filter(records, r -> r.ts >= start AND r.ts < start + {size})"
-    starts = f"sequence(run_start, run_start + {run - period}, {period})"
-    return (
-        runs.selectExpr(
-            "id",
-            f"inline(transform({starts}, start -> struct(start AS start, {members} AS members)))",
-        )
-        .where("size(members) > 0")
-        .selectExpr(
-            "id",
-            "timestamp_seconds(start) AS window_start",
-            f"timestamp_seconds(start + {size}) AS window_end",
-            *[f"members.{sensor}" for sensor in sensors],
+
+    windows: SlidingWindows
+    seconds: int
+
+    @property
+    def length(self) -> int:
+        """``seconds`` rounded up to whole periods."""
+        return max(1, math.ceil(self.seconds / self.windows.period)) * self.windows.period
+
+    @property
+    def reach(self) -> int:
+        """The seconds from the start of a run's first window to the end of its last."""
+        return self.length - self.windows.period + self.windows.size
+
+    def assign(self, records: DataFrame) -> DataFrame:
+        """Return each record once for every run that it falls in, with that ``run_end``."""
+        latest_end = f"bigint(ts) - pmod(ts, {self.length}) + {self.reach}"
+        ends = f"explode(sequence({latest_end}, ts + 1L, -{self.length})) AS run_end"
+        return records.selectExpr("*", ends)
+
+    def starts(self) -> str:
+        """SQL for the starts of the windows in the run that ends at ``run_end``."""
+        size, period = self.windows.size, self.windows.period
+        return f"sequence(run_end - {self.reach}, run_end - {size}, {period})"
+
+    def covers(self, record: str) -> str:
+        """SQL that tells whether a record's time lies in the window at ``start``."""
+        return f"{record}.ts >= start AND {record}.ts < start + {self.windows.size}"
+
+    def cut(self, runs: DataFrame, joins: str = "true") -> DataFrame:
+        """Turn ``id, run_end, records`` into ``id, window_start, window_end, members``.
+
+        A window's members are the records ``r`` that it covers and for which the SQL condition
+        ``joins`` holds. Windows without any are left out.
+        """
+        members = f"filter(records, r -> {self.covers('r')} AND {joins}) AS members"
+        windows = f"transform({self.starts()}, start -> struct(start AS start, {members}))"
+        return (
+            runs.selectExpr("id", f"inline({windows})")
+            .where("size(members) > 0")
+            .selectExpr(
+                "id",
+                "timestamp_seconds(start) AS window_start",
+                f"timestamp_seconds(start + {self.windows.size}) AS window_end",
+                "members",
+            )
         )
-    )
+
+
+def as_series(windows: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Replace the ``members`` of each window with one aligned array per sensor."""
+    return windows.select("*", *[f"members.{sensor}" for sensor in sensors]).drop("members")
+
+
+def window_series(
+    records: DataFrame, sensors: Sequence[str], windows: SlidingWindows = SlidingWindows()
+) -> DataFrame:
+    """Return one time-ordered array per sensor for each device and window with a record."""
+    runs = WindowRuns(windows, seconds=windows.size)
+    grouped = runs.assign(records).groupBy("id", "run_end")
+    return as_series(runs.cut(grouped.agg(in_time_order(*sensors).alias("records"))), sensors)
 
 
 def hourly_series(records: DataFrame, sensors: Sequence[str]) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.can_text import frame_number
 from gaugeflow.jobs.diagnosis import ROWS_PER_DIAGNOSIS, Diagnoser, diagnose_logs
@@ -28,12 +27,8 @@ def served_diagnoser(spark: SparkSession, data_dir: str) -> Diagnoser:
     return Diagnoser(signal_catalog(spark, data_dir), model)
 
 
-def _runs_of_rows() -> list[Column | str]:
-    return ["log_id", F.expr("row_no div 65536")]
-
-
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "can_frames", spread_by=_runs_of_rows())
+    return read_table(spark, data_dir, "can_frames", spread=True)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +92,8 @@ def merge_signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enumerated signal as one 0/1 indicator per label."""
-    return signals.one_hot(_readings(spark, data_dir))
+    catalog = signal_catalog(spark, data_dir)
+    return signals.one_hot(readings_of(_rows(spark, data_dir), catalog), catalog)
 
 
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +140,6 @@ def fit_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value of every signal per log, kept current as frames land."""
-    rows = stream_table(spark, data_dir, "can_frames", spread_by=_runs_of_rows())
+    rows = stream_table(spark, data_dir, "can_frames", spread=True)
     output = Output(work_folder(spark, "latest-signals"))
     return start_latest_signals(rows, signal_catalog(spark, data_dir), output).wait()

@@ -14,7 +14,7 @@ from gaugeflow.streaming.totals import start_score_totals
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "game_lines")
+    return read_table(spark, data_dir, "game_lines", spread=True)
 
 
 def parse_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,6 @@ def daily_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per user and per team, kept current as lines arrive."""
-    lines = stream_table(spark, data_dir, "game_lines")
+    lines = stream_table(spark, data_dir, "game_lines", spread=True)
     totals = start_score_totals(lines, Output(work_folder(spark, "score-totals"))).wait()
     return totals.where(F.col("field_name").isin(*SUM_FIELDS))

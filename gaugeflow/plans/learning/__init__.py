@@ -35,7 +35,7 @@ SERVICE_LIFE = Problem("inspection_id", "life_days", CONDITIONS, "regression")
 
 
 def _inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "inspections")
+    return read_table(spark, data_dir, "inspections", spread=True)
 
 
 def _sensor_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from gaugeflow.streaming.output import Output
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "work_messages", spread_by=["message_id"])
+    return read_table(spark, data_dir, "work_messages", spread=True)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def merge_work_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table, kept current from the live stream of work logs."""
-    messages = stream_table(spark, data_dir, "work_messages", spread_by=["message_id"])
+    messages = stream_table(spark, data_dir, "work_messages", spread=True)
     output = Output(work_folder(spark, "order-stream"))
     return start_order_upsert(messages, _new_store(spark, data_dir), output).wait()
 
@@ -89,8 +89,6 @@ def export_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The string members of each message's attributes, stored and loaded as JSON documents."""
     folder = work_folder(spark, "documents")
-    documents = read_table(spark, data_dir, "work_messages").selectExpr(
-        "message_id", "attributes_json AS document"
-    )
+    documents = _messages(spark, data_dir).selectExpr("message_id", "attributes_json AS document")
     stored = store_documents(documents, "message_id", f"{folder}/stored")
     return load_documents(stored, "message_id", f"{folder}/broken")

@@ -34,28 +34,34 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_messages")
 
 
-def _finite_feed(messages: DataFrame) -> live.Feed:
-    return live.Feed(last_message_id=live.last_message_id(messages))
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid_records(read_table(spark, data_dir, "sensor_messages", spread=True))
+
+
+def _closing_with(messages: DataFrame, every: int) -> live.Closing:
+    """Close the last windows when the stream of a stored table reaches that table's end."""
+    return live.Closing(every=every, last_message_id=live.last_message_id(messages))
 
 
 def sensor_window_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-ordered sensor series per device and 10-second window, sliding by a second."""
-    return jobs.series_per_window(_messages(spark, data_dir), work_folder(spark, "rejects"))
+    messages = read_table(spark, data_dir, "sensor_messages", spread=True)
+    return jobs.series_per_window(messages, work_folder(spark, "rejects"))
 
 
 def device_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's records as aligned, time-ordered arrays per hour."""
-    return hourly_series(valid_records(_messages(spark, data_dir)), SENSORS)
+    return hourly_series(_records(spark, data_dir), SENSORS)
 
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, how many records come late and how many a 20-second allowance loses."""
-    return lateness_report(valid_records(_messages(spark, data_dir)))
+    return lateness_report(_records(spark, data_dir))
 
 
 def fill_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor values per device and second, the missing ones interpolated linearly in time."""
-    return fill_sensor_values(valid_records(_messages(spark, data_dir)), SENSORS)
+    return fill_sensor_values(_records(spark, data_dir), SENSORS)
 
 
 def ingest_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +79,8 @@ def reencode_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message counts and payload sizes per layout and device."""
     wide = read_table(spark, data_dir, "wide_messages").withColumn("layout", F.lit("wide"))
-    narrow_sizes = payload_sizes(_messages(spark, data_dir), SENSOR_LAYOUTS)
+    narrow = read_table(spark, data_dir, "sensor_messages", spread=True)
+    narrow_sizes = payload_sizes(narrow, SENSOR_LAYOUTS)
     return narrow_sizes.unionByName(payload_sizes(wide, {"wide": WIDE_SCHEMA}))
 
 
@@ -90,7 +97,7 @@ def score_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections encoded as fifty-sensor messages and published for the scoring jobs."""
-    inspections = read_table(spark, data_dir, "inspections")
+    inspections = read_table(spark, data_dir, "inspections", spread=True)
     return jobs.publish(inspections, work_folder(spark, "feed")).selectExpr(
         "message_id AS inspection_id", "payload", "octet_length(payload) AS payload_bytes"
     )
@@ -100,8 +107,8 @@ def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding windows over the live stream, taking records up to 20 seconds after a window ends."""
     messages = stream_table(spark, data_dir, "sensor_messages")
     output = Output(work_folder(spark, "windows"))
-    feed = _finite_feed(_messages(spark, data_dir))
-    return live.start_window_series(messages, output, feed=feed).wait()
+    closing = _closing_with(_messages(spark, data_dir), every=SlidingWindows.size)
+    return live.start_window_series(messages, output, closing=closing).wait()
 
 
 def stream_sensor_windows_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,7 @@ def stream_sensor_windows_on_time(spark: SparkSession, data_dir: str) -> DataFra
         stream_table(spark, data_dir, "sensor_messages").where(is_optional),
         Output(work_folder(spark, "windows")),
         SlidingWindows(lateness=0),
-        _finite_feed(_messages(spark, data_dir).where(is_optional)),
+        _closing_with(_messages(spark, data_dir).where(is_optional), every=SlidingWindows.period),
         {"optional": SENSOR_LAYOUTS["optional"]},
     ).wait()
 
@@ -131,9 +138,10 @@ def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live fault scores, smoothed per device over sliding windows."""
+    stored = read_table(spark, data_dir, "wide_messages")
     return live.start_window_scores(
-        stream_table(spark, data_dir, "wide_messages"),
+        stream_table(spark, data_dir, "wide_messages", spread=True),
         served_kernel_model(spark, data_dir),
         Output(work_folder(spark, "window-scores")),
-        feed=_finite_feed(read_table(spark, data_dir, "wide_messages")),
+        closing=_closing_with(stored, every=SlidingWindows.size),
     ).wait()

@@ -14,7 +14,7 @@ from gaugeflow.streaming.totals import start_word_counts
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return read_table(spark, data_dir, "text_lines", spread=True)
 
 
 def unicode_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +40,5 @@ def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per fixed 10-second window, kept current as lines arrive."""
-    lines = stream_table(spark, data_dir, "text_lines")
+    lines = stream_table(spark, data_dir, "text_lines", spread=True)
     return start_word_counts(lines, Output(work_folder(spark, "word-counts"))).wait()

@@ -16,7 +16,7 @@ from gaugeflow.streaming.output import Output
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "can_uploads", spread_by=["upload_id"])
+    return read_table(spark, data_dir, "can_uploads", spread=True)
 
 
 def _diagnosed(spark: SparkSession, data_dir: str) -> DiagnosisTables:
@@ -57,7 +57,7 @@ def charger_fault_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_diagnose_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log diagnosed and archived as it is posted, with the reply for its sender."""
-    uploads = stream_table(spark, data_dir, "can_uploads", spread_by=["upload_id"])
+    uploads = stream_table(spark, data_dir, "can_uploads", spread=True)
     output = Output(work_folder(spark, "diagnoses"))
     return start_diagnosis(uploads, served_diagnoser(spark, data_dir), output).wait()
 

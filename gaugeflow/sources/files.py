@@ -59,13 +59,18 @@ def write_lines(rows: DataFrame, column: str, folder: str) -> None:
 
 
 def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Return ``file_path, modified_at, body`` for each non-empty file matching ``pattern``."""
+    """Return ``file_path, modified_at, body`` for each non-empty file matching ``pattern``.
+
+    A scan task takes only a few dozen files, however small. They are rebalanced into partitions of
+    a normal size, or every later step and output file would be as tiny.
+    """
     return (
         spark.read.format("binaryFile")
         .load(pattern)
         .selectExpr(
             "path AS file_path", "modificationTime AS modified_at", "string(content) AS body"
         )
+        .hint("rebalance", "file_path")
     )
 
 

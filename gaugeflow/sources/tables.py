@@ -6,9 +6,8 @@ instants, whatever the session's time zone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.sources import storage
 
@@ -47,8 +46,18 @@ SCHEMAS = {
 
 # Parquet splits between row groups only, and writers fill a row group up to about this size.
 _ROW_GROUP_BYTES = 128 << 20
-# A table below this size is parsed sooner than it is shuffled.
-_WORTH_SPREADING_BYTES = 512 << 10
+# How to deal out a table's rows, keeping related ones together, and the size in KiB from which
+# the work on them outweighs that shuffle.
+_SPREADING = {
+    "can_frames": (["log_id", "row_no div 4096"], 512),
+    "can_uploads": (["upload_id"], 512),
+    "work_messages": (["message_id"], 512),
+    "sensor_messages": (["unix_seconds(publish_time) div 600"], 2048),
+    "wide_messages": (["unix_seconds(publish_time) div 600"], 4096),
+    "inspections": (["inspection_id"], 2048),
+    "game_lines": (["line_id"], 2048),
+    "text_lines": (["line_id"], 1024),
+}
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -56,16 +65,14 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[Column | str] = ()
-) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read the file or folder ``<data_dir>/<name>.parquet``.
 
-    Give ``spread_by`` if the rows are costly to parse. A table with too few row groups to occupy
-    the cores is then shuffled by those keys first; any larger table is read as it is.
+    Ask to ``spread`` the rows if costly work on each comes before the first shuffle. A table with
+    too few row groups to occupy the cores is then shuffled first; a larger one is read as it is.
     """
-    path = _table_path(data_dir, name)
-    return _spread(read_path(spark, path, name), path, spread_by)
+    rows = read_path(spark, _table_path(data_dir, name), name)
+    return _spread(rows, data_dir, name) if spread else rows
 
 
 def stream_path(
@@ -78,22 +85,19 @@ def stream_path(
     return reader.parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[Column | str] = ()
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """As :func:`read_table`, but as a stream."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     rows = stream_path(spark, _table_path(data_dir, f"{{{name}}}"), name)
-    return _spread(rows, _table_path(data_dir, name), spread_by)
+    return _spread(rows, data_dir, name) if spread else rows
 
 
-def _spread(rows: DataFrame, path: str, keys: Sequence[Column | str]) -> DataFrame:
-    if not keys:
-        return rows
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    keys, worthwhile_kib = _SPREADING[name]
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_files, n_bytes = storage.usage(rows.sparkSession, path)
-    is_narrow = n_files < cores and _WORTH_SPREADING_BYTES < n_bytes < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores, *keys) if is_narrow else rows
+    n_files, n_bytes = storage.usage(rows.sparkSession, _table_path(data_dir, name))
+    is_narrow = n_files < cores and worthwhile_kib << 10 < n_bytes < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, *map(F.expr, keys)) if is_narrow else rows
 
 
 def _table_path(data_dir: str, name: str) -> str:

@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.avro import AvroSchema
 from gaugeflow.learning.kernel import KernelModel
 from gaugeflow.learning.scoring import score_messages
+from gaugeflow.operators.columns import evaluate_once
 from gaugeflow.operators.sensor_messages import (
     SENSOR_LAYOUTS,
     WIDE_SCHEMA,
@@ -25,24 +26,28 @@ from gaugeflow.operators.sensor_messages import (
     layout_sensors,
     valid_records,
 )
-from gaugeflow.operators.windows import SlidingWindows, in_time_order
+from gaugeflow.operators.windows import SlidingWindows, WindowRuns, as_series, in_time_order
 from gaugeflow.streaming.output import Output, RunningJob
 
 # Later than the close of any window of a 32-bit time.
 _END_OF_TIME = 2**33
-_WINDOWS_PER_RUN = 6
+# How many window sizes of a device's records are sent to the same task.
+_NEIGHBOURHOOD = 6
 
 
 @dataclass(frozen=True)
-class Feed:
-    """How messages reach the job.
-
-    They come in order of publish time, give or take less than ``max_disorder`` seconds; windows
-    are held that much longer. A finite feed names its ``last_message_id``, whose arrival closes
-    all windows for good.
+class Closing:
+    """When windows are closed. For a feed that keeps to ``max_disorder``, none of it changes them.
+
+    Messages come in order of publish time, give or take less than ``max_disorder`` seconds, and
+    windows are held that much longer. With ``every``, the windows that start within that many
+    seconds share one state entry and close with the last of them: at a window's size this takes a
+    fraction of the work, but emits a window up to that much later. A finite feed names its
+    ``last_message_id``, whose arrival closes all windows for good.
     """
 
     max_disorder: int = 1
+    every: int = 1
     last_message_id: int | None = None
 
 
@@ -51,68 +56,61 @@ def last_message_id(messages: DataFrame) -> int | None:
     return messages.selectExpr("max(struct(publish_time, message_id)).message_id").first()[0]
 
 
-def _with_clock(messages: DataFrame, windows: SlidingWindows, feed: Feed) -> DataFrame:
-    is_last = F.col("message_id") == F.lit(feed.last_message_id)
+def _with_clock(messages: DataFrame, windows: SlidingWindows, closing: Closing) -> DataFrame:
+    is_last = F.col("message_id") == F.lit(closing.last_message_id)
     end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
     clock = F.when(is_last, end_of_time).otherwise(F.col("publish_time"))
-    delay = f"{windows.lateness + feed.max_disorder} seconds"
+    delay = f"{windows.lateness + closing.max_disorder} seconds"
     return messages.withColumn("clock", clock).withWatermark("clock", delay)
 
 
-def _in_open_windows(records: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Return each record once for every ``window`` that it joins."""
+def _gather_runs(records: DataFrame, runs: WindowRuns, gathered: Column) -> DataFrame:
+    """Keep ``id, run_end, records`` as state until the broker's clock closes the run."""
     # Spark closes the groups whose key has the metadata of the watermarked column. Handing that
-    # metadata to the device's time makes the broker's clock close the device's windows.
+    # metadata to a time of the device makes the broker's clock close the device's windows.
     watermark = records.schema["clock"].metadata
-    event_time = F.timestamp_seconds("ts").alias("event_time", metadata=watermark)
-    window = F.window("event_time", f"{windows.size} seconds", f"{windows.period} seconds")
-    # Records that are close in time are brought together while there is still one copy of each.
-    # Their windows are then merged before the shuffle to the state, whatever the source's layout.
-    neighbours = F.expr(f"ts div {_WINDOWS_PER_RUN * windows.size}")
+    closes_at = F.timestamp_seconds("run_end").alias("closes_at", metadata=watermark)
+    if runs.length < runs.windows.size:
+        # Each record is about to be copied many times. Bringing neighbours together first lets
+        # the copies be merged before the shuffle to the state, whatever the source's layout.
+        records = records.repartition("id", F.expr(f"ts div {_NEIGHBOURHOOD * runs.windows.size}"))
     return (
-        records.repartition("id", neighbours)
-        .select("*", event_time)
-        .withColumn("window", window)
-        .drop("clock", "event_time")
-        .where(f"unix_seconds(publish_time) < unix_seconds(window.end) + {windows.lateness}")
+        runs.assign(records.drop("clock"))
+        .where(f"unix_seconds(publish_time) < run_end + {runs.windows.lateness}")
+        .select("*", closes_at)
+        .groupBy("id", "closes_at")
+        .agg(gathered.alias("records"))
+        .selectExpr("id", "unix_seconds(closes_at) AS run_end", "records")
     )
 
 
-def window_series(
-    messages: DataFrame,
-    windows: SlidingWindows = SlidingWindows(),
-    feed: Feed = Feed(),
-    layouts: Mapping[str, AvroSchema] = SENSOR_LAYOUTS,
+def _windows_of(
+    records: DataFrame, fields: list[str], windows: SlidingWindows, closing: Closing
 ) -> DataFrame:
-    """Return the stream of ``id, window_start, window_end`` and a time-ordered array per sensor."""
-    sensors = layout_sensors(layouts)
-    records = valid_records(_with_clock(messages, windows, feed), layouts)
-    return (
-        _in_open_windows(records, windows)
-        .groupBy("id", "window")
-        .agg(in_time_order(*sensors).alias("records"))
-        .selectExpr(
-            "id",
-            "window.start AS window_start",
-            "window.end AS window_end",
-            *[f"records.{sensor}" for sensor in sensors],
-        )
-    )
+    runs = WindowRuns(windows, closing.every)
+    gathered = _gather_runs(records, runs, in_time_order("publish_time", *fields))
+    return runs.cut(gathered, _in_time(windows))
+
+
+def _in_time(windows: SlidingWindows) -> str:
+    return f"unix_seconds(r.publish_time) < start + {windows.size + windows.lateness}"
 
 
 def start_window_series(
     messages: DataFrame,
     output: Output,
     windows: SlidingWindows = SlidingWindows(),
-    feed: Feed = Feed(),
+    closing: Closing = Closing(),
     layouts: Mapping[str, AvroSchema] = SENSOR_LAYOUTS,
     early: bool = False,
 ) -> RunningJob:
-    """Write each window once, when it closes, and set invalid messages aside in ``rejects``.
+    """Write each window's series once, when it closes, and set invalid messages aside.
 
-    With ``early``, a window is written as soon as it has a record and again whenever it grows.
+    With ``early``, a window is written as soon as it has a record and kept current as it grows.
     """
-    series = window_series(messages, windows, feed, layouts)
+    sensors = layout_sensors(layouts)
+    records = valid_records(_with_clock(messages, windows, closing), layouts)
+    series = as_series(_windows_of(records, sensors, windows, closing), sensors)
     rejects = invalid_messages(messages, layouts)
     if early:
         job = output.upsert(series, "windows", ["id", "window_start"])
@@ -126,22 +124,19 @@ def start_window_scores(
     model: KernelModel,
     output: Output,
     windows: SlidingWindows = SlidingWindows(),
-    feed: Feed = Feed(),
+    closing: Closing = Closing(),
     schema: AvroSchema = WIDE_SCHEMA,
 ) -> RunningJob:
     """Score each message once, and write each window's counts and mean score when it closes."""
-    scored = score_messages(_with_clock(messages, windows, feed), {"prediction": model}, schema)
-    smoothed = (
-        _in_open_windows(scored.where("status = 'ok'"), windows)
-        .groupBy("id", "window")
-        .agg(in_time_order("prediction")["prediction"].alias("predictions"))
-        .selectExpr(
-            "id",
-            "window.start AS window_start",
-            "bigint(size(predictions)) AS n_records",
-            "bigint(size(filter(predictions, p -> p > 0))) AS n_faulty",
-            "aggregate(predictions, 0D, (a, b) -> a + b) / size(predictions) AS mean_prediction",
-        )
+    scored = score_messages(_with_clock(messages, windows, closing), {"prediction": model}, schema)
+    total = "aggregate(members.prediction, 0D, (a, b) -> a + b)"
+    joined = _windows_of(scored.where("status = 'ok'"), ["prediction"], windows, closing)
+    smoothed = joined.selectExpr(
+        "id",
+        "window_start",
+        "bigint(size(members)) AS n_records",
+        "bigint(size(filter(members.prediction, p -> p > 0))) AS n_faulty",
+        f"{total} / size(members) AS mean_prediction",
     )
     return output.append(smoothed, "window_scores")
 
@@ -150,25 +145,28 @@ def start_late_corrections(
     messages: DataFrame,
     output: Output,
     windows: SlidingWindows = SlidingWindows(),
-    feed: Feed = Feed(),
+    closing: Closing = Closing(),
     layouts: Mapping[str, AvroSchema] = SENSOR_LAYOUTS,
 ) -> RunningJob:
     """Append a row, with the window's new size, as soon as a record joins an ended window."""
     sensors = layout_sensors(layouts)
-    first_copies = _with_clock(messages, windows, feed).dropDuplicates(["message_id", "clock"])
-    # The current time is fixed per micro-batch, also on replay. So it tells a window's new records
-    # from those that an earlier batch has already reported.
-    member = f"struct(publish_time, message_id, current_timestamp() AS batch, {', '.join(sensors)})"
+    records = valid_records(_with_clock(messages, windows, closing), layouts)
+    # Nothing here waits for a window to close, so long runs cost no delay.
+    runs = WindowRuns(windows, seconds=windows.size)
+    # The current time is fixed per micro-batch, also on replay. So it tells a run's new records
+    # from those that an earlier batch has reported, and sorts a redelivery after its original.
+    records = records.withColumn("batch", F.current_timestamp())
+    delivery = F.struct("publish_time", "message_id", "batch", "ts", *sensors)
+    firsts = "filter(records, (r, n) -> NOT r.message_id <=> get(records, n - 1).message_id)"
+    gathered = _gather_runs(records, runs, F.sort_array(F.collect_set(delivery)))
+    distinct = evaluate_once(gathered, firsts=F.expr(firsts))
     corrections = (
-        _in_open_windows(valid_records(first_copies, layouts), windows)
-        .selectExpr("id", "window", f"{member} AS member")
-        .groupBy("id", "window")
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
-        .selectExpr("id", "window", "posexplode(members) AS (place, member)")
-        .where("member.publish_time >= window.end AND member.batch = current_timestamp()")
+        runs.cut(distinct.selectExpr("id", "run_end", "firsts AS records"), _in_time(windows))
+        .selectExpr("*", "posexplode(members) AS (place, member)")
+        .where("member.publish_time >= window_end AND member.batch = current_timestamp()")
         .selectExpr(
             "member.message_id",
-            "window.start AS window_start",
+            "window_start",
             "id",
             *[f"member.{sensor}" for sensor in sensors],
             "place + 1L AS n_records",

@@ -147,7 +147,8 @@ def test_indicators_cover_the_labels_of_the_whole_log(spark):
         (1, 1, "1970-01-01 00:00:01.0001", "4", "0x00"),
         (1, 2, "1970-01-01 01:00:00", "4", "0x07"),
     ]
-    assert rows_of(signals.one_hot(readings_of(table(spark, "can_frames", rows), CATALOG))) == [
+    readings = readings_of(table(spark, "can_frames", rows), CATALOG)
+    assert rows_of(signals.one_hot(readings, CATALOG)) == [
         (1, at(1), "mode__1", 0),
         (1, at(1), "mode_on", 1),
         (1, at(3600), "mode__1", 1),

@@ -1,11 +1,12 @@
 """Streaming jobs under batch cuts, restarts and replays."""
 
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.jobs.orders import OrderStore
 from gaugeflow.operators.sensor_messages import SENSOR_LAYOUTS
@@ -33,7 +34,7 @@ def forget_last_commits(output: Output) -> None:
 class Replay:
     """Feeds a table to a job in three files, with a crash and a restart after the second."""
 
-    spark: object
+    spark: SparkSession
     data_dir: str
     inbox: Path
     output: Output
@@ -56,9 +57,9 @@ class Replay:
         land(self.inbox, rows if is_brokered else rows[2 * third :])
         return run()
 
-    def feed(self, name: str) -> windows.Feed:
+    def closing(self, name: str, every: int) -> windows.Closing:
         stored = read_table(self.spark, self.data_dir, name)
-        return windows.Feed(last_message_id=windows.last_message_id(stored))
+        return windows.Closing(every=every, last_message_id=windows.last_message_id(stored))
 
     def check(self, result: DataFrame, relation: str) -> None:
         assert_matches_sql(result, statement(relation), self.data_dir)
@@ -74,12 +75,11 @@ def replay(spark, small_data_dir, tmp_path, output):
     return Replay(spark, small_data_dir, tmp_path / "inbox", output)
 
 
-def test_windows_with_lateness(replay, output):
-    feed = replay.feed("sensor_messages")
-    result = replay(
-        "sensor_messages", lambda rows: windows.start_window_series(rows, output, feed=feed)
-    )
-    replay.check(result, "stream_sensor_windows")
+@pytest.mark.parametrize("every", [1, 4, 10])
+def test_windows_with_lateness(replay, output, every):
+    closing = replay.closing("sensor_messages", every)
+    start = partial(windows.start_window_series, output=output, closing=closing)
+    replay.check(replay("sensor_messages", start), "stream_sensor_windows")
 
 
 def test_early_windows_without_lateness(replay, output):
@@ -97,11 +97,10 @@ def test_late_corrections(replay, output):
 
 
 def test_window_scores(spark, replay, output):
-    model, feed = served_kernel_model(spark, replay.data_dir), replay.feed("wide_messages")
-    result = replay(
-        "wide_messages", lambda rows: windows.start_window_scores(rows, model, output, feed=feed)
-    )
-    replay.check(result, "stream_window_scores")
+    model = served_kernel_model(spark, replay.data_dir)
+    closing = replay.closing("wide_messages", every=10)
+    start = partial(windows.start_window_scores, model=model, output=output, closing=closing)
+    replay.check(replay("wide_messages", start), "stream_window_scores")
 
 
 @pytest.mark.parametrize("forget_after", [None, "1 hour"])
