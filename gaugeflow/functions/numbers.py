@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.names import quoted
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(value: Column) -> Column:
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.abs(value) < math.inf
+    return F.abs(value.cast("double")) < math.inf
 
 
 def finite(value: Column) -> Column:

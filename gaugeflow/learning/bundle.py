@@ -126,10 +126,7 @@ def fit_bundle(
     n_rows, n_positive, *moments = examples.selectExpr(
         "count(*)", "count_if(_label = 1)", *[_moments(feature, fill) for feature in features]
     ).first()
-    scaler = {
-        feature: Scaling(center, spread, center if fill is None else fill)
-        for feature, (center, spread) in zip(features, moments)
-    }
+    scaler = {feature: _scaling(*found, fill) for feature, found in zip(features, moments)}
     log_odds = math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
     bundle = ModelBundle(scaler, dict.fromkeys(features, 0.0), log_odds)
     if not 0 < n_positive < n_rows:
@@ -157,7 +154,19 @@ def fit_bundle(
 
 
 def _moments(feature: str, fill: float | None) -> str:
-    """SQL for a feature's center and spread. A constant feature scales to exactly 0."""
     x = finite_sql(feature) if fill is None else f"nvl({finite_sql(feature)}, {fill}D)"
-    varies = f"min({x}) < max({x})"
-    return f"array(if({varies}, avg({x}), nvl(min({x}), 0)), if({varies}, stddev_pop({x}), 1))"
+    return f"array(avg({x}), stddev_pop({x}), nvl(min({x}), 0), nvl(max({x}), 0))"
+
+
+def _scaling(
+    mean: float, deviation: float, least: float, most: float, fill: float | None
+) -> Scaling:
+    if least == most:
+        # A mean can be off by rounding, but a constant feature must scale to exactly 0.
+        center, spread = least, 1.0
+    elif math.isfinite(mean) and 0 < deviation < math.inf:
+        center, spread = mean, deviation
+    else:
+        # The squares of these values are beyond what a double can hold.
+        center, spread = 0.0, max(-least, most)
+    return Scaling(center, spread, center if fill is None else fill)

@@ -73,7 +73,7 @@ def salted_lookup(
     rows_per_salt: int = ROWS_PER_SALT,
     how: str = "left",
 ) -> DataFrame:
-    """Left-join ``facts`` to a table of any size that has at most one row per ``key``.
+    """Join ``facts`` to a table of any size that has at most one row per ``key``.
 
     The facts of a heavy key are dealt out by ``fact_id`` over as many salts as they need, and only
     that key's lookup row is copied. Adaptive execution cannot do this here: it does not split a

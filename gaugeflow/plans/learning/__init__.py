@@ -105,8 +105,8 @@ def kernel_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_log_loss_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a linear fault classifier on the standardised measurements."""
-    is_usable = reduce(and_, map(is_finite, MEASURED), F.expr("faulty IN (0, 1)"))
-    rows = _inspections(spark, data_dir).where(is_usable)
+    is_measured = reduce(and_, [is_finite(F.col(name)) for name in MEASURED])
+    rows = _inspections(spark, data_dir).where("faulty IN (0, 1)").where(is_measured)
     fit = fit_bundle(rows, MEASURED, "faulty", tolerance=1e-9)
     terms = [("intercept", fit.bundle.intercept), *fit.bundle.weights.items()]
     return small_table(spark, terms if fit.has_both_classes else [], "term string, weight double")

@@ -37,7 +37,7 @@ _NEIGHBOURHOOD = 6
 
 @dataclass(frozen=True)
 class Closing:
-    """When windows are closed. For a feed that keeps to ``max_disorder``, none of it changes them.
+    """When windows are emitted and their state is released. Their content does not depend on it.
 
     Messages come in order of publish time, give or take less than ``max_disorder`` seconds, and
     windows are held that much longer. With ``every``, the windows that start within that many

@@ -140,6 +140,11 @@ def test_a_fit_reports_a_constant_input_an_absent_class_and_no_convergence(spark
     assert not fit_bundle(rows.where("y = 1"), ["x"], "y").has_both_classes
 
 
+def test_a_fit_survives_values_whose_squares_overflow(spark):
+    rows = spark.range(40).selectExpr("(id - 20) * 8e306 AS x", "int(id % 7 + id > 22) AS y")
+    assert fit_bundle(rows, ["x"], "y").bundle.weights["x"] > 0
+
+
 def test_a_loaded_bundle_scores_like_the_fitted_one(spark, data_dir, inspections):
     scored = plans.model_bundle_round_trip(spark, data_dir).join(inspections, "inspection_id")
     scored = scored.select("faulty", "fitted_probability", "loaded_probability").toPandas()
