@@ -75,6 +75,16 @@ def diagnose_uploads(spark: SparkSession, args: Namespace) -> None:
     diagnosis.diagnose_and_archive(uploads, diagnoser, args.output)
 
 
+@commands.add(
+    required("--input", "the archive folder of a diagnosis job"),
+    OUTPUT,
+    optional("--where", "SQL condition on upload_id, verdict and file_name", "true"),
+)
+def unpack_logs(spark: SparkSession, args: Namespace) -> None:
+    """Write archived logs as single CSV files under their verdict."""
+    logs.unpack_archive(spark.read.parquet(args.input).where(args.where), args.output)
+
+
 @commands.add(table_input("can_frames"), options.DIAGNOSER, OUTPUT)
 def diagnose_logs(spark: SparkSession, args: Namespace) -> None:
     """Diagnose logs of any length from all their rows."""

@@ -15,7 +15,7 @@ from gaugeflow.operators.resampling import Grid, LinkedPoints
 from gaugeflow.operators.uploads import check_headers, upload_rows
 from gaugeflow.session import checkpointed, run_together
 from gaugeflow.sources.catalog import SignalCatalog
-from gaugeflow.sources.files import append_new
+from gaugeflow.sources.files import append_new, set_aside
 
 # The diagnosis of an upload is defined on this many rows. Diagnoser.logs reads any number.
 ROWS_PER_DIAGNOSIS = 10_000
@@ -90,11 +90,11 @@ def diagnose_and_archive(uploads: DataFrame, diagnoser: Diagnoser, folder: str)
         entries = diagnosis.archive_entries(uploads, results)
         return results, append_new(entries, f"{folder}/archive", ["upload_id"], ["verdict"])
 
-    def set_aside() -> DataFrame:
+    def keep_malformed() -> DataFrame:
         rows = diagnoser.malformed_upload_rows(uploads)
-        return append_new(rows, f"{folder}/malformed", ["upload_id", "row_no"])
+        return set_aside(rows, f"{folder}/malformed", ["upload_id", "row_no"])
 
-    (results, archive), malformed = run_together(spark, diagnose, set_aside)
+    (results, archive), malformed = run_together(spark, diagnose, keep_malformed)
     return DiagnosisTables(results, archive, malformed)
 
 
@@ -104,7 +104,7 @@ def diagnose_logs(rows: DataFrame, diagnoser: Diagnoser, malformed_folder: str)
     results, _ = run_together(
         rows.sparkSession,
         lambda: diagnoser.logs(rows),
-        lambda: append_new(malformed, malformed_folder, ["log_id", "row_no"]),
+        lambda: set_aside(malformed, malformed_folder, ["log_id", "row_no"]),
     )
     return results
 

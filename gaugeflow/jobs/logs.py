@@ -12,7 +12,13 @@ from gaugeflow.operators.resampling import Grid, LinkedPoints
 from gaugeflow.operators.signals import decode_readings, regular_series, signal_points
 from gaugeflow.operators.uploads import check_headers, count_rows, upload_rows, with_body_digest
 from gaugeflow.sources.catalog import SignalCatalog
-from gaugeflow.sources.files import append_new, read_whole_files, store
+from gaugeflow.sources.files import (
+    append_new,
+    read_whole_files,
+    set_aside,
+    store,
+    write_whole_files,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -42,13 +48,19 @@ def store_logs(uploads: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def unpack_archive(archive: DataFrame, folder: str) -> int:
+    """Write archived logs as ``<verdict>/<upload_id>/<file_name>``, to be opened one by one."""
+    file_path = F.concat_ws("/", "verdict", "upload_id", "file_name")
+    return write_whole_files(archive.withColumn("file_path", file_path), folder)
+
+
 def validate_logs(uploads: DataFrame, quarantine_folder: str) -> DataFrame:
     """Return each upload's status and row counts, and quarantine those with an unusable header."""
     checked = check_headers(uploads)
     rejected = checked.where("header_status <> 'ok'").selectExpr(
         "upload_id", "uploaded_at", "header_status AS reason", "body"
     )
-    append_new(rejected, quarantine_folder, ["upload_id"])
+    set_aside(rejected, quarantine_folder, ["upload_id"])
     return count_rows(checked)
 
 
@@ -67,6 +79,6 @@ def resample_logs(
 ) -> DataFrame:
     """Return the numeric signals on a regular grid, and list the logs left out for their span."""
     points = LinkedPoints.of(signal_points(readings_of(rows, catalog)), grid)
-    append_new(points.overlong_logs(), left_out_folder, ["log_id"])
+    set_aside(points.overlong_logs(), left_out_folder, ["log_id"])
     logger.info("logs that span over %d ms are listed in %s", grid.max_span_ms, left_out_folder)
     return regular_series(points, catalog)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.text import count_words, document_strings, parse_documents
 from gaugeflow.operators.work_logs import encode_envelopes
 from gaugeflow.session import checkpointed
-from gaugeflow.sources.files import append_new, read_lines, write_lines
+from gaugeflow.sources.files import append_new, read_lines, set_aside, write_lines
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +45,6 @@ def load_documents(documents: DataFrame, key: str, broken_folder: str) -> DataFr
     """Return the string members of each ``document``, and list those that fail to load."""
     only_if_broken = F.expr("nvl2(members, NULL, document) AS document")
     parsed = checkpointed(parse_documents(documents).select(key, "members", only_if_broken))
-    append_new(parsed.where("members IS NULL").select(key, "document"), broken_folder, [key])
+    set_aside(parsed.where("members IS NULL").select(key, "document"), broken_folder, [key])
     logger.info("documents that are not a JSON object are listed in %s", broken_folder)
     return document_strings(parsed, key)

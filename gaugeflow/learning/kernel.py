@@ -13,6 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.skew import for_summaries
 from gaugeflow.session import collect_bounded
 from gaugeflow.sources import storage
 
@@ -102,16 +103,18 @@ def fit_kernel_model(
     one pass, and their size does not depend on the number of rows. The same sums over the
     validation rows pick the penalty; with ``refit_on_all`` those rows then join the fit.
     """
+    examples = for_summaries(examples)
     picked = (
         examples.where(F.lit(refit_on_all) | ~F.col("is_validation"))
         .orderBy(F.xxhash64("key"))
         .select("vector")
-        .take(n_supports)
+        .limit(n_supports)
+        .toArrow()
     )
-    if not picked:
+    if not picked.num_rows:
         logger.warning("there are no training rows; the kernel model always answers 0")
         return KernelModel(np.zeros((1, n_features)), np.zeros(1), 1.0, 0.0)
-    supports = np.array([row.vector for row in picked], np.float64)
+    supports = as_matrix(picked["vector"].combine_chunks(), n_features)
     gamma = _typical_gamma(supports)
     train, validation = _summed_products(examples, supports, gamma)
 

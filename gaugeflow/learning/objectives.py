@@ -1,4 +1,4 @@
-"""Exact quality measures for rows of a ``score`` and a 0/1 ``label``, overall or per group."""
+"""Quality measures for rows of a ``score`` and a 0/1 ``label``, overall or per group."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.skew import running_totals
+from gaugeflow.operators.skew import for_summaries, running_totals
 
 OBJECTIVES = ("log_loss", "roc_area", "pr_area", "precision_at_recall", "recall_at_precision")
 PROBABILITY_FLOOR = 1e-15
@@ -94,12 +94,24 @@ def binary_objectives(
     )
 
 
-def decision_quality(scored: DataFrame) -> DataFrame:
-    """Return confusion counts and the ROC area for scores that predict class 1 when above 0."""
-    return _counts_from_top(scored, []).selectExpr(
-        "nvl(sum(positives) FILTER (WHERE score > 0), 0) AS true_pos",
-        "nvl(sum(negatives) FILTER (WHERE score > 0), 0) AS false_pos",
-        "nvl(sum(negatives) FILTER (WHERE score <= 0), 0) AS true_neg",
-        "nvl(sum(positives) FILTER (WHERE score <= 0), 0) AS false_neg",
-        f"{_ROC_AREA} AS roc_area",
+def decision_quality(scored: DataFrame, n_quantiles: int = 500) -> DataFrame:
+    """Return exact confusion counts and the ROC area of scores that predict class 1 above 0.
+
+    This takes one pass and no sort: each class is stood for by evenly spaced quantiles of its
+    scores, which puts the area within ``1.4 / n_quantiles`` of the exact one.
+    """
+    shares = ", ".join(str((place + 0.5) / n_quantiles) for place in range(n_quantiles))
+    quantiles = f"percentile_approx(score, array({shares}), {5 * n_quantiles})"
+    wins = "aggregate(faulty, 0D, (n, f) -> aggregate(sound, n, (m, s) -> m + sign(f - s)))"
+    return (
+        for_summaries(scored)
+        .selectExpr(
+            "count_if(label = 1 AND score > 0) AS true_pos",
+            "count_if(label = 0 AND score > 0) AS false_pos",
+            "count_if(label = 0 AND score <= 0) AS true_neg",
+            "count_if(label = 1 AND score <= 0) AS false_neg",
+            f"{quantiles} FILTER (WHERE label = 1) AS faulty",
+            f"{quantiles} FILTER (WHERE label = 0) AS sound",
+        )
+        .selectExpr("* EXCEPT (faulty, sound)", f"(1 + {wins} / {n_quantiles**2}) / 2 AS roc_area")
     )

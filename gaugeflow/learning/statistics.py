@@ -10,6 +10,7 @@ from pyspark.sql.types import FractionalType, NumericType, StructField
 
 from gaugeflow.functions.names import feature_name, quoted
 from gaugeflow.functions.numbers import finite_sql
+from gaugeflow.operators.skew import for_summaries
 
 # Estimated quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 1000
@@ -24,7 +25,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(F.lit(name).alias("column_name"), *map(F.expr, _measures(rows.schema[name])))
         for name in columns
     ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    summary = for_summaries(rows).agg(F.array(*profiles).alias("profiles"))
+    return summary.select(F.inline("profiles"))
 
 
 def _measures(column: StructField) -> list[str]:
@@ -67,7 +69,8 @@ def robust_scaler(readings: DataFrame) -> DataFrame:
 
 def _per_signal(readings: DataFrame, *measures: str) -> DataFrame:
     return (
-        readings.selectExpr("signal_name AS feature", "signal_value AS x")
+        for_summaries(readings)
+        .selectExpr("signal_name AS feature", "signal_value AS x")
         .where("x IS NOT NULL")
         .groupBy("feature")
         .agg(F.count("*").alias("n"), *map(F.expr, measures))

@@ -1,4 +1,4 @@
-"""Running totals and lookups that stay spread out when one key holds much of a table."""
+"""Building blocks that keep any one task small, also when one key holds much of a table."""
 
 from __future__ import annotations
 
@@ -19,6 +19,16 @@ MAX_SALTS = 100_000
 MAX_HOT_KEYS = 10_000
 # The size bound of the broadcast in with_keys.
 MAX_BROADCAST_KEYS = 200_000
+MAX_SUMMARIES = 10_000
+
+
+def for_summaries(rows: DataFrame) -> DataFrame:
+    """Bound the partitions, without a shuffle, ahead of an aggregate with a large partial result.
+
+    Every partition sends its sketch or matrix to the same few tasks. With a million partitions,
+    merging those would take longer than the scan.
+    """
+    return rows.coalesce(MAX_SUMMARIES)
 
 
 def running_totals(

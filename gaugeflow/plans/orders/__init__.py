@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.jobs.orders import OrderStore, append_events, parse_and_quarantine, stored_logs
 from gaugeflow.jobs.text import load_documents, store_documents
-from gaugeflow.operators.orders import change_history, fold_logs, look_up_orders, new_orders
-from gaugeflow.operators.work_logs import LOG_FIELDS
+from gaugeflow.operators import work_logs
+from gaugeflow.operators.orders import change_history, look_up_orders, new_orders
 from gaugeflow.session import work_folder
 from gaugeflow.sources.files import export_table, read_export
 from gaugeflow.sources.tables import read_table, stream_table
@@ -31,7 +31,7 @@ def _new_store(spark: SparkSession, data_dir: str) -> OrderStore:
 def parse_work_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's work log as typed fields, with a status; bad messages are quarantined."""
     parsed = parse_and_quarantine(_messages(spark, data_dir), work_folder(spark, "quarantine"))
-    return parsed.select("message_id", "status", *LOG_FIELDS)
+    return parsed.select("message_id", "status", *work_logs.LOG_FIELDS)
 
 
 def lookup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def lookup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order numbers without an order, given consecutive ids in order of arrival."""
-    folded = fold_logs(stored_logs(_messages(spark, data_dir)))
-    created = new_orders(folded, _orders(spark, data_dir))
+    logs = work_logs.accepted_logs(work_logs.parse_work_logs(_messages(spark, data_dir)))
+    created = new_orders(logs, _orders(spark, data_dir))
     return created.select("riga", "id", "first_message_id", "actual_start", "suit_id")
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,6 +77,30 @@ def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
+def write_whole_files(files: DataFrame, folder: str) -> int:
+    """Write each ``body`` unchanged to its ``file_path`` in a new folder; return how many.
+
+    Spark's writers cannot name a file, so the tasks write through PyArrow's file systems. A retried
+    task writes the same bytes again.
+    """
+    if storage.exists(files.sparkSession, folder):
+        raise FileExistsError(f"{folder} already exists")
+    location = storage.full_uri(files.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(location)
+        make_folder = cache(file_system.create_dir)
+        for batch in batches:
+            for file_path, body in zip(batch["file_path"], batch["body"]):
+                path = f"{root}/{file_path}"
+                make_folder(path.rpartition("/")[0])
+                with file_system.open_output_stream(path, compression=None) as file:
+                    file.write(body.as_buffer())
+            yield batch.select(["file_path"])
+
+    return files.select("file_path", "body").mapInArrow(write, "file_path string").count()
+
+
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
     rows.write.partitionBy(*partition_by).parquet(folder)
@@ -99,6 +126,11 @@ def append_new(
     return read_like(rows, folder)
 
 
+def set_aside(rejects: DataFrame, folder: str, keys: list[str]) -> DataFrame:
+    """As :func:`append_new`, for the few rows that every task finds: they share few files."""
+    return append_new(rejects.hint("rebalance", *keys), folder, keys)
+
+
 def export_table(rows: DataFrame, folder: str, formats: Sequence[str] = ("csv", "json")) -> None:
     """Export a table without loss. Once complete, it takes the place of any earlier export."""
     exports = VersionedFolder(rows.sparkSession, folder)

@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Return a path with its scheme, for code on executors that has no default file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in ``folder``; an absent folder has none."""
     file_system, location = _resolve(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.jobs.diagnosis import Diagnoser
 from gaugeflow.operators.diagnosis import archive_entries, with_reply
 from gaugeflow.session import run_together
-from gaugeflow.sources.files import store
+from gaugeflow.sources.files import set_aside, store
 from gaugeflow.sources.versions import Version, VersionedFolder
 from gaugeflow.streaming.output import Output, RunningJob
 
@@ -37,10 +37,11 @@ def start_diagnosis(uploads: DataFrame, diagnoser: Diagnoser, output: Output) ->
             results = store(with_reply(diagnoser.uploads(batch)), folder.path("results", version))
             store(archive_entries(batch, results), folder.path("archive", version), ["verdict"])
 
-        def set_aside() -> None:
-            store(diagnoser.malformed_upload_rows(batch), folder.path("malformed", version))
+        def keep_malformed() -> None:
+            rows = diagnoser.malformed_upload_rows(batch)
+            set_aside(rows, folder.path("malformed", version), ["upload_id", "row_no"])
 
-        run_together(batch.sparkSession, diagnose, set_aside)
+        run_together(batch.sparkSession, diagnose, keep_malformed)
 
     return RunningJob(
         (output.each_version(uploads, _NAME, write), *output.printing(uploads, _NAME, "append")),

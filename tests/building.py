@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.session import small_table
 from gaugeflow.sources.tables import SCHEMAS
 
+# Settings under which small tables get the plans of large ones.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(seconds: float) -> datetime:
     return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(seconds=seconds)

@@ -141,6 +141,9 @@ def test_verdicts_archive_and_malformed_rows(spark, tmp_path):
         (2, "Random", "None_1970_01_01_00_01.csv", bodies[2]),
     ]
     assert (tmp_path / "archive" / "verdict=ISO Fault").is_dir()
+    assert logs.unpack_archive(tables.archive, f"{tmp_path}/log files") == 3
+    unpacked = tmp_path / "log files" / "ISO Fault" / "1" / "5_1970_01_01_00_01.csv"
+    assert unpacked.read_bytes() == bodies[1].encode()
     assert rows_of(tables.malformed) == [(1, 4, "broken", "row", None, "bad_id")]
 
 

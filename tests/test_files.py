@@ -1,4 +1,7 @@
-"""Outputs that must read back unchanged, and reruns that replace without deleting."""
+"""Outputs that must read back unchanged, and reruns that replace without deleting.
+
+The players, and the broken lines and documents, are made up for the tests.
+"""
 
 import json
 import math

@@ -18,9 +18,11 @@ from gaugeflow.learning.splits import Fractions, split_of
 from gaugeflow.learning.statistics import profile_columns, robust_scaler
 from gaugeflow.learning.tabular import Problem, TabularModel, TrainingSet
 from gaugeflow.plans import learning as plans
+from gaugeflow.plans.sql import statement
 from gaugeflow.session import small_table
 from gaugeflow.sources.tables import read_table
 from tests.building import at, rows_of
+from tests.comparing import run_sql
 
 
 @pytest.fixture
@@ -118,6 +120,22 @@ def test_objectives_match_their_definitions(spark):
     assert rows_of(objectives.decision_quality(scored.where("label = 2"))) == [(0, 0, 0, 0, None)]
 
 
+@pytest.mark.parametrize("decimals", [0, 9])
+def test_the_estimated_roc_area_keeps_its_bound_with_and_without_ties(spark, decimals):
+    rng = np.random.default_rng(13)
+    labels = (rng.random(8000) < 0.3).astype(int)
+    scores = np.round(rng.normal(labels), decimals)
+    scored = small_table(spark, list(zip(scores, labels)), "score double, label int")
+    exact = (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+    assert objectives.decision_quality(scored).first().roc_area == pytest.approx(exact, abs=0.0028)
+
+
+def test_the_served_models_quality_is_close_to_the_exact_one(spark, data_dir):
+    (exact,) = run_sql(statement("exact_kernel_quality"), data_dir).to_pylist()
+    estimate = plans.kernel_model_quality(spark, data_dir).first().asDict()
+    assert estimate == pytest.approx(exact, abs=0.0028)
+
+
 def test_fitted_weights_are_the_minimiser(spark, data_dir, inspections):
     rows = inspections.select(*plans.MEASURED, "faulty").toPandas().dropna().to_numpy(float)
     inputs, labels = rows[:, :4], rows[:, 4]

@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators.skew import running_totals, salted_lookup, without_keys
 from gaugeflow.session import default_settings, small_table
-from tests.building import rows_of
+from tests.building import AS_ON_A_CLUSTER, rows_of
 
 RNG = random.Random(8)
 FACTS = sorted((RNG.choice([0, RNG.randint(1, 40)]), n, RNG.randint(-9, 9)) for n in range(600))
-AS_ON_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
 
 
 @pytest.fixture

@@ -181,6 +181,7 @@ def test_the_brokers_clock_closes_windows_while_the_job_runs(spark, tmp_path):
         assert [(row[0], row[-1]) for row in rows_of(corrections.result())] == [(3, 2), (4, 3)]
         assert rows_of(series.result()) == []
 
+        # A corrupted payload, made up for the test. It still moves the clock.
         invalid = (6, at(131), "optional", b"\xff")
         send(invalid)
         assert rows_of(series.result()) == [(7, at(100), at(110), [3.0, 2.0, 1.0], [None] * 3)]
