@@ -6,14 +6,14 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from gaugeflow.cli import batch, learning, streams
+from gaugeflow.cli import batch, learning, queries, streams
 from gaugeflow.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gaugeflow", description="Spark jobs for device telemetry.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for command in [*batch.commands, *streams.commands, *learning.commands]:
+    for command in [*batch.commands, *streams.commands, *learning.commands, *queries.commands]:
         summary = command.run.__doc__
         job = jobs.add_parser(command.name, help=summary.splitlines()[0], description=summary)
         job.set_defaults(run=command.run)

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugeflow.functions.names import quoted
 from gaugeflow.functions.numbers import finite_sql
 from gaugeflow.session import run_together
+from gaugeflow.sources import storage
 
 # A category needs this many rows to be told apart from the others.
 MIN_CATEGORY_ROWS = 5
@@ -109,12 +110,14 @@ class TableEncoder:
         return cls(tuple(fitted[column] for column in columns))
 
     @classmethod
-    def from_json(cls, stored: list[dict]) -> TableEncoder:
+    def load(cls, spark: SparkSession, folder: str) -> TableEncoder:
+        stored = storage.read_json(spark, f"{folder}/encodings.json")
         return cls(tuple(_KINDS[entry["kind"]](**entry["settings"]) for entry in stored))
 
-    def to_json(self) -> list[dict]:
+    def save(self, spark: SparkSession, folder: str) -> None:
         kinds = {encoding: kind for kind, encoding in _KINDS.items()}
-        return [{"kind": kinds[type(each)], "settings": asdict(each)} for each in self.encodings]
+        stored = [{"kind": kinds[type(each)], "settings": asdict(each)} for each in self.encodings]
+        storage.write_json(spark, f"{folder}/encodings.json", stored)
 
     def encode_each(self, rows: DataFrame, key: str) -> DataFrame:
         """Return the key, ``column_name`` and ``encoded`` per row and input column."""

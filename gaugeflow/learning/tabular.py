@@ -99,12 +99,12 @@ class TabularModel:
         folder = VersionedFolder(spark, f"{models_folder}/{clean_name(display_name)}")
         with folder.new_version() as version:
             path = folder.path("model", version)
+            self.encoder.save(spark, path)
             if self.fitted is not None:
                 self.fitted.save(f"{path}/fitted")
             description = {
                 "display_name": display_name,
                 "task": self.task,
-                "encodings": self.encoder.to_json(),
                 "classes": self.classes,
                 "constant": self.constant,
                 "family": self.fitted and type(self.fitted).__name__,
@@ -122,7 +122,7 @@ class TabularModel:
         if family := stored["family"]:
             module = classification if hasattr(classification, family) else regression
             fitted = getattr(module, family).load(f"{path}/fitted")
-        encoder = TableEncoder.from_json(stored["encodings"])
+        encoder = TableEncoder.load(spark, path)
         return cls(stored["task"], encoder, stored["classes"], stored["constant"], fitted)
 
 

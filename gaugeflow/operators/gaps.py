@@ -23,7 +23,7 @@ def first_known(
 def fill_linear(
     rows: DataFrame, key: str, time: str, values: Sequence[str], block_length: int
 ) -> DataFrame:
-    """Add ``<value>_filled``: the value, or else a point on the line between its known neighbours.
+    """Return key, time and values, each null filled linearly from its known neighbours.
 
     Before the first known value of a key and after the last, the nearest one is used. ``time`` is
     an integer, unique within ``key``.
@@ -49,15 +49,8 @@ def fill_linear(
         *[f"lag({point}) {in_block} AS {point}_before" for point in points],
         *[f"lead({point}) {in_block} AS {point}_after" for point in points],
     )
-    return neighbours.where("_side = 0").selectExpr(
-        key,
-        time,
-        *[f"{point}.v AS {quoted(value)}" for value, point in zip(values, points)],
-        *[
-            f"{_interpolated(point, time)} AS {quoted(f'{value}_filled')}"
-            for value, point in zip(values, points)
-        ],
-    )
+    filled = [_interpolated(point, time) for point in points]
+    return neighbours.where("_side = 0").selectExpr(key, time, *filled).toDF(key, time, *values)
 
 
 def _points_beyond_blocks(known: DataFrame, key: str, points: Sequence[str]) -> DataFrame:
@@ -86,6 +79,4 @@ def fill_sensor_values(records: DataFrame, sensors: Sequence[str]) -> DataFrame:
     Blocks are days, so a block has at most 86,400 rows and 32-bit times make under 50,000 blocks.
     """
     seconds = first_known(records, ["id", "ts"], "message_id", sensors)
-    return fill_linear(seconds, "id", "ts", sensors, SECONDS_PER_DAY).selectExpr(
-        "id", "ts", *[f"{sensor}_filled AS {sensor}" for sensor in sensors]
-    )
+    return fill_linear(seconds, "id", "ts", sensors, SECONDS_PER_DAY)

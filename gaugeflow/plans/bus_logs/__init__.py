@@ -5,28 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.can_text import frame_number
-from gaugeflow.jobs.diagnosis import ROWS_PER_DIAGNOSIS, Diagnoser, diagnose_logs
+from gaugeflow.jobs.diagnosis import ROWS_PER_DIAGNOSIS, diagnose_logs
 from gaugeflow.jobs.logs import readings_of, resample_logs
-from gaugeflow.learning.bundle import ModelBundle
 from gaugeflow.learning.statistics import robust_scaler, standard_scaler
 from gaugeflow.operators import frames, signals
+from gaugeflow.plans.served import served_diagnoser, signal_catalog
 from gaugeflow.session import work_folder
-from gaugeflow.sources.catalog import SignalCatalog
 from gaugeflow.sources.files import store
 from gaugeflow.sources.tables import read_table, stream_table
 from gaugeflow.streaming.output import Output
 from gaugeflow.streaming.totals import start_latest_signals
 
 
-def signal_catalog(spark: SparkSession, data_dir: str) -> SignalCatalog:
-    return SignalCatalog.from_table(read_table(spark, data_dir, "can_signals"))
-
-
-def served_diagnoser(spark: SparkSession, data_dir: str) -> Diagnoser:
-    model = ModelBundle.from_table(read_table(spark, data_dir, "fault_model"))
-    return Diagnoser(signal_catalog(spark, data_dir), model)
-
-
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "can_frames", spread=True)
 

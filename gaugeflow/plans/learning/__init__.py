@@ -19,9 +19,9 @@ from gaugeflow.learning.search import FULL_SEARCH, compare_on_objectives, search
 from gaugeflow.learning.splits import split_of
 from gaugeflow.learning.statistics import profile_columns
 from gaugeflow.learning.tabular import Problem, TabularModel, TrainingSet
-from gaugeflow.plans.sensors import served_kernel_model
+from gaugeflow.plans.served import served_kernel_model
 from gaugeflow.session import small_table, work_folder
-from gaugeflow.sources import datasets, storage
+from gaugeflow.sources import datasets
 from gaugeflow.sources.tables import read_table, stream_table
 from gaugeflow.streaming.messages import start_scoring
 from gaugeflow.streaming.output import Output
@@ -83,7 +83,7 @@ def encode_tabular_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input column encoded as numbers by its type, with the encodings saved for new rows."""
     rows = _inspections(spark, data_dir)
     encoder = TableEncoder.fit(rows, CONDITIONS)
-    storage.write_json(spark, f"{work_folder(spark, 'encoder')}/encodings.json", encoder.to_json())
+    encoder.save(spark, work_folder(spark, "encoder"))
     return encoder.encode_each(rows, "inspection_id")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.jobs import sensors as jobs
-from gaugeflow.learning.kernel import KernelModel
 from gaugeflow.operators.gaps import fill_sensor_values
 from gaugeflow.operators.sensor_messages import (
     SENSOR_LAYOUTS,
@@ -17,6 +16,7 @@ from gaugeflow.operators.sensor_messages import (
     valid_records,
 )
 from gaugeflow.operators.windows import SlidingWindows, hourly_series, lateness_report
+from gaugeflow.plans.served import served_kernel_model
 from gaugeflow.session import work_folder
 from gaugeflow.sources.tables import read_table, stream_table
 from gaugeflow.streaming import windows as live
@@ -26,10 +26,6 @@ from gaugeflow.streaming.output import Output
 SENSORS = layout_sensors(SENSOR_LAYOUTS)
 
 
-def served_kernel_model(spark: SparkSession, data_dir: str) -> KernelModel:
-    return KernelModel.from_table(read_table(spark, data_dir, "kernel_model"))
-
-
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_messages")
 

@@ -8,7 +8,7 @@ from gaugeflow.jobs.diagnosis import DiagnosisTables, diagnose_and_archive, retr
 from gaugeflow.jobs.logs import store_logs, validate_logs
 from gaugeflow.operators.diagnosis import charger_history
 from gaugeflow.operators.uploads import header_columns, with_body_digest
-from gaugeflow.plans.bus_logs import served_diagnoser, signal_catalog
+from gaugeflow.plans.served import served_diagnoser, signal_catalog
 from gaugeflow.session import work_folder
 from gaugeflow.sources.tables import read_table, stream_table
 from gaugeflow.streaming.diagnosis import start_diagnosis

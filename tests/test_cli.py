@@ -19,6 +19,7 @@ RUNS = [
     ("diagnose-uploads", "can_uploads", DIAGNOSER, "archive/verdict=*/*.parquet"),
     ("diagnose-logs", "can_frames", DIAGNOSER, "results/*.parquet"),
     ("resample-logs", "can_frames", "--catalog {data}/can_signals.parquet", "series/*.parquet"),
+    ("merge-orders", "work_messages", ORDERS, "store/events/*/*.parquet"),
     ("export-table", "app_order", "", "json/*/*.json"),
     ("daily-scores", "game_lines", "--day 2024-03-05", "days/*/event_date=2024-03-05/*.parquet"),
     ("stream-windows", "sensor_messages", "--lateness 5", "windows/*.parquet"),
@@ -39,10 +40,25 @@ def run(spark, small_data_dir, tmp_path):
 
 @pytest.mark.parametrize("command, table, options, written", RUNS, ids=[each[0] for each in RUNS])
 def test_command(run, tmp_path, command, table, options, written):
-    run(f"{command} --input {{data}}/{table}.parq* --output {{out}} {options}")
+    output = "" if command == "merge-orders" else "--output {out}"
+    run(f"{command} --input {{data}}/{table}.parq* {output} {options}")
     assert list(tmp_path.glob(written))
 
 
+def test_a_named_query(spark, run, tmp_path):
+    run("query team_scores --tables {data} --output {out}/teams")
+    assert spark.read.parquet(f"{tmp_path}/teams").columns == ["team_name", "total_score"]
+
+
+def test_a_log_file_is_diagnosed_archived_and_unpacked_unchanged(run, tmp_path):
+    # A log of two frames, made up for the test.
+    log = b"Recvtime,ID,data\r\n2024-03-04 00:00:00,336,0x00\r\n2024-03-04 00:00:02,336,0x01"
+    (tmp_path / "7.csv").write_bytes(log)
+    run(f"diagnose-uploads --csv-files --input {{out}}/*.csv --output {{out}}/done {DIAGNOSER}")
+    run("unpack-logs --input {out}/done/archive --output {out}/files --where 'upload_id = 7'")
+    assert [file.read_bytes() for file in tmp_path.glob("files/*/7/None_*.csv")] == [log]
+
+
 def test_commands_over_text_files(spark, run, tmp_path):
     (tmp_path / "a.csv").write_text("ann,red,10,1500\n")
     (tmp_path / "a.json").write_text('{\n "Some name": "x"\n}')

@@ -10,7 +10,7 @@ from gaugeflow.jobs import logs
 from gaugeflow.jobs.diagnosis import Diagnoser, diagnose_and_archive, retrain_fault_model
 from gaugeflow.learning.bundle import ModelBundle, Scaling
 from gaugeflow.operators.uploads import check_headers, header_columns, upload_rows
-from gaugeflow.plans.bus_logs import signal_catalog
+from gaugeflow.plans.served import signal_catalog
 from gaugeflow.sources.catalog import Signal, SignalCatalog
 from gaugeflow.sources.tables import read_table
 from tests.building import at, rows_of, table

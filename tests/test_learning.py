@@ -48,7 +48,7 @@ def test_splits_have_their_shares_and_depend_on_the_key_alone(spark):
         Fractions(0.8, 0.2, 0.1)
 
 
-def test_encodings_keep_order_and_tell_common_values_apart(spark):
+def test_encodings_keep_order_and_tell_common_values_apart(spark, tmp_path):
     numbers = [-1e100, -1.0, 0.0, 1e-30, 2e-30, 1.0, math.nextafter(1, 2), None, math.nan, math.inf]
     n_names = encoding.MAX_INDICATORS + 20
     rows = [
@@ -58,7 +58,8 @@ def test_encodings_keep_order_and_tell_common_values_apart(spark):
     fitted = encoding.TableEncoder.fit(
         small_table(spark, rows, schema), ["x", "na.me", "t", "flag"]
     )
-    encoder = encoding.TableEncoder.from_json(fitted.to_json())
+    fitted.save(spark, str(tmp_path))
+    encoder = encoding.TableEncoder.load(spark, str(tmp_path))
 
     unseen = (9999, 7.0, "new", None, True)
     encoded = {"x": [], "na.me": [], "t": [], "flag": []}

@@ -1,31 +1,66 @@
 """Every named query that SQL can state, against that SQL, and the shape of its plan."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from gaugeflow.plans import bus_logs, games, learning, orders, sensors, text, uploads
+from gaugeflow import plans
+from gaugeflow.cli.queries import QUERIES
 from gaugeflow.plans.sql import statement
+from gaugeflow.session import default_settings
 from tests.comparing import assert_matches_sql
 
-# Each file that is named for a query, and the queries whose result has another name.
-CASES = [
-    *[
-        (getattr(module, file.stem), file.stem)
-        for module in (sensors, bus_logs, uploads, orders, games, text, learning)
-        for file in sorted(Path(module.__file__).parent.glob("*.sql"))
-        if getattr(getattr(module, file.stem, None), "__module__", None) == module.__name__
-    ],
-    (sensors.stream_score_messages, "score_sensor_messages"),
-    (text.stream_window_word_count, "window_word_count"),
-]
+RELATIONS = {file.stem for file in Path(plans.__file__).parent.rglob("*.sql")}
+CASES = {name: name for name in QUERIES if name in RELATIONS} | {
+    "stream_score_messages": "score_sensor_messages",
+    "stream_window_word_count": "window_word_count",
+}
 UNSCALABLE_STEPS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("query, relation", CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_sql(spark, data_dir, capsys, query, relation):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, statement(relation), data_dir)
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_sql(spark, data_dir, capsys, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, statement(CASES[name]), data_dir)
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def test_stored_uploads_have_the_bytes_that_were_posted(spark, data_dir):
+    posted = """
+        SELECT upload_id, strlen(body) AS body_bytes, sha256(body) AS body_sha256
+        FROM can_uploads WHERE body IS NOT NULL
+    """
+    stored = QUERIES["store_uploads"](spark, data_dir)
+    assert_matches_sql(stored.drop("stored_path"), posted, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name, n_shuffles, n_python_steps, unread_column",
+    [
+        ("sensor_window_series", 1, 1, "publish_time"),
+        ("device_hourly_series", 1, 1, "publish_time"),
+        ("frame_outcomes", 1, 0, "row_no"),
+        ("kernel_model_quality", 1, 1, "remark"),
+        ("team_scores", 1, 0, "file_name"),
+        ("parse_game_events", 0, 0, "file_name"),
+    ],
+)
+def test_plans_shuffle_decode_and_read_no_more_than_they_must(
+    spark, data_dir, capsys, name, n_shuffles, n_python_steps, unread_column
+):
+    QUERIES[name](spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count(" Exchange "), plan.count("ArrowEvalPython")) == (n_shuffles, n_python_steps)
+    assert unread_column not in plan
+
+
+@pytest.mark.parametrize("name", ["drop_repeated_frames", "merge_signal_table", "validate_uploads"])
+def test_generated_methods_are_small_enough_to_be_compiled(spark, data_dir, capsys, name):
+    """The JVM only interprets a method of over 8,000 bytes, which slows a scan severalfold."""
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES[name](spark, data_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000

@@ -12,8 +12,7 @@ from gaugeflow.jobs.orders import OrderStore
 from gaugeflow.operators.sensor_messages import SENSOR_LAYOUTS
 from gaugeflow.operators.uploads import with_body_digest
 from gaugeflow.operators.windows import SlidingWindows
-from gaugeflow.plans.bus_logs import served_diagnoser, signal_catalog
-from gaugeflow.plans.sensors import served_kernel_model
+from gaugeflow.plans.served import served_diagnoser, served_kernel_model, signal_catalog
 from gaugeflow.plans.sql import statement
 from gaugeflow.sources.tables import read_table, stream_path
 from gaugeflow.streaming import diagnosis, messages, orders, totals, windows
