@@ -61,14 +61,14 @@ def register_dataset(spark: SparkSession, args: Namespace) -> None:
     FRACTIONS,
     optional("--objective", "how to choose among binary classifiers", choices=OBJECTIVES),
     optional("--at", "the recall or precision that the last two objectives require", Objective.at),
-    optional("--node-hours", "compute budget", Budget.node_hours),
+    optional("--node-hours", "compute budget; by default 8, or more for a large set", type=float),
     switch("--full-search", "go on to larger forests and boosted trees"),
     switch("--no-early-stop", "try every candidate even if larger ones have stopped paying"),
 )
 def train_tabular(spark: SparkSession, args: Namespace) -> None:
     """Train, select and save a classifier or regressor for a column of a dataset."""
     problem = Problem(args.key, args.target, args.inputs, args.task, Fractions(*args.fractions))
-    training.train_tabular(
+    result = training.train_tabular(
         _dataset(spark, args),
         problem,
         args.models,
@@ -77,6 +77,8 @@ def train_tabular(spark: SparkSession, args: Namespace) -> None:
         Budget(args.node_hours, stop_early=not args.no_early_stop),
         FULL_SEARCH if args.full_search else QUICK_SEARCH,
     )
+    if result.ran_out:
+        raise SystemExit("no model was saved; raise --node-hours")
 
 
 @commands.add(DATASET, NAMED_MODEL, OUTPUT)

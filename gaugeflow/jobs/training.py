@@ -33,9 +33,15 @@ def train_tabular(
     budget: Budget = Budget(),
     waves: Waves = QUICK_SEARCH,
 ) -> SearchResult:
-    """Search for the best model, and save it with its encodings and report under a name."""
+    """Search for the best model, and save it with its encodings and report under a name.
+
+    If the budget allows no fit at all, nothing is saved and an earlier model keeps the name.
+    """
     result = search(TrainingSet.prepare(rows, problem), objective, budget, waves)
-    result.best.model.save(rows.sparkSession, models_folder, display_name, result.report())
+    if result.ran_out:
+        logger.error("the budget ended before any model for %s was fitted", problem.target)
+    else:
+        result.best.model.save(rows.sparkSession, models_folder, display_name, result.report())
     return result
 
 

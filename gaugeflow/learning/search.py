@@ -30,6 +30,9 @@ from gaugeflow.session import small_table
 
 logger = logging.getLogger(__name__)
 
+STANDARD_NODE_HOURS = 8.0
+_ROWS_PER_STANDARD_BUDGET = 10_000_000
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -94,11 +97,12 @@ FULL_SEARCH: Waves = (
 class Budget:
     """How long a search may go on. A node is ``cores_per_node`` cores of the cluster.
 
-    With ``stop_early`` the search also ends after a wave that does not improve on the best earlier
-    model by the share ``min_gain``.
+    Without ``node_hours`` the budget grows with the training set, since no fixed one would let a
+    fit finish at every size. With ``stop_early`` the search also ends after a wave that does not
+    improve on the best earlier model by the share ``min_gain``.
     """
 
-    node_hours: float = 8.0
+    node_hours: float | None = None
     cores_per_node: int = 8
     stop_early: bool = True
     min_gain: float = 0.01
@@ -106,6 +110,11 @@ class Budget:
     def nodes(self, spark: SparkSession) -> float:
         return spark.sparkContext.defaultParallelism / self.cores_per_node
 
+    def node_hours_for(self, n_train: int) -> float:
+        if self.node_hours is not None:
+            return self.node_hours
+        return STANDARD_NODE_HOURS * max(1, n_train / _ROWS_PER_STANDARD_BUDGET)
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -126,6 +135,11 @@ class SearchResult:
     stop_reason: str
     node_hours: float
 
+    @property
+    def ran_out(self) -> bool:
+        """Whether the budget ended before any candidate was fitted."""
+        return self.stop_reason == "budget_spent" and len(self.trials) == 1
+
     def table(self, spark: SparkSession) -> DataFrame:
         """Return a row per trial."""
         rows = [
@@ -172,7 +186,7 @@ def search(
 
     nodes = budget.nodes(training.examples.sparkSession)
     started = time.monotonic()
-    deadline = started + 3600 * budget.node_hours / nodes
+    deadline = started + 3600 * budget.node_hours_for(training.n_train) / nodes
     baseline = training.baseline
     trials = [Trial(0, "constant", baseline, *training.evaluate(baseline, objective))]
     stop_reason = "all_tried" if training.is_learnable else "nothing_to_learn"

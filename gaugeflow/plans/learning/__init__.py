@@ -15,7 +15,13 @@ from gaugeflow.learning.bundle import ModelBundle, fit_bundle
 from gaugeflow.learning.encoding import TableEncoder
 from gaugeflow.learning.kernel import KernelModel
 from gaugeflow.learning.scoring import kernel_decision
-from gaugeflow.learning.search import FULL_SEARCH, compare_on_objectives, search
+from gaugeflow.learning.search import (
+    FULL_SEARCH,
+    STANDARD_NODE_HOURS,
+    Budget,
+    compare_on_objectives,
+    search,
+)
 from gaugeflow.learning.splits import split_of
 from gaugeflow.learning.statistics import profile_columns
 from gaugeflow.learning.tabular import Problem, TabularModel, TrainingSet
@@ -161,7 +167,9 @@ def budgeted_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     Eight node-hours are the ceiling. The search ends sooner once larger models stop paying.
     """
     rows, folder = _inspections(spark, data_dir), work_folder(spark, "models")
-    result = training.train_tabular(rows, FAULTS, folder, "fault model", waves=FULL_SEARCH)
+    result = training.train_tabular(
+        rows, FAULTS, folder, "fault model", budget=Budget(STANDARD_NODE_HOURS), waves=FULL_SEARCH
+    )
     return result.table(spark)
 
 

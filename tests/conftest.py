@@ -15,7 +15,7 @@ LOCAL_ZONE = "America/New_York"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"-Duser.timezone={LOCAL_ZONE} -Dderby.system.home={home} -XX:+UseParallelGC"
+    java_options = f"-Duser.timezone={LOCAL_ZONE} -Dderby.system.home={home}"
     session = build_session(
         "gaugeflow tests",
         "local[*]",

@@ -287,6 +287,12 @@ def test_a_fit_that_outlasts_the_budget_is_cancelled(spark, inspections):
     assert time.monotonic() - started < 30
 
 
+def test_nothing_is_saved_if_the_budget_allows_no_fit(inspections, tmp_path):
+    result = training.train_tabular(inspections, plans.FAULTS, str(tmp_path), "m", budget=Budget(0))
+    assert result.ran_out and not list(tmp_path.iterdir())
+    assert Budget().node_hours_for(10**12) > Budget().node_hours_for(1000) == 8
+
+
 def test_the_full_search_keeps_the_trial_with_the_least_validation_loss(spark, data_dir):
     trials = plans.budgeted_model_search(spark, data_dir).toPandas()
     families = set(trials.candidate.str.partition("(")[0])
