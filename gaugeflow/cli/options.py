@@ -27,6 +27,8 @@ Run = Callable[[SparkSession, Namespace], None]
 
 @dataclass(frozen=True)
 class Command:
+    """A job's name, its argparse options by flag, and the function that runs it."""
+
     name: str
     options: Options
     run: Run
@@ -115,6 +117,7 @@ def diagnoser(spark: SparkSession, args: Namespace) -> Diagnoser:
 
 
 def order_tables(spark: SparkSession, args: Namespace) -> OrderStore | OrderDatabase:
+    """Open the order and event tables, creating them if first orders are given."""
     if args.tables.startswith("jdbc:"):
         login = {key: os.environ.get(f"GAUGEFLOW_DB_{key.upper()}") for key in ("user", "password")}
         given = {key: value for key, value in login.items() if value}

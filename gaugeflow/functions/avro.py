@@ -31,6 +31,8 @@ class AvroField:
 
 @dataclass(frozen=True)
 class AvroSchema:
+    """The fields of a record, in the order of their bytes."""
+
     fields: tuple[AvroField, ...]
 
     @classmethod

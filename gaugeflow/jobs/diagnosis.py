@@ -72,6 +72,8 @@ class Diagnoser:
 
 @dataclass(frozen=True)
 class DiagnosisTables:
+    """All that a diagnosis folder holds, as read back from it."""
+
     results: DataFrame
     archive: DataFrame
     malformed: DataFrame

@@ -16,6 +16,8 @@ _MIN_WEIGHT = 1e-4
 
 @dataclass(frozen=True)
 class Step:
+    """A point of the learning curve. A loss is None if its split has no rows."""
+
     model: TabularModel
     train_loss: float | None
     validation_loss: float | None

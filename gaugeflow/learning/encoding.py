@@ -1,4 +1,8 @@
-"""Encoding the input columns of a table as finite numbers, each by its type."""
+"""Encoding the input columns of a table as finite numbers, each by its type.
+
+An encoding has two parts: ``prepared`` computes one value per row, and ``elements`` gives the SQL
+for each number of the encoding in terms of that value.
+"""
 
 from __future__ import annotations
 
@@ -98,6 +102,7 @@ class TableEncoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> TableEncoder:
+        """Choose and fit an encoding for each column. Only bounded summaries are fetched."""
         by_kind = {kind: [] for kind in _KINDS}
         for column in columns:
             by_kind[_kind_of(rows.schema[column])].append(column)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import partial
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,23 +29,28 @@ def user_model_score(
     The loader runs on the executors, once per task and only when the task has a row to score.
     An array that is short, long or has a missing value gives null; the model never sees it.
     """
+    return _vector_score(vector, n_features, partial(load, location))
 
+
+def kernel_decision(vector: str, model: KernelModel) -> Column:
+    """Return a kernel model's decision value for an array column; null unless it is complete."""
+    return _vector_score(vector, model.n_features, lambda: model.decide)
+
+
+def _vector_score(vector: str, n_features: int, get_model: Callable[[], Predict]) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = cache(load)
+        predict = None
         for vectors in batches:
-            is_usable = vectors.is_valid().to_numpy(zero_copy_only=False)
-            answers = model(location)(as_matrix(vectors, n_features)) if is_usable.any() else []
+            is_usable, answers = vectors.is_valid().to_numpy(zero_copy_only=False), []
+            if is_usable.any():
+                predict = get_model() if predict is None else predict
+                answers = predict(as_matrix(vectors, n_features))
             yield _scattered(answers, is_usable)
 
     return score(F.when(is_complete(vector, n_features), F.col(vector)))
 
 
-def kernel_decision(vector: str, model: KernelModel) -> Column:
-    """Return a kernel model's decision value for an array column; null unless it is complete."""
-    return user_model_score(vector, model.n_features, "", lambda _: model.decide)
-
-
 def with_decision(rows: DataFrame, decision: Column) -> DataFrame:
     """Add ``decision`` and ``predicted``, which is 1 if the decision is above 0."""
     return evaluate_once(rows, decision=decision).selectExpr("*", "int(decision > 0) AS predicted")
@@ -78,7 +84,7 @@ def score_messages(
     )
 
 
-def _scattered(answers, is_answered: np.ndarray) -> pa.Array:
+def _scattered(answers: ArrayLike, is_answered: np.ndarray) -> pa.Array:
     values = np.zeros(len(is_answered))
     values[is_answered] = np.reshape(answers, is_answered.sum())
     return pa.array(values, mask=~is_answered)

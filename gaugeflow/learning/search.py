@@ -129,6 +129,8 @@ class Trial:
 
 @dataclass(frozen=True)
 class SearchResult:
+    """It stops as ``all_tried``, ``no_gain``, ``budget_spent`` or ``nothing_to_learn``."""
+
     objective: Objective
     trials: list[Trial]
     best: Trial

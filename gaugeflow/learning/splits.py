@@ -13,6 +13,8 @@ from gaugeflow.functions.names import quoted
 
 @dataclass(frozen=True)
 class Fractions:
+    """The share of the rows that each split gets."""
+
     train: float = 0.8
     validation: float = 0.1
     test: float = 0.1

@@ -51,6 +51,7 @@ class Problem:
             raise ValueError(f"the target {self.target} is among the inputs")
 
     def split(self) -> Column:
+        """Return each row's split; ``unlabelled`` if its target is of no use for the task."""
         target = quoted(self.target)
         is_labelled = {
             "binary": f"try_cast({target} AS double) IN (0, 1)",
@@ -76,6 +77,7 @@ class TabularModel:
         return answered.drop("_features")
 
     def predict_encoded(self, examples: DataFrame) -> DataFrame:
+        """As :meth:`predict`, for rows that already have their ``_features``."""
         if self.fitted is None:
             answer = F.lit(self.constant).cast("array<double>")
             prediction = answer[0] if self.task == "regression" else answer

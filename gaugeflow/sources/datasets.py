@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugeflow.functions.names import clean_name
 from gaugeflow.sources.files import READ_OPTIONS, WRITE_OPTIONS
 
+logger = logging.getLogger(__name__)
+
 
 def write_dataset_files(rows: DataFrame, folder: str) -> None:
     """Write a table to a new folder of headed CSV files. Empty text will read back as null."""
@@ -31,6 +35,8 @@ def register_dataset(
             raise ValueError(f"the table name {table} is taken by something else")
         spark.sql(f"DROP TABLE {table}")
     spark.catalog.createTable(table, location, "csv", schema, display_name, **READ_OPTIONS["csv"])
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.info("without a metastore, %r is known only to this session", display_name)
 
 
 def load_dataset(spark: SparkSession, display_name: str) -> DataFrame:

@@ -40,6 +40,8 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedFolder:
+    """Tables under one root that are written and committed together."""
+
     spark: SparkSession
     root: str
 
