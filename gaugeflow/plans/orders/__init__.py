@@ -67,7 +67,7 @@ def merge_work_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table, kept current from the live stream of work logs."""
-    messages = stream_table(spark, data_dir, "work_messages", spread=True)
+    messages = stream_table(spark, data_dir, "work_messages", spread=True, in_order=True)
     output = Output(work_folder(spark, "order-stream"))
     return start_order_upsert(messages, _new_store(spark, data_dir), output).wait()
 

@@ -101,7 +101,7 @@ def publish_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding windows over the live stream, taking records up to 20 seconds after a window ends."""
-    messages = stream_table(spark, data_dir, "sensor_messages")
+    messages = stream_table(spark, data_dir, "sensor_messages", in_order=True)
     output = Output(work_folder(spark, "windows"))
     closing = _closing_with(_messages(spark, data_dir), every=SlidingWindows.size)
     return live.start_window_series(messages, output, closing=closing).wait()
@@ -111,7 +111,7 @@ def stream_sensor_windows_on_time(spark: SparkSession, data_dir: str) -> DataFra
     """Sliding windows over the live stream of optional-sensor messages, with no lateness."""
     is_optional = F.col("layout") == "optional"
     return live.start_window_series(
-        stream_table(spark, data_dir, "sensor_messages").where(is_optional),
+        stream_table(spark, data_dir, "sensor_messages", in_order=True).where(is_optional),
         Output(work_folder(spark, "windows")),
         SlidingWindows(lateness=0),
         _closing_with(_messages(spark, data_dir).where(is_optional), every=SlidingWindows.period),
@@ -121,7 +121,7 @@ def stream_sensor_windows_on_time(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A correction for each record that joins a sliding window after the window's end."""
-    messages = stream_table(spark, data_dir, "sensor_messages")
+    messages = stream_table(spark, data_dir, "sensor_messages", in_order=True)
     return live.start_late_corrections(messages, Output(work_folder(spark, "corrections"))).wait()
 
 
@@ -136,7 +136,7 @@ def stream_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live fault scores, smoothed per device over sliding windows."""
     stored = read_table(spark, data_dir, "wide_messages")
     return live.start_window_scores(
-        stream_table(spark, data_dir, "wide_messages", spread=True),
+        stream_table(spark, data_dir, "wide_messages", spread=True, in_order=True),
         served_kernel_model(spark, data_dir),
         Output(work_folder(spark, "window-scores")),
         closing=_closing_with(stored, every=SlidingWindows.size),

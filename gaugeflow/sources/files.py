@@ -35,6 +35,8 @@ READ_OPTIONS = {
     "csv": {**_CSV_DIALECT, "multiLine": "true", "timeZone": "UTC", "mode": "FAILFAST"},
     "json": {"timeZone": "UTC", "mode": "FAILFAST"},
 }
+# By default a stream silently skips a file that lands with a date a week before the newest one's.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -44,7 +46,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Follow text files as they land; ``landed_at`` is the modification time of a line's file."""
-    return _as_lines(spark.readStream.text(pattern, lineSep="\n"))
+    return _as_lines(spark.readStream.options(**FILES_OF_ANY_AGE).text(pattern, lineSep="\n"))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.sources import storage
+from gaugeflow.sources.files import FILES_OF_ANY_AGE
 
 SCHEMAS = {
     "can_frames": "log_id bigint, row_no bigint, recv_time string, can_id string, can_data string",
@@ -46,6 +47,8 @@ SCHEMAS = {
 
 # Parquet splits between row groups only, and writers fill a row group up to about this size.
 _ROW_GROUP_BYTES = 128 << 20
+_BATCH_BYTES_PER_CORE = 4 * _ROW_GROUP_BYTES
+_ALL_FILES = 2**31 - 1
 # How to deal out a table's rows, keeping related ones together, and the size in KiB from which
 # the work on them outweighs that shuffle.
 _SPREADING = {
@@ -78,17 +81,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def stream_path(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files that land at ``path``, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Follow the Parquet files that land at ``path``, oldest first.
+
+    A backlog is taken in micro-batches of ``files_per_batch``, or else of a few tasks per core.
+    """
+    limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit, **FILES_OF_ANY_AGE).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """As :func:`read_table`, but as a stream."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, in_order: bool = False
+) -> DataFrame:
+    """As :func:`read_table`, but as a stream.
+
+    A stored table's files are in no order. A job that needs its messages ``in_order`` of arrival
+    therefore gets them as one micro-batch, within which it orders them itself.
+    """
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    rows = stream_path(spark, _table_path(data_dir, f"{{{name}}}"), name)
+    pattern = _table_path(data_dir, f"{{{name}}}")
+    rows = stream_path(spark, pattern, name, _ALL_FILES if in_order else None)
     return _spread(rows, data_dir, name) if spread else rows
 
 

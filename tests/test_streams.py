@@ -1,5 +1,6 @@
 """Streaming jobs under batch cuts, restarts and replays."""
 
+import os
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -152,6 +153,16 @@ def test_score_totals_and_parse_errors(replay, output):
     assert_matches_sql(counted, errors, replay.data_dir)
 
 
+def test_a_file_that_lands_with_an_old_date_is_read(spark, output, tmp_path):
+    inbox = tmp_path / "inbox"
+    for number, modified in enumerate([2e9, 1e9]):
+        land(inbox, table(spark, "text_lines", [(number, "a.txt", at(5), "word")]))
+        os.utime(inbox / f"{number}.parquet", (modified, modified))
+        lines = stream_path(spark, str(inbox), "text_lines")
+        counts = totals.start_word_counts(lines, output).wait()
+    assert rows_of(counts) == [(at(0), "word", 2)]
+
+
 def test_the_brokers_clock_closes_windows_while_the_job_runs(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
