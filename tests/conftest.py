@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
 
@@ -10,12 +11,19 @@ pytest.register_assert_rewrite("tests.comparing")
 
 # Neither the session nor the JVM runs in UTC, so any dependence on a local zone fails a test.
 LOCAL_ZONE = "America/New_York"
+# The suite is thousands of tiny jobs, which generate much code and start many chmod processes.
+JVM_TUNING = (
+    "-XX:+UseParallelGC -Xms4g -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=768m "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     java_options = f"-Duser.timezone={LOCAL_ZONE} -Dderby.system.home={home}"
+    if sys.platform == "linux":
+        java_options += f" {JVM_TUNING}"
     session = build_session(
         "gaugeflow tests",
         "local[*]",
@@ -25,6 +33,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": java_options,
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
