@@ -6,7 +6,7 @@ catalog turns each signal's position into shifts and masks on that word.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,12 +105,19 @@ class SignalCatalog:
 
     @classmethod
     def from_table(cls, table: DataFrame, **serial_settings) -> SignalCatalog:
-        """Load the catalog. Its row order only sets the column order of wide tables."""
+        """Load the catalog in a fixed order, which is also the column order of wide tables.
+
+        Signals that share a frame come first, by frame and bit, and lone signals after them.
+        """
         signals = []
         for row in collect_bounded(table, MAX_SIGNALS, "the signal catalog"):
             choices = row.choices and [tuple(c) for c in row.choices if c and None not in tuple(c)]
             settings = {**row.asDict(), "choices": None if choices is None else dict(choices)}
             signals.append(Signal(**settings))
+        per_frame = Counter(signal.frame_id for signal in signals)
+        signals.sort(
+            key=lambda s: (per_frame[s.frame_id] == 1, s.frame_id, s.start_bit, s.signal_name)
+        )
         return cls(tuple(signals), **serial_settings)
 
     @property

@@ -100,7 +100,9 @@ def write_whole_files(files: DataFrame, folder: str) -> int:
                     file.write(body.as_buffer())
             yield batch.select(["file_path"])
 
-    return files.select("file_path", "body").mapInArrow(write, "file_path string").count()
+    n_files = files.select("file_path", "body").mapInArrow(write, "file_path string").count()
+    storage.write_json(files.sparkSession, f"{folder}/_report.json", {"files": n_files})
+    return n_files
 
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from gaugeflow.jobs.logs import readings_of
 from gaugeflow.operators import frames, signals
 from gaugeflow.sources.catalog import Signal, SignalCatalog
+from gaugeflow.sources.tables import read_table
 from tests.building import at, rows_of, table
 
 SPARE_CODES = {-2: "Spare", 0: "Spare", 1: "On", 2: "3"}
@@ -156,6 +157,12 @@ def test_indicators_cover_the_labels_of_the_whole_log(spark):
     ]
 
 
+def test_a_catalog_does_not_depend_on_its_row_order(spark, data_dir):
+    stored = read_table(spark, data_dir, "can_signals")
+    reordered = stored.orderBy("signal_name")
+    assert SignalCatalog.from_table(reordered) == SignalCatalog.from_table(stored)
+
+
 def test_unusable_catalogs_are_refused(spark):
     clashing = SignalCatalog((Signal("A-B", 1, 0, 8), Signal("a b", 1, 8, 8)))
     with pytest.raises(ValueError, match="both become"):
