@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is ASCII only: the space and U+0009 to U+000D.
+WORD = r"\S+"
 
 
 def text_or_empty(text: Column | str) -> Column:

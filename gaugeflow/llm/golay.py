@@ -6,7 +6,6 @@ Flipping a bit either keeps that codeword or leads to one of only five others.
 
 from __future__ import annotations
 
-import json
 from functools import cache
 from itertools import combinations
 
@@ -22,15 +21,15 @@ _GENERATOR = 0b1100_0111_0101
 
 def nearby_codewords(word: Column) -> Column:
     """Indices of the codeword that ``word`` decodes to, then of those one flipped bit leads to."""
-    corrections = F.from_json(F.lit(json.dumps(_index_corrections())), "array<array<bigint>>")
+    # As one text the table reaches the JVM in a single call; the optimizer splits it once.
+    table = F.split(F.lit(";".join(",".join(map(str, row)) for row in _index_corrections())), ";")
     checks = [
         sum((_syndrome(1 << bit) >> check & 1) << bit for bit in range(WORD_BITS))
         for check in range(_CHECK_BITS)
     ]
     syndrome = sum(F.bit_count(word.bitwiseAND(c)) % 2 * (1 << i) for i, c in enumerate(checks))
-    return F.transform(
-        corrections[syndrome], lambda fix: F.shiftright(word, _CHECK_BITS).bitwiseXOR(fix)
-    )
+    corrections = F.split(table[syndrome], ",").cast("array<bigint>")
+    return F.transform(corrections, lambda fix: F.shiftright(word, _CHECK_BITS).bitwiseXOR(fix))
 
 
 def _syndrome(word: int) -> int:
