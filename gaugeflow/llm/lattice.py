@@ -1,10 +1,7 @@
-"""Sampling distinct paths through the piece lattices of a batch of texts.
+"""Lattices of all the ways to spell a word with pieces.
 
-Adding Gumbel noise to the log-probability of every path and taking the top k samples k paths without
-replacement (Kool et al., 2019). A* search finds them without listing the paths (Maddison et al.,
-2014): its heuristic is the exact mass of all ways to finish, and the noise is drawn top-down. One
-child of a search node inherits the node's perturbed value, so each pop from the agenda dives straight
-to the end of the text; the edges passed over enter the agenda with noise truncated at that value.
+No piece runs from a word into the space behind it, so a text's lattice is a chain of its words'
+lattices, and equal words share one.
 """
 
 from __future__ import annotations
@@ -14,22 +11,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from gaugeflow.llm.batches import (
-    byte_strings,
-    lists,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    raw_bytes,
-    structs,
-)
+from gaugeflow.llm.batches import offsets_of, raw_bytes
 
-# Costs are whole numbers of this many to the nat, so that sums are the same in any batch.
-_UNITS = 1 << 28
-# Noise from 53 random bits spans 41 nats. Branches this much lighter than a dive are never popped.
-_HORIZON = 50 * _UNITS
+# Costs are whole numbers of this many to the nat, so that their sums are the same in any batch.
+COST_UNITS = 1 << 36
+# About 60 MB. The words that come first, and so the frequent ones, are kept; others are rebuilt.
+MAX_KEPT_EDGES = 2_500_000
 
 
 class PieceTrie(NamedTuple):
@@ -41,12 +30,15 @@ class PieceTrie(NamedTuple):
     log_probs: np.ndarray
 
 
-class _Lattice(NamedTuple):
-    """A node per byte of each distinct word. Edges lie together by node, the longest first."""
+class Lattice(NamedTuple):
+    """A node per byte of each word. Edges lie together by node, the longest piece first.
+
+    An edge's ``chance`` is its share of all the ways to finish from its node, and its ``cost`` the
+    negative logarithm of that. Its ``target`` is -1 at the end of the word.
+    """
 
     word_start: np.ndarray
     first_edge: np.ndarray
-    source: np.ndarray
     target: np.ndarray
     piece: np.ndarray
     length: np.ndarray
@@ -54,133 +46,48 @@ class _Lattice(NamedTuple):
     chance: np.ndarray
 
 
-class _Forks(NamedTuple):
-    """Search nodes: follow a text's sample ``parent`` to byte ``at``, and take ``edge`` there."""
-
-    text_no: np.ndarray
-    value: np.ndarray
-    parent: np.ndarray
-    at: np.ndarray
-    edge: np.ndarray
-
-    def take(self, which: np.ndarray) -> _Forks:
-        return _Forks(*(field[which] for field in self))
-
-
-def sample_paths(texts: pa.Array, seeds: np.ndarray, trie: PieceTrie, k: int) -> pa.ListArray:
-    """Up to ``k`` structs of ``piece_ids, log_prob, log_inclusion`` per text, in order of draw."""
-    search = _Search(texts, seeds, trie, k)
-    everyone = np.arange(len(texts))
-    unset = np.full(len(texts), -1)
-    agenda = _Forks(everyone, _gumbel(seeds), unset, search.text_start[:-1] - 1, unset)
-    drawn = []
-    for sample_no in range(k):
-        best = _best(agenda, len(texts))
-        forks, agenda = agenda.take(best), agenda.take(np.delete(np.arange(len(agenda.at)), best))
-        piece_ids, log_prob, passed_over = search.dive(forks, sample_no)
-        agenda = _Forks(*map(np.concatenate, zip(agenda, passed_over, strict=True)))
-        drawn.append((forks.text_no, piece_ids, log_prob))
-
-    # A path is drawn if it beats the best of the rest, which is now at the top of the agenda.
-    threshold = np.full(len(texts), -np.inf)
-    np.maximum.at(threshold, agenda.text_no, agenda.value)
-    text_nos, piece_ids, log_probs = zip(*drawn, strict=True)
-    text_no, log_prob = np.concatenate(text_nos), np.concatenate(log_probs)
-    lead = log_prob - threshold[text_no]
-    log_inclusion = np.where(lead < -30, lead, np.log(-np.expm1(-np.exp(lead.clip(-30, 30)))))
-    samples = structs(
-        piece_ids=pa.concat_arrays(piece_ids), log_prob=log_prob, log_inclusion=log_inclusion
-    )
-    return lists(samples.take(np.argsort(text_no, kind="stable")), np.bincount(text_no))
-
-
-class _Search:
-    """The texts' lattices, and the edge that each sample so far takes at each byte, or -1."""
-
-    def __init__(self, texts: pa.Array, seeds: np.ndarray, trie: PieceTrie, k: int):
-        data, lengths = raw_bytes(texts)
-        self.seeds, self.text_start = seeds, offsets_of(lengths)
-        # No piece runs from a word into the space behind it, so equal words can share a lattice.
-        is_space = data == ord(" ")
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
-        is_bound[self.text_start] = True
-        bounds = np.flatnonzero(is_bound)
-        words = byte_strings(data, bounds).dictionary_encode()
-        self.lattice = _build_lattice(words.dictionary, trie)
-        self.word_at = bounds[:-1]
-        self.word_node = self.lattice.word_start[words.indices.to_numpy()]
-        self.taken = np.full((k, len(data)), -1, np.int32)
-
-    def dive(self, forks: _Forks, sample_no: int) -> tuple[pa.ListArray, np.ndarray, _Forks]:
-        """Complete one fork per text. Return pieces, log-probabilities and the new forks."""
-        lattice, taken = self.lattice, self.taken[sample_no]
-        start, end = self.text_start[forks.text_no], self.text_start[forks.text_no + 1]
-        stream = mix(self.seeds[forks.text_no] + sample_no + 1) - start
-
-        turns = forks.edge >= 0
-        turn = forks.take(turns)
-        n_shared = turn.at - start[turns]
-        shared = ranges(start[turns], n_shared)
-        taken[shared] = self.taken[np.repeat(turn.parent, n_shared), shared]
-        taken[turn.at] = turn.edge
-        first_word = np.searchsorted(self.word_at, forks.at, "right")
-        n_words = np.searchsorted(self.word_at, end) - first_word
-        words = ranges(first_word, n_words)
-        self._walk(
-            taken,
-            np.concatenate([lattice.target[turn.edge], self.word_node[words]]),
-            np.concatenate([turn.at + lattice.length[turn.edge], self.word_at[words]]),
-            np.concatenate([stream[turns], np.repeat(stream, n_words)]),
-        )
-
-        path_at = np.flatnonzero(taken >= 0)
-        path = taken[path_at]
-        spent = offsets_of(lattice.cost[path])
-        first, last = np.searchsorted(path_at, start), np.searchsorted(path_at, end)
-
-        fresh = np.searchsorted(path_at, forks.at, "right")
-        n_open = np.minimum(np.searchsorted(spent, spent[fresh] + _HORIZON), last) - fresh
-        steps = ranges(fresh, n_open)
-        nodes = lattice.source[path[steps]]
-        degrees = lattice.first_edge[nodes + 1] - lattice.first_edge[nodes]
-        edge, step = ranges(lattice.first_edge[nodes], degrees), np.repeat(steps, degrees)
-        is_other = edge != path[step]
-        edge, step = edge[is_other], step[is_other]
-        fork = np.repeat(owners(n_open), degrees)[is_other]
-        log_mass = (spent[first][fork] - spent[step] - lattice.cost[edge]) / _UNITS
-        free = log_mass + _gumbel(mix(stream[fork] + path_at[step]) + lattice.piece[edge])
-        value = -np.logaddexp(-forks.value[fork], -free)
-        parent = np.full(len(edge), sample_no)
-        return (
-            lists(lattice.piece[path], last - first),
-            (spent[first] - spent[last]) / _UNITS,
-            _Forks(forks.text_no[fork], value, parent, path_at[step], edge),
-        )
-
-    def _walk(self, taken: np.ndarray, node: np.ndarray, at: np.ndarray, stream: np.ndarray):
-        """Finish all words side by side. An edge inherits the top value with its own chance."""
-        lattice = self.lattice
-        while len(going := np.flatnonzero(node >= 0)):
-            edge, at, stream = lattice.first_edge[node[going]], at[going], stream[going]
-            draw = _uniform(stream + at) - lattice.chance[edge]
-            undecided = np.flatnonzero(draw > 0)
-            while len(undecided):
-                edge[undecided] += 1
-                draw[undecided] -= lattice.chance[edge[undecided]]
-                undecided = undecided[draw[undecided] > 0]
-            taken[at] = edge
-            node, at = lattice.target[edge], at + lattice.length[edge]
-
-
-def _build_lattice(words: pa.Array, trie: PieceTrie) -> _Lattice:
+class WordLattices:
+    """One task's growing lattice."""
+
+    def __init__(self, trie: PieceTrie, max_kept_edges: int = MAX_KEPT_EDGES):
+        self._trie, self._max_edges = trie, max_kept_edges
+        self._words = pa.array([], pa.binary())
+        self._lattice = _build(self._words, trie)
+        self._n_nodes = self._n_edges = 0
+
+    def covering(self, words: pa.Array) -> tuple[Lattice, np.ndarray]:
+        """A lattice, valid until the next call, and the first node of each of the distinct words."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new_words = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new_words))
+        added = _build(new_words, self._trie, self._n_nodes, self._n_edges)
+        kept = [len(self._words), self._n_nodes, *[self._n_edges] * 5]
+        self._lattice = Lattice(*map(_appended, self._lattice, kept, added))
+        first_edge = self._lattice.first_edge[: self._n_nodes + len(added.first_edge)]
+        if first_edge[-1] <= self._max_edges:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._n_nodes, self._n_edges = len(first_edge) - 1, int(first_edge[-1])
+        return self._lattice._replace(first_edge=first_edge), self._lattice.word_start[places]
+
+
+def _appended(array: np.ndarray, n_kept: int, values: np.ndarray) -> np.ndarray:
+    end = n_kept + len(values)
+    if end > len(array):
+        array, kept = np.empty(2 * end, array.dtype), array[:n_kept]
+        array[:n_kept] = kept
+    array[n_kept:end] = values
+    return array
+
+
+def _build(words: pa.Array, trie: PieceTrie, node_base: int = 0, edge_base: int = 0) -> Lattice:
     data, lengths = raw_bytes(words)
     bounds = offsets_of(lengths)
     # Nodes are ordered by their distance from the word's end, the order in which masses add up.
     left = np.repeat(bounds[1:], lengths) - np.arange(len(data))
     byte_of = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
     left = left[byte_of]
-    node_of = np.zeros(len(data) + 1, np.int64)
+    node_of = np.zeros(len(data) + 1, np.int32)
     node_of[byte_of] = np.arange(len(data))
 
     found, degree = [], np.zeros(len(data), np.int64)
@@ -197,12 +104,14 @@ def _build_lattice(words: pa.Array, trie: PieceTrie) -> _Lattice:
 
     # Where no piece starts, the byte stands for itself.
     degree = np.maximum(degree, 1)
-    first_edge, source = offsets_of(degree), owners(degree)
-    piece, length = np.repeat(trie.byte_pieces[data[byte_of]], degree), np.ones_like(source)
+    first_edge = offsets_of(degree)
+    piece = np.repeat(trie.byte_pieces[data[byte_of]], degree)
+    length = np.ones(len(piece), np.int16)
     for n_bytes, (matched, pieces, from_end) in enumerate(found, start=1):
         edges = first_edge[matched + 1] - from_end
         piece[edges], length[edges] = pieces, n_bytes
-    target = np.where(length < left[source], node_of[byte_of[source] + length], -1)
+    goes_on = length < np.repeat(left, degree)
+    target = np.where(goes_on, node_of[np.repeat(byte_of, degree) + length], -1)
 
     # The last element is the mass of having finished, which target -1 picks.
     log_mass, through = np.zeros(len(data) + 1), trie.log_probs[piece]
@@ -212,25 +121,16 @@ def _build_lattice(words: pa.Array, trie: PieceTrie) -> _Lattice:
         through[edges] += log_mass[target[edges]]
         firsts = first_edge[low:high] - edges.start
         log_mass[low:high] = np.logaddexp.reduceat(through[edges], firsts)
-    surprise = log_mass[source] - through
-    chance = np.exp(-surprise)
+    surprise = np.repeat(log_mass[:-1], degree) - through
+    chance = np.exp(-surprise, dtype=np.float32)
     # A node's last edge takes whatever the others leave.
     chance[first_edge[1:] - 1] = 1
-    cost = np.rint(surprise * _UNITS).astype(np.int64)
-    return _Lattice(node_of[bounds[:-1]], first_edge, source, target, piece, length, cost, chance)
-
-
-def _best(agenda: _Forks, n_texts: int) -> np.ndarray:
-    """The index of each text's fork with the highest value, in order of text."""
-    top = np.full(n_texts, -np.inf)
-    np.maximum.at(top, agenda.text_no, agenda.value)
-    leaders = np.flatnonzero(agenda.value == top[agenda.text_no])
-    return leaders[np.unique(agenda.text_no[leaders], return_index=True)[1]]
-
-
-def _uniform(counters: np.ndarray) -> np.ndarray:
-    return (mix(counters) & (1 << 53) - 1 | 1) / (1 << 53)
-
-
-def _gumbel(counters: np.ndarray) -> np.ndarray:
-    return -np.log(-np.log(_uniform(counters)))
+    return Lattice(
+        node_of[bounds[:-1]] + node_base,
+        first_edge + edge_base,
+        np.where(goes_on, target + node_base, -1),
+        piece,
+        length,
+        np.ceil(surprise * COST_UNITS).astype(np.int64),
+        chance,
+    )

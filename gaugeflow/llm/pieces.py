@@ -15,7 +15,8 @@ from sentencepiece import SentencePieceProcessor
 
 from gaugeflow.llm.batches import byte_strings, offsets_of, raw_bytes, slices, structs
 from gaugeflow.llm.columns import text_or_empty
-from gaugeflow.llm.lattice import PieceTrie, sample_paths
+from gaugeflow.llm.lattice import PieceTrie, WordLattices
+from gaugeflow.llm.path_search import sample_paths
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 N_SAMPLES = 2
@@ -80,12 +81,13 @@ class PieceModel:
         """
         if n_samples < 1:
             raise ValueError("n_samples must be at least 1")
-        trie = self.trie
+        lattices = WordLattices(self.trie)
 
         def draw(texts: pa.Array, seeds: pa.Array) -> pa.Array:
             parts = slices(structs(text=texts, seed=seeds), pc.binary_length(texts))
             return pa.concat_arrays(
-                [sample_paths(p.field(0), p.field(1).to_numpy(), trie, n_samples) for p in parts]
+                sample_paths(part.field(0), part.field(1).to_numpy(), lattices, n_samples)
+                for part in parts
             )
 
         prefixed = text_or_empty(F.concat(F.lit(self.prefix), F.nullif(text, F.lit(""))))
