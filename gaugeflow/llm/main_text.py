@@ -7,6 +7,7 @@ paths that lie close in the tree, and the blocks of the paths above a threshold
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 
@@ -69,7 +70,7 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
 
 
 def _fused_ratios(path: TagPath, blocks: list[Block]) -> float:
-    """The geometric mean of text and punctuation per block and per container; 0 for link lists.
+    """A geometric mean of text and punctuation per block and per container; 0 for link lists.
 
     Counting per container sets an article apart from a run of comments or teasers of equal length.
     """
@@ -78,10 +79,10 @@ def _fused_ratios(path: TagPath, blocks: list[Block]) -> float:
     if n_linked > _MAX_LINK_SHARE * n_chars and path.tag != "h1":
         return 0.0
     n_marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    container = path.parent if path.tag in FLOW_TAGS else path
-    return (max(n_chars - n_linked, 1) * n_marks) ** 0.5 / (
-        len(blocks) ** 0.25 * max(container.n_elements, 1) ** 0.5
-    )
+    n_containers = (path.parent if path.tag in FLOW_TAGS else path).n_elements
+    amount = math.sqrt(max(n_chars - n_linked, 1) * n_marks)
+    per_container = amount / min(max(n_containers, 1), len(blocks))
+    return per_container**0.75 * (amount / len(blocks)) ** 0.25
 
 
 def _smoothed(page: Page, fused: dict[TagPath, float]) -> dict[TagPath, float]:
@@ -90,8 +91,10 @@ def _smoothed(page: Page, fused: dict[TagPath, float]) -> dict[TagPath, float]:
     Headings, lists and quotations thus inherit the score of the paragraphs beside them.
     """
     scores = defaultdict(float, fused)
+    # A table cell with blocks of its own is a column of the page, and its neighbours are others.
+    columns = {path.parent for path in page.paths[1:] if path.parent.tag == "td"}
     for path in reversed(page.paths[1:]):
-        passed = scores[path] * (1 if _is_flow(path) else _OUTWARD)
+        passed = scores[path] * (1 if _is_flow(path) and path not in columns else _OUTWARD)
         scores[path.parent] = max(scores[path.parent], passed)
     for path in page.paths[1:]:
         scores[path] = max(scores[path], scores[path.parent] * (1 if _is_flow(path) else _INWARD))
