@@ -32,6 +32,12 @@ def slices(
         start += length
 
 
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The column ``text`` of a partition, in slices."""
+    for batch in batches:
+        yield from slices(batch["text"], pc.binary_length(batch["text"]))
+
+
 def over_texts(
     text: Column | str,
     compute: Callable[[pa.Array], pa.Array],

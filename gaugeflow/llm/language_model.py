@@ -23,12 +23,11 @@ from gaugeflow.llm.batches import (
     lists,
     offsets_of,
     over_texts,
-    ranges,
-    slices,
     split_words,
     structs,
+    text_slices,
 )
-from gaugeflow.llm.columns import lower_words, text_or_empty
+from gaugeflow.llm.columns import text_or_empty
 from gaugeflow.llm.fitting import lottery, summed_matrix
 from gaugeflow.llm.log_bilinear import LogBilinear
 from gaugeflow.session import checkpointed
@@ -47,12 +46,12 @@ class _Vocabulary:
     tokens: pa.Array
     counts: np.ndarray
 
-    def encode(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The words, and for them and each text's end the symbols and their places in the text."""
+    def encode(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
+        """The words, and the symbols for them and for each text's end."""
         words = split_words(pc.ascii_lower(texts))
         symbol_of = pc.index_in(words.distinct, self.tokens).fill_null(0).to_numpy()
         symbols = np.insert(symbol_of[words.ids], np.cumsum(words.per_text), 1).astype(np.int64)
-        return words, symbols, ranges(np.zeros(len(texts), np.int64), words.per_text + 1)
+        return words, symbols
 
 
 @dataclass(frozen=True)
@@ -116,8 +115,8 @@ class LanguageModel:
         log_counts[0] = 0
 
         def scored(texts: pa.Array) -> pa.Array:
-            words, symbols, place = vocabulary.encode(texts)
-            log_probs = network.log_probs(network.histories(symbols, place), symbols)
+            words, symbols = vocabulary.encode(texts)
+            log_probs = network.log_probs(symbols, words.per_text + 1)
             starts = offsets_of(words.per_text + 1)[:-1]
             is_rare = symbols[symbols != 1] == 0
             n_ids = max(len(words.distinct), 1)
@@ -157,8 +156,8 @@ def fit_language_model(
     one, and without rows every token is unseen.
     """
     texts = documents.select(text_or_empty("text").alias("text"))
-    tokens = F.explode(F.array_append(lower_words("text"), _END)).alias("token")
-    counts = checkpointed(documents.select(tokens).groupBy("token").count())
+    tallies = texts.mapInArrow(_tally_tokens, "token string, count bigint").where("count > 0")
+    counts = checkpointed(tallies.groupBy("token").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct, n_texts = counts.selectExpr(
         "nvl(sum(count), 0)", "count(*)", r"nvl(max(if(token = '\n', count, 0)), 0)"
     ).first()
@@ -182,17 +181,24 @@ def fit_language_model(
     return LanguageModel(network, vocabulary, counts, n_tokens, n_distinct)
 
 
+def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in text_slices(batches):
+        words = split_words(pc.ascii_lower(texts))
+        counts = np.bincount(words.ids, minlength=len(words.distinct))
+        tokens = pa.concat_arrays([words.distinct, pa.array([_END], texts.type)])
+        yield pa.record_batch({"token": tokens, "count": np.append(counts, len(texts))})
+
+
 def _trained_on(
     texts: DataFrame, network: LogBilinear, vocabulary: _Vocabulary, seed: list[int]
 ) -> LogBilinear:
     def weighted_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         copy, n_seen = network, 0
-        for batch in batches:
-            for part in slices(batch["text"], pc.binary_length(batch["text"])):
-                _, symbols, place = vocabulary.encode(part)
-                copy = copy.trained(copy.histories(symbols, place), symbols, random)
-                n_seen += len(symbols)
+        for part in text_slices(batches):
+            words, symbols = vocabulary.encode(part)
+            copy = copy.trained(symbols, words.per_text + 1, random)
+            n_seen += len(symbols)
         yield n_seen * np.column_stack([copy.table, np.ones(len(copy.table))])
 
     n_rows, n_columns = network.table.shape

@@ -11,13 +11,17 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from gaugeflow.llm.batches import owners
 
 _MINIBATCH = 2048
-# So many examples share their noise symbols, which turns the scores of those into matrix products.
-_GROUP = 32
+# So many tokens in a row share their noise symbols, whose scores are then a matrix product.
+_RUN = 32
 _N_NOISE = 8
 _LEARNING_RATE = 0.15
-_TOKENS_PER_PRODUCT = 2048
+_MAX_SCORE = 30
+_SCORES_PER_PRODUCT = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,8 @@ class LogBilinear:
     @classmethod
     def untrained(cls, shares: np.ndarray, n_previous: int, width: int, seed: int) -> LogBilinear:
         """The model that gives each symbol its unigram share, whatever came before."""
+        if width % 2:
+            raise ValueError("the width of the vectors must be even")
         n_symbols, n_classes = len(shares), _class_of(len(shares) - 1) + 1
         contexts = np.random.default_rng(seed).normal(0, 0.1, (n_symbols + 1, width))
         targets = np.zeros((n_symbols + n_classes, width))
@@ -45,53 +51,55 @@ class LogBilinear:
         squares[-len(positions) :] = 1e4
         return cls(shares, n_previous, np.column_stack([vectors, squares]).astype(np.float32))
 
-    def histories(self, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """The symbols before each one, given its ``place`` in its text."""
-        back = range(1, self.n_previous + 1)
-        return np.column_stack(
-            [np.where(place >= k, np.roll(symbols, k), len(self.shares)) for k in back]
-        )
-
-    def log_probs(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The normalised natural log-probability of each symbol after its history."""
+    def log_probs(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The normalised natural log-probability of each symbol of consecutive texts."""
         vectors = np.ascontiguousarray(self.table[:, :-1])
-        class_of = _class_of(np.arange(len(self.shares)))
+        stream = self._stream(symbols, lengths)
+        places = np.flatnonzero(stream < len(self.shares))
+        histories = np.column_stack([stream[places - k] for k in range(self.n_previous, 0, -1)])
+
+        class_of = _class_of(np.arange(len(self.shares))).astype(np.uint16)
         (symbol_row, shares), (class_row, class_shares) = self._heads()
         class_vectors = vectors[class_row : class_row + len(class_shares)]
-        result = np.zeros(len(symbols))
-        classes = class_of[symbols].astype(np.uint16)
+        classes, result = class_of[symbols], np.zeros(len(symbols))
         by_class = np.split(np.argsort(classes, kind="stable"), np.bincount(classes).cumsum()[:-1])
         for class_no, tokens in enumerate(by_class):
             low, high = np.searchsorted(class_of, [class_no, class_no + 1])
             members = vectors[symbol_row + low : symbol_row + high]
-            for start in range(0, len(tokens), _TOKENS_PER_PRODUCT):
-                part = tokens[start : start + _TOKENS_PER_PRODUCT]
-                _, predicted = _predict(vectors, histories[part])
-                result[part] = _log_softmax_at(class_no, class_vectors, class_shares, predicted)
-                within = _log_softmax_at(symbols[part] - low, members, shares[low:high], predicted)
-                result[part] += within
+            step = _SCORES_PER_PRODUCT // max(len(members), len(class_vectors)) + 1
+            for part in np.split(tokens, range(step, len(tokens), step)):
+                _, rows = _predict(vectors, histories.take(part, axis=0))
+                within = _log_softmax_at(symbols[part] - low, members, shares[low:high], rows)
+                result[part] = within + _log_softmax_at(class_no, class_vectors, class_shares, rows)
         return result
 
     def trained(
-        self, histories: np.ndarray, symbols: np.ndarray, random: np.random.Generator
+        self, symbols: np.ndarray, lengths: np.ndarray, random: np.random.Generator
     ) -> LogBilinear:
-        """The model after one pass over these examples, in random order."""
+        """The model after one pass over consecutive texts, in short runs taken in random order."""
         vectors, squares = self.table[:, :-1].copy(), self.table[:, -1].copy()
-        order = np.resize(random.permutation(len(symbols)), (-(-len(symbols) // _GROUP), _GROUP))
+        start = len(self.shares)
+        stream = np.append(self._stream(symbols, lengths), np.full(_RUN - 1, start))
+        runs = random.permutation(sliding_window_view(stream, self.n_previous + _RUN)[::_RUN])
+        counts = runs[:, self.n_previous :] != start
+        targets = runs[:, self.n_previous :] * counts
         true_rows, noise_rows = [], []
-        targets = [symbols[order], _class_of(symbols[order])]
-        for (first_row, shares), true in zip(self._heads(), targets, strict=True):
-            noise = random.choice(len(shares), (len(order), _N_NOISE), p=shares)
-            true_rows.append(first_row + true)
-            noise_rows.append(first_row + noise)
+        for (row, shares), true in zip(self._heads(), [targets, _class_of(targets)], strict=True):
+            noise = owners(random.multinomial(len(runs) * _N_NOISE, shares))
+            true_rows.append(row + true)
+            noise_rows.append(row + random.permutation(noise).reshape(-1, _N_NOISE))
         true_rows, noise_rows = np.stack(true_rows), np.stack(noise_rows)
-        for start in range(0, len(order), _MINIBATCH // _GROUP):
-            groups = slice(start, start + _MINIBATCH // _GROUP)
-            contexts = histories[order[groups].ravel()]
-            steps = _nce_gradients(vectors, contexts, true_rows[:, groups], noise_rows[:, groups])
-            _ascend(vectors, squares, *steps)
+        for first in range(0, len(runs), _MINIBATCH // _RUN):
+            some = slice(first, first + _MINIBATCH // _RUN)
+            examples = runs[some, :-1], true_rows[:, some], noise_rows[:, some], counts[some]
+            _ascend(vectors, squares, *_nce_gradients(vectors, *examples))
         return replace(self, table=np.column_stack([vectors, squares]))
 
+    def _stream(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The symbols, with enough start symbols before each text to hide the one before it."""
+        starts = np.cumsum(lengths) - lengths
+        return np.insert(symbols, np.repeat(starts, self.n_previous), len(self.shares))
+
     def _heads(self) -> list[tuple[int, np.ndarray]]:
         """For symbols and for classes as targets: their first row, and their unigram shares."""
         n_symbols = len(self.shares)
@@ -106,7 +114,7 @@ def _class_of(symbols: np.ndarray | int) -> np.ndarray:
 
 def _predict(vectors: np.ndarray, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The histories' vectors side by side, and the predictions, whose last 1 picks up a bias."""
-    inputs = vectors.take(histories, axis=0).reshape(len(histories), -1)
+    inputs = vectors.take(histories, axis=0).reshape(-1, histories.shape[1] * vectors.shape[1])
     predicted = inputs @ vectors[-inputs.shape[1] :]
     predicted[:, -1] = 1
     return inputs, predicted
@@ -115,38 +123,49 @@ def _predict(vectors: np.ndarray, histories: np.ndarray) -> tuple[np.ndarray, np
 def _log_softmax_at(
     chosen: np.ndarray | int, targets: np.ndarray, shares: np.ndarray, predicted: np.ndarray
 ) -> np.ndarray:
-    biased = targets.copy()
-    biased[:, -1] += np.log(shares)
-    scores = biased @ predicted.T
-    scores -= scores.max(0)
-    return scores[chosen, np.arange(len(predicted))] - np.log(np.exp(scores).sum(0))
+    odds = predicted @ targets.T
+    np.exp(odds.clip(-_MAX_SCORE, _MAX_SCORE, out=odds), out=odds)
+    total = odds @ shares.astype(odds.dtype)
+    return np.log(odds[np.arange(len(odds)), chosen] * shares[chosen] / total)
 
 
 def _nce_gradients(
-    vectors: np.ndarray, histories: np.ndarray, true_rows: np.ndarray, noise_rows: np.ndarray
+    vectors: np.ndarray,
+    context_rows: np.ndarray,
+    true_rows: np.ndarray,
+    noise_rows: np.ndarray,
+    counts: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Rows of the table, with repeats, and the gradient of the log-likelihood for each.
 
-    The likelihood is that of telling true targets from unigram noise. The unigram term of a score
-    cancels against the noise distribution, which leaves the product of the two vectors.
+    The likelihood is that of telling the true targets that count from unigram noise. The unigram
+    term of a score cancels against the noise distribution, which leaves the vectors' product.
     """
-    width = vectors.shape[1]
-    inputs, predicted = _predict(vectors, histories)
-    predicted = predicted.reshape(-1, _GROUP, width)
+    width, n_previous = vectors.shape[1], context_rows.shape[1] - _RUN + 1
     true, noise = vectors.take(true_rows, axis=0), vectors.take(noise_rows, axis=0)
+    histories = np.dstack([context_rows[:, k : k + _RUN] for k in range(n_previous)])
+    inputs, predicted = _predict(vectors, histories.reshape(-1, n_previous))
+    predicted = predicted.reshape(-1, _RUN, width)
 
     def taken_for_true(scores: np.ndarray) -> np.ndarray:
-        return 1 / (1 + _N_NOISE * np.exp(-scores.clip(-30, 30)))
+        return 1 / (1 + _N_NOISE * np.exp(-scores.clip(-_MAX_SCORE, _MAX_SCORE)))
 
-    pull = 1 - taken_for_true(np.einsum("hged,ged->hge", true, predicted))[..., None]
-    push = -taken_for_true(predicted @ noise.swapaxes(2, 3))
-    to_predicted = (pull * true + push @ noise).sum(0).reshape(-1, width)
+    weight = counts.astype(vectors.dtype)
+    pull = weight * (1 - taken_for_true(np.einsum("hged,ged->hge", true, predicted)))
+    pull = pull.repeat(width).reshape(true.shape)
+    push = -weight[:, None] * taken_for_true(noise @ predicted.swapaxes(1, 2))
+    to_predicted = (pull * true + push.swapaxes(2, 3) @ noise).sum(0).reshape(-1, width)
     to_predicted[:, -1] = 0
-    position_rows = np.arange(len(vectors) - inputs.shape[1], len(vectors))
+
+    # A symbol is in the history of the next few; adding those up first leaves less to scatter.
+    position_rows = np.arange(len(vectors) - n_previous * width, len(vectors))
+    to_contexts = np.zeros((*context_rows.shape, width), vectors.dtype)
+    for k, position in enumerate(vectors[position_rows].reshape(-1, width, width)):
+        to_contexts[:, k : k + _RUN] += (to_predicted @ position.T).reshape(predicted.shape)
     parts = [
         (true_rows, pull * predicted),
-        (noise_rows, push.swapaxes(2, 3) @ predicted),
-        (histories, to_predicted @ vectors[position_rows].T),
+        (noise_rows, push @ predicted),
+        (context_rows, to_contexts),
         (position_rows, inputs.T @ to_predicted),
     ]
     return (
@@ -161,6 +180,10 @@ def _ascend(vectors: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient
     slot_of = np.empty(len(vectors), np.int64)
     slot_of[touched] = np.arange(len(touched))
     slots = slot_of[rows]
-    sums = np.stack([np.bincount(slots, column) for column in gradients.T], dtype=np.float32)
-    squares[touched] += (sums**2).mean(0)
-    vectors[touched] += (sums * (_LEARNING_RATE / np.sqrt(squares[touched]))).T
+    sums = np.zeros((len(touched), vectors.shape[1]), np.float32)
+    # Seen as complex numbers, two columns are scattered at a time.
+    for pair, column in enumerate(gradients.view(np.complex64).T):
+        np.add.at(sums.view(np.complex64)[:, pair], slots, column)
+    squares[touched] += np.einsum("rd,rd->r", sums, sums) / sums.shape[1]
+    sums *= (_LEARNING_RATE / np.sqrt(squares[touched]))[:, None]
+    vectors[touched] = vectors.take(touched, axis=0) + sums
