@@ -125,7 +125,8 @@ def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
         def slide(state: Column, i: Column) -> Column:
             counts, entering, leaving = state["counts"], symbols[i], F.get(symbols, i - window)
             others = counts[entering] - entering.eqNullSafe(leaving).cast("int")
-            total = state["total"] + gain[others] - F.zeroifnull(gain[counts[leaving] - 1])
+            loss = F.when(i >= window, gain[counts[leaving] - 1]).otherwise(0.0)
+            total = state["total"] + gain[others] - loss
             return F.struct(
                 _bumped(_bumped(counts, entering, 1), leaving, -1).alias("counts"),
                 total.alias("total"),
