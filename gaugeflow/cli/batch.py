@@ -35,7 +35,7 @@ def sensor_windows(spark: SparkSession, args: Namespace) -> None:
     """Write time-ordered series per device and sliding window."""
     messages = read_path(spark, args.input, "sensor_messages")
     windows, layouts = SlidingWindows(args.size, args.period), options.layouts(args)
-    series = sensors.series_per_window(messages, f"{args.output}/rejects", windows, layouts)
+    series = sensors.series_per_window(messages, f"{args.output}/messages", windows, layouts)
     series.write.parquet(f"{args.output}/windows")
 
 
@@ -46,11 +46,11 @@ def ingest_messages(spark: SparkSession, args: Namespace) -> None:
     sensors.ingest(messages, args.output, options.layouts(args))
 
 
-@commands.add(table_input("wide_messages"), options.KERNEL_MODEL, OUTPUT)
+@commands.add(table_input("wide_messages"), options.VECTOR_MODEL, OUTPUT)
 def score_messages(spark: SparkSession, args: Namespace) -> None:
     """Score stored fifty-sensor messages with a kernel classifier."""
     messages = read_path(spark, args.input, "wide_messages")
-    sensors.score(messages, options.kernel_model(spark, args), args.output)
+    sensors.score(messages, options.vector_model(spark, args), args.output)
 
 
 @commands.add(table_input("inspections"), OUTPUT)
@@ -89,7 +89,7 @@ def unpack_logs(spark: SparkSession, args: Namespace) -> None:
 def diagnose_logs(spark: SparkSession, args: Namespace) -> None:
     """Diagnose logs of any length from all their rows."""
     rows, diagnoser = read_path(spark, args.input, "can_frames"), options.diagnoser(spark, args)
-    results = diagnosis.diagnose_logs(rows, diagnoser, f"{args.output}/malformed")
+    results = diagnosis.diagnose_logs(rows, diagnoser, f"{args.output}/rows")
     results.write.parquet(f"{args.output}/results")
 
 
@@ -118,12 +118,19 @@ def export_table(spark: SparkSession, args: Namespace) -> None:
     files.export_table(spark.read.parquet(args.input), args.output)
 
 
-@commands.add(required("--input", "folder or pattern of JSON files, one document each"), OUTPUT)
+@commands.add(
+    required("--input", "folder or pattern of JSON files, one document each"),
+    OUTPUT,
+    switch("--all-values", "tabulate the values of every type and depth instead"),
+)
 def load_json(spark: SparkSession, args: Namespace) -> None:
     """Tabulate the string members of JSON documents, and list the broken ones."""
     documents = files.read_whole_files(spark, args.input).withColumnRenamed("body", "document")
-    members = text.load_documents(documents, "file_path", f"{args.output}/broken")
-    members.write.parquet(f"{args.output}/members")
+    if args.all_values:
+        text.load_values(documents, f"{args.output}/parsed").write.parquet(f"{args.output}/values")
+    else:
+        members = text.load_documents(documents, "file_path", f"{args.output}/broken")
+        members.write.parquet(f"{args.output}/members")
 
 
 @commands.add(TEXT_FILES, OUTPUT)

@@ -11,15 +11,19 @@ from gaugeflow.cli import options
 from gaugeflow.cli.options import OUTPUT, Commands, optional, required, switch, table_input
 from gaugeflow.jobs import diagnosis, training
 from gaugeflow.learning.objectives import OBJECTIVES, Objective
-from gaugeflow.learning.search import FULL_SEARCH, QUICK_SEARCH, Budget
+from gaugeflow.learning.search import Budget
 from gaugeflow.learning.splits import Fractions
-from gaugeflow.learning.tabular import TASK_OBJECTIVES, Problem, TabularModel
+from gaugeflow.learning.tabular import TASK_OBJECTIVES, NothingLearned, Problem, TabularModel
 from gaugeflow.sources import datasets
 from gaugeflow.sources.tables import read_path
 
 commands = Commands()
 
-DATASET = required("--dataset", "display name of a registered dataset, or a .parquet table")
+REGISTRY = optional("--registry", "shared folder of dataset names, instead of one in the warehouse")
+DATASET = {
+    **required("--dataset", "display name of a registered dataset, or a .parquet table"),
+    **REGISTRY,
+}
 NAMED_MODEL = {
     **required("--models", "folder that holds the saved models"),
     **required("--name", "display name of the model"),
@@ -37,18 +41,19 @@ FRACTIONS = optional(
 def _dataset(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.dataset.endswith(".parquet"):
         return spark.read.parquet(args.dataset)
-    return datasets.load_dataset(spark, args.dataset)
+    return datasets.load_dataset(spark, args.dataset, args.registry)
 
 
 @commands.add(
     required("--name", "display name of the dataset"),
     required("--location", "folder of headed CSV files"),
     optional("--schema", "column types, such as 'id bigint, x double'; inferred if absent"),
+    REGISTRY,
 )
 def register_dataset(spark: SparkSession, args: Namespace) -> None:
-    """Register CSV files under a name in the cluster's catalog."""
+    """Register CSV files under a name that later jobs can read them by."""
     schema = StructType.fromDDL(args.schema) if args.schema else None
-    datasets.register_dataset(spark, args.name, args.location, schema)
+    datasets.register_dataset(spark, args.name, args.location, schema, args.registry)
 
 
 @commands.add(
@@ -61,24 +66,24 @@ def register_dataset(spark: SparkSession, args: Namespace) -> None:
     FRACTIONS,
     optional("--objective", "how to choose among binary classifiers", choices=OBJECTIVES),
     optional("--at", "the recall or precision that the last two objectives require", Objective.at),
-    optional("--node-hours", "compute budget; by default 8, or more for a large set", type=float),
-    switch("--full-search", "go on to larger forests and boosted trees"),
-    switch("--no-early-stop", "try every candidate even if larger ones have stopped paying"),
+    optional("--labels", "a binary target's texts, if not in alphabetical order", nargs=2),
+    optional("--kinds", "number, time or category", nargs="+", metavar="COLUMN=KIND"),
+    optional("--node-hours", "compute budget", Budget.node_hours),
+    optional("--patience", "trials without gain after which the search stops", Budget.patience),
+    switch("--no-early-stop", "go on until the budget is spent"),
 )
 def train_tabular(spark: SparkSession, args: Namespace) -> None:
     """Train, select and save a classifier or regressor for a column of a dataset."""
-    problem = Problem(args.key, args.target, args.inputs, args.task, Fractions(*args.fractions))
-    result = training.train_tabular(
-        _dataset(spark, args),
-        problem,
-        args.models,
-        args.name,
-        Objective(args.objective, args.at) if args.objective else None,
-        Budget(args.node_hours, stop_early=not args.no_early_stop),
-        FULL_SEARCH if args.full_search else QUICK_SEARCH,
-    )
-    if result.ran_out:
-        raise SystemExit("no model was saved; raise --node-hours")
+    kinds = dict(entry.rsplit("=", 1) for entry in args.kinds or [])
+    fractions = Fractions(*args.fractions)
+    problem = Problem(args.key, args.target, args.inputs, args.task, fractions, args.labels, kinds)
+    objective = Objective(args.objective, args.at) if args.objective else None
+    budget = Budget(args.node_hours, stop_early=not args.no_early_stop, patience=args.patience)
+    rows = _dataset(spark, args)
+    try:
+        training.train_tabular(rows, problem, args.models, args.name, objective, budget)
+    except NothingLearned as error:
+        raise SystemExit(str(error)) from error
 
 
 @commands.add(DATASET, NAMED_MODEL, OUTPUT)

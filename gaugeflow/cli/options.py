@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
@@ -14,11 +15,14 @@ from gaugeflow.functions.avro import AvroSchema
 from gaugeflow.jobs.diagnosis import Diagnoser
 from gaugeflow.jobs.orders import OrderDatabase, OrderStore
 from gaugeflow.learning.bundle import ModelBundle
+from gaugeflow.learning.classifiers import ScaledClassifier
 from gaugeflow.learning.kernel import KernelModel
+from gaugeflow.learning.scoring import UserModel, VectorModel
 from gaugeflow.operators.sensor_messages import SENSOR_LAYOUTS
 from gaugeflow.operators.windows import SlidingWindows
 from gaugeflow.sources.catalog import SignalCatalog
 from gaugeflow.sources.database import Database
+from gaugeflow.sources.storage import full_uri
 from gaugeflow.sources.tables import read_path
 
 Options = dict[str, dict]
@@ -75,11 +79,23 @@ LAYOUTS = optional(
     action="append",
     metavar="NAME=FILE",
 )
-KERNEL_MODEL = required("--model", "a .parquet table of support vectors, or a saved model's folder")
+LOADER = optional(
+    "--loader",
+    "your own function that turns the model's URI into a function from a matrix to a number per "
+    "row; the executors must be able to import it",
+    type=resolve_name,
+    metavar="MODULE:FUNCTION",
+)
+VECTOR_MODEL = {
+    **required("--model", "a .parquet table of support vectors, or a saved model's folder"),
+    **LOADER,
+}
 CATALOG = required("--catalog", "Parquet table of the signal catalog")
 DIAGNOSER = {
     **CATALOG,
     **required("--model", "a .parquet fault model table, or a saved bundle's folder"),
+    **optional("--scaler", "a saved scaler; --model is then an MLlib pipeline or one of your own"),
+    **LOADER,
     **optional("--threshold", "percentage above which a log is faulty", Diagnoser.threshold_pct),
 }
 ORDER_TABLES = {
@@ -98,7 +114,9 @@ def layouts(args: Namespace) -> dict[str, AvroSchema]:
     return given or SENSOR_LAYOUTS
 
 
-def kernel_model(spark: SparkSession, args: Namespace) -> KernelModel:
+def vector_model(spark: SparkSession, args: Namespace) -> VectorModel:
+    if args.loader:
+        return UserModel(full_uri(spark, args.model), args.loader)
     if _is_table(args.model):
         return KernelModel.from_table(read_path(spark, args.model, "kernel_model"))
     return KernelModel.load(spark, args.model)
@@ -109,7 +127,11 @@ def catalog(spark: SparkSession, args: Namespace) -> SignalCatalog:
 
 
 def diagnoser(spark: SparkSession, args: Namespace) -> Diagnoser:
-    if _is_table(args.model):
+    if args.scaler:
+        model = ScaledClassifier.load(spark, args.scaler, args.model, args.loader)
+    elif args.loader:
+        raise SystemExit("--loader needs a --scaler")
+    elif _is_table(args.model):
         model = ModelBundle.from_table(read_path(spark, args.model, "fault_model"))
     else:
         model = ModelBundle.load(spark, args.model)

@@ -10,20 +10,18 @@ from gaugeflow.cli import options
 from gaugeflow.cli.options import Commands, Options, optional, required, switch
 from gaugeflow.operators.windows import SlidingWindows
 from gaugeflow.sources.brokers import stream_kafka
-from gaugeflow.sources.files import stream_lines
+from gaugeflow.sources.files import stream_lines, stream_whole_files
 from gaugeflow.sources.tables import stream_path
 from gaugeflow.streaming import diagnosis, messages, orders, totals, windows
+from gaugeflow.streaming.closing import MAX_DISORDER
 from gaugeflow.streaming.output import Output
-from gaugeflow.streaming.windows import Closing
 
 commands = Commands()
 
 LIVE_WINDOWS = {
     **options.WINDOWS,
     **optional("--lateness", "seconds a window stays open after its end", SlidingWindows.lateness),
-    **optional("--max-disorder", "seconds messages may be out of order", Closing.max_disorder),
-    **optional("--close-every", "seconds of windows to close at once, to save work", Closing.every),
-    **optional("--last-message-id", "the message that ends the feed and all windows", type=int),
+    **optional("--max-disorder", "seconds to wait for messages that are out of order", MAX_DISORDER),
 }
 TEXT_FILES = switch("--text-files", "the input is a folder or pattern of plain text files instead")
 
@@ -55,10 +53,8 @@ def _output(args: Namespace) -> Output:
     return Output(args.output, args.interval, args.show)
 
 
-def _window_settings(args: Namespace) -> tuple[Output, SlidingWindows, Closing]:
-    sliding = SlidingWindows(args.size, args.period, args.lateness)
-    closing = Closing(args.max_disorder, args.close_every, args.last_message_id)
-    return _output(args), sliding, closing
+def _window_settings(args: Namespace) -> tuple[Output, SlidingWindows, int]:
+    return _output(args), SlidingWindows(args.size, args.period, args.lateness), args.max_disorder
 
 
 @commands.add(
@@ -82,28 +78,36 @@ def stream_corrections(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(
     _stream_of("wide_messages"),
-    options.KERNEL_MODEL,
+    options.VECTOR_MODEL,
     optional("--forget-after", "how long the broker may redeliver, such as '7 days'"),
 )
 def stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Score fifty-sensor messages as they arrive."""
     feed = _input(spark, args, "wide_messages")
-    models = {"prediction": options.kernel_model(spark, args)}
+    models = {"prediction": options.vector_model(spark, args)}
     messages.start_scoring(feed, models, _output(args), forget_after=args.forget_after).wait()
 
 
-@commands.add(_stream_of("wide_messages"), options.KERNEL_MODEL, LIVE_WINDOWS)
+@commands.add(_stream_of("wide_messages"), options.VECTOR_MODEL, LIVE_WINDOWS)
 def stream_window_scores(spark: SparkSession, args: Namespace) -> None:
     """Smooth live fault scores per device over sliding windows."""
-    feed, model = _input(spark, args, "wide_messages"), options.kernel_model(spark, args)
+    feed, model = _input(spark, args, "wide_messages"), options.vector_model(spark, args)
     windows.start_window_scores(feed, model, *_window_settings(args)).wait()
 
 
-@commands.add(_stream_of("can_uploads"), options.DIAGNOSER)
+@commands.add(
+    _stream_of("can_uploads"),
+    options.DIAGNOSER,
+    switch("--csv-files", "the input is a folder or pattern of CSV logs instead"),
+)
 def stream_diagnoses(spark: SparkSession, args: Namespace) -> None:
     """Diagnose and archive logs as they are posted."""
-    uploads = _input(spark, args, "can_uploads")
-    diagnosis.start_diagnosis(uploads, options.diagnoser(spark, args), _output(args)).wait()
+    diagnoser, output = options.diagnoser(spark, args), _output(args)
+    if args.csv_files:
+        files = stream_whole_files(spark, args.input, args.files_per_batch)
+        diagnosis.start_file_diagnosis(files, diagnoser, output).wait()
+    else:
+        diagnosis.start_diagnosis(_input(spark, args, "can_uploads"), diagnoser, output).wait()
 
 
 @commands.add(_stream_of("can_frames"), options.CATALOG)

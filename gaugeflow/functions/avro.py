@@ -58,21 +58,13 @@ class AvroSchema:
         return ", ".join(f"`{field.name}` {field.kind}" for field in self.fields)
 
 
-def from_avro(
-    payload: Column | str, schema: AvroSchema, only: Collection[str] | None = None
-) -> Column:
-    """Decode a payload to a struct, or to null unless it is exactly one record of ``schema``.
-
-    With ``only``, the whole record is still checked but just those fields are returned.
-    """
-    wanted = AvroSchema(tuple(f for f in schema.fields if only is None or f.name in only))
+def from_avro(payload: Column | str, schema: AvroSchema) -> Column:
+    """Decode a payload to a struct, or to null unless it is exactly one record of ``schema``."""
 
     def decode(payloads: pa.Array) -> pa.Array:
-        records = decode_batch(payloads, schema)
-        columns = [records.field(name) for name in wanted.names]
-        return pa.StructArray.from_arrays(columns, wanted.names, mask=records.is_null())
+        return decode_batch(payloads, schema)
 
-    return F.arrow_udf(decode, f"struct<{wanted.ddl}>")(payload)
+    return F.arrow_udf(decode, f"struct<{schema.ddl}>")(payload)
 
 
 def to_avro(record: Column | str, schema: AvroSchema) -> Column:

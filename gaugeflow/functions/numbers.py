@@ -21,8 +21,8 @@ def finite(value: Column) -> Column:
 
 
 def finite_sql(column: str) -> str:
-    """SQL for the named column as a double, or null if it is NaN or infinite."""
-    value = f"double({quoted(column)})"
+    """SQL for the named column as a double, or null unless that is a finite number."""
+    value = f"try_cast({quoted(column)} AS double)"
     return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.learning.bundle import ModelBundle, fit_bundle
+from gaugeflow.learning.bundle import fit_bundle
+from gaugeflow.learning.classifiers import Classifier
 from gaugeflow.learning.splits import Fractions, labelled_split_of
 from gaugeflow.operators import diagnosis
-from gaugeflow.operators.frames import decodable_frames, malformed_rows, parse_frames
+from gaugeflow.operators.frames import decodable_frames, malformed_rows, parse_frames, stored_parse
 from gaugeflow.operators.resampling import Grid, LinkedPoints
-from gaugeflow.operators.uploads import check_headers, upload_rows
-from gaugeflow.session import checkpointed, run_together
+from gaugeflow.operators.uploads import checked_rows
+from gaugeflow.session import checkpointed, run_together, work_folder
+from gaugeflow.sources import storage
 from gaugeflow.sources.catalog import SignalCatalog
-from gaugeflow.sources.files import append_new, set_aside
+from gaugeflow.sources.files import read_like, set_aside
 
 # The diagnosis of an upload is defined on this many rows. Diagnoser.logs reads any number.
 ROWS_PER_DIAGNOSIS = 10_000
+# The size bound of the broadcast that brings verdicts to bodies, at some 60 bytes each.
+UPLOADS_PER_GROUP = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -26,7 +33,7 @@ class Diagnoser:
     """A log is faulty if its mean fault probability is above ``threshold_pct`` percent."""
 
     catalog: SignalCatalog
-    model: ModelBundle
+    model: Classifier
     grid: Grid = Grid()
     threshold_pct: float = 80.0
     rows_per_upload: int = ROWS_PER_DIAGNOSIS
@@ -36,17 +43,23 @@ class Diagnoser:
         points = self._points(decodable_frames(parse_frames(rows), self.catalog))
         return diagnosis.features_per_second(points, self.model.inputs)
 
-    def logs(self, rows: DataFrame) -> DataFrame:
-        """Return ``log_id, status, serial, n_seconds, fault_pct, verdict`` from all log rows."""
-        frames = decodable_frames(parse_frames(rows), self.catalog)
-        return self._judge(rows.select("log_id").distinct(), frames)
+    def logs(self, parsed: DataFrame) -> DataFrame:
+        """Return ``log_id, status, serial, n_seconds, fault_pct, verdict`` from parsed log rows."""
+        frames = decodable_frames(parsed, self.catalog)
+        return self._judge(parsed.select("log_id").distinct(), frames)
+
+    def parse_uploads(self, uploads: DataFrame) -> DataFrame:
+        """Scan whole CSV logs once, and store their parsed rows in the shared folder."""
+        return _parse_uploads(uploads, self.rows_per_upload)
 
     def uploads(self, uploads: DataFrame) -> DataFrame:
         """Return ``upload_id, status, serial, fault_pct, verdict`` for whole CSV logs."""
-        checked = check_headers(uploads)
-        headers = checked.selectExpr("upload_id AS log_id", "header_status")
-        frames = _upload_frames(checked, self.catalog, self.rows_per_upload)
-        return self._judge(headers, frames).selectExpr(
+        return self.parsed_uploads(self.parse_uploads(uploads))
+
+    def parsed_uploads(self, parsed: DataFrame) -> DataFrame:
+        """As :meth:`uploads`, from the result of :meth:`parse_uploads`."""
+        headers = parsed.where("nvl(row_no, 0) = 0").selectExpr("upload_id log_id", "header_status")
+        return self._judge(headers, _upload_frames(parsed, self.catalog)).selectExpr(
             "log_id AS upload_id",
             "if(header_status = 'ok', status, header_status) AS status",
             "serial",
@@ -54,11 +67,6 @@ class Diagnoser:
             "verdict",
         )
 
-    def malformed_upload_rows(self, uploads: DataFrame) -> DataFrame:
-        """Return the rows that :meth:`uploads` passes over because they are malformed."""
-        rows = upload_rows(check_headers(uploads), self.rows_per_upload)
-        return malformed_rows(parse_frames(rows))
-
     def _points(self, frames: DataFrame) -> LinkedPoints:
         points = diagnosis.feature_points(frames, self.catalog, self.model.inputs)
         return LinkedPoints.of(points, self.grid)
@@ -79,36 +87,79 @@ class DiagnosisTables:
     malformed: DataFrame
 
 
-def diagnose_and_archive(uploads: DataFrame, diagnoser: Diagnoser, folder: str) -> DiagnosisTables:
-    """Add the uploads to ``results``, ``archive`` and ``malformed`` under ``folder``.
-
-    The archive has a subfolder per verdict and holds each diagnosed body whole. A rerun adds
-    nothing, and completes whatever a failed run left undone.
+def diagnose_and_archive(
+    uploads: DataFrame,
+    diagnoser: Diagnoser,
+    folder: str,
+    subfolder: str = "",
+    uploads_per_group: int = UPLOADS_PER_GROUP,
+) -> DiagnosisTables:
+    """Add the uploads to ``<folder>/<table><subfolder>`` for each of the :class:`DiagnosisTables`.
+
+    The archive has a subfolder per verdict and holds each diagnosed body whole. Bodies are read
+    twice, to be parsed and to be archived, and never shuffled. A result is written last and marks
+    its upload as done, so a rerun diagnoses only what is new or was left undone.
     """
     spark = uploads.sparkSession
+    results_at, archive_at, malformed_at = (
+        f"{folder}/{table.name}{subfolder}" for table in fields(DiagnosisTables)
+    )
 
-    def diagnose() -> tuple[DataFrame, DataFrame]:
-        results = append_new(diagnoser.uploads(uploads), f"{folder}/results", ["upload_id"])
-        entries = diagnosis.archive_entries(uploads, results)
-        return results, append_new(entries, f"{folder}/archive", ["upload_id"], ["verdict"])
+    def add(group: DataFrame) -> DiagnosisTables:
+        if storage.exists(spark, results_at):
+            ids = group.select("upload_id")
+            new_ids = ids.join(read_like(ids, results_at), "upload_id", "left_anti")
+            group = group.join(F.broadcast(checkpointed(new_ids)), "upload_id", "left_semi")
+        parsed = diagnoser.parse_uploads(group)
+        unarchived = results = checkpointed(diagnoser.parsed_uploads(parsed))
+        if storage.exists(spark, archive_at):
+            archived = read_like(results.select("upload_id"), archive_at)
+            unarchived = results.join(archived, "upload_id", "left_anti")
+        entries = diagnosis.archive_entries(group, unarchived)
+        malformed = malformed_rows(parsed.where("row_no IS NOT NULL")).drop("header_status")
+        _, malformed = run_together(
+            spark,
+            lambda: entries.write.mode("append").partitionBy("verdict").parquet(archive_at),
+            lambda: set_aside(malformed, malformed_at, ["upload_id", "row_no"]),
+        )
+        results.write.mode("append").parquet(results_at)
+        return DiagnosisTables(
+            read_like(results, results_at), read_like(entries, archive_at), malformed
+        )
 
-    def keep_malformed() -> DataFrame:
-        rows = diagnoser.malformed_upload_rows(uploads)
-        return set_aside(rows, f"{folder}/malformed", ["upload_id", "row_no"])
+    for group in _bounded_groups(uploads, uploads_per_group):
+        tables = add(group)
+    return tables
 
-    (results, archive), malformed = run_together(spark, diagnose, keep_malformed)
-    return DiagnosisTables(results, archive, malformed)
 
+def _bounded_groups(uploads: DataFrame, max_uploads: int) -> Iterator[DataFrame]:
+    """Deal uploads into groups of about ``max_uploads`` at most, of whole files where they can be.
 
-def diagnose_logs(rows: DataFrame, diagnoser: Diagnoser, malformed_folder: str) -> DataFrame:
-    """Diagnose logs of any length from all their rows, and set the malformed rows aside."""
-    malformed = malformed_rows(parse_frames(rows))
-    results, _ = run_together(
-        rows.sparkSession,
-        lambda: diagnoser.logs(rows),
-        lambda: set_aside(malformed, malformed_folder, ["log_id", "row_no"]),
-    )
-    return results
+    A filter on the file skips the other files, so all groups together read the input once.
+    """
+    n_groups = math.ceil(2 * uploads.count() / max_uploads)
+    if n_groups <= 2:
+        yield uploads
+        return
+    try:
+        source = uploads.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        source = F.col("upload_id")
+    group_no = F.pmod(F.xxhash64(source), F.lit(n_groups))
+    for number, size in sorted(uploads.groupBy(group_no).count().collect()):
+        n_parts = math.ceil(size / max_uploads)
+        for part in range(n_parts):
+            is_in_part = F.pmod(F.hash("upload_id"), F.lit(n_parts)) == part
+            yield uploads.where((group_no == number) & is_in_part)
+
+
+def diagnose_logs(rows: DataFrame, diagnoser: Diagnoser, folder: str) -> DataFrame:
+    """Diagnose logs of any length from all their rows.
+
+    The rows are scanned and parsed once, into the new ``folder``, where the malformed ones are then
+    found under every ``status`` but ``ok``.
+    """
+    return diagnoser.logs(stored_parse(rows, folder))
 
 
 def retrain_fault_model(
@@ -122,10 +173,11 @@ def retrain_fault_model(
     Uploads are split, not seconds, so no log is on both sides. Returns ``upload_id, split,
     found_faulty, fault_pct`` under the new model for every upload that can be diagnosed.
     """
-    features = diagnosis.catalog_features(catalog)
-    frames = _upload_frames(check_headers(uploads), catalog, ROWS_PER_DIAGNOSIS)
+    frames = _upload_frames(_parse_uploads(uploads, ROWS_PER_DIAGNOSIS), catalog)
     split = labelled_split_of("upload_id", F.expr("found_faulty IN (0, 1)"), fractions)
     labels = uploads.select(F.expr("upload_id AS log_id"), split.alias("split"), "found_faulty")
+    seen = frames.join(labels.where("split = 'train'"), "log_id", "left_semi")
+    features = diagnosis.catalog_features(catalog) + diagnosis.unlisted_indicators(seen, catalog)
     points = LinkedPoints.of(diagnosis.feature_points(frames, catalog, features))
     # A diagnosed log spans at most a day, which bounds the rows of one join key.
     seconds = checkpointed(diagnosis.features_per_second(points, features).join(labels, "log_id"))
@@ -139,12 +191,15 @@ def retrain_fault_model(
     )
 
 
-def _upload_frames(checked: DataFrame, catalog: SignalCatalog, max_rows: int) -> DataFrame:
-    rows = upload_rows(checked, max_rows).withColumnRenamed("upload_id", "log_id")
+def _parse_uploads(uploads: DataFrame, max_rows: int) -> DataFrame:
+    return stored_parse(checked_rows(uploads, max_rows), work_folder(uploads.sparkSession, "rows"))
+
+
+def _upload_frames(parsed: DataFrame, catalog: SignalCatalog) -> DataFrame:
+    rows = parsed.withColumnRenamed("upload_id", "log_id")
     # The row limit bounds every log, so one shuffle by log can safely serve the next three steps.
-    return decodable_frames(parse_frames(rows), catalog).repartition("log_id")
+    return decodable_frames(rows, catalog).repartition("log_id")
 
 
-def _percentages(seconds: DataFrame, model: ModelBundle) -> DataFrame:
-    scored = seconds.select("log_id", model.probability().alias("probability"))
-    return diagnosis.fault_percentages(scored)
+def _percentages(seconds: DataFrame, model: Classifier) -> DataFrame:
+    return diagnosis.fault_percentages(model.with_probability(seconds))

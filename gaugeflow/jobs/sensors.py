@@ -13,17 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.avro import AvroSchema, to_avro
-from gaugeflow.learning.kernel import KernelModel
-from gaugeflow.learning.scoring import score_messages
+from gaugeflow.learning.scoring import VectorModel, score_messages
 from gaugeflow.operators.sensor_messages import (
     SENSOR_LAYOUTS,
     WIDE_SCHEMA,
     decode_messages,
     fit_to_schema,
-    invalid_messages,
     keep_payload_of_rejects,
     layout_sensors,
-    valid_records,
     vector_payload,
 )
 from gaugeflow.operators.windows import SlidingWindows, window_series
@@ -34,14 +31,19 @@ Layouts = Mapping[str, AvroSchema]
 
 def series_per_window(
     messages: DataFrame,
-    rejects_folder: str | None = None,
+    folder: str | None = None,
     windows: SlidingWindows = SlidingWindows(),
     layouts: Layouts = SENSOR_LAYOUTS,
 ) -> DataFrame:
-    """Return each device's series per sliding window, and set the invalid messages aside."""
-    if rejects_folder:
-        append_new(invalid_messages(messages, layouts).distinct(), rejects_folder, ["message_id"])
-    return window_series(valid_records(messages, layouts), layout_sensors(layouts), windows)
+    """Return each device's series per sliding window.
+
+    With a ``folder``, the decoded messages are added to it, which sets the invalid ones aside, and
+    the series are those of all that it holds.
+    """
+    decoded = decode_messages(messages, layouts)
+    if folder:
+        decoded = _store(keep_payload_of_rejects(decoded), folder)
+    return window_series(decoded.where("status = 'ok'"), layout_sensors(layouts), windows)
 
 
 def ingest(messages: DataFrame, folder: str, layouts: Layouts = SENSOR_LAYOUTS) -> DataFrame:
@@ -54,7 +56,7 @@ def ingest(messages: DataFrame, folder: str, layouts: Layouts = SENSOR_LAYOUTS)
 
 
 def score(
-    messages: DataFrame, model: KernelModel, folder: str, schema: AvroSchema = WIDE_SCHEMA
+    messages: DataFrame, model: VectorModel, folder: str, schema: AvroSchema = WIDE_SCHEMA
 ) -> DataFrame:
     """Store a ``prediction`` per distinct message, and return the messages that have one."""
     scored = score_messages(messages.distinct(), {"prediction": model}, schema)

@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.json_values import json_values
 from gaugeflow.operators.text import count_words, document_strings, parse_documents
 from gaugeflow.operators.work_logs import encode_envelopes
 from gaugeflow.session import checkpointed
-from gaugeflow.sources.files import append_new, read_lines, set_aside, write_lines
+from gaugeflow.sources.files import append_new, read_lines, set_aside, store, write_lines
 
 logger = logging.getLogger(__name__)
 
@@ -48,3 +49,19 @@ def load_documents(documents: DataFrame, key: str, broken_folder: str) -> DataFr
     set_aside(parsed.where("members IS NULL").select(key, "document"), broken_folder, [key])
     logger.info("documents that are not a JSON object are listed in %s", broken_folder)
     return document_strings(parsed, key)
+
+
+def load_values(documents: DataFrame, folder: str) -> DataFrame:
+    """Replace each ``document`` with a row per JSON value in it, of whatever type and depth.
+
+    They are parsed once, into a new folder; ``status=broken`` there has those that fail to load.
+    """
+    parsed = documents.withColumn("values", json_values("document")).withColumns(
+        {
+            "document": F.expr("nvl2(values, NULL, document)"),
+            "status": F.expr("nvl2(values, 'ok', 'broken')"),
+        }
+    )
+    loaded = store(parsed, folder, ["status"]).where("status = 'ok'")
+    logger.info("documents that are not strict JSON are listed in %s/status=broken", folder)
+    return loaded.selectExpr("* EXCEPT (document, values, status)", "inline(values)")

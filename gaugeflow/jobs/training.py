@@ -12,9 +12,9 @@ from gaugeflow.learning.early_stopping import train_stepwise
 from gaugeflow.learning.kernel import KernelModel, fit_kernel_model
 from gaugeflow.learning.objectives import Objective
 from gaugeflow.learning.scoring import kernel_decision, with_decision
-from gaugeflow.learning.search import QUICK_SEARCH, Budget, SearchResult, Waves, search
+from gaugeflow.learning.search import Budget, SearchResult, search
 from gaugeflow.learning.splits import Fractions, split_of
-from gaugeflow.learning.tabular import Problem, TrainingSet
+from gaugeflow.learning.tabular import NothingLearned, Problem, TrainingSet
 from gaugeflow.operators.sensor_messages import WIDE_SCHEMA, sensor_names
 from gaugeflow.session import checkpointed, small_table
 from gaugeflow.sources import storage
@@ -31,17 +31,31 @@ def train_tabular(
     display_name: str,
     objective: Objective | None = None,
     budget: Budget = Budget(),
-    waves: Waves = QUICK_SEARCH,
 ) -> SearchResult:
-    """Search for the best model, and save it with its encodings and report under a name.
+    """Search for the best model, and save it with its encodings, labels and report under a name.
 
-    If the budget allows no fit at all, nothing is saved and an earlier model keeps the name.
+    If the rows or the budget allow no fit, this raises, and an earlier model keeps the name.
     """
-    result = search(TrainingSet.prepare(rows, problem), objective, budget, waves)
-    if result.ran_out:
-        logger.error("the budget ended before any model for %s was fitted", problem.target)
-    else:
-        result.best.model.save(rows.sparkSession, models_folder, display_name, result.report())
+    problem = problem.with_labels_of(rows)
+    return train_prepared(
+        TrainingSet.prepare(rows, problem), models_folder, display_name, objective, budget
+    )
+
+
+def train_prepared(
+    training: TrainingSet,
+    models_folder: str,
+    display_name: str,
+    objective: Objective | None = None,
+    budget: Budget = Budget(),
+) -> SearchResult:
+    """As :func:`train_tabular`, for rows that are already encoded."""
+    result = search(training, objective, budget)
+    if result.best is None:
+        reason = "the budget ended first" if training.is_learnable else "the target does not vary"
+        raise NothingLearned(f"no model was fitted for {display_name!r}: {reason}")
+    spark = training.examples.sparkSession
+    result.best.model.save(spark, models_folder, display_name, result.report())
     return result
 
 
@@ -53,7 +67,10 @@ def train_until_stalled(
     curve = train_stepwise(TrainingSet.prepare(rows, problem), max_steps)
     best = min(curve, key=lambda step: step.cost)
     report = {"n_steps": len(curve) - 1, "validation_value": best.validation_loss}
-    best.model.save(spark, models_folder, display_name, report)
+    if best.model.fitted is None:
+        logger.error("no step improved on a constant, so nothing is saved as %r", display_name)
+    else:
+        best.model.save(spark, models_folder, display_name, report)
     return small_table(
         spark,
         [(n, step.train_loss, step.validation_loss, step is best) for n, step in enumerate(curve)],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
@@ -84,19 +84,29 @@ class ModelBundle:
 
     def model_input(self) -> Column:
         """Return the scaled features as an array in the model's order."""
-        return F.expr(f"array({', '.join(map(self._element, self.weights))})").cast("array<double>")
+        return scaled_vector(self.scaler, self.weights)
 
     def probability(self) -> Column:
         """Return the probability of class 1."""
-        terms = [f"{weight}D * {self._element(name)}" for name, weight in self.weights.items()]
+        terms = [f"{w}D * {_scaled(self.scaler, name)}" for name, w in self.weights.items()]
         return sigmoid(F.expr(" + ".join([f"{self.intercept}D", *terms])))
 
-    def _element(self, feature: str) -> str:
-        if feature not in self.scaler:
-            return "0D"
-        scaling = self.scaler[feature]
-        value = f"nvl({finite_sql(feature)}, {scaling.fill}D)"
-        return f"(({value} - {scaling.center}D) / {scaling.spread}D)"
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("probability", self.probability())
+
+
+def scaled_vector(scaler: dict[str, Scaling], features: Iterable[str]) -> Column:
+    """Return the scaled columns as an array; one that the scaler does not list is 0."""
+    elements = ", ".join(_scaled(scaler, feature) for feature in features)
+    return F.expr(f"array({elements})").cast("array<double>")
+
+
+def _scaled(scaler: dict[str, Scaling], feature: str) -> str:
+    if feature not in scaler:
+        return "0D"
+    scaling = scaler[feature]
+    value = f"nvl({finite_sql(feature)}, {scaling.fill}D)"
+    return f"(({value} - {scaling.center}D) / {scaling.spread}D)"
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,13 @@
 """Encoding the input columns of a table as finite numbers, each by its type.
 
-An encoding has two parts: ``prepared`` computes one value per row, and ``elements`` gives the SQL
+An encoding has two parts: one value is prepared or looked up per row, and ``elements`` gives the SQL
 for each number of the encoding in terms of that value.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -17,13 +17,12 @@ from pyspark.sql import types as T
 
 from gaugeflow.functions.names import quoted
 from gaugeflow.functions.numbers import finite_sql
+from gaugeflow.learning.categories import N_FOLDS, CategoryTable
 from gaugeflow.session import run_together
 from gaugeflow.sources import storage
 
-# A category needs this many rows to be told apart from the others.
-MIN_CATEGORY_ROWS = 5
-# The most categories of one column that get an indicator of their own.
-MAX_INDICATORS = 100
+# Every common category has fitted numbers. So many of a column's commonest also get an indicator.
+N_INDICATORS = 32
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -66,32 +65,29 @@ class TimeEncoding:
 
 @dataclass(frozen=True)
 class CategoryEncoding:
-    """An indicator per common value, one for all other values, and one for null.
+    """The value's frequency rank and effects on the targets, from the :class:`CategoryTable`.
 
-    If there are more common values than indicators, the others also get four numbers that spell a
-    128-bit hash of the value. They stay apart without a vocabulary that grows with the data.
+    They are followed by indicators for the commonest values, for a rare or unseen one, and for null.
     """
 
     column: str
-    values: list[str]
-    hashes_others: bool
-
-    def prepared(self) -> Column:
-        text = F.col(quoted(self.column)).cast("string")
-        return F.array_position(F.lit(self.values).cast("array<string>"), text)
+    column_no: int
+    n_values: int
+    n_targets: int
 
     def elements(self, x: str) -> list[str]:
-        indicators = [f"{x} <=> {place}" for place in [*range(1, len(self.values) + 1), 0, "NULL"]]
-        digest = f"md5(string({quoted(self.column)}))"
-        hashed = [
-            f"if({x} = 0, bigint(conv(substr({digest}, {start}, 8), 16, 10)) / {2**32}, 0)"
-            for start in (1, 9, 17, 25)
+        is_null = f"{quoted(self.column)} IS NULL"
+        return [
+            f"ln(nvl({x}.place, {self.n_values + 1}))",
+            *[f"nvl(get(get({x}.effects, _fold), {n}), 0)" for n in range(self.n_targets)],
+            *[f"{x}.place <=> {n + 1}" for n in range(min(self.n_values, N_INDICATORS))],
+            f"{x} IS NULL AND NOT {is_null}",
+            is_null,
         ]
-        return indicators + hashed if self.hashes_others else indicators
 
 
 Encoding = NumberEncoding | TimeEncoding | CategoryEncoding
-_KINDS = {"number": NumberEncoding, "time": TimeEncoding, "category": CategoryEncoding}
+KINDS = {"number": NumberEncoding, "time": TimeEncoding, "category": CategoryEncoding}
 
 
 @dataclass(frozen=True)
@@ -99,30 +95,49 @@ class TableEncoder:
     """Fitted encodings. They apply to any rows, also with values that the fit never saw."""
 
     encodings: tuple[Encoding, ...]
+    categories: CategoryTable | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> TableEncoder:
-        """Choose and fit an encoding for each column. Only bounded summaries are fetched."""
-        by_kind = {kind: [] for kind in _KINDS}
+    def fit(
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        kinds: Mapping[str, str] | None = None,
+        deviations: Sequence[Column] = (),
+        fold: Column | None = None,
+    ) -> TableEncoder:
+        """Fit an encoding for each column, of the kind that ``kinds`` or else its type asks for.
+
+        ``deviations`` and ``fold`` are those of :meth:`CategoryTable.fit`. Only bounded summaries
+        are fetched.
+        """
+        by_kind = {kind: [] for kind in KINDS}
         for column in columns:
-            by_kind[_kind_of(rows.schema[column])].append(column)
-        measured, categories = run_together(
+            by_kind[(kinds or {}).get(column) or _kind_of(rows.schema[column])].append(column)
+        fold = F.lit(0) if fold is None else fold
+        measured, (categorical, table) = run_together(
             rows.sparkSession,
             lambda: _fit_measured(rows, by_kind["number"], by_kind["time"]),
-            lambda: _fit_categories(rows, by_kind["category"]),
+            lambda: _fit_categories(rows, by_kind["category"], deviations, fold),
         )
-        fitted = {encoding.column: encoding for encoding in [*measured, *categories]}
-        return cls(tuple(fitted[column] for column in columns))
+        fitted = {encoding.column: encoding for encoding in [*measured, *categorical]}
+        return cls(tuple(fitted[column] for column in columns), table)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TableEncoder:
         stored = storage.read_json(spark, f"{folder}/encodings.json")
-        return cls(tuple(_KINDS[entry["kind"]](**entry["settings"]) for entry in stored))
+        encodings = tuple(KINDS[entry["kind"]](**entry["settings"]) for entry in stored)
+        sizes = [e.n_values * (1 + e.n_targets) for e in encodings if type(e) is CategoryEncoding]
+        if not sizes:
+            return cls(encodings)
+        return cls(encodings, CategoryTable(spark.read.parquet(f"{folder}/categories"), sum(sizes)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        kinds = {encoding: kind for kind, encoding in _KINDS.items()}
+        kinds = {encoding: kind for kind, encoding in KINDS.items()}
         stored = [{"kind": kinds[type(each)], "settings": asdict(each)} for each in self.encodings]
         storage.write_json(spark, f"{folder}/encodings.json", stored)
+        if self.categories:
+            self.categories.rows.write.parquet(f"{folder}/categories")
 
     def encode_each(self, rows: DataFrame, key: str) -> DataFrame:
         """Return the key, ``column_name`` and ``encoded`` per row and input column."""
@@ -132,16 +147,21 @@ class TableEncoder:
         ]
         return self._prepare(rows).select(quoted(key), F.inline(F.array(*entries)))
 
-    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add all encoded inputs as one MLlib vector."""
+    def with_vector(self, rows: DataFrame, name: str, fold: Column | None = None) -> DataFrame:
+        """Add all encoded inputs as one MLlib vector. ``fold`` is null but for the fit's rows."""
         elements = [element for column in self._elements() for element in column]
         vector = array_to_vector(_array(elements))
         size = {"ml_attr": {"num_attrs": len(elements)}}
         own_columns = map(quoted, rows.columns)
-        return self._prepare(rows).select(*own_columns, vector.alias(name, metadata=size))
-
-    def _prepare(self, rows: DataFrame) -> DataFrame:
-        prepared = {f"_x{n}": encoding.prepared() for n, encoding in enumerate(self.encodings)}
+        return self._prepare(rows, fold).select(*own_columns, vector.alias(name, metadata=size))
+
+    def _prepare(self, rows: DataFrame, fold: Column | None = None) -> DataFrame:
+        prepared = {"_fold": F.lit(N_FOLDS) if fold is None else F.nvl(fold, F.lit(N_FOLDS))}
+        for n, encoding in enumerate(self.encodings):
+            if isinstance(encoding, CategoryEncoding):
+                rows = self.categories.attach(rows, encoding.column_no, encoding.column, f"_x{n}")
+            else:
+                prepared[f"_x{n}"] = encoding.prepared()
         return rows.withColumns(prepared)
 
     def _elements(self) -> list[list[str]]:
@@ -153,7 +173,7 @@ def _array(elements: Sequence[str]) -> Column:
 
 
 def _epoch_micros(column: str) -> str:
-    return f"unix_micros(timestamp({quoted(column)}))"
+    return f"unix_micros(try_cast({quoted(column)} AS timestamp))"
 
 
 def _kind_of(column: T.StructField) -> str:
@@ -183,24 +203,13 @@ def _fit_measured(rows: DataFrame, numbers: list[str], times: list[str]) -> list
     return encodings
 
 
-def _fit_categories(rows: DataFrame, columns: list[str]) -> list[Encoding]:
+def _fit_categories(
+    rows: DataFrame, columns: list[str], deviations: Sequence[Column], fold: Column
+) -> tuple[list[Encoding], CategoryTable | None]:
     if not columns:
-        return []
-    texts = ", ".join(f"string({quoted(column)})" for column in columns)
-    # Spark applies this rank limit in every task before the window's shuffle.
-    commonest = (
-        rows.selectExpr(f"posexplode(array({texts})) AS (column_no, value)")
-        .where("value IS NOT NULL")
-        .groupBy("column_no", "value")
-        .count()
-        .where(f"count >= {MIN_CATEGORY_ROWS}")
-        .selectExpr("*", "rank() OVER (PARTITION BY column_no ORDER BY count DESC, value) AS n")
-        .where(f"n <= {MAX_INDICATORS + 1}")
-        .collect()
-    )
-    encodings: list[Encoding] = []
-    for column_no, column in enumerate(columns):
-        ranked = sorted((row.n, row.value) for row in commonest if row.column_no == column_no)
-        values = [value for _, value in ranked[:MAX_INDICATORS]]
-        encodings.append(CategoryEncoding(column, values, len(ranked) > MAX_INDICATORS))
-    return encodings
+        return [], None
+    table = CategoryTable.fit(rows, columns, deviations, fold)
+    sizes = dict(table.rows.groupBy("column_no").count().collect())
+    n_targets = len(deviations)
+    encodings = [CategoryEncoding(c, n, sizes.get(n, 0), n_targets) for n, c in enumerate(columns)]
+    return encodings, table

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import partial
-from typing import Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
+from typing import Iterator, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,24 @@ from gaugeflow.operators.sensor_messages import WIDE_SCHEMA, decode_matrix
 Predict = Callable[[np.ndarray], np.ndarray]
 
 
+class VectorModel(Protocol):
+    """Anything that maps a matrix to one number per row."""
+
+    def decide(self, vectors: np.ndarray) -> np.ndarray: ...
+
+
+@dataclass(frozen=True)
+class UserModel:
+    """The model that ``load(location)`` returns. A task loads it when it first has rows to score."""
+
+    location: str
+    load: Callable[[str], Predict]
+
+    @cached_property
+    def decide(self) -> Predict:
+        return self.load(self.location)
+
+
 def user_model_score(
     vector: str, n_features: int, location: str, load: Callable[[str], Predict]
 ) -> Column:
@@ -57,7 +76,7 @@ def with_decision(rows: DataFrame, decision: Column) -> DataFrame:
 
 
 def score_messages(
-    messages: DataFrame, models: Mapping[str, KernelModel], schema: AvroSchema = WIDE_SCHEMA
+    messages: DataFrame, models: Mapping[str, VectorModel], schema: AvroSchema = WIDE_SCHEMA
 ) -> DataFrame:
     """Add ``status``, ``id``, ``ts`` and a column per named model to a table or stream of messages.
 
@@ -70,7 +89,8 @@ def score_messages(
         records, matrix = decode_matrix(payloads, schema)
         is_usable = np.isfinite(matrix).all(axis=1)
         vectors = matrix[is_usable]
-        scores = [_scattered(model.decide(vectors), is_usable) for model in models.values()]
+        answers = [model.decide(vectors) if len(vectors) else [] for model in models.values()]
+        scores = [_scattered(answer, is_usable) for answer in answers]
         return pa.StructArray.from_arrays(
             [records.field("id"), records.field("ts"), pa.array(is_usable), *scores],
             ["id", "ts", "is_complete", *models],

@@ -5,123 +5,60 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.learning.candidates import Candidate, endless_candidates
 from gaugeflow.learning.objectives import OBJECTIVES, Objective, binary_objectives
-from gaugeflow.learning.tabular import (
-    CLASSIFIER_COLUMNS,
-    ML_COLUMNS,
-    TASK_OBJECTIVES,
-    TabularModel,
-    TrainingSet,
-    as_scores,
-)
+from gaugeflow.learning.tabular import TASK_OBJECTIVES, TabularModel, TrainingSet, as_scores
 from gaugeflow.session import small_table
 
 logger = logging.getLogger(__name__)
 
-STANDARD_NODE_HOURS = 8.0
-_ROWS_PER_STANDARD_BUDGET = 10_000_000
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """A model family (``linear``, ``forest`` or ``boosting``) with MLlib settings."""
-
-    family: str
-    settings: dict
-
-    @property
-    def name(self) -> str:
-        return f"{self.family}({', '.join(f'{k}={v}' for k, v in self.settings.items())})"
-
-    def estimator(self, task: str) -> Estimator:
-        classifier, regressor, fixed = _FAMILIES[self.family]
-        estimator = regressor() if task == "regression" else classifier()
-        for name, value in {**ML_COLUMNS, **CLASSIFIER_COLUMNS, **fixed, **self.settings}.items():
-            if name in self.settings or estimator.hasParam(name):
-                estimator.set(estimator.getParam(name), value)
-        return estimator
-
-
-# Linear fits stop when their loss settles, and boosting when the validation loss does.
-_FAMILIES = {
-    "linear": (LogisticRegression, LinearRegression, {"maxIter": 100, "tol": 1e-4}),
-    "forest": (
-        RandomForestClassifier,
-        RandomForestRegressor,
-        {"seed": 1, "minInstancesPerNode": 5, "featureSubsetStrategy": "onethird"},
-    ),
-    "boosting": (
-        GBTClassifier,
-        GBTRegressor,
-        {"seed": 1, "minInstancesPerNode": 20, "validationIndicatorCol": "_is_validation"},
-    ),
-}
-
-Waves = Sequence[Sequence[Candidate]]
-
-# Candidates from cheap to costly. Those of one wave are fitted at the same time.
-QUICK_SEARCH: Waves = (
-    (
-        Candidate("linear", {"regParam": 0.001}),
-        Candidate("linear", {"regParam": 0.03}),
-        Candidate("forest", {"numTrees": 16, "maxDepth": 6}),
-    ),
-)
-FULL_SEARCH: Waves = (
-    *QUICK_SEARCH,
-    (
-        Candidate("linear", {"regParam": 0.003, "elasticNetParam": 1.0}),
-        Candidate("forest", {"numTrees": 30, "maxDepth": 8}),
-        Candidate("boosting", {"maxIter": 25, "maxDepth": 3, "stepSize": 0.3}),
-    ),
-    (
-        Candidate("forest", {"numTrees": 50, "maxDepth": 10}),
-        Candidate("boosting", {"maxIter": 50, "maxDepth": 4, "validationTol": 0.002}),
-    ),
-)
+# So many candidates are fitted at the same time.
+WAVE_SIZE = 3
 
 
 @dataclass(frozen=True)
 class Budget:
     """How long a search may go on. A node is ``cores_per_node`` cores of the cluster.
 
-    Without ``node_hours`` the budget grows with the training set, since no fixed one would let a
-    fit finish at every size. With ``stop_early`` the search also ends after a wave that does not
-    improve on the best earlier model by the share ``min_gain``.
+    With ``stop_early`` the search also ends once its last ``patience`` trials all fail to improve
+    on the best before them by ``min_gain``; for a regression, by that share of the best.
     """
 
-    node_hours: float | None = None
+    node_hours: float = 8.0
     cores_per_node: int = 8
     stop_early: bool = True
-    min_gain: float = 0.01
+    patience: int = 8
+    min_gain: float = 0.001
 
     def nodes(self, spark: SparkSession) -> float:
         return spark.sparkContext.defaultParallelism / self.cores_per_node
 
-    def node_hours_for(self, n_train: int) -> float:
-        if self.node_hours is not None:
-            return self.node_hours
-        return STANDARD_NODE_HOURS * max(1, n_train / _ROWS_PER_STANDARD_BUDGET)
+    def is_plateau(self, costs: Sequence[float], is_relative: bool = False) -> bool:
+        if not self.stop_early or len(costs) <= self.patience:
+            return False
+        to_beat = min(costs[: -self.patience])
+        gain = to_beat - min(costs[-self.patience :])
+        return not (gain > 0 and gain >= self.min_gain * (to_beat if is_relative else 1))
+
+
+# For routine retraining, where the last thousandth is not worth a long search.
+IMPATIENT = Budget(patience=2, min_gain=0.005)
 
 
 @dataclass(frozen=True)
 class Trial:
-    """A fitted candidate. Wave 0 is the constant baseline."""
+    """A fitted candidate."""
 
-    wave: int
-    candidate: str
+    candidate: Candidate
     model: TabularModel
     validation_value: float | None
     test_value: float | None
@@ -129,28 +66,24 @@ class Trial:
 
 @dataclass(frozen=True)
 class SearchResult:
-    """It stops as ``all_tried``, ``no_gain``, ``budget_spent`` or ``nothing_to_learn``."""
+    """It stops on ``budget``, ``plateau`` or ``nothing_to_learn``; ``best`` is None without trials."""
 
     objective: Objective
     trials: list[Trial]
-    best: Trial
+    best: Trial | None
     stop_reason: str
     node_hours: float
 
-    @property
-    def ran_out(self) -> bool:
-        """Whether the budget ended before any candidate was fitted."""
-        return self.stop_reason == "budget_spent" and len(self.trials) == 1
-
     def table(self, spark: SparkSession) -> DataFrame:
-        """Return a row per trial."""
+        """Return a row per trial. Only the best one shows its test value."""
         rows = [
-            (trial.wave, trial.candidate, self.objective.name)
-            + (trial.validation_value, trial.test_value, trial is self.best, self.stop_reason)
-            for trial in self.trials
+            (n, trial.candidate.family, trial.candidate.settings_text, trial.validation_value)
+            + (trial.test_value if trial is self.best else None, trial is self.best)
+            + (self.stop_reason,)
+            for n, trial in enumerate(self.trials, start=1)
         ]
         schema = (
-            "wave int, candidate string, objective string, validation_value double, "
+            "trial_no int, family string, settings string, validation_value double, "
             "test_value double, is_best boolean, stop_reason string"
         )
         return small_table(spark, rows, schema)
@@ -159,9 +92,9 @@ class SearchResult:
         """Summarise the search for the log and for the saved model."""
         return {
             "objective": self.objective.name,
-            "candidate": self.best.candidate,
-            "validation_value": self.best.validation_value,
-            "test_value": self.best.test_value,
+            "candidate": self.best and self.best.candidate.name,
+            "validation_value": self.best and self.best.validation_value,
+            "test_value": self.best and self.best.test_value,
             "n_trials": len(self.trials),
             "stop_reason": self.stop_reason,
             "node_hours": self.node_hours,
@@ -172,40 +105,41 @@ def search(
     training: TrainingSet,
     objective: Objective | None = None,
     budget: Budget = Budget(),
-    waves: Waves = QUICK_SEARCH,
+    candidates: Iterator[Candidate] | None = None,
 ) -> SearchResult:
-    """Fit candidates on the training rows and choose the best on the validation rows.
+    """Fit ever new candidates on the training rows, and choose the best on the validation rows.
 
     Test values are reported but decide nothing. Fits that outlast the budget are cancelled.
+    ``candidates`` replaces the default supply, and must be endless too.
     """
     task = training.baseline.task
     objective = objective or Objective(TASK_OBJECTIVES[task][0])
     if objective.name not in TASK_OBJECTIVES[task]:
         raise ValueError(f"a {task} task is optimised for one of {TASK_OBJECTIVES[task]}")
+    trials: list[Trial] = []
 
     def cost(trial: Trial) -> float:
         return objective.cost(trial.validation_value)
 
+    def leader() -> Candidate | None:
+        return min(trials, key=cost).candidate if trials else None
+
+    candidates = candidates or endless_candidates(task, leader)
     nodes = budget.nodes(training.examples.sparkSession)
     started = time.monotonic()
-    deadline = started + 3600 * budget.node_hours_for(training.n_train) / nodes
-    baseline = training.baseline
-    trials = [Trial(0, "constant", baseline, *training.evaluate(baseline, objective))]
-    stop_reason = "all_tried" if training.is_learnable else "nothing_to_learn"
-    for wave_no, wave in enumerate(waves if training.is_learnable else (), start=1):
-        usable = [each for each in wave if (each.family, task) != ("boosting", "multiclass")]
-        to_beat = min(map(cost, trials))
-        trials += _run_wave(training, objective, wave_no, usable, deadline)
+    deadline = started + 3600 * budget.node_hours / nodes
+    stop_reason = None if training.is_learnable else "nothing_to_learn"
+    while not stop_reason:
+        wave = [next(candidates) for _ in range(WAVE_SIZE)]
+        trials += _run_wave(training, objective, wave, deadline)
         if time.monotonic() >= deadline:
-            stop_reason = "budget_spent"
-            break
-        has_gained = min(map(cost, trials)) < to_beat - budget.min_gain * abs(to_beat)
-        if budget.stop_early and not has_gained:
-            stop_reason = "no_gain"
-            break
+            stop_reason = "budget"
+        elif budget.is_plateau(list(map(cost, trials)), is_relative=task == "regression"):
+            stop_reason = "plateau"
 
     node_hours = nodes * (time.monotonic() - started) / 3600
-    result = SearchResult(objective, trials, min(trials, key=cost), stop_reason, node_hours)
+    best = min(trials, key=cost, default=None)
+    result = SearchResult(objective, trials, best, stop_reason, node_hours)
     logger.info("model search finished: %s", result.report())
     return result
 
@@ -213,7 +147,6 @@ def search(
 def _run_wave(
     training: TrainingSet,
     objective: Objective,
-    wave_no: int,
     candidates: Sequence[Candidate],
     deadline: float,
 ) -> list[Trial]:
@@ -227,9 +160,9 @@ def _run_wave(
         stops_on_validation = candidate.family == "boosting"
         rows = rows.where("split <> 'test'" if stops_on_validation else "split = 'train'")
         model = training.model(candidate.estimator(training.baseline.task).fit(rows))
-        return Trial(wave_no, candidate.name, model, *training.evaluate(model, objective))
+        return Trial(candidate, model, *training.evaluate(model, objective))
 
-    if not candidates or time.monotonic() >= deadline:
+    if time.monotonic() >= deadline:
         return []
     with ThreadPoolExecutor(len(candidates)) as pool:
         fits = [pool.submit(inheritable_thread_target(spark)(run), each) for each in candidates]
@@ -240,12 +173,12 @@ def _run_wave(
     return [fit.result() for fit in fits if fit in in_time]
 
 
-def compare_on_objectives(training: TrainingSet, trials: Sequence[Trial]) -> DataFrame:
+def compare_on_objectives(training: TrainingSet, models: Mapping[str, TabularModel]) -> DataFrame:
     """Rate binary candidates on all five objectives, and mark the best under each."""
     held_out = training.examples.where("split <> 'train'")
     scores = [
-        as_scores(t.model.predict_encoded(held_out)).withColumn("candidate", F.lit(t.candidate))
-        for t in trials
+        as_scores(model.predict_encoded(held_out)).withColumn("candidate", F.lit(name))
+        for name, model in models.items()
     ]
     values = (
         binary_objectives(reduce(DataFrame.unionByName, scores), ["candidate", "split"])

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Model, classification, regression
 from pyspark.ml.functions import vector_to_array
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.names import clean_name, quoted
 from gaugeflow.functions.numbers import finite_sql, sigmoid
-from gaugeflow.learning.encoding import TableEncoder
+from gaugeflow.learning.categories import N_FOLDS
+from gaugeflow.learning.encoding import KINDS, TableEncoder
 from gaugeflow.learning.objectives import OBJECTIVES, Objective, binary_objectives, surprise
 from gaugeflow.learning.splits import Fractions, labelled_split_of
 from gaugeflow.operators.columns import evaluate_once
-from gaugeflow.session import checkpointed, collect_bounded, run_together
+from gaugeflow.session import checkpointed, collect_bounded
 from gaugeflow.sources import storage
 from gaugeflow.sources.versions import VersionedFolder
 
@@ -34,31 +35,59 @@ _MEAN_ERRORS = {
 }
 
 
+class NothingLearned(RuntimeError):
+    """Training ended without a model. Whatever was saved under the name before still counts."""
+
+
 @dataclass(frozen=True)
 class Problem:
-    """Learn ``target`` from ``inputs``. Rows are split by ``key``; a binary target is 0 or 1."""
+    """Learn ``target`` from ``inputs``. Rows are split by ``key``.
+
+    A binary target is 0 or 1, or else one of the two ``labels``, of which the second is class 1.
+    ``kinds`` declares inputs to be a ``number``, ``time`` or ``category`` whatever their type.
+    """
 
     key: str
     target: str
     inputs: Sequence[str]
     task: str = "binary"
     fractions: Fractions = Fractions()
+    labels: Sequence[str] | None = None
+    kinds: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.task not in TASK_OBJECTIVES:
             raise ValueError(f"the task must be one of {list(TASK_OBJECTIVES)}, not {self.task!r}")
         if self.target in self.inputs:
             raise ValueError(f"the target {self.target} is among the inputs")
+        if set(self.kinds) - set(self.inputs) or set(self.kinds.values()) - set(KINDS):
+            raise ValueError(f"kinds must map inputs to one of {list(KINDS)}")
+
+    def with_labels_of(self, rows: DataFrame) -> Problem:
+        """Take the ``labels`` of a binary target of text from the rows, in alphabetical order."""
+        if self.task != "binary" or self.labels or dict(rows.dtypes)[self.target] != "string":
+            return self
+        target = F.col(quoted(self.target))
+        found = rows.where(target.isNotNull()).select(target).distinct().take(3)
+        if len(found) != 2:
+            raise NothingLearned(f"{self.target} does not have exactly two labels")
+        return replace(self, labels=sorted(label for (label,) in found))
+
+    def target_value(self) -> Column:
+        """Return the target, with text labels turned into 0 and 1."""
+        target = F.col(quoted(self.target))
+        if self.task == "binary" and self.labels:
+            return F.array_position(F.lit(list(self.labels)), target.cast("string")) - 1
+        return target
 
     def split(self) -> Column:
         """Return each row's split; ``unlabelled`` if its target is of no use for the task."""
-        target = quoted(self.target)
         is_labelled = {
-            "binary": f"try_cast({target} AS double) IN (0, 1)",
-            "multiclass": f"{target} IS NOT NULL",
-            "regression": f"{finite_sql(self.target)} IS NOT NULL",
+            "binary": self.target_value().try_cast("double").isin(0, 1),
+            "multiclass": self.target_value().isNotNull(),
+            "regression": F.expr(finite_sql(self.target)).isNotNull(),
         }[self.task]
-        return labelled_split_of(self.key, F.expr(is_labelled), self.fractions)
+        return labelled_split_of(self.key, is_labelled, self.fractions)
 
 
 @dataclass(frozen=True)
@@ -76,6 +105,11 @@ class TabularModel:
         answered = self.predict_encoded(self.encoder.with_vector(rows, "_features"))
         return answered.drop("_features")
 
+    def predicted_class(self) -> Column:
+        """Return the label with the highest probability in ``prediction``; the first if they tie."""
+        place = F.array_position("prediction", F.array_max("prediction"))
+        return F.element_at(F.lit(self.classes), place.cast("int"))
+
     def predict_encoded(self, examples: DataFrame) -> DataFrame:
         """As :meth:`predict`, for rows that already have their ``_features``."""
         if self.fitted is None:
@@ -144,21 +178,24 @@ class TrainingSet:
     def prepare(cls, rows: DataFrame, problem: Problem) -> TrainingSet:
         labelled = rows.select(
             *map(quoted, problem.inputs),
-            F.col(quoted(problem.target)).alias("_target"),
+            problem.target_value().alias("_target"),
+            F.pmod(F.hash(quoted(problem.key)), F.lit(N_FOLDS)).alias("_own_fold"),
             problem.split().alias("_split"),
         ).where("_split <> 'unlabelled'")
-        encoder, (classes, constant, n_train) = run_together(
-            rows.sparkSession,
-            lambda: TableEncoder.fit(labelled.where("_split = 'train'"), problem.inputs),
-            lambda: _describe_target(labelled, problem.task),
-        )
-        label = F.expr("double(_target)")
+        classes, constant, n_train = _describe_target(labelled, problem.task)
         if problem.task == "multiclass":
             names = F.lit(classes).cast("array<string>")
             label = F.array_position(names, F.expr("string(_target)")) - 1.0
+            deviations = [(label == n).cast("double") - share for n, share in enumerate(constant)]
+        else:
+            label, classes = F.expr("double(_target)"), list(problem.labels or classes)
+            deviations = [label - constant[-1]]
+        train, fold = labelled.where("_split = 'train'"), F.col("_own_fold")
+        encoder = TableEncoder.fit(train, problem.inputs, problem.kinds, deviations, fold)
+        fold = F.when(F.col("_split") == "train", fold)
         # Told the number of classes, MLlib keeps a place for those that no training row has.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}} if classes else {}
-        examples = encoder.with_vector(labelled, "_features").select(
+        examples = encoder.with_vector(labelled, "_features", fold).select(
             F.expr("_split AS split"), label.alias("_label", metadata=nominal), "_features"
         )
         baseline = TabularModel(problem.task, encoder, classes, constant)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.names import clean_name, clean_names, quoted
 from gaugeflow.functions.times import format_utc
+from gaugeflow.learning.bundle import MAX_FEATURES
 from gaugeflow.operators.resampling import LinkedPoints, first_points
-from gaugeflow.operators.signals import decode_signals, drop_repeats, known_readings
-from gaugeflow.session import small_table
+from gaugeflow.operators.signals import decode_readings, decode_signals, drop_repeats, known_readings
+from gaugeflow.session import collect_bounded, small_table
 from gaugeflow.sources.catalog import Signal, SignalCatalog
 
 # The verdicts above and up to the threshold, which are also the archive's folders, and the reply.
@@ -38,6 +39,14 @@ def catalog_features(catalog: SignalCatalog) -> list[str]:
     return clean_names(names)
 
 
+def unlisted_indicators(frames: DataFrame, catalog: SignalCatalog) -> list[str]:
+    """Name an indicator for each code that the frames hold but the catalog has no choice for."""
+    labels = decode_readings(frames, catalog).where("choice_label IS NOT NULL")
+    names = labels.select(F.concat_ws("_", "signal_name", "choice_label")).distinct()
+    seen = {clean_name(name) for (name,) in collect_bounded(names, MAX_FEATURES, "the label list")}
+    return sorted(seen - set(catalog_features(catalog)))
+
+
 def feature_points(frames: DataFrame, catalog: SignalCatalog, features: Sequence[str]) -> DataFrame:
     """Return the points of each feature, with its place in ``features`` as the series number.
 
@@ -148,10 +157,11 @@ def archive_entries(uploads: DataFrame, results: DataFrame) -> DataFrame:
     """Return ``upload_id, verdict, file_name, body`` for each diagnosed upload.
 
     The name is the charger's serial and the UTC minute of the upload. It need not be unique.
+    ``results`` is broadcast, so that no body is shuffled; the caller bounds its size.
     """
     serial = F.expr("nvl(string(serial), 'None')")
     minute = format_utc("uploaded_at", "_%04d_%02d_%02d_%02d_%02d.csv")
-    return uploads.join(results.where("status = 'ok'"), "upload_id").select(
+    return uploads.join(F.broadcast(results.where("status = 'ok'")), "upload_id").select(
         "upload_id", "verdict", F.concat(serial, minute).alias("file_name"), "body"
     )
 

@@ -13,6 +13,7 @@ from gaugeflow.functions.can_text import frame_number, payload_digits, payload_w
 from gaugeflow.functions.times import parse_utc
 from gaugeflow.operators.columns import evaluate_once
 from gaugeflow.sources.catalog import SignalCatalog
+from gaugeflow.sources.files import store
 
 
 def parse_frames(rows: DataFrame) -> DataFrame:
@@ -33,6 +34,16 @@ def parse_frames(rows: DataFrame) -> DataFrame:
     )
 
 
+def stored_parse(rows: DataFrame, folder: str) -> DataFrame:
+    """Run :func:`parse_frames` once, into a new folder with a subfolder per status.
+
+    Only malformed rows keep their texts, so reading the table again costs little.
+    """
+    texts = ("recv_time", "can_id", "can_data")
+    if_malformed = {name: F.expr(f"if(status = 'ok', NULL, {name})") for name in texts}
+    return store(parse_frames(rows).withColumns(if_malformed), folder, ["status"])
+
+
 def malformed_rows(parsed: DataFrame) -> DataFrame:
     """Return the parsed rows that are malformed, as they were logged, with their status."""
     return parsed.where("status <> 'ok'").drop("frame_id", "digits", "ts")

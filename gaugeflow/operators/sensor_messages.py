@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.avro import AvroField, AvroSchema, decode_batch, from_avro, to_avro
+from gaugeflow.functions.avro import AvroField, AvroSchema, decode_batch, to_avro
 from gaugeflow.functions.numbers import finite, is_complete
 from gaugeflow.operators.columns import evaluate_once
 
@@ -47,11 +47,23 @@ def layout_sensors(layouts: Mapping[str, AvroSchema]) -> list[str]:
 
 
 def _by_layout(layouts: Mapping[str, AvroSchema], only: list[str] | None = None) -> Column:
-    attempts = [
-        from_avro(F.when(F.col("layout") == layout, F.col("payload")), schema, only)
-        for layout, schema in layouts.items()
-    ]
-    return F.coalesce(*attempts)
+    """Decode each payload once, by the schema of its own layout, in a single Arrow call."""
+    first, *_ = layouts.values()
+    wanted = AvroSchema(tuple(f for f in first.fields if only is None or f.name in only))
+
+    def decode(layout_nos: pa.Array, payloads: pa.Array) -> pa.Array:
+        layout_nos = layout_nos.fill_null(0).to_numpy()
+        parts, place = [], np.zeros(len(payloads), np.int64)
+        for layout_no, schema in enumerate(layouts.values(), start=1):
+            rows = np.flatnonzero(layout_nos == layout_no)
+            place[rows] = sum(map(len, parts)) + np.arange(len(rows))
+            parts.append(decode_batch(payloads.take(rows), schema))
+        records = pa.concat_arrays(parts).take(pa.array(place, mask=layout_nos == 0))
+        columns = [records.field(name) for name in wanted.names]
+        return pa.StructArray.from_arrays(columns, wanted.names, mask=records.is_null())
+
+    layout_no = F.array_position(F.lit(list(layouts)), F.col("layout"))
+    return F.arrow_udf(decode, f"struct<{wanted.ddl}>")(layout_no, "payload")
 
 
 def decode_messages(
@@ -79,13 +91,6 @@ def valid_records(
     return decode_messages(messages, layouts).where("status = 'ok'").drop("status")
 
 
-def invalid_messages(
-    messages: DataFrame, layouts: Mapping[str, AvroSchema] = SENSOR_LAYOUTS
-) -> DataFrame:
-    """Return, unchanged, the messages that :func:`valid_records` leaves out."""
-    return decode_messages(messages, layouts).where("status = 'rejected'").select(messages.columns)
-
-
 def decode_matrix(payloads: pa.Array, schema: AvroSchema) -> tuple[pa.StructArray, np.ndarray]:
     """Decode an Arrow batch to its records and a matrix of doubles with a column per sensor.
 

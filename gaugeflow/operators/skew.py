@@ -83,10 +83,10 @@ def salted_lookup(
     rows_per_salt: int = ROWS_PER_SALT,
     how: str = "left",
 ) -> DataFrame:
-    """Join ``facts`` to a table of any size that has at most one row per ``key``.
+    """Join ``facts`` to a table of any size that has one or a few rows per ``key``.
 
     The facts of a heavy key are dealt out by ``fact_id`` over as many salts as they need, and only
-    that key's lookup row is copied. Adaptive execution cannot do this here: it does not split a
+    that key's lookup rows are copied. Adaptive execution cannot do this here: it does not split a
     skewed join whose other side comes straight from an aggregation on the same key.
     """
     hot_keys = F.broadcast(
@@ -97,8 +97,8 @@ def salted_lookup(
         .limit(MAX_HOT_KEYS)
         .select(key, F.expr(f"least(count div {rows_per_salt} + 1, {MAX_SALTS})").alias("_n_salts"))
     )
-    dealt = facts.join(hot_keys, key, "left").select(
-        *facts.columns, F.expr(f"pmod(xxhash64({fact_id}), nvl(_n_salts, 1)) AS _salt")
+    dealt = facts.join(hot_keys, key, "left").selectExpr(
+        "* EXCEPT (_n_salts)", f"pmod(xxhash64({fact_id}), nvl(_n_salts, 1)) AS _salt"
     )
     copied = lookup.join(hot_keys, key, "left").select(
         *lookup.columns, F.expr("explode(sequence(0L, nvl(_n_salts, 1) - 1)) AS _salt")
@@ -114,7 +114,7 @@ def with_keys(
     max_broadcast: int = MAX_BROADCAST_KEYS,
     how: str = "left_semi",
 ) -> DataFrame:
-    """Keep the rows whose 64-bit ``key`` is in ``keys``, a table whose size is checked first.
+    """Keep the rows whose fixed-width ``key`` is in ``keys``, a table whose size is checked first.
 
     Few keys are broadcast, and the rows stay where they are. With more, the heavy keys of ``rows``
     are salted by ``spread_by``. ``keys`` must have no repeats.

@@ -72,6 +72,20 @@ def upload_rows(checked: DataFrame, max_rows: int = _ALL_ROWS) -> DataFrame:
     )
 
 
+def checked_rows(uploads: DataFrame, max_rows: int) -> DataFrame:
+    """As :func:`upload_rows`, with each log's ``header_status``, from one scan of the bodies.
+
+    A log that yields no row is represented by one whose ``row_no`` and fields are null.
+    """
+    rows = f"if(header_status = 'ok', slice({_LINES}, 2, {max_rows}), NULL)"
+    lines = check_headers(uploads.select("upload_id", "body")).selectExpr(
+        "* EXCEPT (body)", f"posexplode_outer({rows}) AS (row_no, line)"
+    )
+    return _with_fields(lines).selectExpr(
+        "upload_id", "bigint(row_no) AS row_no", "recv_time", "can_id", "can_data", "header_status"
+    )
+
+
 def count_rows(checked: DataFrame) -> DataFrame:
     """Return ``upload_id, status, n_rows, n_malformed``; the last needs a sound header."""
     lines = checked.selectExpr(

@@ -110,6 +110,71 @@ def window_series(
     return as_series(runs.cut(grouped.agg(in_time_order(*sensors).alias("records"))), sensors)
 
 
+def joined_series(
+    records: DataFrame, sensors: Sequence[str], windows: SlidingWindows, mark_late: bool = False
+) -> DataFrame:
+    """As :func:`window_series`, but of the records published in time to join each window.
+
+    With ``mark_late``, the array ``is_late`` tells which were published after the window's end.
+    """
+    runs = WindowRuns(windows, seconds=windows.size)
+    gathered = in_time_order("publish_time", *sensors).alias("records")
+    in_time = f"unix_seconds(r.publish_time) < start + {windows.size + windows.lateness}"
+    joined = runs.cut(runs.assign(records).groupBy("id", "run_end").agg(gathered), in_time)
+    return joined.selectExpr(
+        "* EXCEPT (members)",
+        *[f"members.{sensor}" for sensor in sensors],
+        *["transform(members, r -> r.publish_time >= window_end) AS is_late"] * mark_late,
+    )
+
+
+def joined_windows(records: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Return each record once per window that it was published in time for, with its start."""
+    each_alone = WindowRuns(windows, seconds=windows.period)
+    return (
+        each_alone.assign(records)
+        .where(f"unix_seconds(publish_time) < run_end + {windows.lateness}")
+        .withColumn("window_start", F.timestamp_seconds(F.col("run_end") - windows.size))
+        .drop("run_end")
+    )
+
+
+def window_scores(records: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Count each window's records and those with a ``prediction`` above 0, and average that.
+
+    A window is two counts and a sum, however many records a stuck clock puts in it.
+    """
+    once = records.groupBy("message_id", "publish_time", "id", "ts")
+    return (
+        joined_windows(once.agg(F.min("prediction").alias("prediction")), windows)
+        .groupBy("id", "window_start")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(F.col("prediction") > 0).alias("n_faulty"),
+            F.avg("prediction").alias("mean_prediction"),
+        )
+    )
+
+
+def late_corrections(
+    records: DataFrame, sensors: Sequence[str], windows: SlidingWindows
+) -> DataFrame:
+    """Return a row per record and window that it joined after the end, with the size it made.
+
+    A window's punctual records shrink to their count before the late ones are numbered.
+    """
+    is_late = F.expr(f"unix_seconds(publish_time) >= unix_seconds(window_start) + {windows.size}")
+    arrival = [F.when(is_late, F.col(name)).alias(name) for name in ("publish_time", "message_id")]
+    so_far = "sum(n) OVER (PARTITION BY id, window_start ORDER BY publish_time, message_id)"
+    return (
+        joined_windows(records.dropDuplicates(["message_id"]), windows)
+        .groupBy("id", "window_start", *arrival)
+        .agg(F.count("*").alias("n"), *[F.first(sensor).alias(sensor) for sensor in sensors])
+        .selectExpr("message_id", "window_start", "id", *sensors, f"{so_far} AS n_records")
+        .where("message_id IS NOT NULL")
+    )
+
+
 def hourly_series(records: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Return the times and sensor values of each device and UTC hour as aligned arrays."""
     hour_start = F.expr("timestamp_seconds(bigint(ts) - pmod(ts, 3600)) AS hour_start")

@@ -18,7 +18,7 @@ from gaugeflow.streaming.totals import start_latest_signals
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "can_frames", spread=True)
+    return read_table(spark, data_dir, "can_frames")
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +130,6 @@ def fit_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value of every signal per log, kept current as frames land."""
-    rows = stream_table(spark, data_dir, "can_frames", spread=True)
+    rows = stream_table(spark, data_dir, "can_frames")
     output = Output(work_folder(spark, "latest-signals"))
     return start_latest_signals(rows, signal_catalog(spark, data_dir), output).wait()

@@ -15,13 +15,7 @@ from gaugeflow.learning.bundle import ModelBundle, fit_bundle
 from gaugeflow.learning.encoding import TableEncoder
 from gaugeflow.learning.kernel import KernelModel
 from gaugeflow.learning.scoring import kernel_decision
-from gaugeflow.learning.search import (
-    FULL_SEARCH,
-    STANDARD_NODE_HOURS,
-    Budget,
-    compare_on_objectives,
-    search,
-)
+from gaugeflow.learning.search import IMPATIENT, compare_on_objectives, search
 from gaugeflow.learning.splits import split_of
 from gaugeflow.learning.statistics import profile_columns
 from gaugeflow.learning.tabular import Problem, TabularModel, TrainingSet
@@ -41,7 +35,7 @@ SERVICE_LIFE = Problem("inspection_id", "life_days", CONDITIONS, "regression")
 
 
 def _inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "inspections", spread=True)
+    return read_table(spark, data_dir, "inspections")
 
 
 def _sensor_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +51,14 @@ def _self_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trained(rows: DataFrame, problem: Problem) -> tuple[TabularModel, DataFrame]:
-    """Return the best model for a problem, and the rows with their split and its prediction."""
-    folder = work_folder(rows.sparkSession, "models")
-    model = training.train_tabular(rows, problem, folder, f"{problem.target} model").best.model
+    """Return the best model for a problem, and the rows with their split and its prediction.
+
+    A target that never varies is answered with that one value, and nothing is saved.
+    """
+    prepared, folder = TrainingSet.prepare(rows, problem), work_folder(rows.sparkSession, "models")
+    model, name = prepared.baseline, f"{problem.target} model"
+    if prepared.is_learnable:
+        model = training.train_prepared(prepared, folder, name, budget=IMPATIENT).best.model
     return model, model.predict(rows).withColumn("split", problem.split())
 
 
@@ -68,10 +67,10 @@ def register_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _inspections(spark, data_dir).select(
         "inspection_id", *CONDITIONS, "remark", "faulty", "fault_kind", "life_days"
     )
-    folder = work_folder(spark, "dataset")
-    datasets.write_dataset_files(rows, folder)
-    datasets.register_dataset(spark, "Service visits", folder, rows.schema)
-    return datasets.load_dataset(spark, "Service visits")
+    files, registry = work_folder(spark, "dataset"), work_folder(spark, "registry")
+    datasets.write_dataset_files(rows, files)
+    datasets.register_dataset(spark, "Service visits", files, rows.schema, registry)
+    return datasets.load_dataset(spark, "Service visits", registry)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +150,8 @@ def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 def select_model_by_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate fault classifiers rated on all five objectives, with the best under each."""
     prepared = TrainingSet.prepare(_inspections(spark, data_dir), FAULTS)
-    baseline, *fitted = search(prepared).trials
-    return compare_on_objectives(prepared, fitted or [baseline])
+    fitted = {each.candidate.name: each.model for each in search(prepared, budget=IMPATIENT).trials}
+    return compare_on_objectives(prepared, fitted or {"constant": prepared.baseline})
 
 
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,13 +163,14 @@ def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 def budgeted_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trials of a search over linear, forest and boosted fault classifiers.
 
-    Eight node-hours are the ceiling. The search ends sooner once larger models stop paying.
+    It ends when eight node-hours are spent, or eight trials in a row have brought no gain.
     """
-    rows, folder = _inspections(spark, data_dir), work_folder(spark, "models")
-    result = training.train_tabular(
-        rows, FAULTS, folder, "fault model", budget=Budget(STANDARD_NODE_HOURS), waves=FULL_SEARCH
-    )
-    return result.table(spark)
+    prepared = TrainingSet.prepare(_inspections(spark, data_dir), FAULTS)
+    result = search(prepared)
+    if result.best:
+        result.best.model.save(spark, work_folder(spark, "models"), "fault model", result.report())
+    losses = {"validation_value": "validation_loss", "test_value": "test_loss"}
+    return result.table(spark).withColumnsRenamed(losses)
 
 
 def train_kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

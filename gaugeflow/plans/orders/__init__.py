@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.jobs.orders import OrderStore, append_events, parse_and_quarantine, stored_logs
-from gaugeflow.jobs.text import load_documents, store_documents
+from gaugeflow.jobs.text import load_documents, load_values, store_documents
 from gaugeflow.operators import work_logs
 from gaugeflow.operators.orders import change_history, look_up_orders, new_orders
 from gaugeflow.session import work_folder
-from gaugeflow.sources.files import export_table, read_export
+from gaugeflow.sources.files import export_table, read_export, store
+from gaugeflow.sources.replay import replay_table
 from gaugeflow.sources.tables import read_table, stream_table
 from gaugeflow.streaming.messages import start_envelope_decoding
 from gaugeflow.streaming.orders import start_order_upsert
@@ -17,7 +18,7 @@ from gaugeflow.streaming.output import Output
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "work_messages", spread=True)
+    return read_table(spark, data_dir, "work_messages")
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +61,14 @@ def append_work_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_work_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after merging the whole backlog of messages in one run."""
-    store = _new_store(spark, data_dir)
-    store.merge(_messages(spark, data_dir), rewrite=True)
-    return store.orders_with_actions()
+    tables = _new_store(spark, data_dir)
+    tables.merge(_messages(spark, data_dir), rewrite=True)
+    return tables.orders_with_actions()
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table, kept current from the live stream of work logs."""
-    messages = stream_table(spark, data_dir, "work_messages", spread=True, in_order=True)
+    messages = replay_table(spark, data_dir, "work_messages")
     output = Output(work_folder(spark, "order-stream"))
     return start_order_upsert(messages, _new_store(spark, data_dir), output).wait()
 
@@ -92,3 +93,16 @@ def load_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _messages(spark, data_dir).selectExpr("message_id", "attributes_json AS document")
     stored = store_documents(documents, "message_id", f"{folder}/stored")
     return load_documents(stored, "message_id", f"{folder}/broken")
+
+
+def load_json_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value, at any depth, of the events' properties and the messages' attributes."""
+    folder = work_folder(spark, "documents")
+    properties = read_table(spark, data_dir, "events").selectExpr(
+        "'events' AS source_table", "event_id AS document_id", "props AS document"
+    )
+    attributes = _messages(spark, data_dir).selectExpr(
+        "'work_messages'", "message_id", "attributes_json"
+    )
+    documents = properties.union(attributes.distinct()).where("document IS NOT NULL")
+    return load_values(store(documents, f"{folder}/stored"), f"{folder}/loaded")

@@ -18,6 +18,7 @@ from gaugeflow.operators.sensor_messages import (
 from gaugeflow.operators.windows import SlidingWindows, hourly_series, lateness_report
 from gaugeflow.plans.served import served_kernel_model
 from gaugeflow.session import work_folder
+from gaugeflow.sources.replay import replay_table
 from gaugeflow.sources.tables import read_table, stream_table
 from gaugeflow.streaming import windows as live
 from gaugeflow.streaming.messages import start_scoring
@@ -31,18 +32,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_records(read_table(spark, data_dir, "sensor_messages", spread=True))
-
-
-def _closing_with(messages: DataFrame, every: int) -> live.Closing:
-    """Close the last windows when the stream of a stored table reaches that table's end."""
-    return live.Closing(every=every, last_message_id=live.last_message_id(messages))
+    return valid_records(_messages(spark, data_dir))
 
 
 def sensor_window_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-ordered sensor series per device and 10-second window, sliding by a second."""
-    messages = read_table(spark, data_dir, "sensor_messages", spread=True)
-    return jobs.series_per_window(messages, work_folder(spark, "rejects"))
+    return jobs.series_per_window(_messages(spark, data_dir), work_folder(spark, "messages"))
 
 
 def device_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +70,7 @@ def reencode_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message counts and payload sizes per layout and device."""
     wide = read_table(spark, data_dir, "wide_messages").withColumn("layout", F.lit("wide"))
-    narrow = read_table(spark, data_dir, "sensor_messages", spread=True)
-    narrow_sizes = payload_sizes(narrow, SENSOR_LAYOUTS)
+    narrow_sizes = payload_sizes(_messages(spark, data_dir), SENSOR_LAYOUTS)
     return narrow_sizes.unionByName(payload_sizes(wide, {"wide": WIDE_SCHEMA}))
 
 
@@ -93,7 +87,7 @@ def score_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections encoded as fifty-sensor messages and published for the scoring jobs."""
-    inspections = read_table(spark, data_dir, "inspections", spread=True)
+    inspections = read_table(spark, data_dir, "inspections")
     return jobs.publish(inspections, work_folder(spark, "feed")).selectExpr(
         "message_id AS inspection_id", "payload", "octet_length(payload) AS payload_bytes"
     )
@@ -101,27 +95,30 @@ def publish_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding windows over the live stream, taking records up to 20 seconds after a window ends."""
-    messages = stream_table(spark, data_dir, "sensor_messages", in_order=True)
+    messages = replay_table(spark, data_dir, "sensor_messages")
+    return live.start_window_series(messages, Output(work_folder(spark, "windows"))).wait()
+
+
+def stream_sensor_windows_early(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of sliding windows that are written at once, and again as they grow."""
+    messages = replay_table(spark, data_dir, "sensor_messages")
     output = Output(work_folder(spark, "windows"))
-    closing = _closing_with(_messages(spark, data_dir), every=SlidingWindows.size)
-    return live.start_window_series(messages, output, closing=closing).wait()
+    return live.start_window_series(messages, output, early=True).wait()
 
 
 def stream_sensor_windows_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding windows over the live stream of optional-sensor messages, with no lateness."""
-    is_optional = F.col("layout") == "optional"
     return live.start_window_series(
-        stream_table(spark, data_dir, "sensor_messages", in_order=True).where(is_optional),
+        replay_table(spark, data_dir, "sensor_messages").where("layout = 'optional'"),
         Output(work_folder(spark, "windows")),
         SlidingWindows(lateness=0),
-        _closing_with(_messages(spark, data_dir).where(is_optional), every=SlidingWindows.period),
-        {"optional": SENSOR_LAYOUTS["optional"]},
+        layouts={"optional": SENSOR_LAYOUTS["optional"]},
     ).wait()
 
 
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A correction for each record that joins a sliding window after the window's end."""
-    messages = stream_table(spark, data_dir, "sensor_messages", in_order=True)
+    messages = replay_table(spark, data_dir, "sensor_messages")
     return live.start_late_corrections(messages, Output(work_folder(spark, "corrections"))).wait()
 
 
@@ -134,10 +131,8 @@ def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live fault scores, smoothed per device over sliding windows."""
-    stored = read_table(spark, data_dir, "wide_messages")
     return live.start_window_scores(
-        stream_table(spark, data_dir, "wide_messages", spread=True, in_order=True),
+        replay_table(spark, data_dir, "wide_messages"),
         served_kernel_model(spark, data_dir),
         Output(work_folder(spark, "window-scores")),
-        closing=_closing_with(stored, every=SlidingWindows.size),
     ).wait()

@@ -16,7 +16,7 @@ from gaugeflow.streaming.output import Output
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "can_uploads", spread=True)
+    return read_table(spark, data_dir, "can_uploads")
 
 
 def _diagnosed(spark: SparkSession, data_dir: str) -> DiagnosisTables:
@@ -26,12 +26,12 @@ def _diagnosed(spark: SparkSession, data_dir: str) -> DiagnosisTables:
 
 def store_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posted log stored unchanged, listed with its path, size and digest."""
-    return store_logs(read_table(spark, data_dir, "can_uploads"), work_folder(spark, "logs"))
+    return store_logs(_uploads(spark, data_dir), work_folder(spark, "logs"))
 
 
 def upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names of every log, as written and without spaces, with repeats marked."""
-    return header_columns(read_table(spark, data_dir, "can_uploads"))
+    return header_columns(_uploads(spark, data_dir))
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +52,12 @@ def archive_by_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def charger_fault_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each charger was judged faulty, and its latest verdict."""
     results = served_diagnoser(spark, data_dir).uploads(_uploads(spark, data_dir))
-    return charger_history(read_table(spark, data_dir, "can_uploads"), results)
+    return charger_history(_uploads(spark, data_dir), results)
 
 
 def stream_diagnose_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log diagnosed and archived as it is posted, with the reply for its sender."""
-    uploads = stream_table(spark, data_dir, "can_uploads", spread=True)
+    uploads = stream_table(spark, data_dir, "can_uploads")
     output = Output(work_folder(spark, "diagnoses"))
     return start_diagnosis(uploads, served_diagnoser(spark, data_dir), output).wait()
 

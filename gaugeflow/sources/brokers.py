@@ -12,15 +12,21 @@ from gaugeflow.sources.tables import SCHEMAS
 
 # A message id is the record's offset, followed by this many bits for its partition.
 _PARTITION_BITS = 16
+_MESSAGES_PER_CORE = 2_000_000
 
 
 def stream_kafka(spark: SparkSession, url: str, table: str) -> DataFrame:
     """Follow ``kafka://host:port/topic?option=value`` with the columns of a message table.
 
     The option ``layout`` names the layout of sensor messages; all others go to the connector.
+    Unless they say otherwise, a first run starts with the backlog, in batches of bounded size.
     """
     parts = urlsplit(url)
-    settings = dict(parse_qsl(parts.query))
+    settings = {
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": _MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism,
+        **dict(parse_qsl(parts.query)),
+    }
     layout = settings.pop("layout", "optional")
     records = (
         spark.readStream.format("kafka")

@@ -1,16 +1,14 @@
-"""Named tabular datasets: CSV files that training jobs find through the Spark catalog."""
+"""Named tabular datasets: CSV files that training jobs find through a shared registry folder."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugeflow.functions.names import clean_name
+from gaugeflow.sources import storage
 from gaugeflow.sources.files import READ_OPTIONS, WRITE_OPTIONS
-
-logger = logging.getLogger(__name__)
+from gaugeflow.sources.versions import VersionedFolder
 
 
 def write_dataset_files(rows: DataFrame, folder: str) -> None:
@@ -19,30 +17,46 @@ def write_dataset_files(rows: DataFrame, folder: str) -> None:
 
 
 def register_dataset(
-    spark: SparkSession, display_name: str, location: str, schema: StructType | None = None
+    spark: SparkSession,
+    display_name: str,
+    location: str,
+    schema: StructType | None = None,
+    registry: str | None = None,
 ) -> None:
     """Record the name, location and column types of CSV files, without touching the files.
 
     Without ``schema`` the types are inferred, once. Registering a name again points it at the new
-    location. The name outlives the session if the catalog has a metastore.
+    location. The entry is a file in ``registry``, by default a folder of Spark's warehouse, so it
+    outlasts the process and needs no metastore.
     """
-    table = _table_name(display_name)
     if schema is None:
         schema = spark.read.load(location, "csv", inferSchema=True, **READ_OPTIONS["csv"]).schema
-    if spark.catalog.tableExists(table):
-        known = spark.catalog.getTable(table)
-        if known.tableType != "EXTERNAL" or known.description != display_name:
-            raise ValueError(f"the table name {table} is taken by something else")
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, location, "csv", schema, display_name, **READ_OPTIONS["csv"])
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        logger.info("without a metastore, %r is known only to this session", display_name)
+    folder = _entries(spark, display_name, registry)
+    if folder.versions() and (other := _newest(folder)["display_name"]) != display_name:
+        raise ValueError(f"the name {display_name!r} is taken by the similar {other!r}")
+    entry = {
+        "display_name": display_name,
+        "location": storage.qualified(spark, location),
+        "schema": schema.jsonValue(),
+    }
+    with folder.new_version() as version:
+        storage.write_json(spark, folder.path("entry", version), entry)
+
+
+def load_dataset(spark: SparkSession, display_name: str, registry: str | None = None) -> DataFrame:
+    """Read a registered dataset by its name alone."""
+    folder = _entries(spark, display_name, registry)
+    if not folder.versions():
+        raise LookupError(f"no dataset named {display_name!r} is registered at {folder.root}")
+    entry = _newest(folder)
+    schema = StructType.fromJson(entry["schema"])
+    return spark.read.load(entry["location"], "csv", schema, **READ_OPTIONS["csv"])
 
 
-def load_dataset(spark: SparkSession, display_name: str) -> DataFrame:
-    """Read a registered dataset by its name alone."""
-    return spark.table(_table_name(display_name))
+def _entries(spark: SparkSession, display_name: str, registry: str | None) -> VersionedFolder:
+    registry = registry or f"{spark.conf.get('spark.sql.warehouse.dir')}/gaugeflow_datasets"
+    return VersionedFolder(spark, f"{registry}/{clean_name(display_name)}")
 
 
-def _table_name(display_name: str) -> str:
-    return f"dataset_{clean_name(display_name)}"
+def _newest(folder: VersionedFolder) -> dict:
+    return storage.read_json(folder.spark, folder.path("entry", folder.latest()))

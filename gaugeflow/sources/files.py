@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gaugeflow.session import run_together
@@ -35,8 +36,23 @@ READ_OPTIONS = {
     "csv": {**_CSV_DIALECT, "multiLine": "true", "timeZone": "UTC", "mode": "FAILFAST"},
     "json": {"timeZone": "UTC", "mode": "FAILFAST"},
 }
-# By default a stream silently skips a file that lands with a date a week before the newest one's.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# The input that one task should get.
+TASK_BYTES = 128 << 20
+_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """Return the most input for one micro-batch: a few tasks per core."""
+    return 4 * TASK_BYTES * spark.sparkContext.defaultParallelism
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """Return a reader that takes a backlog ``files_per_batch`` or :func:`batch_bytes` at a time."""
+    # By default a stream silently skips a file that lands with a date a week before the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -46,7 +62,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Follow text files as they land; ``landed_at`` is the modification time of a line's file."""
-    return _as_lines(spark.readStream.options(**FILES_OF_ANY_AGE).text(pattern, lineSep="\n"))
+    return _as_lines(file_stream(spark).text(pattern, lineSep="\n"))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
@@ -66,16 +82,28 @@ def write_lines(rows: DataFrame, column: str, folder: str) -> None:
 def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Return ``file_path, modified_at, body`` for each non-empty file matching ``pattern``.
 
-    A scan task takes only a few dozen files, however small. They are rebalanced into partitions of
-    a normal size, or every later step and output file would be as tiny.
+    A scan task takes only a few dozen files, however small. They are packed, without a shuffle,
+    into partitions of a normal size, or every later step and output file would be as tiny.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(pattern)
-        .selectExpr(
-            "path AS file_path", "modificationTime AS modified_at", "string(content) AS body"
-        )
-        .hint("rebalance", "file_path")
+    files = spark.read.format("binaryFile").load(pattern)
+    (n_bytes,) = files.select(F.zeroifnull(F.sum("length"))).first()
+    n_tasks = max(n_bytes // TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return _as_whole_files(files).coalesce(n_tasks)
+
+
+def stream_whole_files(
+    spark: SparkSession, pattern: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow files that land whole, with the columns of :func:`read_whole_files`."""
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
+    return _as_whole_files(reader.load(pattern)).coalesce(batch_bytes(spark) // TASK_BYTES)
+
+
+def _as_whole_files(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "_metadata.file_path AS file_path",
+        "modificationTime AS modified_at",
+        "string(content) AS body",
     )
 
 

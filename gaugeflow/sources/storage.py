@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,22 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path in a form that means the same to Spark in any other process."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files rising modification times, which is the order in which a stream takes them."""
+    first_second = int(time.time()) - len(paths)
+    for second, path in enumerate(paths, start=first_second):
+        file_system, location = _resolve(spark, path)
+        file_system.setTimes(location, 1000 * second, -1)
+        if file_system.getFileStatus(location).getModificationTime() != 1000 * second:
+            raise OSError(f"the store of {path} does not let files be dated")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in ``folder``; an absent folder has none."""
     file_system, location = _resolve(spark, folder)

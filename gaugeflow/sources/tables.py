@@ -7,10 +7,8 @@ instants, whatever the session's time zone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugeflow.sources import storage
-from gaugeflow.sources.files import FILES_OF_ANY_AGE
+from gaugeflow.sources.files import file_stream
 
 SCHEMAS = {
     "can_frames": "log_id bigint, row_no bigint, recv_time string, can_id string, can_data string",
@@ -41,77 +39,35 @@ SCHEMAS = {
         "id bigint, riga bigint, status int, priority int, actual_start timestamp, "
         "actual_end timestamp, progress bigint, suit_id bigint"
     ),
+    "events": "event_id bigint, props string",
     "game_lines": "line_id bigint, file_name string, received_at timestamp, line_text string",
     "text_lines": "line_id bigint, file_name string, event_time timestamp, line_text string",
 }
 
-# Parquet splits between row groups only, and writers fill a row group up to about this size.
-_ROW_GROUP_BYTES = 128 << 20
-_BATCH_BYTES_PER_CORE = 4 * _ROW_GROUP_BYTES
-_ALL_FILES = 2**31 - 1
-# How to deal out a table's rows, keeping related ones together, and the size in KiB from which
-# the work on them outweighs that shuffle.
-_SPREADING = {
-    "can_frames": (["log_id", "row_no div 4096"], 512),
-    "can_uploads": (["upload_id"], 512),
-    "work_messages": (["message_id"], 512),
-    "sensor_messages": (["unix_seconds(publish_time) div 600"], 2048),
-    "wide_messages": (["unix_seconds(publish_time) div 600"], 4096),
-    "inspections": (["inspection_id"], 2048),
-    "game_lines": (["line_id"], 2048),
-    "text_lines": (["line_id"], 1024),
-}
-
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files at ``path`` that have the schema of the table ``name``."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read the file or folder ``<data_dir>/<name>.parquet``.
-
-    Ask to ``spread`` the rows if costly work on each comes before the first shuffle. A table with
-    too few row groups to occupy the cores is then shuffled first; a larger one is read as it is.
-    """
-    rows = read_path(spark, _table_path(data_dir, name), name)
-    return _spread(rows, data_dir, name) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the file or folder ``<data_dir>/<name>.parquet``."""
+    return read_path(spark, table_path(data_dir, name), name)
 
 
 def stream_path(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files that land at ``path``, oldest first.
-
-    A backlog is taken in micro-batches of ``files_per_batch``, or else of a few tasks per core.
-    """
-    limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    if files_per_batch:
-        limit = {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit, **FILES_OF_ANY_AGE).parquet(path)
+    """Follow the Parquet files that land at ``path``, oldest first."""
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, spread: bool = False, in_order: bool = False
-) -> DataFrame:
-    """As :func:`read_table`, but as a stream.
-
-    A stored table's files are in no order. A job that needs its messages ``in_order`` of arrival
-    therefore gets them as one micro-batch, within which it orders them itself.
-    """
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As :func:`read_table`, but as a stream whose files come in no particular order."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    pattern = _table_path(data_dir, f"{{{name}}}")
-    rows = stream_path(spark, pattern, name, _ALL_FILES if in_order else None)
-    return _spread(rows, data_dir, name) if spread else rows
-
-
-def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    keys, worthwhile_kib = _SPREADING[name]
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_files, n_bytes = storage.usage(rows.sparkSession, _table_path(data_dir, name))
-    is_narrow = n_files < cores and worthwhile_kib << 10 < n_bytes < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores, *map(F.expr, keys)) if is_narrow else rows
+    return stream_path(spark, table_path(data_dir, f"{{{name}}}"), name)
 
 
-def _table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Return where a folder of tables keeps the table ``name``."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -74,9 +74,10 @@ class VersionedFolder:
 
     def read(self, table: str, schema: StructType | str, versions: Sequence[Version]) -> DataFrame:
         """Read a Parquet table from ``versions``, with the version's name as a last column."""
-        if not versions:
-            return self.spark.createDataFrame([], schema).withColumn("version", F.lit(""))
         fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+        if not versions:
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+            return self.spark.range(0).select(*columns, F.lit("").alias("version")).limit(0)
         return (
             self.spark.read.schema(StructType(list(fields)).add("version", "string"))
             .option("basePath", f"{self.root}/{table}")
@@ -89,12 +90,19 @@ class VersionedFolder:
         return f"{self.root}/_commits"
 
 
+def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows read from several versions, keep that of the highest version for each key."""
+    newest = F.max_by(F.struct(*rows.columns), "version").alias("newest")
+    return rows.groupBy(*keys).agg(newest).select("newest.*")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that is kept current by writing only its changed rows.
 
     Every ``snapshot_every`` versions the whole table is written instead, so a reader never
-    merges more than that many sets of changes.
+    merges more than that many sets of changes. Snapshots are sorted by ``sorted_by``, a column that
+    never changes for a key, so that a filter on it skips most of their row groups.
     """
 
     folder: VersionedFolder
@@ -102,16 +110,20 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str]
     snapshot_every: int = 50
+    sorted_by: str | None = None
 
-    def read(self) -> DataFrame:
-        """Return the newest row of every key."""
-        return self._merge(*self._live_versions())
+    def read(self, where: str = "true") -> DataFrame:
+        """Return the newest row of every key, given a condition on ``sorted_by`` alone."""
+        return self._merge(*self._live_versions(), where)
 
     def write_snapshot(self, rows: DataFrame, version: Version) -> None:
+        rows = rows.orderBy(self.sorted_by, *self.keys) if self.sorted_by else rows
         rows.write.parquet(self.folder.path(self.name, version))
 
-    def write_changes(self, changes: DataFrame, version: Version, snapshot: bool = False) -> None:
-        """Store ``changes``, at most one row per key, as part of ``version``.
+    def write_changes(
+        self, changes: DataFrame, version: Version, snapshot: bool = False
+    ) -> DataFrame:
+        """Store ``changes``, at most one row per key, as part of ``version``, and read them back.
 
         They are computed only once, as the output of a stateful micro-batch must be.
         """
@@ -119,6 +131,7 @@ class KeyedTable:
         base, later = self._live_versions()
         if snapshot or len(later) + 1 >= self.snapshot_every:
             self.write_snapshot(self._merge(base, [*later, version]), version)
+        return self._merge([], [version])
 
     @property
     def _changes(self) -> str:
@@ -133,15 +146,14 @@ class KeyedTable:
                 return [versions[place]], versions[place + 1 :]
         return [], versions
 
-    def _merge(self, base: list[Version], later: list[Version]) -> DataFrame:
+    def _merge(self, base: list[Version], later: list[Version], where: str = "true") -> DataFrame:
         if not later:
-            return self.folder.read(self.name, self.schema, base).drop("version")
-        changes = self.folder.read(self._changes, self.schema, later)
+            return self.folder.read(self.name, self.schema, base).where(where).drop("version")
+        changes = self.folder.read(self._changes, self.schema, later).where(where)
         if len(later) > 1:
-            newest = F.max_by(F.struct(*changes.columns), "version").alias("newest")
-            changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
+            changes = newest_rows(changes, self.keys)
         changes = changes.drop("version")
         if not base:
             return changes
-        unchanged = self._merge(base, []).join(changes, list(self.keys), "left_anti")
+        unchanged = self._merge(base, [], where).join(changes, list(self.keys), "left_anti")
         return changes.unionByName(unchanged)

@@ -1,22 +1,23 @@
-"""Diagnosing and archiving logs as they are posted."""
+"""Diagnosing and archiving logs as they are posted, or as they land as files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeflow.jobs.diagnosis import Diagnoser
-from gaugeflow.operators.diagnosis import archive_entries, with_reply
-from gaugeflow.session import run_together
-from gaugeflow.sources.files import set_aside, store
+from gaugeflow.jobs.diagnosis import Diagnoser, diagnose_and_archive
+from gaugeflow.operators.diagnosis import with_reply
+from gaugeflow.session import checkpointed
+from gaugeflow.sources.files import store
 from gaugeflow.sources.versions import Version, VersionedFolder
 from gaugeflow.streaming.output import Output, RunningJob
 
 _NAME = "diagnoses"
+_DIAGNOSIS = "upload_id bigint, status string, serial bigint, fault_pct double, verdict string"
 _SCHEMAS = {
-    "results": (
-        "upload_id bigint, status string, serial bigint, fault_pct double, verdict string, "
-        "reply string"
-    ),
+    "results": _DIAGNOSIS,
+    "replies": f"{_DIAGNOSIS}, reply string",
+    "sources": "upload_id bigint, source_file string",
     "archive": "upload_id bigint, verdict string, file_name string, body string",
     "malformed": (
         "upload_id bigint, row_no bigint, recv_time string, can_id string, can_data string, "
@@ -26,30 +27,48 @@ _SCHEMAS = {
 
 
 def start_diagnosis(uploads: DataFrame, diagnoser: Diagnoser, output: Output) -> RunningJob:
-    """Commit the results, archived logs and malformed rows of each micro-batch together.
+    """Commit the results, replies, archived logs and malformed rows of each micro-batch together.
 
     An upload's result depends on its own body alone, so the job keeps no state.
     """
     folder = output.versions(uploads, _NAME)
 
     def write(batch: DataFrame, version: Version) -> None:
-        def diagnose() -> None:
-            results = store(with_reply(diagnoser.uploads(batch)), folder.path("results", version))
-            store(archive_entries(batch, results), folder.path("archive", version), ["verdict"])
+        tables = diagnose_and_archive(batch, diagnoser, folder.root, f"/version={version.name}")
+        output.print_rows(store(with_reply(tables.results), folder.path("replies", version)))
+
+    query = output.each_version(uploads, _NAME, write)
+    return RunningJob((query,), lambda: read_diagnoses(uploads.sparkSession, output, "replies"))
 
-        def keep_malformed() -> None:
-            rows = diagnoser.malformed_upload_rows(batch)
-            set_aside(rows, folder.path("malformed", version), ["upload_id", "row_no"])
 
-        run_together(batch.sparkSession, diagnose, keep_malformed)
+def start_file_diagnosis(files: DataFrame, diagnoser: Diagnoser, output: Output) -> RunningJob:
+    """Diagnose and archive a stream of whole CSV files; the result names each ``source_file``.
 
-    return RunningJob(
-        (output.each_version(uploads, _NAME, write), *output.printing(uploads, _NAME, "append")),
-        lambda: read_diagnoses(uploads.sparkSession, output, "results"),
+    A file's ``upload_id`` is a hash of its path. The checkpoint remembers the files that are done.
+    """
+    spark, folder = files.sparkSession, output.versions(files, _NAME)
+    uploads = files.select(
+        F.xxhash64("file_path").alias("upload_id"),
+        F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS source_file"),
+        F.col("modified_at").alias("uploaded_at"),
+        "body",
     )
 
+    def write(batch: DataFrame, version: Version) -> None:
+        # Opening a small file costs more than copying it, so each is opened only once.
+        packed = checkpointed(batch)
+        packed.select("upload_id", "source_file").write.parquet(folder.path("sources", version))
+        tables = diagnose_and_archive(packed, diagnoser, folder.root, f"/version={version.name}")
+        output.print_rows(tables.results)
+
+    def result() -> DataFrame:
+        sources = read_diagnoses(spark, output, "sources")
+        return sources.join(read_diagnoses(spark, output, "results"), "upload_id")
+
+    return RunningJob((output.each_version(uploads, _NAME, write),), result)
+
 
 def read_diagnoses(spark: SparkSession, output: Output, table: str) -> DataFrame:
-    """Read what the job has committed to ``results``, ``archive`` or ``malformed``."""
+    """Read what a job has committed to ``results``, ``archive``, ``malformed`` or another table."""
     folder = VersionedFolder(spark, f"{output.folder}/{_NAME}")
     return folder.read(table, _SCHEMAS[table], folder.versions()).drop("version")

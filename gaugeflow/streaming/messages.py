@@ -12,8 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from gaugeflow.functions.avro import AvroSchema
-from gaugeflow.learning.kernel import KernelModel
-from gaugeflow.learning.scoring import score_messages
+from gaugeflow.learning.scoring import VectorModel, score_messages
 from gaugeflow.operators.sensor_messages import WIDE_SCHEMA, keep_payload_of_rejects
 from gaugeflow.operators.work_logs import decode_envelopes
 from gaugeflow.streaming.output import Output, RunningJob
@@ -29,7 +28,7 @@ def first_deliveries(messages: DataFrame, forget_after: str | None = None) -> Da
 
 def start_scoring(
     messages: DataFrame,
-    models: Mapping[str, KernelModel],
+    models: Mapping[str, VectorModel],
     output: Output,
     schema: AvroSchema = WIDE_SCHEMA,
     forget_after: str | None = None,

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,6 +28,7 @@ class RunningJob:
 
     queries: tuple[StreamingQuery, ...]
     result: Callable[[], DataFrame]
+    while_waiting: Callable[[], None] | None = None
 
     def wait(self) -> DataFrame:
         """Wait until all queries end and return the result. One that fails stops the others."""
@@ -34,6 +36,8 @@ class RunningJob:
             running = self.queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+                if self.while_waiting:
+                    self.while_waiting()
         finally:
             self.stop()
         return self.result()
@@ -44,11 +48,11 @@ class RunningJob:
 
     def alongside(self, other: RunningJob) -> RunningJob:
         """Return this job with another one's queries added to it."""
-        return RunningJob(self.queries + other.queries, self.result)
+        return replace(self, queries=self.queries + other.queries)
 
     def read_as(self, view: Callable[[DataFrame], DataFrame]) -> RunningJob:
         """Return this job with ``view`` applied to its result."""
-        return RunningJob(self.queries, lambda: view(self.result()))
+        return replace(self, result=lambda: view(self.result()))
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ class Output:
 
     With an ``interval`` such as ``"10 seconds"`` the job runs until it is stopped. Without one it
     works off the input that is there and ends. With ``show``, each table's new rows are also
-    printed for inspection, by a query of their own.
+    printed for inspection, as read back from where they were written.
     """
 
     folder: str
@@ -69,27 +73,28 @@ class Output:
         """Append each row exactly once to the Parquet table ``name``."""
         path = f"{self.folder}/{name}"
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-        queries = (self._start(rows, writer, name), *self.printing(rows, name, "append"))
-        return RunningJob(queries, lambda: read_like(rows, path))
+        printed: set[str] = set()
+
+        def print_new_files() -> None:
+            reader = rows.sparkSession.read.schema(rows.schema).option("basePath", path)
+            if files := set(reader.parquet(path).inputFiles()) - printed:
+                self.print_rows(reader.parquet(*map(unquote, files)))
+                printed.update(files)
+
+        query = self._start(rows, writer, name)
+        return RunningJob(
+            (query,), lambda: read_like(rows, path), print_new_files if self.show else None
+        )
 
     def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> RunningJob:
         """Keep the table ``name`` equal to a streaming aggregation, writing only changed rows."""
         folder = self.versions(rows, name)
         table = KeyedTable(folder, "rows", rows.schema, keys, self.snapshot_every)
-        query = self.each_version(rows, name, table.write_changes)
-        return RunningJob((query, *self.printing(rows, name, "update")), table.read)
-
-    def append_updates(self, rows: DataFrame, name: str) -> RunningJob:
-        """Append every row that a streaming aggregation emits as it changes, exactly once."""
-        folder = self.versions(rows, name)
 
         def write(batch: DataFrame, version: Version) -> None:
-            batch.write.parquet(folder.path("rows", version))
+            self.print_rows(table.write_changes(batch, version))
 
-        return RunningJob(
-            (self.each_version(rows, name, write), *self.printing(rows, name, "update")),
-            lambda: folder.read("rows", rows.schema, folder.versions()).drop("version"),
-        )
+        return RunningJob((self.each_version(rows, name, write),), table.read)
 
     def versions(self, rows: DataFrame, name: str) -> VersionedFolder:
         return VersionedFolder(rows.sparkSession, f"{self.folder}/{name}")
@@ -119,12 +124,10 @@ class Output:
         """Hand the new or changed rows of each micro-batch to ``handle``, at least once."""
         return self._start(rows, rows.writeStream.outputMode("update").foreachBatch(handle), name)
 
-    def printing(self, rows: DataFrame, name: str, mode: str) -> list[StreamingQuery]:
-        """Start printing the first rows of each micro-batch, if ``show`` is set."""
-        if not self.show:
-            return []
-        writer = rows.writeStream.outputMode(mode).format("console")
-        return [self._start(rows, writer, f"{name}_shown")]
+    def print_rows(self, stored: DataFrame) -> None:
+        """Print the first rows that a micro-batch has stored, if ``show`` is set."""
+        if self.show:
+            stored.show()
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

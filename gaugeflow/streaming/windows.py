@@ -1,175 +1,83 @@
 """Sliding windows per device over live sensor messages.
 
-Windows go by the device's ``ts``, but the stream's clock is the broker's ``publish_time``. An
-ordinary watermark on ``ts`` would let one device whose clock is a year ahead make the whole fleet
-late. Here a record joins a window if it was published before the window's end plus the allowed
-lateness. That depends on the record alone, so batch cuts and restarts cannot change the result.
-The watermark only decides when a window is emitted and its state released.
+:mod:`gaugeflow.streaming.closing` says when windows are written, and where.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gaugeflow.functions.avro import AvroSchema
-from gaugeflow.learning.kernel import KernelModel
-from gaugeflow.learning.scoring import score_messages
-from gaugeflow.operators.columns import evaluate_once
+from gaugeflow.learning.scoring import VectorModel, score_messages
 from gaugeflow.operators.sensor_messages import (
     SENSOR_LAYOUTS,
     WIDE_SCHEMA,
-    invalid_messages,
+    decode_messages,
     layout_sensors,
-    valid_records,
 )
-from gaugeflow.operators.windows import SlidingWindows, WindowRuns, as_series, in_time_order
+from gaugeflow.operators.windows import (
+    SlidingWindows,
+    joined_series,
+    late_corrections,
+    window_scores,
+)
+from gaugeflow.streaming.closing import MAX_DISORDER, WindowComputation, WindowJob
 from gaugeflow.streaming.output import Output, RunningJob
 
-# Later than the close of any window of a 32-bit time.
-_END_OF_TIME = 2**33
-# How many window sizes of a device's records are sent to the same task.
-_NEIGHBOURHOOD = 6
-
-
-@dataclass(frozen=True)
-class Closing:
-    """When windows are emitted and their state is released. Their content does not depend on it.
-
-    Messages come in order of publish time, give or take less than ``max_disorder`` seconds, and
-    windows are held that much longer. With ``every``, the windows that start within that many
-    seconds share one state entry and close with the last of them: at a window's size this takes a
-    fraction of the work, but emits a window up to that much later. A finite feed names its
-    ``last_message_id``, whose arrival closes all windows for good.
-    """
-
-    max_disorder: int = 1
-    every: int = 1
-    last_message_id: int | None = None
-
-
-def last_message_id(messages: DataFrame) -> int | None:
-    """Return the id that ends a stored table of messages when it is replayed as a feed."""
-    return messages.selectExpr("max(struct(publish_time, message_id)).message_id").first()[0]
-
-
-def _with_clock(messages: DataFrame, windows: SlidingWindows, closing: Closing) -> DataFrame:
-    is_last = F.col("message_id") == F.lit(closing.last_message_id)
-    end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
-    clock = F.when(is_last, end_of_time).otherwise(F.col("publish_time"))
-    delay = f"{windows.lateness + closing.max_disorder} seconds"
-    return messages.withColumn("clock", clock).withWatermark("clock", delay)
-
-
-def _gather_runs(records: DataFrame, runs: WindowRuns, gathered: Column) -> DataFrame:
-    """Keep ``id, run_end, records`` as state until the broker's clock closes the run."""
-    # Spark closes the groups whose key has the metadata of the watermarked column. Handing that
-    # metadata to a time of the device makes the broker's clock close the device's windows.
-    watermark = records.schema["clock"].metadata
-    closes_at = F.timestamp_seconds("run_end").alias("closes_at", metadata=watermark)
-    if runs.length < runs.windows.size:
-        # Each record is about to be copied many times. Bringing neighbours together first lets
-        # the copies be merged before the shuffle to the state, whatever the source's layout.
-        records = records.repartition("id", F.expr(f"ts div {_NEIGHBOURHOOD * runs.windows.size}"))
-    return (
-        runs.assign(records.drop("clock"))
-        .where(f"unix_seconds(publish_time) < run_end + {runs.windows.lateness}")
-        .select("*", closes_at)
-        .groupBy("id", "closes_at")
-        .agg(gathered.alias("records"))
-        .selectExpr("id", "unix_seconds(closes_at) AS run_end", "records")
-    )
-
-
-def _windows_of(
-    records: DataFrame, fields: list[str], windows: SlidingWindows, closing: Closing
-) -> DataFrame:
-    runs = WindowRuns(windows, closing.every)
-    gathered = _gather_runs(records, runs, in_time_order("publish_time", *fields))
-    return runs.cut(gathered, _in_time(windows))
-
-
-def _in_time(windows: SlidingWindows) -> str:
-    return f"unix_seconds(r.publish_time) < start + {windows.size + windows.lateness}"
-
 
 def start_window_series(
     messages: DataFrame,
     output: Output,
     windows: SlidingWindows = SlidingWindows(),
-    closing: Closing = Closing(),
+    max_disorder: int = MAX_DISORDER,
     layouts: Mapping[str, AvroSchema] = SENSOR_LAYOUTS,
     early: bool = False,
 ) -> RunningJob:
     """Write each window's series once, when it closes, and set invalid messages aside.
 
-    With ``early``, a window is written as soon as it has a record and kept current as it grows.
+    With ``early``, a window is written as soon as it has a record and again whenever it grows, and
+    ``is_late`` marks the records that came after its end.
     """
-    sensors = layout_sensors(layouts)
-    records = valid_records(_with_clock(messages, windows, closing), layouts)
-    series = as_series(_windows_of(records, sensors, windows, closing), sensors)
-    rejects = invalid_messages(messages, layouts)
-    if early:
-        job = output.upsert(series, "windows", ["id", "window_start"])
-    else:
-        job = output.append(series, "windows")
-    return job.alongside(output.append(rejects, "rejects"))
+    series = partial(joined_series, sensors=layout_sensors(layouts), windows=windows, mark_late=early)
+    computation = WindowComputation(
+        "windows", partial(decode_messages, layouts=layouts), series, early
+    )
+    return WindowJob(messages, computation, output, windows, max_disorder).start()
 
 
 def start_window_scores(
     messages: DataFrame,
-    model: KernelModel,
+    model: VectorModel,
     output: Output,
     windows: SlidingWindows = SlidingWindows(),
-    closing: Closing = Closing(),
+    max_disorder: int = MAX_DISORDER,
     schema: AvroSchema = WIDE_SCHEMA,
 ) -> RunningJob:
     """Score each message once, and write each window's counts and mean score when it closes."""
-    scored = score_messages(_with_clock(messages, windows, closing), {"prediction": model}, schema)
-    total = "aggregate(members.prediction, 0D, (a, b) -> a + b)"
-    joined = _windows_of(scored.where("status = 'ok'"), ["prediction"], windows, closing)
-    smoothed = joined.selectExpr(
-        "id",
-        "window_start",
-        "bigint(size(members)) AS n_records",
-        "bigint(size(filter(members.prediction, p -> p > 0))) AS n_faulty",
-        f"{total} / size(members) AS mean_prediction",
+    computation = WindowComputation(
+        "window_scores",
+        partial(score_messages, models={"prediction": model}, schema=schema),
+        partial(window_scores, windows=windows),
     )
-    return output.append(smoothed, "window_scores")
+    return WindowJob(messages, computation, output, windows, max_disorder).start()
 
 
 def start_late_corrections(
     messages: DataFrame,
     output: Output,
     windows: SlidingWindows = SlidingWindows(),
-    closing: Closing = Closing(),
+    max_disorder: int = MAX_DISORDER,
     layouts: Mapping[str, AvroSchema] = SENSOR_LAYOUTS,
 ) -> RunningJob:
     """Append a row, with the window's new size, as soon as a record joins an ended window."""
-    sensors = layout_sensors(layouts)
-    records = valid_records(_with_clock(messages, windows, closing), layouts)
-    # Nothing here waits for a window to close, so long runs cost no delay.
-    runs = WindowRuns(windows, seconds=windows.size)
-    # The current time is fixed per micro-batch, also on replay. So it tells a run's new records
-    # from those that an earlier batch has reported, and sorts a redelivery after its original.
-    records = records.withColumn("batch", F.current_timestamp())
-    delivery = F.struct("publish_time", "message_id", "batch", "ts", *sensors)
-    firsts = "filter(records, (r, n) -> NOT r.message_id <=> get(records, n - 1).message_id)"
-    gathered = _gather_runs(records, runs, F.sort_array(F.collect_set(delivery)))
-    distinct = evaluate_once(gathered, firsts=F.expr(firsts))
-    corrections = (
-        runs.cut(distinct.selectExpr("id", "run_end", "firsts AS records"), _in_time(windows))
-        .selectExpr("*", "posexplode(members) AS (place, member)")
-        .where("member.publish_time >= window_end AND member.batch = current_timestamp()")
-        .selectExpr(
-            "member.message_id",
-            "window_start",
-            "id",
-            *[f"member.{sensor}" for sensor in sensors],
-            "place + 1L AS n_records",
-        )
+    computation = WindowComputation(
+        "corrections",
+        partial(decode_messages, layouts=layouts),
+        partial(late_corrections, sensors=layout_sensors(layouts), windows=windows),
+        early=True,
+        keys=("message_id", "window_start"),
     )
-    return output.append_updates(corrections, "corrections")
+    return WindowJob(messages, computation, output, windows, max_disorder).start()

@@ -2,34 +2,39 @@
 
 import json
 import shlex
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 from gaugeflow.cli import main
+from gaugeflow.plans.sql import statement
+from tests.building import rows_of
+from tests.comparing import assert_matches_sql, run_sql
 
 DIAGNOSER = "--catalog {data}/can_signals.parquet --model {data}/fault_model.parquet"
 KERNEL = "--model {data}/kernel_model.parquet"
 ORDERS = "--tables {out}/store --first-orders {data}/app_order.parquet"
+CATALOG = "--catalog {data}/can_signals.parquet"
+EVENTS = "store/events", "append_work_events"
 
-# The command, the table that it reads, its other options, and files that it must write.
+# The command, the table that it reads, its other options, a table that it writes, and the relation
+# whose rows that must have.
 RUNS = [
-    ("sensor-windows", "sensor_messages", "--size 60 --period 30", "windows/*.parquet"),
-    ("score-messages", "wide_messages", KERNEL, "status=ok/*.parquet"),
-    ("intake-logs", "can_uploads", "", "rows/*.parquet"),
-    ("diagnose-uploads", "can_uploads", DIAGNOSER, "archive/verdict=*/*.parquet"),
-    ("diagnose-logs", "can_frames", DIAGNOSER, "results/*.parquet"),
-    ("resample-logs", "can_frames", "--catalog {data}/can_signals.parquet", "series/*.parquet"),
-    ("merge-orders", "work_messages", ORDERS, "store/events/*/*.parquet"),
-    ("export-table", "app_order", "", "json/*/*.json"),
-    ("daily-scores", "game_lines", "--day 2024-03-05", "days/*/event_date=2024-03-05/*.parquet"),
-    ("stream-windows", "sensor_messages", "--lateness 5", "windows/*.parquet"),
-    ("stream-corrections", "sensor_messages", "", "corrections/rows/*/*.parquet"),
-    ("stream-window-scores", "wide_messages", KERNEL, "window_scores/*.parquet"),
-    ("stream-diagnoses", "can_uploads", DIAGNOSER, "diagnoses/results/*/*.parquet"),
-    ("stream-signals", "can_frames", "--catalog {data}/can_signals.parquet", "*/*/*/*.parquet"),
-    ("stream-orders", "work_messages", ORDERS, "store/events/*/*.parquet"),
-    ("stream-envelopes", "work_messages", "--show", "texts/*.parquet"),
-    ("stream-score-totals", "game_lines", "", "score_totals/*/*/*.parquet"),
+    ("sensor-windows", "sensor_messages", "--size 10", "windows", "sensor_window_series"),
+    ("score-messages", "wide_messages", KERNEL, "status=ok", "score_sensor_messages"),
+    ("intake-logs", "can_uploads", "", "checks", "validate_uploads"),
+    ("diagnose-uploads", "can_uploads", DIAGNOSER, "results", "diagnose_uploads"),
+    ("diagnose-logs", "can_frames", DIAGNOSER, "results", "diagnose_full_logs"),
+    ("resample-logs", "can_frames", CATALOG, "series", "resample_signals"),
+    ("merge-orders", "work_messages", ORDERS, *EVENTS),
+    ("stream-windows", "sensor_messages", "--early", "windows/rows", "stream_sensor_windows_early"),
+    ("stream-corrections", "sensor_messages", "", "corrections/rows", "stream_late_corrections"),
+    ("stream-diagnoses", "can_uploads", DIAGNOSER, "diagnoses/replies", "stream_diagnose_uploads"),
+    ("stream-signals", "can_frames", CATALOG, "*/rows_changes", "stream_latest_signals"),
+    ("stream-orders", "work_messages", ORDERS, *EVENTS),
+    ("stream-envelopes", "work_messages", "--show", "texts", "stream_decode_envelopes"),
 ]
 
 
@@ -38,11 +43,42 @@ def run(spark, small_data_dir, tmp_path):
     return lambda line: main(shlex.split(line.format(data=small_data_dir, out=tmp_path)))
 
 
-@pytest.mark.parametrize("command, table, options, written", RUNS, ids=[each[0] for each in RUNS])
-def test_command(run, tmp_path, command, table, options, written):
+@pytest.fixture
+def check(spark, small_data_dir, tmp_path):
+    def has_rows_of(written, relation, where="true"):
+        sql = f"SELECT * FROM ({statement(relation)}) WHERE {where}"
+        rows = spark.read.parquet(f"{tmp_path}/{written}").where(where)
+        expected = run_sql(sql, small_data_dir)
+        assert expected.num_rows
+        assert_matches_sql(rows.select(expected.column_names), sql, small_data_dir)
+
+    return has_rows_of
+
+
+@pytest.mark.parametrize("case", RUNS, ids=[each[0] for each in RUNS])
+def test_command(run, check, case):
+    command, table, options, written, relation = case
     output = "" if command == "merge-orders" else "--output {out}"
     run(f"{command} --input {{data}}/{table}.parq* {output} {options}")
-    assert list(tmp_path.glob(written))
+    check(written, relation)
+
+
+def test_commands_over_game_lines(run, check):
+    run("daily-scores --input {data}/game_lines.parquet --output {out} --day 2024-03-05")
+    check("days", "daily_user_scores", "event_date = '2024-03-05'")
+    run("stream-score-totals --input {data}/game_lines.parq* --output {out}")
+    check("score_totals/rows_changes", "stream_score_totals", "field_name <> 'parse_errors'")
+
+
+def test_the_scores_of_closed_windows_are_written(run, check):
+    run(f"stream-window-scores --input {{data}}/wide_messages.parq* --output {{out}} {KERNEL}")
+    check("window_scores/rows", "stream_window_scores", "window_start < '2024-03-09 00:00:00Z'")
+
+
+def test_an_exported_table_reads_back(spark, run, small_data_dir, tmp_path):
+    run("export-table --input {data}/fault_model.parquet --output {out}")
+    source = spark.read.parquet(f"{small_data_dir}/fault_model.parquet")
+    assert rows_of(spark.read.json(f"{tmp_path}/json/*", source.schema)) == rows_of(source)
 
 
 def test_a_named_query(spark, run, tmp_path):
@@ -101,7 +137,22 @@ def test_register_train_and_predict(spark, run, tmp_path):
     run("register-dataset --name 'Straight line' --location {out}/csv")
     model = "--dataset 'Straight line' --models {out}/models --name 'Line model'"
     problem = "--key id --target y --inputs x --task regression"
-    run(f"train-tabular {model} {problem} --fractions .6 .2 .2")
+    run(f"train-tabular {model} {problem} --fractions .6 .2 .2 --patience 2")
     run(f"predict {model} --output {{out}}/predicted")
     predicted = spark.read.parquet(f"{tmp_path}/predicted")
     assert predicted.where("abs(prediction - y) < 1").count() == 99
+
+
+def test_a_dataset_that_another_process_registered_is_trained_on_text_labels(spark, run, tmp_path):
+    lines = [f"{n},{n % 6},{'yes' if n % 2 else 'no'}\n" for n in range(300)]
+    (tmp_path / "a.csv").write_text("".join(["id,code,y\n", *lines]))
+    register = f"register-dataset --name Codes --location {tmp_path}/a.csv --registry {tmp_path}/names"
+    command = [sys.executable, "-m", "gaugeflow", *register.split()]
+    subprocess.run(command, cwd=Path(__file__).parent.parent, check=True, timeout=600)
+
+    model = "--dataset Codes --registry {out}/names --models {out}/models --name Parity"
+    problem = "--key id --target y --inputs code --kinds code=category --task binary"
+    run(f"train-tabular {model} {problem} --patience 2")
+    run(f"predict {model} --output {{out}}/predicted")
+    predicted = spark.read.parquet(f"{tmp_path}/predicted")
+    assert predicted.where("(prediction[1] > 0.5) = (y = 'yes')").count() == 300

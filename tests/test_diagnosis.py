@@ -4,16 +4,33 @@ import hashlib
 import math
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 
 from gaugeflow.jobs import logs
-from gaugeflow.jobs.diagnosis import Diagnoser, diagnose_and_archive, retrain_fault_model
+from gaugeflow.jobs.diagnosis import (
+    Diagnoser,
+    _bounded_groups,
+    diagnose_and_archive,
+    retrain_fault_model,
+)
 from gaugeflow.learning.bundle import ModelBundle, Scaling
+from gaugeflow.learning.classifiers import FEATURE_LIST, ScaledClassifier
+from gaugeflow.operators.diagnosis import archive_entries
 from gaugeflow.operators.uploads import check_headers, header_columns, upload_rows
 from gaugeflow.plans.served import signal_catalog
+from gaugeflow.session import default_settings, small_table
 from gaugeflow.sources.catalog import Signal, SignalCatalog
-from gaugeflow.sources.tables import read_table
-from tests.building import at, rows_of, table
+from gaugeflow.sources.files import stream_whole_files
+from gaugeflow.sources.storage import write_json
+from gaugeflow.sources.tables import read_path, read_table
+from gaugeflow.streaming.diagnosis import read_diagnoses, start_file_diagnosis
+from gaugeflow.streaming.output import Output
+from tests.building import AS_ON_A_CLUSTER, at, land, rows_of, table
 
 CATALOG = SignalCatalog(
     (
@@ -110,7 +127,7 @@ def test_the_model_input_of_each_second(spark):
     ]
 
 
-def test_verdicts_archive_and_malformed_rows(spark, tmp_path):
+def test_verdicts_archive_and_malformed_rows(spark, tmp_path, monkeypatch):
     faulty = body((9, 807, 5), (0, 807, 6), (0.5, 1, 3), (1.5, 3, 0))
     bodies = [
         faulty,
@@ -123,7 +140,15 @@ def test_verdicts_archive_and_malformed_rows(spark, tmp_path):
     ]
     diagnoser = replace(VOLTS_ONLY, threshold_pct=50.0, rows_per_upload=5)
     diagnose_and_archive(uploads_of(spark, bodies[:2]), diagnoser, str(tmp_path))
+    parse, parsed_ids = Diagnoser.parse_uploads, []
+
+    def noting_ids(self, uploads):
+        parsed_ids.extend(row.upload_id for row in uploads.collect())
+        return parse(self, uploads)
+
+    monkeypatch.setattr(Diagnoser, "parse_uploads", noting_ids)
     tables = diagnose_and_archive(uploads_of(spark, bodies), diagnoser, str(tmp_path))
+    assert sorted(parsed_ids) == [2, 3, 4, 5, 6]
 
     high = pytest.approx(100 / (1 + math.exp(-3)))
     assert rows_of(tables.results) == [
@@ -147,6 +172,62 @@ def test_verdicts_archive_and_malformed_rows(spark, tmp_path):
     assert rows_of(tables.malformed) == [(1, 4, "broken", "row", None, "bad_id")]
 
 
+def test_no_body_is_shuffled_on_its_way_to_the_archive(spark, tmp_path, capsys):
+    (tmp_path / "1.csv").write_text(body((0, 1, 1)))
+    results = spark.range(2).selectExpr("id upload_id", "'ok' status", "id serial", "'Random' verdict")
+    with default_settings(spark, AS_ON_A_CLUSTER):
+        archive_entries(logs.read_log_files(spark, str(tmp_path)), results).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and " Exchange " not in plan
+
+
+def test_groups_of_uploads_are_bounded_and_cover_each_once(spark, tmp_path):
+    uploads = uploads_of(spark, ["x"] * 400)
+    for part in ("upload_id < 300", "upload_id >= 300"):
+        land(tmp_path, uploads.where(part))
+    for source in (uploads, read_path(spark, str(tmp_path), "can_uploads")):
+        groups = [rows_of(group.select("upload_id")) for group in _bounded_groups(source, 200)]
+        assert max(map(len, groups)) <= 230 and sorted(sum(groups, [])) == [*zip(range(400))]
+
+
+@pytest.mark.parametrize("center", ["center", "q50"])
+def test_a_saved_scaler_and_any_saved_classifier_diagnose(spark, tmp_path, center):
+    scaler, folder = f"{tmp_path}/scaler", f"{tmp_path}/model"
+    columns = f"feature string, {center} double, spread double"
+    small_table(spark, [("volts", 10.0, 4.0)], columns).write.parquet(scaler)
+    inputs = np.array([[0, 0], [0, 2.5], [0, 5]])
+    if center == "center":
+        examples = spark.range(40).selectExpr("array(0D, id / 8) AS x", "int(id > 18) AS label")
+        examples = examples.withColumn("features", array_to_vector("x"))
+        pipeline = Pipeline(stages=[RandomForestClassifier(numTrees=3, maxDepth=1)]).fit(examples)
+        pipeline.save(folder)
+        (forest,) = pipeline.stages
+        load, answers = None, [forest.predictProbability(Vectors.dense(x))[1] for x in inputs]
+    else:
+        load, answers = (lambda _: lambda rows: np.tanh(rows.sum(1))), np.tanh(inputs.sum(1))
+    write_json(spark, f"{folder}/{FEATURE_LIST}", ["door", "volts"])
+
+    diagnoser = Diagnoser(CATALOG, ScaledClassifier.load(spark, scaler, folder, load))
+    result = diagnoser.uploads(uploads_of(spark, [body((0, 1, 0), (1, 3, 9), (3, 1, 30))])).first()
+    assert result.fault_pct == pytest.approx(100 * np.mean(answers))
+
+
+def test_log_files_are_diagnosed_once_each_as_they_land(spark, tmp_path):
+    log, inbox = "\ufeff" + body((0.5, 1, 0), (1, 3, 0)) + "\r\n", tmp_path / "inbox"
+    inbox.mkdir()
+    output = Output(f"{tmp_path}/out")
+    for files in ({"a b+c.csv": log, "blank.csv": " \n"}, {"7.csv": log}):
+        for name, text in files.items():
+            (inbox / name).write_bytes(text.encode())
+        result = start_file_diagnosis(stream_whole_files(spark, str(inbox)), VOLTS_ONLY, output).wait()
+    assert rows_of(result.drop("upload_id")) == [
+        ("7.csv", "ok", None, 50.0, "Random"),
+        ("a b+c.csv", "ok", None, 50.0, "Random"),
+        ("blank.csv", "no_id", None, None, None),
+    ]
+    assert rows_of(read_diagnoses(spark, output, "archive").select("body")) == [(log,), (log,)]
+
+
 def test_a_retrained_model_ranks_unseen_uploads_and_serves_the_diagnosis(spark, data_dir, tmp_path):
     uploads, catalog = read_table(spark, data_dir, "can_uploads"), signal_catalog(spark, data_dir)
     trained = rows_of(retrain_fault_model(uploads, catalog, f"{tmp_path}/bundle"))
@@ -154,7 +235,9 @@ def test_a_retrained_model_ranks_unseen_uploads_and_serves_the_diagnosis(spark,
     pairs = [a > b for faulty, a in held_out if faulty for other, b in held_out if not other]
     assert sum(pairs) / len(pairs) >= 0.7
 
-    served = Diagnoser(catalog, ModelBundle.load(spark, f"{tmp_path}/bundle")).uploads(uploads)
+    bundle = ModelBundle.load(spark, f"{tmp_path}/bundle")
+    assert bundle.weights["state_9"] != 0
+    served = Diagnoser(catalog, bundle).uploads(uploads)
     assert rows_of(served.where("status = 'ok'").select("upload_id", "fault_pct")) == [
         (upload_id, pytest.approx(pct)) for upload_id, _, _, pct in trained
     ]

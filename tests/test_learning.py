@@ -3,6 +3,9 @@
 import math
 import random
 import time
+from dataclasses import replace
+from itertools import islice, repeat
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,12 +14,13 @@ from pyspark.sql import functions as F
 from gaugeflow.jobs import training
 from gaugeflow.learning import encoding, objectives
 from gaugeflow.learning.bundle import ModelBundle, Scaling, fit_bundle
+from gaugeflow.learning.candidates import Candidate, endless_candidates
 from gaugeflow.learning.kernel import KernelModel
 from gaugeflow.learning.scoring import user_model_score
-from gaugeflow.learning.search import Budget, Candidate, search
+from gaugeflow.learning.search import IMPATIENT, Budget, Trial, search
 from gaugeflow.learning.splits import Fractions, split_of
 from gaugeflow.learning.statistics import profile_columns, robust_scaler
-from gaugeflow.learning.tabular import Problem, TabularModel, TrainingSet
+from gaugeflow.learning.tabular import NothingLearned, Problem, TabularModel, TrainingSet
 from gaugeflow.plans import learning as plans
 from gaugeflow.plans.sql import statement
 from gaugeflow.session import small_table
@@ -50,7 +54,7 @@ def test_splits_have_their_shares_and_depend_on_the_key_alone(spark):
 
 def test_encodings_keep_order_and_tell_common_values_apart(spark, tmp_path):
     numbers = [-1e100, -1.0, 0.0, 1e-30, 2e-30, 1.0, math.nextafter(1, 2), None, math.nan, math.inf]
-    n_names = encoding.MAX_INDICATORS + 20
+    n_names = 120
     rows = [
         (n, numbers[n % 10], f"it's {n % n_names}", at(n / 1e6), None) for n in range(5 * n_names)
     ]
@@ -254,8 +258,8 @@ def test_a_saved_model_predicts_alike_and_owes_nothing_to_test_rows(spark, inspe
         }
     )
     roc_area = objectives.Objective("roc_area")
-    fitted = search(TrainingSet.prepare(inspections, plans.FAULTS), roc_area).best.model
-    training.train_tabular(spoiled, plans.FAULTS, str(tmp_path), "Fault model", roc_area)
+    fitted = search(TrainingSet.prepare(inspections, plans.FAULTS), roc_area, IMPATIENT).best.model
+    training.train_tabular(spoiled, plans.FAULTS, str(tmp_path), "Fault model", roc_area, IMPATIENT)
     loaded = TabularModel.load(spark, str(tmp_path), "Fault model")
     expected = predictions(fitted, inspections, "inspection_id")
     assert predictions(loaded, inspections, "inspection_id") == pytest.approx(expected, abs=1e-9)
@@ -272,8 +276,10 @@ def test_a_saved_model_predicts_alike_and_owes_nothing_to_test_rows(spark, inspe
 def test_targets_that_lack_a_class_in_training(spark, task, target, width):
     rows = spark.range(60).withColumn("split", split_of("id"))
     rows = rows.selectExpr("id", "id AS x", f"{target} AS y")
-    model = search(TrainingSet.prepare(rows, Problem("id", "y", ["x"], task))).best.model
-    answers = predictions(model, rows, "id")
+    prepared = TrainingSet.prepare(rows, Problem("id", "y", ["x"], task))
+    best = search(prepared, budget=Budget(patience=2, min_gain=9)).best
+    assert (best is None) == (task == "binary")
+    answers = predictions(best.model if best else prepared.baseline, rows, "id")
     assert answers.shape == (60, width) and np.allclose(answers.sum(axis=1), 1)
 
 
@@ -282,23 +288,61 @@ def test_a_fit_that_outlasts_the_budget_is_cancelled(spark, inspections):
     endless = Candidate("boosting", {"maxIter": 100_000, "stepSize": 1e-4, "validationTol": 0.0})
     three_seconds = Budget(node_hours=3 / 3600 * Budget().nodes(spark))
     started = time.monotonic()
-    result = search(prepared, budget=three_seconds, waves=[[endless], [endless]])
-    assert (result.stop_reason, result.best.candidate) == ("budget_spent", "constant")
+    result = search(prepared, budget=three_seconds, candidates=repeat(endless))
+    assert (result.stop_reason, result.best) == ("budget", None)
     assert time.monotonic() - started < 30
 
 
-def test_nothing_is_saved_if_the_budget_allows_no_fit(inspections, tmp_path):
-    result = training.train_tabular(inspections, plans.FAULTS, str(tmp_path), "m", budget=Budget(0))
-    assert result.ran_out and not list(tmp_path.iterdir())
-    assert Budget().node_hours_for(10**12) > Budget().node_hours_for(1000) == 8
-
-
-def test_the_full_search_keeps_the_trial_with_the_least_validation_loss(spark, data_dir):
+@pytest.mark.parametrize("target, budget", [("id % 2", 0), ("1", 8), ("string(id % 3)", 8)])
+def test_nothing_is_saved_if_nothing_is_learned(spark, tmp_path, target, budget):
+    rows, problem = spark.range(60).selectExpr("id", "id x", f"{target} y"), Problem("id", "y", ["x"])
+    with pytest.raises(NothingLearned):
+        training.train_tabular(rows, problem, str(tmp_path), "m", budget=Budget(budget))
+    assert not list(tmp_path.iterdir())
+
+
+def test_candidates_never_run_out_and_a_larger_budget_tries_more(spark, monkeypatch):
+    supply = endless_candidates("binary", leader=lambda: None)
+    assert len({each.name for each in islice(supply, 5000)}) == 5000
+    hours = []
+
+    def an_hour_per_wave(training, objective, wave, deadline):
+        hours.append(1)
+        return [Trial(candidate, None, 0.5, 0.5) for candidate in wave]
+
+    clock = SimpleNamespace(monotonic=lambda: 3600 * len(hours) / Budget().nodes(spark))
+    monkeypatch.setattr("gaugeflow.learning.search._run_wave", an_hour_per_wave)
+    monkeypatch.setattr("gaugeflow.learning.search.time", clock)
+    rows = spark.range(60).selectExpr("id", "id AS x", "id % 2 AS y")
+    prepared = TrainingSet.prepare(rows, Problem("id", "y", ["x"]))
+    budgets = Budget(1.5, stop_early=False), Budget(99.5, stop_early=False), Budget(99.5)
+    results = [search(prepared, budget=budget) for budget in budgets]
+    outcomes = [(len(result.trials), result.stop_reason) for result in results]
+    assert outcomes == [(6, "budget"), (300, "budget"), (9, "plateau")]
+
+
+def test_each_of_many_categories_is_learned_and_noise_is_not(spark, tmp_path):
+    label = "if(hash(id % 300) > 0, 'on', 'off') AS y"
+    rows = spark.range(9000).selectExpr("id", "id % 300 AS code", "id div 7 AS noise", label)
+    kinds = {"code": "category", "noise": "category"}
+    problem = Problem("id", "y", list(kinds), kinds=kinds)
+    training.train_tabular(rows, problem, str(tmp_path), "m", budget=Budget(patience=2, min_gain=9))
+    model = TabularModel.load(spark, str(tmp_path), "m")
+    beyond_broadcast = replace(model.encoder.categories, n_numbers=10**9)
+    model = replace(model, encoder=replace(model.encoder, categories=beyond_broadcast))
+    unseen = spark.range(300).selectExpr("id AS code", "id * 4 AS noise", label)
+    assert model.predict(unseen).where(model.predicted_class() == F.col("y")).count() == 300
+
+
+def test_the_search_ends_on_a_plateau_and_keeps_the_least_validation_loss(spark, data_dir):
     trials = plans.budgeted_model_search(spark, data_dir).toPandas()
-    families = set(trials.candidate.str.partition("(")[0])
-    assert families == {"constant", "linear", "forest", "boosting"}
-    assert trials[trials.is_best].validation_value.tolist() == [trials.validation_value.min()]
-    assert trials[trials.is_best].test_value.item() <= 0.85 * trials.test_value[0]
+    losses = trials.validation_loss
+    assert set(trials.family) == {"linear", "forest", "boosting"}
+    assert set(trials.stop_reason) == {"plateau"} and losses[-8:].min() > losses[:-8].min() - 0.001
+    assert trials.is_best.equals(trials.test_loss.notna())
+    assert trials[trials.is_best].trial_no.tolist() == [losses.idxmin() + 1]
+    labels = read_table(spark, data_dir, "inspections").select("faulty").dropna().toPandas().faulty
+    assert trials.test_loss.min() <= 0.85 * log_loss(labels, labels.mean())
 
 
 def test_each_objective_chooses_its_best_candidate(spark, data_dir):

@@ -40,7 +40,7 @@ def test_stored_uploads_have_the_bytes_that_were_posted(spark, data_dir):
 @pytest.mark.parametrize(
     "name, n_shuffles, n_python_steps, unread_column",
     [
-        ("sensor_window_series", 1, 1, "publish_time"),
+        ("sensor_window_series", 1, 0, "payload"),
         ("device_hourly_series", 1, 1, "publish_time"),
         ("frame_outcomes", 1, 0, "row_no"),
         ("kernel_model_quality", 1, 1, "remark"),

@@ -5,20 +5,23 @@ from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.jobs.orders import OrderStore
+from gaugeflow.learning.scoring import UserModel
 from gaugeflow.operators.sensor_messages import SENSOR_LAYOUTS
 from gaugeflow.operators.uploads import with_body_digest
 from gaugeflow.operators.windows import SlidingWindows
 from gaugeflow.plans.served import served_diagnoser, served_kernel_model, signal_catalog
 from gaugeflow.plans.sql import statement
+from gaugeflow.sources.replay import replay_table
 from gaugeflow.sources.tables import read_table, stream_path
 from gaugeflow.streaming import diagnosis, messages, orders, totals, windows
 from gaugeflow.streaming.output import Output
-from tests.building import at, land, rows_of, sensor_message, table
+from tests.building import at, envelope, land, required_payload, rows_of, sensor_message, table
 from tests.comparing import assert_matches_sql
 
 
@@ -57,10 +60,6 @@ class Replay:
         land(self.inbox, rows if is_brokered else rows[2 * third :])
         return run()
 
-    def closing(self, name: str, every: int) -> windows.Closing:
-        stored = read_table(self.spark, self.data_dir, name)
-        return windows.Closing(every=every, last_message_id=windows.last_message_id(stored))
-
     def check(self, result: DataFrame, relation: str) -> None:
         assert_matches_sql(result, statement(relation), self.data_dir)
 
@@ -75,20 +74,72 @@ def replay(spark, small_data_dir, tmp_path, output):
     return Replay(spark, small_data_dir, tmp_path / "inbox", output)
 
 
-@pytest.mark.parametrize("every", [1, 4, 10])
-def test_windows_with_lateness(replay, output, every):
-    closing = replay.closing("sensor_messages", every)
-    start = partial(windows.start_window_series, output=output, closing=closing)
-    replay.check(replay("sensor_messages", start), "stream_sensor_windows")
-
-
-def test_early_windows_without_lateness(replay, output):
-    def start(rows):
-        layouts = {"optional": SENSOR_LAYOUTS["optional"]}
-        on_time = SlidingWindows(lateness=0)
-        return windows.start_window_series(rows, output, on_time, layouts=layouts, early=True)
-
-    replay.check(replay("sensor_messages", start), "stream_sensor_windows_on_time")
+def window_job(spark, data_dir, output, relation):
+    """The table that a window job reads, and the function that starts it on a stream."""
+    if relation == "stream_window_scores":
+        model = served_kernel_model(spark, data_dir)
+        return "wide_messages", partial(windows.start_window_scores, model=model, output=output)
+    settings = {
+        "stream_sensor_windows": {},
+        "stream_sensor_windows_early": {"early": True},
+        "stream_sensor_windows_on_time": {
+            "windows": SlidingWindows(lateness=0),
+            "layouts": {"optional": SENSOR_LAYOUTS["optional"]},
+        },
+    }[relation]
+    return "sensor_messages", partial(windows.start_window_series, output=output, **settings)
+
+
+@pytest.mark.parametrize(
+    "relation",
+    [
+        "stream_sensor_windows",
+        "stream_sensor_windows_early",
+        "stream_sensor_windows_on_time",
+        "stream_window_scores",
+    ],
+)
+def test_windows_resumed_with_new_files_equal_a_fresh_run(spark, replay, output, relation):
+    replay.check(replay(*window_job(spark, replay.data_dir, output, relation)), relation)
+
+
+@pytest.mark.parametrize(
+    "start, relation",
+    [
+        (windows.start_window_series, "stream_sensor_windows"),
+        (windows.start_late_corrections, "stream_late_corrections"),
+    ],
+)
+def test_files_that_overlap_in_time_lose_nothing(spark, replay, output, start, relation):
+    rows = pq.read_table(f"{replay.data_dir}/sensor_messages.parquet")
+    for first in range(4):
+        land(replay.inbox, rows.take(list(range(first, len(rows), 4))))
+    stream = stream_path(spark, str(replay.inbox), "sensor_messages", files_per_batch=1)
+    replay.check(start(stream, output).wait(), relation)
+
+
+def test_a_replayed_table_closes_windows_as_it_goes(spark, small_data_dir, tmp_path, capsys):
+    stream = replay_table(spark, small_data_dir, "sensor_messages")
+    result = windows.start_window_series(stream, Output(str(tmp_path), show=True)).wait()
+
+    def rows_per_batch(name):
+        stored = spark.read.parquet(f"{tmp_path}/windows/{name}")
+        return [n for _, n in rows_of(stored.groupBy("version").count())]
+
+    written, n_windows = rows_per_batch("rows"), result.count()
+    assert len(written) == 3 and 0.9 * n_windows < sum(written) <= n_windows
+    assert max(rows_per_batch("held")) < n_windows / 10
+    n_deliveries = read_table(spark, small_data_dir, "sensor_messages").count()
+    assert sum(rows_per_batch("messages")) == n_deliveries
+    assert capsys.readouterr().out.count("window_start") == 3
+
+
+def test_shown_rows_come_from_the_jobs_one_query(spark, tmp_path, capsys):
+    land(tmp_path / "inbox", table(spark, "work_messages", [envelope(1, 0, "shown once")]))
+    stream = stream_path(spark, f"{tmp_path}/inbox", "work_messages")
+    job = messages.start_envelope_decoding(stream, Output(f"{tmp_path}/out put", show=True))
+    job.wait()
+    assert len(job.queries) == capsys.readouterr().out.count("shown once") == 1
 
 
 def test_late_corrections(replay, output):
@@ -96,11 +147,20 @@ def test_late_corrections(replay, output):
     replay.check(result, "stream_late_corrections")
 
 
-def test_window_scores(spark, replay, output):
-    model = served_kernel_model(spark, replay.data_dir)
-    closing = replay.closing("wide_messages", every=10)
-    start = partial(windows.start_window_scores, model=model, output=output, closing=closing)
-    replay.check(replay("wide_messages", start), "stream_window_scores")
+def test_a_users_model_scores_the_stream_and_sees_no_bad_message(spark, output, tmp_path):
+    vectors = np.random.default_rng(3).normal(size=(3, 50)).astype(np.float32)
+    np.save(tmp_path / "weights.npy", np.arange(50.0))
+    rows = [(n, at(0), required_payload(7, n, *vector)) for n, vector in enumerate(vectors)]
+    rows += [rows[0], (8, at(0), None), (9, at(0), required_payload(7, 9, *[np.nan] * 50))]
+    land(tmp_path / "inbox", table(spark, "wide_messages", rows))
+
+    def load(location):
+        return lambda matrix, weights=np.load(location): np.asarray_chkfinite(matrix) @ weights
+
+    models = {"prediction": UserModel(f"{tmp_path}/weights.npy", load)}
+    stream = stream_path(spark, f"{tmp_path}/inbox", "wide_messages")
+    scored = rows_of(messages.start_scoring(stream, models, output).wait())
+    assert [row[-1] for row in scored] == pytest.approx(vectors @ np.arange(50.0))
 
 
 @pytest.mark.parametrize("forget_after", [None, "1 hour"])
@@ -179,6 +239,9 @@ def test_the_brokers_clock_closes_windows_while_the_job_runs(spark, tmp_path):
         for query in both.queries:
             query.processAllAvailable()
 
+    def stored(name):
+        return rows_of(spark.read.parquet(f"{tmp_path}/a/windows/{name}").drop("version"))
+
     try:
         a_year_ahead = sensor_message(2, 101, 8, 31_536_000, 9.0, None)
         late = sensor_message(3, 120, 7, 101, 2.0, None)
@@ -189,13 +252,14 @@ def test_the_brokers_clock_closes_windows_while_the_job_runs(spark, tmp_path):
         just_too_late = sensor_message(5, 130, 7, 100, 4.0, None)
         send(late, just_in_time, just_too_late)
         assert [(row[0], row[-1]) for row in rows_of(corrections.result())] == [(3, 2), (4, 3)]
-        assert rows_of(series.result()) == []
+        first = (7, at(100), at(110), [3.0, 2.0, 1.0], [None] * 3)
+        ahead = (8, at(31_536_000), at(31_536_010), [9.0], [None])
+        assert (stored("rows"), rows_of(series.result())) == ([], [first, ahead])
 
         # A corrupted payload, made up for the test. It still moves the clock.
         invalid = (6, at(131), "optional", b"\xff")
         send(invalid)
-        assert rows_of(series.result()) == [(7, at(100), at(110), [3.0, 2.0, 1.0], [None] * 3)]
-        assert series.queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
-        assert rows_of(spark.read.parquet(f"{tmp_path}/a/rejects")) == [invalid]
+        assert (stored("rows"), rows_of(series.result())) == ([first], [first, ahead])
+        assert [row[:4] for row in stored("messages/*/status=rejected/*.parquet")] == [invalid]
     finally:
         both.stop()
