@@ -69,7 +69,7 @@ ALLOW_LIST = (
     r"(?i:abcdefgh|01234567|12345678|qwertyui)",
     # paths, slugs and identifiers made of words and short numbers
     r"^(?>[A-Z]?[a-z]{3,}+|[A-Z][a-z]{1,2}+(?=[A-Z][a-z]{3})|[A-Z]{2,5}(?=[A-Z][a-z]{3})"
-    r"|(?<![A-Za-z0-9])(?>[A-Z]++|[a-z]++|[0-9]++)[0-9]?(?![A-Za-z0-9])"
+    r"|(?<![A-Za-z0-9])(?>[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]?(?![A-Za-z0-9])"
     r"|(?<=[a-z]{3})[0-9]{1,4}+|[/_=+-])++$",
 )
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
