@@ -7,6 +7,7 @@ corpus is scanned twice and never shuffled; only the passages around seeds leave
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +25,10 @@ from gaugeflow.llm.batches import (
     over_texts,
     ranges,
     structs,
+    text_slices,
 )
 from gaugeflow.llm.bloom import BloomFilter
-from gaugeflow.llm.columns import document_key
+from gaugeflow.llm.columns import document_key, text_or_empty
 from gaugeflow.operators.skew import salted_lookup, without_keys
 from gaugeflow.session import checkpointed
 
@@ -178,17 +180,16 @@ def _word_chances(documents: DataFrame, parts: DataFrame, hasher: _Hasher) -> Da
     vocabulary = checkpointed(parts.select(F.explode("words").alias("word")).distinct())
     wanted = BloomFilter.of(vocabulary)
 
-    def tally(texts: pa.Array) -> pa.Array:
-        """The first text of a slice carries the counts of all; a null word stands for any word."""
-        words, _ = hasher.words(texts)
-        counted = pa.array(words[wanted.passing(words)]).value_counts()
-        counts = pa.concat_arrays([counted, pa.array([(None, len(words))], counted.type)])
-        return lists(counts, len(counts) * (np.arange(len(texts)) == 0))
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_slices(batches):
+            words, _ = hasher.words(texts)
+            counted = pa.array(words[wanted.passing(words)]).value_counts()
+            any_word = pa.array([(None, len(words))], counted.type)
+            yield pa.RecordBatch.from_struct_array(pa.concat_arrays([counted, any_word]))
 
-    tallies = over_texts("text", tally, "array<struct<values: bigint, counts: bigint>>")
     counts = checkpointed(
-        documents.select(tallies.alias("tally"))
-        .select(F.inline("tally"))
+        documents.select(text_or_empty("text").alias("text"))
+        .mapInArrow(tally, "values bigint, counts bigint")
         .groupBy(F.col("values").alias("word"))
         .agg(F.sum("counts").alias("n"))
     )
@@ -249,8 +250,4 @@ def _passages(documents: DataFrame, seeds: BloomFilter, hasher: _Hasher) -> Data
 
     passage_type = "struct<context: array<bigint>, hits: array<struct<at: int, seed: bigint>>>"
     found = over_texts("text", around_hits, f"array<{passage_type}>")
-    return (
-        documents.select("doc_id", found.alias("found"))
-        .select("doc_id", F.inline("found"))
-        .withColumn("passage", F.xxhash64("context"))
-    )
+    return documents.select("doc_id", F.inline(found)).withColumn("passage", F.xxhash64("context"))
