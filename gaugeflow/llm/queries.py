@@ -47,15 +47,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per sampled segmentation of each document, and whether it decodes to the same text."""
     model = PieceModel.load()
-    samples = (
-        read_corpus_table(spark, data_dir, "documents")
-        .select(
-            "doc_id",
-            F.xxhash64(text_or_empty("text")).alias("digest"),
-            model.sample("text", "doc_id").alias("samples"),
-        )
-        .select("doc_id", "digest", F.posexplode("samples").alias("sample_no", "sample"))
+    samples = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        F.xxhash64(text_or_empty("text")).alias("digest"),
+        model.sample("text", "doc_id").alias("samples"),
     )
+    # For an inner explode, Spark would run the sampler a second time just to skip empty arrays.
+    numbered = F.posexplode_outer("samples").alias("sample_no", "sample")
+    samples = samples.select("doc_id", "digest", numbered)
     return samples.select(
         "doc_id",
         "sample_no",

@@ -74,6 +74,16 @@ def test_exact_columns_match_sql(spark, small_data_dir, query, relation):
     pd.testing.assert_frame_equal(found, expected.sort_index(), rtol=1e-10)
 
 
+@pytest.mark.parametrize(
+    "query, n_python_steps",
+    [(queries.sampled_segmentations, 2), (queries.page_texts, 1), (queries.secret_spans, 0)],
+)
+def test_no_shuffle_and_no_repeated_work(spark, empty_dir, capsys, query, n_python_steps):
+    query(spark, empty_dir).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("ArrowEvalPython")) == (0, n_python_steps)
+
+
 def test_quality_is_predicted_for_held_out_documents(spark, small_data_dir):
     scores = by_id(queries.quality_scores(spark, small_data_dir))
     assert scores.held_out.tolist() == is_in_fold(scores.index, 4, 2)
