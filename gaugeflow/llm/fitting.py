@@ -50,6 +50,11 @@ def summed_matrix(
     return total.ravel()[:n_cells].reshape(shape)
 
 
+def packed(rows: DataFrame, n_full_tasks: int) -> DataFrame:
+    """Merge small partitions, each of which would send a whole matrix, but keep all cores busy."""
+    return rows.coalesce(max(n_full_tasks, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def lottery(*columns: Column | str) -> Column:
     """A number from 0 to 1 that depends on the values alone, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

@@ -28,7 +28,7 @@ from gaugeflow.llm.batches import (
     text_slices,
 )
 from gaugeflow.llm.columns import text_or_empty
-from gaugeflow.llm.fitting import lottery, summed_matrix
+from gaugeflow.llm.fitting import lottery, packed, summed_matrix
 from gaugeflow.llm.log_bilinear import LogBilinear
 from gaugeflow.session import checkpointed
 
@@ -37,6 +37,7 @@ SMOOTHING = 0.1
 _END, _RARE = "\n", " "
 # Longer tokens count as rare, which bounds the bytes of the vocabulary that tasks are sent.
 _MAX_TOKEN_BYTES = 64
+_TOKENS_PER_COPY = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ class LanguageModel:
         parts = documents.select(
             "doc_id", F.hash("text").alias("text_hash"), self._network_scores().alias("s")
         ).select("doc_id", "text_hash", "s.sums", F.posexplode_outer("s.rare"))
-        # A text's sums ride on its first row. One without rare tokens gets a key that joins nothing.
+        # A text's sums ride on its first row. Without rare tokens, its key joins nothing.
         parts = parts.selectExpr(
             "doc_id",
             "text_hash",
@@ -177,6 +178,7 @@ def fit_language_model(
     network = LogBilinear.untrained(masses / masses.sum(), n_previous, width, seed)
     for phase, (low, high) in enumerate(zip([0, *phases], phases, strict=False)):
         share = texts.where((lottery("text") >= low) & (lottery("text") < high))
+        share = packed(share, int((high - low) * n_tokens / _TOKENS_PER_COPY))
         network = _trained_on(share, network, vocabulary, [seed, phase])
     return LanguageModel(network, vocabulary, counts, n_tokens, n_distinct)
 

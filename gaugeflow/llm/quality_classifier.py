@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.batches import matrix
-from gaugeflow.llm.fitting import summed_matrix
+from gaugeflow.llm.fitting import packed, summed_matrix
 from gaugeflow.llm.statistics import RATIOS, as_vector
 from gaugeflow.session import checkpointed
 
 # Standardised statistics are clipped here, so that an extreme text resembles the nearest examples.
 _MAX_DEVIATIONS = 6.0
 _CALIBRATION_STEPS = 1000
+_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -74,10 +75,9 @@ def fit_quality_classifier(
     words gets that label as its score, and with none 0.5. Other columns are ignored.
     """
     examples = checkpointed(
-        examples.select(
-            _vector(F.col("statistics")).alias("vector"), F.col("label").cast("double")
-        )
+        examples.select(_vector(F.col("statistics")).alias("vector"), F.expr("double(label)"))
     )
+    examples = packed(examples, examples.count() // _ROWS_PER_TASK)
     frequencies = np.random.default_rng(seed).normal(size=(len(RATIOS), n_frequencies))
     features = FourierFeatures(*_center_and_spread(examples), frequencies / bandwidth)
     width = 2 * n_frequencies
