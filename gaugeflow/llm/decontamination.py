@@ -23,12 +23,14 @@ from gaugeflow.llm.batches import (
     mix,
     offsets_of,
     over_texts,
+    owners,
     ranges,
     structs,
     text_slices,
 )
 from gaugeflow.llm.bloom import BloomFilter
 from gaugeflow.llm.columns import document_key, text_or_empty
+from gaugeflow.llm.fitting import summed_matrix
 from gaugeflow.operators.skew import salted_lookup, without_keys
 from gaugeflow.session import checkpointed
 
@@ -38,6 +40,7 @@ _PART_STRIDE = 96
 # How far insertions may stretch a copy beyond where its outermost seeds place it.
 _SLACK_WORDS = 32
 _TILE_WORDS = 256
+_WORD_SLOTS = 1 << 16
 # Added to the corpus size, so that a word is not taken for common just because the corpus is tiny.
 _PRIOR_WORDS = 100_000
 _UNSPACED_SCRIPTS = (0x3040, 0x9FFF)
@@ -66,48 +69,58 @@ class LeakRule:
     sure_words: int = 13
 
 
-def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame,
+    items: DataFrame,
+    rule: LeakRule = LeakRule(),
+    max_broadcast: int = 500_000,
+) -> DataFrame:
     """Return ``doc_id, item_id, aligned_words, similarity`` for each item that a document holds.
 
     ``documents`` has ``doc_id, text`` and ``items`` has ``item_id, text``; other columns are
-    ignored. Both may be of any size. ``similarity`` is 1 for a verbatim copy. A pair of ids, null
-    ones too, comes once with its best scores, however often rows or passages repeat. Null texts and
-    those with fewer than ``seed_words`` words match nothing, and an empty table gives no rows.
+    ignored. Both may be of any size: a table is counted before it is joined, and past
+    ``max_broadcast`` short rows it is shuffled, with its heavy keys salted.
+
+    ``similarity`` is 1 for a verbatim copy. A pair of ids, null ones too, comes once with its best
+    scores, however often rows or passages repeat. Null texts and those with fewer than
+    ``seed_words`` words match nothing, and an empty table gives no rows.
     """
     hasher = _Hasher(folding_table("LMN"), rule.seed_words)
-    item_parts = checkpointed(_item_parts(items, hasher))
-    parts = item_parts.drop("item_id").dropDuplicates(["part"])
-    seeds = checkpointed(_rare_seeds(parts, _word_chances(documents, parts, hasher), rule))
-    passages = checkpointed(_passages(documents, BloomFilter.of(seeds.select("seed")), hasher))
-
-    hits = passages.select("passage", F.inline("hits"))
+    item_parts = checkpointed(_item_parts(items, hasher, _word_chances(documents, hasher)))
+    parts = checkpointed(item_parts.drop("item_id").dropDuplicates(["part"]))
+    seeds = checkpointed(_rare_seeds(parts, rule))
+    found = checkpointed(_passages(documents, BloomFilter.of(seeds.select("seed")), hasher))
+    # Passages are named by their content, so one that many documents share is aligned once.
+    passages = checkpointed(found.drop("doc_id").dropDuplicates(["passage"]))
+
+    def meet(rows: DataFrame, stored: DataFrame, key: str, row_weight: int = 1) -> DataFrame:
+        if stored.count() * row_weight <= max_broadcast:
+            return rows.join(F.broadcast(stored), key)
+        return salted_lookup(checkpointed(rows), stored, key, rows.columns[0], how="inner")
+
+    start = F.col("at") - F.col("offset")
     placed = (
-        salted_lookup(hits, seeds, "seed", "passage", how="inner")
-        .select("passage", "part", (F.col("at") - F.col("offset")).alias("start"))
+        meet(passages.select("passage", F.inline("hits")), seeds, "seed")
         .groupBy("passage", "part")
         .agg(
-            F.greatest(F.min("start") - _SLACK_WORDS, F.lit(0)).alias("low"),
-            (F.max("start") + _SLACK_WORDS).alias("high"),
+            F.greatest(F.min(start) - _SLACK_WORDS, F.lit(0)).alias("low"),
+            (F.max(start) + _SLACK_WORDS).alias("high"),
         )
+        .join(passages.select("passage", "context"), "passage")
     )
-    # Passages are named by their words, so one that many documents share is aligned once.
-    distinct_passages = passages.select("passage", "context").dropDuplicates(["passage"])
-    candidates = salted_lookup(checkpointed(placed), parts.drop("grams"), "part", "passage")
     n_words = F.size("words")
     nearby = F.slice("context", F.col("low") + 1, F.col("high") - F.col("low") + n_words)
-    aligned = candidates.join(distinct_passages, "passage").select(
+    aligned = meet(placed, parts.select("part", "words"), "part", PART_WORDS // 4).select(
         "passage",
         "part",
         n_words.alias("n_words"),
         (alignment_score("words", nearby) / MATCH).alias("aligned_words"),
     )
     enough = F.greatest(rule.min_similarity * F.col("n_words"), F.lit(rule.min_words))
-    leaks = aligned.where(
-        F.col("aligned_words") >= F.least(enough, "n_words", F.lit(rule.sure_words))
-    )
-    named = checkpointed(leaks.join(item_parts.select("part", "item_id"), "part"))
+    is_leak = F.col("aligned_words") >= F.least(enough, "n_words", F.lit(rule.sure_words))
+    leaks = meet(checkpointed(aligned).where(is_leak), item_parts.select("part", "item_id"), "part")
     return (
-        salted_lookup(passages.select("doc_id", "passage"), named, "passage", "doc_id", how="inner")
+        meet(found.select("doc_id", "passage"), leaks, "passage")
         .groupBy("doc_id", "item_id")
         .agg(
             F.max("aligned_words").alias("aligned_words"),
@@ -150,72 +163,55 @@ class _Hasher:
         return grams
 
 
-def _item_parts(items: DataFrame, hasher: _Hasher) -> DataFrame:
-    """Rows of ``item_id, part, words, grams``, where ``part`` is a hash of the words."""
+def _word_chances(documents: DataFrame, hasher: _Hasher) -> np.ndarray:
+    """The logarithm of each word's share of the corpus, by the low bits of its hash.
 
-    def hashed(texts: pa.Array) -> pa.Array:
-        words, bounds = hasher.words(texts)
-        lengths = np.diff(bounds)
-        return structs(words=lists(words, lengths), grams=lists(hasher.grams(words), lengths))
-
-    whole = items.select(
-        "item_id", over_texts("text", hashed, "words array<bigint>, grams array<bigint>").alias("h")
-    ).where(F.size("h.words") >= hasher.seed_words)
-    length = F.least(F.size("h.words"), F.lit(PART_WORDS))
-    last_start = F.size("h.words") - length + 1
-    parts = F.transform(
-        F.sequence(F.lit(1), last_start + _PART_STRIDE - 1, F.lit(_PART_STRIDE)),
-        lambda start: F.struct(
-            F.slice("h.words", F.least(start, last_start), length).alias("words"),
-            F.slice("h.grams", F.least(start, last_start), length - hasher.seed_words + 1).alias(
-                "grams"
-            ),
-        ),
-    )
-    return whole.select("item_id", F.inline(parts)).withColumn("part", F.xxhash64("words"))
+    Words that share a slot seem a little commoner than they are, which costs at most a seed.
+    """
 
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for texts in text_slices(batches):
+            yield np.bincount(hasher.words(texts)[0] & _WORD_SLOTS - 1, minlength=_WORD_SLOTS)
 
-def _word_chances(documents: DataFrame, parts: DataFrame, hasher: _Hasher) -> DataFrame:
-    """Rows of ``word, log_chance``: the share that each of the items' words has of the corpus."""
-    vocabulary = checkpointed(parts.select(F.explode("words").alias("word")).distinct())
-    wanted = BloomFilter.of(vocabulary)
+    texts = documents.select(text_or_empty("text").alias("text"))
+    (counts,) = summed_matrix(texts, tallies, (1, _WORD_SLOTS))
+    return np.log((counts + 1) / (counts.sum() + _PRIOR_WORDS))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches):
-            words, _ = hasher.words(texts)
-            counted = pa.array(words[wanted.passing(words)]).value_counts()
-            any_word = pa.array([(None, len(words))], counted.type)
-            yield pa.RecordBatch.from_struct_array(pa.concat_arrays([counted, any_word]))
-
-    counts = checkpointed(
-        documents.select(text_or_empty("text").alias("text"))
-        .mapInArrow(tally, "values bigint, counts bigint")
-        .groupBy(F.col("values").alias("word"))
-        .agg(F.sum("counts").alias("n"))
-    )
-    (total,) = counts.where("word IS NULL").agg(F.zeroifnull(F.sum("n"))).first()
-    chance = (F.zeroifnull("n") + 1) / (total + _PRIOR_WORDS)
-    return vocabulary.join(counts, "word", "left").select("word", F.log(chance).alias("log_chance"))
 
+def _item_parts(items: DataFrame, hasher: _Hasher, word_chances: np.ndarray) -> DataFrame:
+    """Rows of ``item_id, words, grams, part``, where ``part`` is a hash of the words."""
 
-def _rare_seeds(parts: DataFrame, chances: DataFrame, rule: LeakRule) -> DataFrame:
+    def cut(texts: pa.Array) -> pa.Array:
+        words, bounds = hasher.words(texts)
+        chances = word_chances[words & _WORD_SLOTS - 1]
+        log_chance = sum(np.roll(chances, -step) for step in range(hasher.seed_words))
+        lengths = np.diff(bounds)
+        excess = np.maximum(lengths - PART_WORDS, 0)
+        n_parts = (1 + np.ceil(excess / _PART_STRIDE).astype(int)) * (lengths >= hasher.seed_words)
+        item, part_no = owners(n_parts), ranges(np.zeros_like(n_parts), n_parts)
+        starts = bounds[item] + np.minimum(part_no * _PART_STRIDE, excess[item])
+        n_words = (lengths - excess)[item]
+        n_grams = n_words - hasher.seed_words + 1
+        at = ranges(starts, n_grams)
+        offset = (at - np.repeat(starts, n_grams)).astype(np.int32)
+        grams = structs(offset=offset, seed=hasher.grams(words)[at], log_chance=log_chance[at])
+        part_words = lists(words[ranges(starts, n_words)], n_words)
+        return lists(structs(words=part_words, grams=lists(grams, n_grams)), n_parts)
+
+    gram_type = "struct<offset: int, seed: bigint, log_chance: double>"
+    parts_type = f"array<struct<words: array<bigint>, grams: array<{gram_type}>>>"
+    parts = items.select("item_id", F.inline(over_texts("text", cut, parts_type)))
+    return parts.withColumn("part", F.xxhash64("words"))
+
+
+def _rare_seeds(parts: DataFrame, rule: LeakRule) -> DataFrame:
     """Rows of ``seed, part, offset``."""
-    grams = parts.select("part", "words", F.posexplode("grams").alias("offset", "seed"))
-    gram_words = F.slice("words", F.col("offset") + 1, rule.seed_words)
-    words = grams.select("part", "offset", "seed", F.explode(gram_words).alias("word"))
-    rated = (
-        salted_lookup(words, chances, "word", "part")
-        .groupBy("part", "offset", "seed")
-        .agg(F.round(F.sum("log_chance"), 6).alias("log_chance"))
-    )
-    sharing = grams.groupBy("seed").agg(F.count_distinct("part").alias("sharing"))
-    is_template = F.col("sharing") > rule.max_sharing
-    is_rare = (F.col("log_chance") <= math.log(rule.max_chance)) & ~is_template
-    by_rarity = Window.partitionBy("part").orderBy(
-        F.when(is_template, F.col("sharing")), "log_chance", "offset"
-    )
+    grams = parts.select("part", F.inline("grams"))
+    templates = grams.groupBy("seed").count().where(F.col("count") > rule.max_sharing)
+    is_rare = (F.col("log_chance") <= math.log(rule.max_chance)) & F.isnull("count")
+    by_rarity = Window.partitionBy("part").orderBy("count", "log_chance", "offset")
     return (
-        salted_lookup(checkpointed(rated), sharing, "seed", "part")
+        salted_lookup(grams, templates, "seed", "part")
         .withColumn("place", F.row_number().over(by_rarity))
         .where(is_rare | (F.col("place") <= rule.min_seeds))
         .select("seed", "part", "offset")
@@ -250,4 +246,5 @@ def _passages(documents: DataFrame, seeds: BloomFilter, hasher: _Hasher) -> Data
 
     passage_type = "struct<context: array<bigint>, hits: array<struct<at: int, seed: bigint>>>"
     found = over_texts("text", around_hits, f"array<{passage_type}>")
-    return documents.select("doc_id", F.inline(found)).withColumn("passage", F.xxhash64("context"))
+    passages = documents.select("doc_id", F.inline(found))
+    return passages.withColumn("passage", F.xxhash64("context", "hits"))

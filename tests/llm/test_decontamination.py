@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.alignment import alignment_score
@@ -19,7 +20,8 @@ def plain_alignment(left, right):
     for word in left:
         above, row = row, [0]
         for j, other in enumerate(right):
-            row.append(max(0, above[j] + (2 if word == other else -1), above[j + 1] - 1, row[j] - 1))
+            diagonal = above[j] + (2 if word == other else -1)
+            row.append(max(0, diagonal, above[j + 1] - 1, row[j] - 1))
         best = max(best, *row)
     return best
 
@@ -48,7 +50,8 @@ def test_a_bloom_filter_passes_all_its_keys_even_when_overfull(spark):
     assert len(BloomFilter.of(hashes).passing(np.concatenate([own, ~own]))) < 1005
 
 
-def test_leaks_are_those_that_aligning_every_pair_finds(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 10_000])
+def test_leaks_are_those_that_aligning_every_pair_finds(spark, max_broadcast):
     items = [prose(100 + n, 24) for n in range(7)]
     words = list(map(words_of, items))
     copies = [
@@ -70,15 +73,17 @@ def test_leaks_are_those_that_aligning_every_pair_finds(spark):
         if (score := plain_alignment(item, words_of(text)) / 2) >= 12
     ]
     assert {row[0] for row in expected} == {0, 1, 2, 3, 4, 5, 8, 9, 10}
-    leaks = find_leaks(documents(spark, [*enumerate(texts)]), items_of(spark, [*enumerate(items)]))
-    assert rows_of(leaks) == expected
+    tables = documents(spark, [*enumerate(texts)]), items_of(spark, [*enumerate(items)])
+    assert rows_of(find_leaks(*tables, max_broadcast=max_broadcast)) == expected
 
 
 def test_long_templated_and_much_copied_items_among_odd_rows(spark):
     template, long_item, chinese = prose(70, 15), prose(71, 1000), "天地玄黄宇宙洪荒日月盈昃"
     questions = [f"{template} {prose(200 + n, 20)}" for n in range(30)]
-    items = [*enumerate([*questions, long_item, *ODD_TEXTS[:4]]), (None, chinese), (0, questions[0])]
-    clean = [(None, prose(72)), *enumerate([*ODD_TEXTS, f"{template} {prose(73)}"]), (8, "a"), (8, "a")]
+    items = [*enumerate([*questions, long_item, *ODD_TEXTS[:4]])]
+    items += [(None, chinese), (0, questions[0])]
+    clean = [(None, prose(72)), *enumerate([*ODD_TEXTS, f"{template} {prose(73)}"])]
+    clean += [(8, "a"), (8, "a")]
     leaking = [(100 + n, questions[3]) for n in range(200)]
     leaking += [(None, f"序{chinese}。"), (8, f"{prose(74, 200_000)} {long_item[-150:]}")]
     kept = drop_contaminated(documents(spark, clean + leaking), items_of(spark, items))
