@@ -132,7 +132,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def folding_table(categories: str) -> np.ndarray:
-    """Maps 16-bit code points to lower case if their Unicode major category is listed, else to 0."""
+    """Maps 16-bit code points to lower case if their major category is listed, else to 0."""
     characters = map(chr, range(1 << 16))
     folded = [ord(c.lower()[0]) * (unicodedata.category(c)[0] in categories) for c in characters]
     return np.array(folded, np.uint16)

@@ -34,7 +34,7 @@ def document_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -
 
 
 def fold(doc_id: Column, n_folds: int) -> Column:
-    """A stable fold from 0 to ``n_folds - 1``, by the CRC-32 of the id's text; null counts as ""."""
+    """A stable fold from 0 to ``n_folds - 1``, by the CRC-32 of the id's text; 0 for null."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % n_folds
 
 

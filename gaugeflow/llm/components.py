@@ -48,7 +48,7 @@ def local_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them, or to a still smaller one."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             parts = [*held, batch]
@@ -60,7 +60,7 @@ def _small_stars(edges: DataFrame) -> DataFrame:
         yield from held
 
     by_node = edges.repartition("node").sortWithinPartitions("node", "root")
-    return by_node.mapInArrow(contract, STAR_SCHEMA)
+    return by_node.mapInArrow(collapse, STAR_SCHEMA)
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Elements that structure running text, and those that lay out a page.
 FLOW_TAGS = set(
@@ -16,10 +16,12 @@ LAYOUT_TAGS = set(
     "article aside center dialog div fieldset footer form header main menu nav section".split()
 )
 # Elements whose content is never text of the page.
-_HIDDEN_TAGS = (
-    "audio|button|canvas|iframe|noscript|object|script|select|style|svg|template|textarea|title|video"
-)
 _CODE_TAGS = {"script", "style"}
+_HIDDEN_TAGS = _CODE_TAGS | set(
+    "audio button canvas iframe noscript object select svg template textarea title video".split()
+)
+# Without a name, such an element says nothing of its part, so each that holds blocks is told apart.
+_PLAIN_CONTAINERS = {"article", "div", "td"}
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -34,20 +36,25 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?""",
     re.I | re.S | re.A,
 )
-_END_OF_HIDDEN = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.I) for tag in _HIDDEN_TAGS.split("|")}
+_END_OF_HIDDEN = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.I) for tag in _HIDDEN_TAGS}
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The words of a name, unless the name only describes a state, as "has-comments" does.
+_NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)-\S+|[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""", re.I)
 _OVERLONG_NUMBER = re.compile(r"&#0*+([0-9]{0,8}+)[0-9]*+(?<=[0-9]{9})")
 
 
 @dataclass(eq=False)
 class TagPath:
-    """All block elements that are reached from the root over the same tags and class names."""
+    """All block elements that are reached from the root over the same tags and class names.
+
+    Paths that differ only in which of several plain containers they pass have the same ``shape``.
+    """
 
     tag: str = ""
     names: frozenset[str] = frozenset()
     parent: TagPath | None = None
+    shape: int = 0
     n_elements: int = 0
 
 
@@ -139,9 +146,15 @@ class _Builder:
     def _enter(self, tag: str, attributes: str) -> None:
         names = " ".join("".join(value) for value in _NAMES.findall(attributes))
         names += " hidden" * bool(_INVISIBLE.search(attributes))
-        step = (tag, frozenset(map(str.lower, _NAME_WORD.findall(names))), self._path)
+        words, around = frozenset(map(str.lower, _NAME_WORD.findall(names))), self._path
+        is_shared = self._known.get((around.tag, frozenset(), around.parent)) is around
+        if is_shared and around.tag in _PLAIN_CONTAINERS:
+            around.n_elements -= 1
+            around = replace(around, n_elements=1)
+            self.page.paths.append(around)
+        step = (tag, words, around)
         if step not in self._known:
-            self._known[step] = TagPath(*step)
+            self._known[step] = TagPath(*step, hash((tag, words, around.shape)))
             self.page.paths.append(self._known[step])
         self._path = self._known[step]
         self._path.n_elements += 1

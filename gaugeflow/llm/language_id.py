@@ -48,7 +48,7 @@ class LanguageIdentifier:
         """A struct of ``lang`` and ``score``, its share of all positive decision values.
 
         A null text, one without a letter, or any text if nothing was learned, is ``und`` with score
-        0. A tie goes to the language that sorts first. Rows are judged one by one, from all their
+        0. A tie goes to the language that sorts first. Rows are handled one by one, from all their
         text, so repeats and other columns do not matter.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))

@@ -56,7 +56,7 @@ class WordLattices:
         self._n_nodes = self._n_edges = 0
 
     def covering(self, words: pa.Array) -> tuple[Lattice, np.ndarray]:
-        """A lattice, valid until the next call, and the first node of each of the distinct words."""
+        """A lattice, valid until the next call, and the first node of each distinct word."""
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         is_new = places < 0
         new_words = words.filter(is_new)

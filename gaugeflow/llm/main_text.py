@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import defaultdict
 
 import pyarrow as pa
@@ -21,12 +22,12 @@ THRESHOLD = 0.5
 # Tags, and words in class names, ids and roles, by which a page marks what surrounds its article.
 FRAME_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 FRAME_NAMES = set(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright disclaimer "
-    "discussion foot footer gdpr header hidden login masthead menu modal nav navbar navigation "
-    "newsletter notice notification pager pagination popup promo recommended related replies reply "
-    "respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "disclaimer discussion feedback foot footer gdpr header hidden legal login masthead menu modal "
+    "nav navbar navigation newsletter notice notification pager pagination popup promo rail "
+    "recommended related replies reply respond responses share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _PUNCTUATION = re.compile("[.,;:!?。、，；：！？،؛؟।]")
 _MAX_LINK_SHARE = 0.7
@@ -61,12 +62,16 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     least = threshold * max(fused.values(), default=0)
     smoothed = _smoothed(page, fused)
     # A headline often stands a container or two above the body that it belongs to.
-    return [
-        block.text
-        for block in page.blocks
-        if fused[block.path] > 0
-        and smoothed[block.path] >= least * (_OUTWARD**2 if block.path.tag == "h1" else 1)
-    ]
+    chosen = {
+        path
+        for path, score in fused.items()
+        if score > 0 and smoothed[path] >= least * (_OUTWARD**2 if path.tag == "h1" else 1)
+    }
+    places = [n for n, block in enumerate(page.blocks) if block.path in chosen]
+    # Smoothing along the page: a short block amid the content stays if it is shaped like content.
+    shapes = {path.shape for path in chosen}
+    amid = page.blocks[places[0] : places[-1] + 1] if places else []
+    return [block.text for block in amid if block.path.shape in shapes and fused[block.path] > 0]
 
 
 def _fused_ratios(path: TagPath, blocks: list[Block]) -> float:
@@ -105,6 +110,11 @@ def _is_flow(path: TagPath) -> bool:
     return path.tag in FLOW_TAGS or path.parent.tag == "article"
 
 
+def _is_frame(path: TagPath) -> bool:
+    unnumbered = (name.rstrip(string.digits) for name in path.names)
+    return path.tag in FRAME_TAGS or not FRAME_NAMES.isdisjoint(unnumbered)
+
+
 def _markup_weights(page: Page, by_path: dict[TagPath, list[Block]]) -> dict[TagPath, float]:
     """What the page's own markup says of each path: 0 in its frame, and 1 in a marked article."""
     n_chars = defaultdict(int, {p: sum(len(b.text) for b in bs) for p, bs in by_path.items()})
@@ -126,7 +136,7 @@ def _markup_weights(page: Page, by_path: dict[TagPath, list[Block]]) -> dict[Tag
         )
         if path.tag == "h1":
             weight = resumed.get(path.parent, weight)
-        elif (path.tag in FRAME_TAGS or path.names & FRAME_NAMES) and not is_wrapper:
+        elif _is_frame(path) and not is_wrapper:
             # An article's own header is dropped but for its headline.
             if weight == 1 and (path.tag == "header" or "header" in path.names):
                 resumed[path] = weight

@@ -171,7 +171,7 @@ def find_personal_data(
     its score, which must reach ``min_score``. Spans come by kind as listed, then by start, so a
     text that fits two kinds is reported under both.
 
-    A null or empty text has no spans. Rows are judged one by one, so repeats and other columns do
+    A null or empty text has no spans. Rows are handled one by one, so repeats and other columns do
     not matter.
     """
 

@@ -117,7 +117,7 @@ def fit_quality_rules(
 
     The forest grows from at most ``n_trees * rows_per_tree`` of the rows, drawn by hash, and does
     not see their labels. The threshold is then calibrated on all rows within the fixed limits: it
-    is the one that misjudges the fewest, and the middle one of several that tie. Without examples
+    is the one that misplaces the fewest, and the middle one of several that tie. Without examples
     the forest rejects nothing.
     """
     statistics = F.col("statistics")

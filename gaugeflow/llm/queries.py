@@ -106,7 +106,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's rule counts, and whether the fixed limits and the isolation forest keep it."""
+    """Each document's rule counts, and whether the fixed limits and the forest keep it."""
     measured, statistics = _measured_documents(spark, data_dir), F.col("statistics")
     labels = read_corpus_table(spark, data_dir, "labels")
     rules = fit_quality_rules(with_labels(measured, labels, "quality"))

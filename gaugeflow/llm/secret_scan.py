@@ -89,7 +89,7 @@ def find_secrets(
     never suppresses a signature. ``secret_start`` is where the value of an assignment begins.
 
     Spans are sorted by start, and ties by ``rank``: signatures as listed, then entropy. A null or
-    empty text has none. Rows are judged one by one, so repeats and other columns do not matter.
+    empty text has none. Rows are handled one by one, so repeats and other columns do not matter.
     """
 
     def all_kinds(whole: Column) -> Column:
@@ -161,18 +161,18 @@ def _span(match: Column, rank: int, kind: str, length: Column, bits: Column) ->
 
 
 def _signature_spans(text: Column, rank: int, signature: Signature) -> Column:
-    def judged(match: Column) -> Column:
+    def rated(match: Column) -> Column:
         length = F.length(F.regexp_extract(match["value"], signature.pattern, signature.group))
         return _span(match, rank, signature.kind, length, F.lit(None))
 
-    spans = F.transform(matches(text, signature.pattern), judged)
+    spans = F.transform(matches(text, signature.pattern), rated)
     return F.filter(spans, lambda span: span["end"] - span["secret_start"] >= signature.min_length)
 
 
 def _entropy_spans(
     text: Column, allow_list: Sequence[str], classes: Sequence[CharacterClass]
 ) -> Column:
-    def judged(match: Column) -> Column:
+    def rated(match: Column) -> Column:
         value = match["value"]
         is_allowed = F.array_contains(F.array(F.lit(False), *map(value.rlike, allow_list)), True)
         bounds = [F.when(value.rlike(each.pattern), each.min_bits) for each in classes]
@@ -186,4 +186,4 @@ def _entropy_spans(
 
         return let(F.coalesce(*bounds, F.lit(None).cast("double")), if_random)
 
-    return F.array_compact(F.transform(matches(text, _CANDIDATE), judged))
+    return F.array_compact(F.transform(matches(text, _CANDIDATE), rated))

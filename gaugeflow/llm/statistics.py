@@ -1,4 +1,4 @@
-"""Surface statistics of a text, which the quality rules and the quality classifier judge."""
+"""Surface statistics of a text, for the quality rules and the quality classifier."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeflow.session import small_table
 
 SYLLABLES = "ba de fi go lu ma ne pi ro su ta ve wi zo the and of".split()
-ODD_TEXTS = [None, "", " \t\n", "one", "É😀 a b c\x0bD\x1cE\r\nİ", "x" * 20_000]
+ODD_TEXTS = [None, "", " \t\n", "one", "É😀 a\xa0b c\x0bD\x1cE\r\nİ", "x" * 20_000]
 # Names that the operators use for their own working columns.
 CLASHING = ("key", "row", "count", "label", "statistics", "fingerprint", "lot", "_salt", "a.b")
 

@@ -62,14 +62,17 @@ def test_base_scores_match_plain_counting_inside_and_outside_the_network(spark):
     for (doc_id, text), (*exact, base_score, score) in zip(rows, found, strict=True):
         tokens = tokens_of(text)
         assert exact == [doc_id, len(tokens), sum(token in counts for token in tokens)]
-        assert base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / mass) for t in tokens))
+        chances = [(counts[token] + 0.1) / mass for token in tokens]
+        assert base_score == pytest.approx(sum(map(math.log10, chances)))
         assert -math.inf < score < 0
 
 
 def test_held_out_text_beats_the_unigram_model_and_its_shuffle_does_not(spark):
-    model = fit_language_model(documents(spark, [(n, " ".join(counting(n, 400))) for n in range(300)]))
+    training = [(n, " ".join(counting(n, 400))) for n in range(300)]
+    model = fit_language_model(documents(spark, training))
     words = counting(1000, 90)
     texts = [" ".join(words), " ".join(random.Random(17).sample(words, 90))]
-    ordered, shuffled = (row[-2:] for row in rows_of(model.score(documents(spark, [*enumerate(texts)]))))
+    scored = model.score(documents(spark, [*enumerate(texts)]))
+    ordered, shuffled = (row[-2:] for row in rows_of(scored))
     assert ordered[0] == pytest.approx(shuffled[0])
     assert ordered[1] > ordered[0] / 2 and shuffled[1] < shuffled[0]

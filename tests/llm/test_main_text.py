@@ -31,6 +31,11 @@ LAYOUTS = {
     f"<div class='ad-slot'>{sentence(6)}</div>{BODY}</div><div class=comment-list>{COMMENTS}</div>",
     "no hints": f"<div class=a>{links(30)}</div><div class=b><h1>Title</h1><div class=e>{BODY}"
     f"</div></div><div class=d>{REMARKS}</div><div class=f>(c) 2024. All rights reserved.</div>",
+    "no names": f"<div><div><p>{sentence(4, 20)}</div><div><h1>Title</h1>{BODY}</div><div>"
+    f"<p>{sentence(5, 15)}</p>{links(4)}</div><div>Imprint, terms.</div></div>",
+    "a box per block": "<div class='c3ad9 has-comments'><h1>Title</h1>"
+    + "".join(f"<div><p>{block}</div>" for block in BLOCKS[1:-2])
+    + "<div><p>{}<p>{}</div></div><div class=c4><p>Imprint, terms.</div>".format(*BLOCKS[-2:]),
     "wrapped": f"<form><div class='has-sidebar'><div><h1>Title</h1>{BODY}<div hidden>{sentence(7)}"
     f"</div><ol>{links(5)}</ol></div><div class=sidebar>{sentence(8, 20)}</div></div></form>",
     "table": f"<table><tr><td class=l>Menu{links(9)}<td class=m><h1>Title</h1>{BODY}"

@@ -24,7 +24,7 @@ def model():
 
 def all_segmentations(model, trie, text):
     """The probability of every way to spell an ASCII text with ordinary pieces."""
-    ids = {model.surfaces[i].as_py().decode(): i for i in trie.piece_at[trie.piece_at >= 0].tolist()}
+    ids = {model.surfaces[i].as_py().decode(): i for i in trie.piece_at.tolist() if i >= 0}
 
     def spellings(rest):
         heads = [n for n in range(1, len(rest) + 1) if rest[:n] in ids]
@@ -59,7 +59,8 @@ def test_draws_follow_sampling_without_replacement_and_weigh_without_bias(model)
             assert firsts_two[a, b] / n == pytest.approx(expected, abs=4 * math.sqrt(expected / n))
     estimates = Counter()
     for each in (sample for samples in drawn for sample in samples):
-        estimates[tuple(each["piece_ids"])] += math.exp(each["log_prob"] - each["log_inclusion"]) / n
+        weight = math.exp(each["log_prob"] - each["log_inclusion"])
+        estimates[tuple(each["piece_ids"])] += weight / n
     assert dict(estimates) == pytest.approx(chance, abs=0.01)
 
 

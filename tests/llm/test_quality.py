@@ -55,7 +55,7 @@ def measured(spark):
 
 def test_counts_match_brute_force(spark):
     rng = random.Random(4)
-    parts = ["a", "b", "A", "é😀", "<|", " ", " ", " ", "\n", "\n", "\r", "\x0c", "\x1f", " "]
+    parts = ["a", "b", "A", "é😀", "<|", " ", " ", " ", "\n", "\n", "\r", "\x0c", "\x1f", "\xa0"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(3000)]
     texts += [*ODD_TEXTS, "a a a a", prose(5, 200_000)]
     for text, found in zip(texts, apply(spark, text_statistics, texts)):

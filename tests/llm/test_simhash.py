@@ -66,7 +66,7 @@ def test_unrelated_fingerprints_hardly_ever_meet(spark):
 
 def test_crowded_keys_are_tiled_without_losing_a_link(spark):
     rng = random.Random(2)
-    prints = {signed(sum(1 << b for b in rng.sample(range(44, 64), rng.randint(0, 7))))}
+    prints = set()
     while len(prints) < 150:
         prints.add(signed(sum(1 << b for b in rng.sample(range(44, 64), rng.randint(0, 7)))))
     table = small_table(spark, [(bits,) for bits in prints], "fingerprint bigint")
@@ -88,7 +88,8 @@ def test_groups_match_brute_force(spark):
     texts = [*ODD_TEXTS, "a b", "A  B", "a b c d", prose(0, 30_000)]
     texts += [prose(seed, 400) + " more" * extra for seed in range(6) for extra in (0, 0, 1, 2, 3)]
     prints = list(map(plain_fingerprint, texts))
-    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if are_close(prints[a], prints[b])]
+    pairs = combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if are_close(prints[a], prints[b])]
     assert any(prints[a] != prints[b] for a, b in links)
     roots = plain_roots(range(len(texts)), links)
     expected = [(n, prints[n], roots[n]) for n in [0, *range(len(texts))]]
@@ -99,7 +100,8 @@ def test_groups_match_brute_force(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     a, b, c = map(prose, range(3))
-    rows = [(4, a), (2, a.upper()), (2, a.upper()), (None, a), (None, b), (4, c), (7, None), (8, "")]
+    rows = [(4, a), (2, a.upper()), (2, a.upper()), (None, a), (None, b), (4, c)]
+    rows += [(7, None), (8, "")]
     kept = simhash.drop_near_duplicates(documents(spark, rows))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert [row[:2] for row in rows_of(kept)] == [(None, b), (2, a.upper()), (4, c), (7, None)]

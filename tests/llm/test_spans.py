@@ -96,12 +96,11 @@ def test_incremental_entropy_equals_counting_each_window_afresh(spark):
 
 
 @pytest.mark.parametrize(
-    "alphabet",
-    ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_letters + "0123456789+/"],
+    "alphabet", ["ABCDEF", string.ascii_lowercase, string.ascii_letters + "+/"]
 )
 def test_random_keys_of_each_class_are_found(spark, alphabet):
     rng = random.Random(12)
-    texts = [f"use {''.join(rng.choices(alphabet, k=40))} here" for _ in range(200)]
+    texts = [f"use {''.join(rng.choices(string.digits + alphabet, k=40))} here" for _ in range(200)]
     found = apply(spark, find_secrets, texts)
     spans = Counter((span["kind"], span["start"], span["end"]) for each in found for span in each)
     assert spans["entropy", 4, 44] >= 194
@@ -126,10 +125,10 @@ def test_harmless_strings_are_left_alone(spark):
 
 def test_secrets_are_masked_and_the_result_feeds_other_operators(spark):
     key = "04dbebab91ab85687d33eeaaf9ac699e"
-    rows = [(1, f'😀 token = "{key}"﻿, {key}'), (2, None), (3, ""), (None, "plain")]
+    rows = [(1, f'😀 token = "{key}"\ufeff, {key}'), (2, None), (3, ""), (None, "plain")]
     scrubbed = redact_secrets(documents(spark, rows))
     assert scrubbed.columns == ["doc_id", "text", *CLASHING] and not has_python(scrubbed)
-    texts = ["plain", '😀 token = "[SECRET]"﻿, [SECRET]', None, ""]
+    texts = ["plain", '😀 token = "[SECRET]"\ufeff, [SECRET]', None, ""]
     assert [row[1] for row in rows_of(scrubbed)] == texts
     n_words = scrubbed.select(text_statistics("text")["n_words"].alias("n"))
     assert rows_of(n_words) == [(0,), (0,), (1,), (5,)]
