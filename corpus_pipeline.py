@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, scrub, encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder that holds
-the tables. All but the last return the columns they were given. Null and empty texts go in the first
-stage and repeated rows in the second, but every stage accepts them, as it does an empty table.
+the tables. All but the last return the columns they were given. Null and empty texts go in the
+first stage and repeated rows in the second, but every stage accepts them, and an empty table too.
 """
 
 from __future__ import annotations
