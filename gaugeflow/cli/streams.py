@@ -21,7 +21,7 @@ commands = Commands()
 LIVE_WINDOWS = {
     **options.WINDOWS,
     **optional("--lateness", "seconds a window stays open after its end", SlidingWindows.lateness),
-    **optional("--max-disorder", "seconds to wait for messages that are out of order", MAX_DISORDER),
+    **optional("--max-disorder", "seconds to wait for messages out of order", MAX_DISORDER),
 }
 TEXT_FILES = switch("--text-files", "the input is a folder or pattern of plain text files instead")
 

@@ -8,7 +8,6 @@ whole Arrow batch at a time; no Python runs per row.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np

@@ -75,7 +75,7 @@ OPENINGS = (
 def endless_candidates(
     task: str, leader: Callable[[], Candidate | None], seed: int = 0
 ) -> Iterator[Candidate]:
-    """Yield the openings, and then ever new variations: in turn of the ``leader`` and of an opening.
+    """Yield the openings, then ever new variations, in turn of the ``leader`` and of an opening.
 
     A variation that takes the lead is varied next, so models grow only for as long as that pays.
     """

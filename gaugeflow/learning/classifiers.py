@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.learning.bundle import MAX_FEATURES, Scaling, scaled_vector
-from gaugeflow.learning.scoring import UserModel, user_model_score
+from gaugeflow.learning.scoring import Predict, UserModel, user_model_score
 from gaugeflow.session import collect_bounded
 from gaugeflow.sources import storage
 
@@ -38,7 +38,11 @@ class ScaledClassifier:
 
     @classmethod
     def load(
-        cls, spark: SparkSession, scaler_folder: str, model_folder: str, load: Callable | None = None
+        cls,
+        spark: SparkSession,
+        scaler_folder: str,
+        model_folder: str,
+        load: Callable[[str], Predict] | None = None,
     ) -> ScaledClassifier:
         """Load a scaler table and the model's :data:`FEATURE_LIST`.
 

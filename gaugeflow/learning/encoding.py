@@ -1,7 +1,7 @@
 """Encoding the input columns of a table as finite numbers, each by its type.
 
-An encoding has two parts: one value is prepared or looked up per row, and ``elements`` gives the SQL
-for each number of the encoding in terms of that value.
+An encoding has two parts: one value is prepared or looked up per row, and ``elements`` gives the
+SQL for each number of the encoding in terms of that value.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ class TimeEncoding:
 class CategoryEncoding:
     """The value's frequency rank and effects on the targets, from the :class:`CategoryTable`.
 
-    They are followed by indicators for the commonest values, for a rare or unseen one, and for null.
+    Indicators follow: for the commonest values, for a rare or unseen one, and for null.
     """
 
     column: str

@@ -30,7 +30,7 @@ class VectorModel(Protocol):
 
 @dataclass(frozen=True)
 class UserModel:
-    """The model that ``load(location)`` returns. A task loads it when it first has rows to score."""
+    """The model that ``load(location)`` returns. A task loads it once it has rows to score."""
 
     location: str
     load: Callable[[str], Predict]

@@ -66,7 +66,7 @@ class Trial:
 
 @dataclass(frozen=True)
 class SearchResult:
-    """It stops on ``budget``, ``plateau`` or ``nothing_to_learn``; ``best`` is None without trials."""
+    """It stops on ``budget``, ``plateau`` or ``nothing_to_learn``; ``best`` needs a trial."""
 
     objective: Objective
     trials: list[Trial]

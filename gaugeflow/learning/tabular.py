@@ -106,7 +106,7 @@ class TabularModel:
         return answered.drop("_features")
 
     def predicted_class(self) -> Column:
-        """Return the label with the highest probability in ``prediction``; the first if they tie."""
+        """Return the label with the highest probability in ``prediction``; the first of a tie."""
         place = F.array_position("prediction", F.array_max("prediction"))
         return F.element_at(F.lit(self.classes), place.cast("int"))
 

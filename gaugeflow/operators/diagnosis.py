@@ -12,7 +12,12 @@ from gaugeflow.functions.names import clean_name, clean_names, quoted
 from gaugeflow.functions.times import format_utc
 from gaugeflow.learning.bundle import MAX_FEATURES
 from gaugeflow.operators.resampling import LinkedPoints, first_points
-from gaugeflow.operators.signals import decode_readings, decode_signals, drop_repeats, known_readings
+from gaugeflow.operators.signals import (
+    decode_readings,
+    decode_signals,
+    drop_repeats,
+    known_readings,
+)
 from gaugeflow.session import collect_bounded, small_table
 from gaugeflow.sources.catalog import Signal, SignalCatalog
 

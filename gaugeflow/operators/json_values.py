@@ -1,6 +1,6 @@
 """Every value of JSON documents of unknown shape, as rows.
 
-Spark's JSON functions round long integers and accept text after the first value, so documents are
+Spark's JSON functions alter long integers and accept text after the first value, so documents are
 parsed by Python's ``json`` inside the tasks.
 """
 

@@ -47,9 +47,10 @@ def start_file_diagnosis(files: DataFrame, diagnoser: Diagnoser, output: Output)
     A file's ``upload_id`` is a hash of its path. The checkpoint remembers the files that are done.
     """
     spark, folder = files.sparkSession, output.versions(files, _NAME)
+    escaped_name = F.expr("replace(substring_index(file_path, '/', -1), '+', '%2B')")
     uploads = files.select(
         F.xxhash64("file_path").alias("upload_id"),
-        F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS source_file"),
+        F.url_decode(escaped_name).alias("source_file"),
         F.col("modified_at").alias("uploaded_at"),
         "body",
     )

@@ -41,9 +41,11 @@ def start_window_series(
     With ``early``, a window is written as soon as it has a record and again whenever it grows, and
     ``is_late`` marks the records that came after its end.
     """
-    series = partial(joined_series, sensors=layout_sensors(layouts), windows=windows, mark_late=early)
     computation = WindowComputation(
-        "windows", partial(decode_messages, layouts=layouts), series, early
+        "windows",
+        partial(decode_messages, layouts=layouts),
+        partial(joined_series, sensors=layout_sensors(layouts), windows=windows, mark_late=early),
+        early,
     )
     return WindowJob(messages, computation, output, windows, max_disorder).start()
 

@@ -146,8 +146,8 @@ def test_register_train_and_predict(spark, run, tmp_path):
 def test_a_dataset_that_another_process_registered_is_trained_on_text_labels(spark, run, tmp_path):
     lines = [f"{n},{n % 6},{'yes' if n % 2 else 'no'}\n" for n in range(300)]
     (tmp_path / "a.csv").write_text("".join(["id,code,y\n", *lines]))
-    register = f"register-dataset --name Codes --location {tmp_path}/a.csv --registry {tmp_path}/names"
-    command = [sys.executable, "-m", "gaugeflow", *register.split()]
+    options = f"--name Codes --location {tmp_path}/a.csv --registry {tmp_path}/names"
+    command = [sys.executable, "-m", "gaugeflow", "register-dataset", *options.split()]
     subprocess.run(command, cwd=Path(__file__).parent.parent, check=True, timeout=600)
 
     model = "--dataset Codes --registry {out}/names --models {out}/models --name Parity"

@@ -174,7 +174,7 @@ def test_verdicts_archive_and_malformed_rows(spark, tmp_path, monkeypatch):
 
 def test_no_body_is_shuffled_on_its_way_to_the_archive(spark, tmp_path, capsys):
     (tmp_path / "1.csv").write_text(body((0, 1, 1)))
-    results = spark.range(2).selectExpr("id upload_id", "'ok' status", "id serial", "'Random' verdict")
+    results = spark.range(2).selectExpr("id upload_id", "'ok' status", "id serial", "'x' verdict")
     with default_settings(spark, AS_ON_A_CLUSTER):
         archive_entries(logs.read_log_files(spark, str(tmp_path)), results).explain()
     plan = capsys.readouterr().out
@@ -219,7 +219,8 @@ def test_log_files_are_diagnosed_once_each_as_they_land(spark, tmp_path):
     for files in ({"a b+c.csv": log, "blank.csv": " \n"}, {"7.csv": log}):
         for name, text in files.items():
             (inbox / name).write_bytes(text.encode())
-        result = start_file_diagnosis(stream_whole_files(spark, str(inbox)), VOLTS_ONLY, output).wait()
+        stream = stream_whole_files(spark, str(inbox))
+        result = start_file_diagnosis(stream, VOLTS_ONLY, output).wait()
     assert rows_of(result.drop("upload_id")) == [
         ("7.csv", "ok", None, 50.0, "Random"),
         ("a b+c.csv", "ok", None, 50.0, "Random"),

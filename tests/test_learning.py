@@ -295,7 +295,8 @@ def test_a_fit_that_outlasts_the_budget_is_cancelled(spark, inspections):
 
 @pytest.mark.parametrize("target, budget", [("id % 2", 0), ("1", 8), ("string(id % 3)", 8)])
 def test_nothing_is_saved_if_nothing_is_learned(spark, tmp_path, target, budget):
-    rows, problem = spark.range(60).selectExpr("id", "id x", f"{target} y"), Problem("id", "y", ["x"])
+    rows = spark.range(60).selectExpr("id", "id AS x", f"{target} AS y")
+    problem = Problem("id", "y", ["x"])
     with pytest.raises(NothingLearned):
         training.train_tabular(rows, problem, str(tmp_path), "m", budget=Budget(budget))
     assert not list(tmp_path.iterdir())

@@ -52,7 +52,12 @@ TABLES = {
     "can_frames": [(log, n, time(s), *texts) for n, (log, s, *texts) in enumerate(FRAMES)],
     # The fault probability is 1 / (1 + exp(1 - volts)).
     "fault_model": [("volts", 0, True, 0.0, 1.0, True, 1.0)],
-    "can_uploads": [upload(1, 9, 5, 8), upload(2, 9, 5, 2), upload(3, 1, 5, 8), upload(4, 1, None, 8)],
+    "can_uploads": [
+        upload(1, 9, 5, 8),
+        upload(2, 9, 5, 2),
+        upload(3, 1, 5, 8),
+        upload(4, 1, None, 8),
+    ],
     "sensor_messages": [
         sensor_message(1, 0, 7, 5, 1.0, None),
         sensor_message(1, 0, 7, 5, 1.0, None),
@@ -77,12 +82,12 @@ TABLES = {
         envelope(5, 0, work_log(20, 70, 71, 0)),
     ],
     "events": [
-        (1, '{"a": [1], "a": {"b.c": [12345678901234567890123, 1.5e1, null]}, "": "\\u00e9"}'),
+        (1, '{"a": [1], "a": {"b.c": [100000000000000000001, 1.5e1, null]}, "": "\\u00e9"}'),
         (2, "true"),
         (2, "true"),
         *[(3, broken) for broken in ("[NaN]", "{} x", "{'a': 1}", "", None)],
     ],
-    "text_lines": [(n, "a", None, "it's a-a " * 500) for n in (1, 2)] + [(3, "b", None, "A B B B B")],
+    "text_lines": [(1, "a", None, "it's a-a " * 1000), (2, "b", None, "A B B B B")],
 }
 EXPECTED = {
     "frame_outcomes": [
@@ -129,7 +134,7 @@ EXPECTED = {
         ("events", 1, ["a", "b.c"], "array", None, None),
         ("events", 1, ["a", "b.c", "2"], "null", None, None),
         ("events", 1, ["a", "b.c", "1"], "number", None, 15.0),
-        ("events", 1, ["a", "b.c", "0"], "number", "12345678901234567890123", 1.2345678901234568e22),
+        ("events", 1, ["a", "b.c", "0"], "number", "100000000000000000001", 1e20),
         ("events", 1, [], "object", None, None),
         ("events", 1, ["a"], "object", None, None),
         ("events", 1, [""], "string", "é", None),
