@@ -20,6 +20,8 @@ from gaugeflow.llm.path_search import sample_paths
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 N_SAMPLES = 2
+# A search takes over a hundred bytes per byte of text.
+_SLICE_BYTES = 1 << 19
 _SAMPLES_TYPE = "array<struct<piece_ids: array<int>, log_prob: double, log_inclusion: double>>"
 
 
@@ -84,7 +86,7 @@ class PieceModel:
         lattices = WordLattices(self.trie)
 
         def draw(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-            parts = slices(structs(text=texts, seed=seeds), pc.binary_length(texts))
+            parts = slices(structs(text=texts, seed=seeds), pc.binary_length(texts), _SLICE_BYTES)
             return pa.concat_arrays(
                 sample_paths(part.field(0), part.field(1).to_numpy(), lattices, n_samples)
                 for part in parts
