@@ -115,7 +115,7 @@ def fault_probability_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnose_full_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial, fault percentage and verdict of each log, from all its rows."""
     diagnoser = served_diagnoser(spark, data_dir)
-    return diagnose_logs(_rows(spark, data_dir), diagnoser, work_folder(spark, "malformed-rows"))
+    return diagnose_logs(_rows(spark, data_dir), diagnoser, work_folder(spark, "parsed-rows"))
 
 
 def fit_signal_scaler(spark: SparkSession, data_dir: str) -> DataFrame:

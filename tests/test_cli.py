@@ -70,9 +70,11 @@ def test_commands_over_game_lines(run, check):
     check("score_totals/rows_changes", "stream_score_totals", "field_name <> 'parse_errors'")
 
 
-def test_the_scores_of_closed_windows_are_written(run, check):
+def test_the_scores_of_closed_windows_are_written(run, check, small_data_dir):
     run(f"stream-window-scores --input {{data}}/wide_messages.parq* --output {{out}} {KERNEL}")
-    check("window_scores/rows", "stream_window_scores", "window_start < '2024-03-09 00:00:00Z'")
+    last_closed = "SELECT max(publish_time) - INTERVAL 31 SECONDS FROM wide_messages"
+    (start,) = run_sql(last_closed, small_data_dir)[0].to_pylist()
+    check("window_scores/rows", "stream_window_scores", f"window_start <= '{start}Z'")
 
 
 def test_an_exported_table_reads_back(spark, run, small_data_dir, tmp_path):
