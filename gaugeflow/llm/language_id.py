@@ -7,6 +7,7 @@ fixed number of slots, which makes the kernels of a batch one matrix product.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -81,8 +82,9 @@ def fit_language_identifier(
     table = folding_table("LM")
     usable = examples.where(F.col("lang").isNotNull() & _has_letter("text"))
     usable = usable.select("lang", "text", lottery("text").alias("lot"))
-    counts = usable.groupBy("lang").agg(F.count_distinct("lot"))
-    counts = dict(sorted(collect_bounded(counts, MAX_LANGUAGES, "the list of languages")))
+    lots = checkpointed(usable.select("lang", "lot").distinct())
+    counts = collect_bounded(lots.groupBy("lang").count(), MAX_LANGUAGES, "the list of languages")
+    counts = dict(sorted(counts))
     if not counts:
         return LanguageIdentifier([], np.zeros((_SLOTS, 0), np.float32), table)
 
@@ -94,19 +96,21 @@ def fit_language_identifier(
         return lists((np.flatnonzero(present) % _SLOTS).astype(np.int32), present.sum(1))
 
     shares = [winning_share(texts_per_language, n) for n in counts.values()]
-    drawn = checkpointed(
-        usable.where(F.col("lot") < by_language(shares))
-        .dropDuplicates(["lang", "lot"])
+    winners = (
+        lots.where(F.col("lot") < by_language(shares))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
         .where(F.col("place") <= texts_per_language)
-        .repartition(examples.sparkSession.sparkContext.defaultParallelism, "lot")
+    )
+    drawn = checkpointed(
+        usable.join(F.broadcast(winners), ["lang", "lot"])
+        .dropDuplicates(["lang", "place"])
         .select(
             by_language(list(range(len(counts)))).alias("label"),
             over_texts("text", slots_of, "array<int>", _TEXTS_PER_PRODUCT).alias("slots"),
             "place",
         )
     )
-    landmarks = drawn.where(F.col("place") <= -(-n_landmarks // len(counts))).toArrow()
+    landmarks = drawn.where(F.col("place") <= math.ceil(n_landmarks / len(counts))).toArrow()
     landmarks = landmarks.sort_by([("label", "ascending"), ("place", "ascending")])
     weights = _fit_weights(drawn, landmarks["slots"].combine_chunks(), len(counts), ridge)
     return LanguageIdentifier(list(counts), weights, table)
