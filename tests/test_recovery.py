@@ -7,7 +7,7 @@ import pytest
 from gaugeflow.plans import bus_logs, learning, orders
 from gaugeflow.plans.sql import statement
 from gaugeflow.session import default_settings, shared_folder, work_folder
-from tests.building import AS_ON_A_CLUSTER
+from tests.building import AS_ON_A_CLUSTER, lose_executor_data
 from tests.comparing import assert_matches_sql
 
 
@@ -24,16 +24,6 @@ def test_a_cluster_works_only_in_the_folder_that_it_names():
         shared_folder(cluster_session({}))
 
 
-def lose_executor_data(spark) -> None:
-    """Make Spark forget all shuffle output and cached blocks, as if every executor were lost."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    host = environment.blockManager().blockManagerId().host()
-    environment.mapOutputTracker().removeOutputsOnHost(host)
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
-
-
 @pytest.mark.parametrize(
     "query",
     [
