@@ -31,8 +31,10 @@ FRAME_NAMES = set(
 )
 _PUNCTUATION = re.compile("[.,;:!?。、，；：！？،؛؟।]")
 _MAX_LINK_SHARE = 0.7
-# What a score keeps on passing into a nested container, out of one, and outside a marked article.
-_INWARD, _OUTWARD, _OUTSIDE_ARTICLE = 0.75, 0.45, 0.05
+# What a score keeps on passing into a nested container, and out of one.
+_INWARD, _OUTWARD = 0.75, 0.45
+# What a score counts for in a marked article, beside a headline or in <main>, and elsewhere.
+_IN_ARTICLE, _NEAR_HEADLINE, _UNMARKED = 1.0, 0.15, 0.05
 
 
 def main_text(page: Column | str, threshold: float = THRESHOLD) -> Column:
@@ -61,12 +63,11 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     fused = {path: weights[path] * _fused_ratios(path, blocks) for path, blocks in by_path.items()}
     least = threshold * max(fused.values(), default=0)
     smoothed = _smoothed(page, fused)
-    # A headline often stands a container or two above the body that it belongs to.
-    chosen = {
-        path
-        for path, score in fused.items()
-        if score > 0 and smoothed[path] >= least * (_OUTWARD**2 if path.tag == "h1" else 1)
-    }
+    chosen = {path for path, score in fused.items() if score and smoothed[path] >= least}
+    if not any(path.tag == "h1" for path in chosen):
+        # The headline may stand a container or two above the body that it belongs to.
+        headlines = [path for path, score in fused.items() if score and path.tag == "h1"]
+        chosen.update([path for path in headlines if smoothed[path] >= least * _OUTWARD**2][-1:])
     places = [n for n, block in enumerate(page.blocks) if block.path in chosen]
     # Smoothing along the page: a short block amid the content stays if it is shaped like content.
     shapes = {path.shape for path in chosen}
@@ -116,32 +117,38 @@ def _is_frame(path: TagPath) -> bool:
 
 
 def _markup_weights(page: Page, by_path: dict[TagPath, list[Block]]) -> dict[TagPath, float]:
-    """What the page's own markup says of each path: 0 in its frame, and 1 in a marked article."""
+    """What the page's own markup says of each path, from 0 in its frame to 1 in its article."""
     n_chars = defaultdict(int, {p: sum(len(b.text) for b in bs) for p, bs in by_path.items()})
-    leads_to_article = {path for path in page.paths if path.tag in ("h1", "main")}
+    has_headline = {path for path in page.paths if path.tag in ("h1", "main")}
     for path in reversed(page.paths[1:]):
         n_chars[path.parent] += n_chars[path]
-        if path in leads_to_article:
-            leads_to_article.add(path.parent)
+        if path in has_headline:
+            has_headline.add(path.parent)
+    # Beside an <article> with the headline, the others are teasers and comments.
+    articles = {path for path in page.paths if path.tag == "article"}
+    main_articles = articles & has_headline or articles
 
     root = page.paths[0]
-    weights, resumed = {root: _OUTSIDE_ARTICLE}, {}
+    weights, for_headline = {root: _UNMARKED}, {}
     for path in page.paths[1:]:
         weight = weights[path.parent]
-        # A form or a "has-sidebar" around the whole page is no frame.
+        # A form or a "sidebar-layout" around the whole page is no frame.
         is_wrapper = (
             path.tag not in FRAME_TAGS - {"form"}
-            and path in leads_to_article
+            and path in has_headline
             and 2 * n_chars[path] > n_chars[root]
         )
         if path.tag == "h1":
-            weight = resumed.get(path.parent, weight)
+            weight = for_headline.get(path.parent, weight)
         elif _is_frame(path) and not is_wrapper:
             # An article's own header is dropped but for its headline.
-            if weight == 1 and (path.tag == "header" or "header" in path.names):
-                resumed[path] = weight
+            is_own = weight == _IN_ARTICLE or path.parent.tag == "main"
+            if is_own and "header" in {path.tag, *path.names}:
+                for_headline[path] = weight
             weight = 0
-        elif weight and (path.tag in ("article", "main") or path.names == {"main"}):
-            weight = 1 if path.n_elements == 1 or path in leads_to_article else weight
+        elif weight and path in articles:
+            weight = _IN_ARTICLE * (path in main_articles)
+        elif weight and path in has_headline:
+            weight = max(weight, _NEAR_HEADLINE)
         weights[path] = weight
     return weights

@@ -36,6 +36,9 @@ LAYOUTS = {
     "a box per block": "<div class='c3ad9 has-comments'><h1>Title</h1>"
     + "".join(f"<div><p>{block}</div>" for block in BLOCKS[1:-2])
     + "<div><p>{}<p>{}</div></div><div class=c4><p>Imprint, terms.</div>".format(*BLOCKS[-2:]),
+    "teasers": f"<div><h1>Site</h1></div><main><article><h1>Title</h1>{BODY}<article><p>"
+    f"{sentence(3, 90)}</article></article><article><p>{sentence(4, 200)}</article></main>",
+    "long column": f"<div class=k1><h1>Title</h1>{BODY}</div><div class=k2><p>{sentence(3, 130)}",
     "wrapped": f"<form><div class='has-sidebar'><div><h1>Title</h1>{BODY}<div hidden>{sentence(7)}"
     f"</div><ol>{links(5)}</ol></div><div class=sidebar>{sentence(8, 20)}</div></div></form>",
     "table": f"<table><tr><td class=l>Menu{links(9)}<td class=m><h1>Title</h1>{BODY}"
