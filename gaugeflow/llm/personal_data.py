@@ -102,6 +102,8 @@ def _iban_pattern() -> str:
         rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
         for length, countries in IBAN_COUNTRIES.items()
     ]
+    # Without spaces, the end of a number is plain even if its country is not listed.
+    forms.append("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
     return rf"(?=[A-Z]{{2}}[0-9])(?<![A-Za-z0-9])(?:{'|'.join(forms)})(?![A-Za-z0-9])"
 
 

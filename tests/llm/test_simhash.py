@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeflow.llm import golay, simhash
 from gaugeflow.llm.components import component_roots
 from gaugeflow.session import default_settings, small_table
-from tests.building import AS_ON_A_CLUSTER, apply, rows_of
+from tests.building import AS_ON_A_CLUSTER, apply, lose_executor_data, rows_of
 from tests.llm.building import CLASHING, ODD_TEXTS, documents, prose
 
 
@@ -94,8 +94,16 @@ def test_groups_match_brute_force(spark):
     roots = plain_roots(range(len(texts)), links)
     expected = [(n, prints[n], roots[n]) for n in [0, *range(len(texts))]]
     rows = [(None, "one"), (0, None), *enumerate(texts)]
-    found = rows_of(simhash.near_duplicate_groups(documents(spark, rows)))
-    assert found == [(None, prints[3], 3), *expected]
+    groups = simhash.near_duplicate_groups(documents(spark, rows))
+    for _ in range(2):
+        lose_executor_data(spark)
+        assert rows_of(groups) == [(None, prints[3], 3), *expected]
+
+
+def test_a_group_with_a_third_of_all_rows_stays_whole(spark):
+    rows = spark.range(33_000).selectExpr("id doc_id", "string(if(id % 3 = 0, 0, id % 300)) text")
+    sizes = rows_of(simhash.near_duplicate_groups(rows).groupBy("component_id").count())
+    assert sizes == [(0, 11_000), *[(n, 110) for n in range(300) if n % 3]]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

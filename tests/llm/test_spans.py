@@ -139,6 +139,7 @@ def test_checksums_and_context_decide(spark):
         "pay DE89 3704 0044 0532 0130 00 NOW": [("iban", 0.8)],
         "IBAN: GB82WEST12345698765432.": [("iban", 1.0)],
         "IBAN: GB82WEST12345698765431.": [],
+        "AO06004400006729503010102": [("iban", 0.8)],
         "my Visa 4111-1111-1111-1111": [("card", 1.0)],
         "my Visa 4111-1111-1111-1112": [],
         "version 1.2.3.4": [("ip", 0.5)],
