@@ -34,7 +34,9 @@ _MAX_LINK_SHARE = 0.7
 # What a score keeps on passing into a nested container, and out of one.
 _INWARD, _OUTWARD = 0.75, 0.45
 # What a score counts for in a marked article, beside a headline or in <main>, and elsewhere.
-_IN_ARTICLE, _NEAR_HEADLINE, _UNMARKED = 1.0, 0.15, 0.05
+_IN_ARTICLE, _NEAR_HEADLINE, _UNMARKED = 1.0, 0.25, 0.05
+# With no more text than this around it, a headline may be just the name of the site.
+_MOTTO_CHARS = 200
 
 
 def main_text(page: Column | str, threshold: float = THRESHOLD) -> Column:
@@ -148,7 +150,7 @@ def _markup_weights(page: Page, by_path: dict[TagPath, list[Block]]) -> dict[Tag
             weight = 0
         elif weight and path in articles:
             weight = _IN_ARTICLE * (path in main_articles)
-        elif weight and path in has_headline:
+        elif weight and path in has_headline and n_chars[path] > _MOTTO_CHARS:
             weight = max(weight, _NEAR_HEADLINE)
         weights[path] = weight
     return weights
