@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from typing import Iterator, Tuple
 
 import numpy as np
 import pandas as pd
@@ -83,17 +84,21 @@ class PieceModel:
         """
         if n_samples < 1:
             raise ValueError("n_samples must be at least 1")
-        lattices = WordLattices(self.trie)
-
-        def draw(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-            parts = slices(structs(text=texts, seed=seeds), pc.binary_length(texts), _SLICE_BYTES)
-            return pa.concat_arrays(
-                sample_paths(part.field(0), part.field(1).to_numpy(), lattices, n_samples)
-                for part in parts
-            )
-
+        trie = self.trie
+
+        def draw(batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            lattices = WordLattices(trie)
+            for texts, seeds in batches:
+                rows, sizes = structs(text=texts, seed=seeds), pc.binary_length(texts)
+                yield pa.concat_arrays(
+                    sample_paths(part.field(0), part.field(1).to_numpy(), lattices, n_samples)
+                    for part in slices(rows, sizes, _SLICE_BYTES)
+                )
+            pa.default_memory_pool().release_unused()
+
+        sampler = F.arrow_udf(draw, _SAMPLES_TYPE)
         prefixed = text_or_empty(F.concat(F.lit(self.prefix), F.nullif(text, F.lit(""))))
-        return F.arrow_udf(draw, _SAMPLES_TYPE)(prefixed, F.xxhash64(key, F.lit(seed)))
+        return sampler(prefixed, F.xxhash64(key, F.lit(seed)))
 
     def decode(self, piece_ids: Column | str) -> Column:
         """The text of an array of ids; null for null.

@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,11 +92,17 @@ class QualityRules:
 
     def keeps(self, statistics: Column) -> Column:
         """Whether a text with these :func:`text_statistics` passes the limits and the forest."""
-        is_usual = anomaly(self.forest, statistics) <= self.max_anomaly
-        return ~breaks_limits(statistics) & is_usual
 
+        # Given the whole struct, this runs in the Python worker that made it, and needs no other.
+        def decide(measured: pa.Array) -> pa.Array:
+            table = pa.Table.from_struct_array(measured).to_pandas()
+            scores = self.forest.anomaly(table[list(RULE_STATISTICS)].to_numpy())
+            return pa.array(~breaks_limits(table) & (scores <= self.max_anomaly))
 
-def breaks_limits(statistics: Column) -> Column:
+        return F.arrow_udf(decide, "boolean")(statistics)
+
+
+def breaks_limits(statistics: Column | pd.DataFrame) -> Column | pd.Series:
     """Whether a text is too short, as null and empty ones are, or mostly repeats itself."""
     n_words, n_repeated = statistics["n_words"], statistics["n_repeat_words"]
     return (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)

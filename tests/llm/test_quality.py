@@ -72,11 +72,13 @@ def test_the_forest_isolates_outliers_sooner():
     assert alike.anomaly(rows) == pytest.approx(0.5)
 
 
-def test_the_rules_keep_unlabelled_prose_and_drop_junk(spark):
+def test_the_rules_keep_unlabelled_prose_and_drop_junk(spark, capsys):
     rows = [*enumerate([*TEXTS, *ODD_TEXTS]), (None, TEXTS[1]), (1, TEXTS[1])]
     labels = labels_of(spark, [*enumerate(LABELS[:300]), (1, 1), (None, 0), (400, None)])
     kept = drop_low_quality(documents(spark, rows), labels)
     assert kept.columns == ["doc_id", "text", *CLASHING]
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     good = [n for n, label in enumerate(LABELS) if label]
     assert [row[0] for row in rows_of(kept)] == [None, 1, *good]
 
