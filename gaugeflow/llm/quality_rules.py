@@ -33,54 +33,84 @@ RULE_STATISTICS = (
     "word_variety",
 )
 _SCORE_STEPS = 1000
+# A statistic that hardly varies among the examples must not make one stray mark an anomaly.
+_MIN_UNIT = 0.01
+# So many rows descend all trees together; more would outgrow the processor's cache.
+_ROWS_PER_DESCENT = 32
 
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Full binary trees, a row each, in which node ``i`` has the children ``2i`` and ``2i + 1``."""
+    """Full binary trees, a row each, in which node ``i`` has the children ``2i`` and ``2i + 1``.
 
+    Features are counted in ``unit``. A split falls evenly on the sides of the box from ``low`` to
+    ``high`` that holds its node's rows, so wide sides are split more often (Guha et al., 2016).
+    """
+
+    unit: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
-    path_length: np.ndarray
+    n_splits: np.ndarray
     usual_length: float
 
     @classmethod
     def grow(cls, rows: np.ndarray, n_trees: int, rows_per_tree: int, seed: int) -> IsolationForest:
         """Split each tree's own draw of ``rows`` at random until they stand alone."""
         random = np.random.default_rng(seed)
+        rows = rows if len(rows) else np.zeros((1, rows.shape[1]))
+        unit = np.maximum(rows.std(0), _MIN_UNIT)
         size = min(rows_per_tree, len(rows))
-        height = math.ceil(math.log2(max(size, 2)))
-        feature = np.zeros((n_trees, 1 << height), np.int64)
-        # A node that is not split sends everything left.
-        cut = np.full(feature.shape, np.inf)
-        path_length = np.zeros(feature.shape)
+        n_leaves = 1 << math.ceil(math.log2(max(size, 2)))
+        shape = (n_trees, 2 * n_leaves)
+        low, high = np.zeros((2, *shape, len(unit)), np.float32)
+        # A node that is not split sends everything left, to nodes that count for nothing.
+        feature, cut, n_splits = np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape)
         for tree in range(n_trees):
-            pending = [(1, 0, rows[random.choice(len(rows), size, replace=False)])]
+            pending = [(1, rows[random.choice(len(rows), size, replace=False)] / unit)]
             while pending:
-                node, depth, here = pending.pop()
-                varying = np.flatnonzero((here != here[:1]).any(0))
-                if depth == height or not len(varying):
-                    leaf = (node << height - depth) - (1 << height)
-                    path_length[tree, leaf] = depth + _usual_path_length(len(here))
+                node, here = pending.pop()
+                at, sides = (tree, node), np.ptp(here, 0)
+                low[at], high[at] = here.min(0), here.max(0)
+                if node >= n_leaves or not sides.any():
+                    n_splits[at] = _usual_path_length(len(here))
                     continue
-                feature[tree, node] = varying[random.integers(len(varying))]
-                values = here[:, feature[tree, node]]
-                cut[tree, node] = random.uniform(values.min(), values.max())
-                above = values > cut[tree, node]
-                pending.append((2 * node, depth + 1, here[~above]))
-                pending.append((2 * node + 1, depth + 1, here[above]))
-        return cls(feature, cut, path_length, _usual_path_length(max(size, 2)))
+                feature[at], n_splits[at] = random.choice(len(sides), p=sides / sides.sum()), 1
+                values = here[:, feature[at]]
+                cut[at] = random.uniform(values.min(), np.nextafter(values.max(), -np.inf))
+                above = values > cut[at]
+                pending += [(2 * node, here[~above]), (2 * node + 1, here[above])]
+        return cls(unit, low, high, feature, cut, n_splits, _usual_path_length(max(size, 2)))
 
     def anomaly(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1: about 0.5 for a path of the usual length, and more for shorter ones."""
-        n_trees, n_leaves = self.path_length.shape
-        row_no, total = np.arange(len(rows)), np.zeros(len(rows))
-        for feature, cut, path_length in zip(self.feature, self.cut, self.path_length, strict=True):
-            node = np.ones(len(rows), np.int64)
-            for _ in range(n_leaves.bit_length() - 1):
-                node = 2 * node + (rows[row_no, feature[node]] > cut[node])
-            total += path_length[node - n_leaves]
-        return 2 ** (-total / n_trees / self.usual_length)
+        scaled = (rows / self.unit).astype(np.float32)
+        parts = np.array_split(scaled, 1 + len(rows) // _ROWS_PER_DESCENT)
+        return 2 ** (-np.concatenate([*map(self._path_lengths, parts)]) / self.usual_length)
+
+    def _path_lengths(self, rows: np.ndarray) -> np.ndarray:
+        """The mean number of splits on each row's path.
+
+        A row outside a node's box would have widened it, and a split in the added part would have
+        isolated the row there. Its path goes on only by the chance that the split misses that part.
+        Without this, a row far beyond all others would score like the outermost of them.
+        """
+        n_trees, n_nodes, width = self.low.shape
+        low, high = self.low.reshape(-1, width), self.high.reshape(-1, width)
+        copies, ones = np.repeat(rows, n_trees, 0), np.ones(width, np.float32)
+        copy_start = width * np.arange(len(copies))
+        tree_start = np.tile(n_nodes * np.arange(n_trees), len(rows))
+        node, length, going = 1, 0.0, 1.0
+        for _ in range(n_nodes.bit_length() - 1):
+            at = tree_start + node
+            length += going * self.n_splits.take(at)
+            lows, highs = low.take(at, 0), high.take(at, 0)
+            box = (highs - lows) @ ones
+            widened = (np.maximum(highs, copies, highs) - np.minimum(lows, copies, lows)) @ ones
+            going *= box / np.maximum(widened, np.finfo(np.float32).tiny)
+            node = 2 * node + (copies.take(copy_start + self.feature.take(at)) > self.cut.take(at))
+        return length.reshape(-1, n_trees).mean(1)
 
 
 @dataclass(frozen=True)
@@ -97,10 +127,16 @@ class QualityRules:
         def decide(measured: pa.Array) -> pa.Array:
             table = pa.Table.from_struct_array(measured).to_pandas()
             scores = self.forest.anomaly(table[list(RULE_STATISTICS)].to_numpy())
-            return pa.array(~breaks_limits(table) & (scores <= self.max_anomaly))
+            return pa.array(self.accepts(table, scores))
 
         return F.arrow_udf(decide, "boolean")(statistics)
 
+    def accepts(
+        self, statistics: Column | pd.DataFrame, score: Column | np.ndarray
+    ) -> Column | pd.Series:
+        """As :meth:`keeps`, for texts whose :func:`anomaly` is at hand already."""
+        return ~breaks_limits(statistics) & (score <= self.max_anomaly)
+
 
 def breaks_limits(statistics: Column | pd.DataFrame) -> Column | pd.Series:
     """Whether a text is too short, as null and empty ones are, or mostly repeats itself."""
@@ -122,18 +158,19 @@ def fit_quality_rules(
 ) -> QualityRules:
     """Fit the rules to rows of ``doc_id, statistics, label``, where 1 is good and 0 is bad.
 
-    The forest grows from at most ``n_trees * rows_per_tree`` of the rows, drawn by hash, and does
-    not see their labels. The threshold is then calibrated on all rows within the fixed limits: it
-    is the one that misplaces the fewest, and the middle one of several that tie. Without examples
-    the forest rejects nothing.
+    The forest grows from at most ``n_trees * rows_per_tree`` good rows, drawn by hash; junk that is
+    common would hide itself in the trees. The threshold is then calibrated on all rows within the
+    fixed limits: it is one of those that misplace the fewest. With fewer than two good examples the
+    forest rejects nothing.
     """
     statistics = F.col("statistics")
-    examples = checkpointed(examples.where(statistics["n_words"] >= MIN_WORDS))
+    examples = checkpointed(examples.where(~breaks_limits(statistics)))
+    good = examples.where("label = 1")
     wanted = n_trees * rows_per_tree
     drawn = (
-        examples.select(lottery("doc_id", statistics), as_vector(statistics, RULE_STATISTICS))
+        good.select(lottery("doc_id", statistics), as_vector(statistics, RULE_STATISTICS))
         .toDF("lot", "vector")
-        .where(F.col("lot") < winning_share(wanted, examples.count()))
+        .where(F.col("lot") < winning_share(wanted, good.count()))
         .distinct()
         .orderBy("lot")
         .limit(wanted)
@@ -141,7 +178,7 @@ def fit_quality_rules(
     )
     rows = matrix(drawn["vector"].combine_chunks(), len(RULE_STATISTICS))
     forest = IsolationForest.grow(rows, n_trees, rows_per_tree, seed)
-    return QualityRules(forest, _best_threshold(forest, examples.where(~breaks_limits(statistics))))
+    return QualityRules(forest, _best_threshold(forest, examples) if len(rows) > 1 else 1.0)
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
@@ -160,12 +197,11 @@ def _best_threshold(forest: IsolationForest, examples: DataFrame) -> float:
     counts = np.zeros((2, _SCORE_STEPS + 1), np.int64)
     for label, at, n in examples.select("label", step).groupBy("label", "step").count().collect():
         counts[int(label), at] = n
-    if not counts.any():
-        return 1.0
     bad_kept, good_kept = counts.cumsum(1)
     mistakes = bad_kept + good_kept[-1] - good_kept
     best = np.flatnonzero(mistakes == mistakes.min())
-    return float(best[len(best) // 2] / _SCORE_STEPS)
+    # Scores level off far from the examples, so the middle of a gap lies above the middle score.
+    return float(best[3 * len(best) // 4] / _SCORE_STEPS)
 
 
 def _usual_path_length(n_rows: int) -> float:

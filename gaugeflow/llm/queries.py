@@ -110,12 +110,12 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measured, statistics = _measured_documents(spark, data_dir), F.col("statistics")
     labels = read_corpus_table(spark, data_dir, "labels")
     rules = fit_quality_rules(with_labels(measured, labels, "quality"))
-    return measured.select(
+    return measured.withColumn("anomaly", anomaly(rules.forest, statistics)).select(
         "doc_id",
         *[statistics[name].alias(name) for name in COUNTS],
         breaks_limits(statistics).alias("base_failed"),
-        rules.keeps(statistics).alias("kept"),
-        anomaly(rules.forest, statistics).alias("anomaly"),
+        rules.accepts(statistics, F.col("anomaly")).alias("kept"),
+        "anomaly",
     )
 
 

@@ -89,6 +89,30 @@ def test_without_labels_only_the_fixed_limits_apply(spark):
     assert [row[0] for row in rows_of(kept)] == [0, 2]
 
 
+def test_junk_that_no_label_shows_goes_but_a_stray_mark_does_no_harm(spark):
+    text = prose(1000, 150)
+    # Both the junk and the harmless additions are made up for the test.
+    junk = [text.upper(), " ".join(str(n * 7919 % 100_000) for n in range(150))]
+    harmless = [f"{text} Really!", f"{text} It costs $5 at NASA.", f"{text}\n{text[:80]}"]
+    rows = documents(spark, [*enumerate([*TEXTS, *junk, *harmless])])
+    kept = drop_low_quality(rows, labels_of(spark, [*enumerate(LABELS)]))
+    assert [row[1] for row in rows_of(kept.where(f"doc_id >= {len(TEXTS)}"))] == harmless
+
+
+def test_anomaly_keeps_rising_beyond_the_examples_whatever_the_batch():
+    rows = np.random.default_rng(8).normal(size=(500, 6))
+    forest = IsolationForest.grow(rows, n_trees=50, rows_per_tree=128, seed=0)
+    assert (np.diff(forest.anomaly(np.outer([0, 5, 10, 100], np.eye(6)[0]))) > 0.02).all()
+    one_by_one = np.concatenate([forest.anomaly(row[None]) for row in rows[:100]])
+    assert forest.anomaly(rows[:100]) == pytest.approx(one_by_one)
+    assert forest.anomaly(rows[:0]).size == 0
+
+
+def test_bad_examples_alone_reject_nothing(spark):
+    rows = documents(spark, [*enumerate(TEXTS[:8])])
+    assert drop_low_quality(rows, labels_of(spark, [(0, 0), (7, 0)])).count() == 8
+
+
 def test_isotonic_regression_matches_its_min_max_form():
     rng = np.random.default_rng(7)
     values, weights = rng.random(15), rng.integers(1, 9, 15)
