@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field, replace
 
 # Elements that structure running text, and those that lay out a page.
@@ -18,8 +18,23 @@ LAYOUT_TAGS = set(
 # Elements whose content is never text of the page.
 _CODE_TAGS = {"script", "style"}
 _HIDDEN_TAGS = _CODE_TAGS | set(
-    "audio button canvas iframe noscript object select svg template textarea title video".split()
+    "audio button canvas iframe label noscript object select svg template textarea title "
+    "video".split()
 )
+_PHRASE_TAGS = set("a b em font i ins small span strong sup".split())
+# Words in class names, ids and roles by which a page marks what surrounds its article.
+_ADVERT_NAMES = set(
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts sponsor sponsored".split()
+)
+COMMENT_NAMES = set("comment comments discussion disqus replies reply respond responses".split())
+FRAME_NAMES = set(
+    "alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer feedback foot footer gdpr header hidden legal login masthead menu "
+    "modal nav navbar navigation newsletter notice notification pager pagination popup promo rail "
+    "recommended related share sharing side sidebar signup social subscribe toolbar topbar "
+    "widget".split()
+).union(_ADVERT_NAMES, COMMENT_NAMES)
+HEADING_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Without a name, such an element says nothing of its part, so each that holds blocks is told apart.
 _PLAIN_CONTAINERS = {"article", "div", "td"}
 # The open elements that a start tag ends, besides a paragraph.
@@ -37,10 +52,13 @@ _MARKUP = re.compile(
     re.I | re.S | re.A,
 )
 _END_OF_HIDDEN = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.I) for tag in _HIDDEN_TAGS}
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-# The words of a name, unless the name only describes a state, as "has-comments" does.
-_NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)-\S+|[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
+# The words of a name, unless it only describes a state or a style, as "has-comments" does.
+_NAME_WORD = re.compile(
+    r"\b(?:has|no|with|tag|category|overflow)-\S+|\b(?:sm|md|lg|xl|print):\S+"
+    r"|[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])"
+)
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _OVERLONG_NUMBER = re.compile(r"&#0*+([0-9]{0,8}+)[0-9]*+(?<=[0-9]{9})")
 
 
@@ -98,6 +116,47 @@ def parse_page(source: str) -> Page:
     return builder.page
 
 
+def _words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(name)))
+
+
+def _names(tag: str, attributes: str) -> frozenset[str]:
+    """The words that tell an element's part in the page, and ``hidden`` if it is not shown."""
+    if not attributes:
+        return frozenset()
+    values = defaultdict(str)
+    values.update((name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(attributes))
+    names = _words(f"{values['class']} {values['role']} {values['itemprop']}")
+    # Labels and the ids of sections may repeat a heading: "side-effects" is no sidebar.
+    captions = [values["aria-label"]]
+    if tag == "section":
+        captions.append(values["id"])
+    elif tag not in HEADING_TAGS:
+        names |= _words(values["id"])
+    names = names.union(*[words for words in map(_words, captions) if words - {tag} <= FRAME_NAMES])
+    is_hidden = "hidden" in values or values["aria-hidden"] == "true"
+    return names | {"hidden"} if is_hidden or _INVISIBLE_STYLE.search(values["style"]) else names
+
+
+def _is_intrusion(tag: str, attributes: str) -> bool:
+    """Whether an element that is no block is hidden, an advert, or a custom part of the frame."""
+    if "-" in tag:
+        return not FRAME_NAMES.isdisjoint(_words(tag) | _names(tag, attributes))
+    if tag not in _PHRASE_TAGS:
+        return False
+    names = _names(tag, attributes)
+    return "hidden" in names or not _ADVERT_NAMES.isdisjoint(names)
+
+
+@dataclass
+class _Intrusion:
+    """An open element whose text is skipped. At the latest it ends with the block around it."""
+
+    tag: str
+    n_blocks_around: int
+    depth: int = 0
+
+
 class _Builder:
     def __init__(self):
         self.page = Page()
@@ -106,8 +165,11 @@ class _Builder:
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._in_link, self._link_chars, self._after_break = False, 0, False
+        self._intrusion: _Intrusion | None = None
 
     def text(self, raw: str) -> None:
+        if self._intrusion:
+            return
         if "&" in raw:
             raw = html.unescape(_OVERLONG_NUMBER.sub(r"&#0\1", raw))
         self._parts.append(raw)
@@ -116,6 +178,9 @@ class _Builder:
             self._link_chars += len(" ".join(raw.split())) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:
+        if not self._intrusion and not attributes.endswith("/") and _is_intrusion(tag, attributes):
+            self._intrusion = _Intrusion(tag, self._open.total())
+        self._nest(tag, 1)
         if tag in FLOW_TAGS or tag in LAYOUT_TAGS:
             self.end_block()
             while self._path.tag == "p" or self._path.tag in _IMPLIED_ENDS.get(tag, ()):
@@ -130,6 +195,7 @@ class _Builder:
             self._in_link = "href" in attributes.lower()
 
     def end(self, tag: str) -> None:
+        self._nest(tag, -1)
         if tag == "a":
             self._in_link = False
         elif self._open[tag]:
@@ -137,16 +203,22 @@ class _Builder:
             self._in_link = False
             while self._leave() != tag:
                 continue
+        elif tag == "p":
+            self.end_block()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.page.blocks.append(Block(self._path, text, self._link_chars))
         self._parts, self._link_chars = [], 0
 
+    def _nest(self, tag: str, step: int) -> None:
+        if self._intrusion and self._intrusion.tag == tag:
+            self._intrusion.depth += step
+            if not self._intrusion.depth:
+                self._intrusion = None
+
     def _enter(self, tag: str, attributes: str) -> None:
-        names = " ".join("".join(value) for value in _NAMES.findall(attributes))
-        names += " hidden" * bool(_INVISIBLE.search(attributes))
-        words, around = frozenset(map(str.lower, _NAME_WORD.findall(names))), self._path
+        words, around = _names(tag, attributes), self._path
         is_shared = self._known.get((around.tag, frozenset(), around.parent)) is around
         if is_shared and around.tag in _PLAIN_CONTAINERS:
             around.n_elements -= 1
@@ -161,6 +233,8 @@ class _Builder:
         self._open[tag] += 1
 
     def _leave(self) -> str:
+        if self._intrusion and self._open.total() <= self._intrusion.n_blocks_around:
+            self._intrusion = None
         tag, self._path = self._path.tag, self._path.parent
         self._open[tag] -= 1
         return tag

@@ -11,23 +11,30 @@ import math
 import re
 import string
 from collections import defaultdict
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from gaugeflow.llm.batches import over_texts
-from gaugeflow.llm.html_blocks import FLOW_TAGS, Block, Page, TagPath, parse_page
+from gaugeflow.llm.html_blocks import (
+    COMMENT_NAMES,
+    FLOW_TAGS,
+    FRAME_NAMES,
+    HEADING_TAGS,
+    Block,
+    Page,
+    TagPath,
+    parse_page,
+)
 
 THRESHOLD = 0.5
-# Tags, and words in class names, ids and roles, by which a page marks what surrounds its article.
+# Tags by which a page marks what surrounds its article.
 FRAME_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-FRAME_NAMES = set(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "disclaimer discussion feedback foot footer gdpr header hidden legal login masthead menu modal "
-    "nav navbar navigation newsletter notice notification pager pagination popup promo rail "
-    "recommended related replies reply respond responses share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+# Headings that open reader comments. "Comments" alone may as well be a chapter of the article.
+_COMMENTS = "(?:comments?|replies|comentarios|commentaires|kommentare)"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:(?:\d+|reader|user) {_COMMENTS}|{_COMMENTS} ?\(\d+\)|leave a (?:comment|reply)):?", re.I
 )
 _PUNCTUATION = re.compile("[.,;:!?。、，；：！？،؛؟।]")
 _MAX_LINK_SHARE = 0.7
@@ -74,7 +81,13 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
     # Smoothing along the page: a short block amid the content stays if it is shaped like content.
     shapes = {path.shape for path in chosen}
     amid = page.blocks[places[0] : places[-1] + 1] if places else []
-    return [block.text for block in amid if block.path.shape in shapes and fused[block.path] > 0]
+    content = (block for block in amid if block.path.shape in shapes and fused[block.path] > 0)
+    return [block.text for block in takewhile(lambda block: not _opens_comments(block), content)]
+
+
+def _opens_comments(block: Block) -> bool:
+    is_subheading = block.path.tag in HEADING_TAGS and block.path.tag != "h1"
+    return is_subheading and bool(_COMMENTS_HEADING.fullmatch(block.text))
 
 
 def _fused_ratios(path: TagPath, blocks: list[Block]) -> float:
@@ -121,14 +134,13 @@ def _is_frame(path: TagPath) -> bool:
 def _markup_weights(page: Page, by_path: dict[TagPath, list[Block]]) -> dict[TagPath, float]:
     """What the page's own markup says of each path, from 0 in its frame to 1 in its article."""
     n_chars = defaultdict(int, {p: sum(len(b.text) for b in bs) for p, bs in by_path.items()})
-    has_headline = {path for path in page.paths if path.tag in ("h1", "main")}
+    has_headline = _with_ancestors(page, {p for p in page.paths if p.tag in ("h1", "main")})
     for path in reversed(page.paths[1:]):
         n_chars[path.parent] += n_chars[path]
-        if path in has_headline:
-            has_headline.add(path.parent)
     # Beside an <article> with the headline, the others are teasers and comments.
     articles = {path for path in page.paths if path.tag == "article"}
     main_articles = articles & has_headline or articles
+    has_content = has_headline or _with_ancestors(page, articles)
 
     root = page.paths[0]
     weights, for_headline = {root: _UNMARKED}, {}
@@ -137,7 +149,8 @@ def _markup_weights(page: Page, by_path: dict[TagPath, list[Block]]) -> dict[Tag
         # A form or a "sidebar-layout" around the whole page is no frame.
         is_wrapper = (
             path.tag not in FRAME_TAGS - {"form"}
-            and path in has_headline
+            and (path in has_headline or COMMENT_NAMES.isdisjoint(path.names))
+            and path in has_content
             and 2 * n_chars[path] > n_chars[root]
         )
         if path.tag == "h1":
@@ -150,7 +163,17 @@ def _markup_weights(page: Page, by_path: dict[TagPath, list[Block]]) -> dict[Tag
             weight = 0
         elif weight and path in articles:
             weight = _IN_ARTICLE * (path in main_articles)
+        elif weight and {"article", "body"} <= path.names:
+            weight = _IN_ARTICLE
         elif weight and path in has_headline and n_chars[path] > _MOTTO_CHARS:
             weight = max(weight, _NEAR_HEADLINE)
         weights[path] = weight
     return weights
+
+
+def _with_ancestors(page: Page, paths: set[TagPath]) -> set[TagPath]:
+    found = set(paths)
+    for path in reversed(page.paths[1:]):
+        if path in found:
+            found.add(path.parent)
+    return found

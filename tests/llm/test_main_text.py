@@ -52,6 +52,43 @@ def test_the_article_is_all_that_remains(layout):
     assert content_blocks(parse_page(f"{head}<body>{LAYOUTS[layout]}<!-- <p>no -->")) == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "intruder",
+    [
+        "<span hidden>No, <span>not</span> this.</span>",
+        "<SPAN STYLE='display: none'>No.</SPAN>",
+        "<ins class=adsbygoogle>Buy now, cheap.</ins>",
+        "<p><span class=ad>Never closed.</p>",
+        "<cookie-banner><p>We use cookies, many.</p></cookie-banner>",
+        "<div aria-label=Advertisement><p>Buy now, cheap.</p></div>",
+        "<section id=comments-section><p>Nice, thanks.</p></section>",
+        "<div itemprop=comment><p>Nice, thanks.</p></div>",
+        "<label>Your address:</label><input hidden>",
+    ],
+)
+def test_what_intrudes_on_the_article_is_dropped(intruder):
+    page = f"<article><h1>Title</h1>{intruder}{BODY}{intruder}</article>"
+    assert content_blocks(parse_page(page)) == BLOCKS
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=content-sidebar-wrap><article><h2>Title</h2>{BODY}</article>"
+        f"<div class=sidebar>{sentence(7, 20)}</div></div>",
+        f"<div class='overflow-hidden print:hidden'><h2>Title</h2>{BODY}</div>",
+        f"<article><h2 id=social-history>Title</h2><section id=side-effects>{BODY}</article>",
+        f"<article><p title='a hidden gem'><span class=comment>Title</span></p>{BODY}</article>",
+        f"<div itemprop=articleBody><h2>Title</h2>{BODY}</div><div><p>{sentence(8, 200)}</div>",
+        f"<div><h1>Title</h1>{BODY}<h2>2 Comments</h2><p>{sentence(5)}<p>{sentence(6)}</div>",
+        f"<div><h2>Title</h2>{BODY}</div><div id=comments><article>{COMMENTS}</article></div>",
+    ],
+    ids=["wrapper", "styles", "anchors", "tooltip", "marked body", "heading", "long comments"],
+)
+def test_misleading_markup_neither_costs_nor_adds_a_block(page):
+    assert content_blocks(parse_page(page)) == BLOCKS
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",
@@ -60,6 +97,7 @@ def test_odd_pages(spark):
         "plain\n text: 1 < 2": "plain text: 1 < 2",
         "<P>&lt;b&gt; &amp;amp;&nbsp; &#x1F600;<br>x</i></div>": "<b> &amp; 😀 x",
         "<p>same</p><p>same</p><script>cut off": "same\n\nsame",
+        "one, two.</p>three, four.": "one, two.\n\nthree, four.",
         f"<p>&#{'9' * 5000};": "�",
         "<div>" * 20_000 + "deep" + "<a " * 20_000: "deep",
         "<p>word, word." * 50_000: "\n\n".join(["word, word."] * 50_000),
