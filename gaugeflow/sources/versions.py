@@ -4,6 +4,9 @@ A version's tables lie in ``<root>/<table>/version=<name>`` and count only once
 ``<root>/_commits/<name>`` exists. Tables written together therefore appear together, a failed
 attempt stays invisible, and readers keep the earlier result until the new one is complete.
 A folder has one writer at a time.
+
+Each marker is preceded by a notice, named by the number of earlier markers. Looking for that one
+file tells whether a listing is out of date, so a long-running stream need not list its history.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +41,19 @@ class Version:
         return cls(int(number), attempt, tag)
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """Tables under one root that are written and committed together."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self._known: list[Version] | None = None
 
     def versions(self) -> list[Version]:
         """Return the complete versions, oldest first."""
-        return list(map(Version.from_name, storage.list_names(self.spark, self._commits)))
+        if self._known is None or storage.exists(self.spark, self._next_notice):
+            names = storage.list_names(self.spark, self._commits)
+            self._known = list(map(Version.from_name, names))
+        return self._known
 
     def latest(self) -> Version:
         versions = self.versions()
@@ -68,27 +74,35 @@ class VersionedFolder:
         number = self.next_number() if number is None else number
         version = Version(number, uuid.uuid4().hex[:12], tag)
         yield version
-        if self.next_number() > number:
+        earlier = self.versions()
+        if earlier and earlier[-1].number >= number:
             raise RuntimeError(f"another writer has committed version {number} of {self.root}")
+        if not storage.exists(self.spark, self._next_notice):
+            storage.write_json(self.spark, self._next_notice, {})
         storage.write_json(self.spark, f"{self._commits}/{version.name}", {})
+        self._known = [*earlier, version]
 
     def read(self, table: str, schema: StructType | str, versions: Sequence[Version]) -> DataFrame:
         """Read a Parquet table from ``versions``, with the version's name as a last column."""
         fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
         if not versions:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+            columns = [F.lit(None).cast(each.dataType).alias(each.name) for each in fields]
             return self.spark.range(0).select(*columns, F.lit("").alias("version")).limit(0)
         return (
             self.spark.read.schema(StructType(list(fields)).add("version", "string"))
             .option("basePath", f"{self.root}/{table}")
             .parquet(*[self.path(table, version) for version in versions])
-            .select(*[field.name for field in fields], "version")
+            .select(*[each.name for each in fields], "version")
         )
 
     @property
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
+    @property
+    def _next_notice(self) -> str:
+        return f"{self.root}/_notices/{len(self._known)}"
+
 
 def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of rows read from several versions, keep that of the highest version for each key."""
@@ -111,6 +125,7 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 50
     sorted_by: str | None = None
+    _has_snapshot: dict[Version, bool] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, where: str = "true") -> DataFrame:
         """Return the newest row of every key, given a condition on ``sorted_by`` alone."""
@@ -140,10 +155,13 @@ class KeyedTable:
     def _live_versions(self) -> tuple[list[Version], list[Version]]:
         """Return the last snapshot, if there is one, and the versions after it."""
         versions = self.folder.versions()
-        snapshots = set(storage.list_names(self.folder.spark, f"{self.folder.root}/{self.name}"))
         for place in reversed(range(len(versions))):
-            if f"version={versions[place].name}" in snapshots:
-                return [versions[place]], versions[place + 1 :]
+            version = versions[place]
+            if version not in self._has_snapshot:
+                path = self.folder.path(self.name, version)
+                self._has_snapshot[version] = storage.exists(self.folder.spark, path)
+            if self._has_snapshot[version]:
+                return [version], versions[place + 1 :]
         return [], versions
 
     def _merge(self, base: list[Version], later: list[Version], where: str = "true") -> DataFrame:

@@ -86,7 +86,7 @@ class WindowJob:
 
     def start(self) -> RunningJob:
         """Start or resume the job."""
-        query = self._output.each_version(self._messages, self._computation.name, self._advance)
+        query = self._output.each_version(self._messages, self._folder, self._advance)
         return RunningJob((query,), self.result)
 
     def result(self) -> DataFrame:

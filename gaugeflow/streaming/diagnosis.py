@@ -37,7 +37,7 @@ def start_diagnosis(uploads: DataFrame, diagnoser: Diagnoser, output: Output) ->
         tables = diagnose_and_archive(batch, diagnoser, folder.root, f"/version={version.name}")
         output.print_rows(store(with_reply(tables.results), folder.path("replies", version)))
 
-    query = output.each_version(uploads, _NAME, write)
+    query = output.each_version(uploads, folder, write)
     return RunningJob((query,), lambda: read_diagnoses(uploads.sparkSession, output, "replies"))
 
 
@@ -66,7 +66,7 @@ def start_file_diagnosis(files: DataFrame, diagnoser: Diagnoser, output: Output)
         sources = read_diagnoses(spark, output, "sources")
         return sources.join(read_diagnoses(spark, output, "results"), "upload_id")
 
-    return RunningJob((output.each_version(uploads, _NAME, write),), result)
+    return RunningJob((output.each_version(uploads, folder, write),), result)
 
 
 def read_diagnoses(spark: SparkSession, output: Output, table: str) -> DataFrame:

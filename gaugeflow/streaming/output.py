@@ -94,16 +94,15 @@ class Output:
         def write(batch: DataFrame, version: Version) -> None:
             self.print_rows(table.write_changes(batch, version))
 
-        return RunningJob((self.each_version(rows, name, write),), table.read)
+        return RunningJob((self.each_version(rows, folder, write),), table.read)
 
     def versions(self, rows: DataFrame, name: str) -> VersionedFolder:
         return VersionedFolder(rows.sparkSession, f"{self.folder}/{name}")
 
     def each_version(
-        self, rows: DataFrame, name: str, write: Callable[[DataFrame, Version], None]
+        self, rows: DataFrame, folder: VersionedFolder, write: Callable[[DataFrame, Version], None]
     ) -> StreamingQuery:
-        """Commit each micro-batch as one version of ``name``, and skip a replayed one."""
-        folder = self.versions(rows, name)
+        """Commit each micro-batch to a folder from :meth:`versions`, and skip a replayed one."""
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             expected = folder.next_number()
@@ -116,7 +115,7 @@ class Output:
             with folder.new_version(batch_id) as version:
                 write(batch, version)
 
-        return self.each_batch(rows, name, commit)
+        return self.each_batch(rows, folder.root.removeprefix(f"{self.folder}/"), commit)
 
     def each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]

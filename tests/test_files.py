@@ -14,9 +14,10 @@ from gaugeflow.jobs import games, text
 from gaugeflow.operators.scores import parse_lines, sum_scores
 from gaugeflow.session import collect_bounded, small_table
 from gaugeflow.sources import datasets
+from gaugeflow.sources import storage
 from gaugeflow.sources.brokers import as_messages
 from gaugeflow.sources.files import export_table, read_export
-from gaugeflow.sources.versions import VersionedFolder
+from gaugeflow.sources.versions import KeyedTable, VersionedFolder
 from tests.building import at, rows_of, table
 
 DAY = 86_400
@@ -131,6 +132,29 @@ def test_a_version_that_another_writer_took_is_not_committed(spark, tmp_path):
     assert [version.tag for version in folder.versions()] == ["fast"]
 
 
+def test_a_writer_lists_its_history_only_once(spark, tmp_path, monkeypatch):
+    listed, list_names = [], storage.list_names
+    monkeypatch.setattr(storage, "list_names", lambda *at: listed.append(at) or list_names(*at))
+    folder, schema = VersionedFolder(spark, str(tmp_path)), "key int, value int"
+    table = KeyedTable(folder, "rows", schema, ["key"], snapshot_every=3)
+    for n in range(5):
+        with folder.new_version() as version:
+            table.write_changes(small_table(spark, [(n % 3, n)], schema), version)
+    assert rows_of(table.read()) == [(0, 3), (1, 4), (2, 2)] and len(listed) == 1
+
+
+def test_a_reader_sees_later_versions_also_after_a_failed_commit(spark, tmp_path):
+    reader = VersionedFolder(spark, str(tmp_path))
+    assert reader.versions() == []
+    # A writer died between its notice and its marker.
+    storage.write_json(spark, f"{tmp_path}/_notices/0", {})
+    assert reader.versions() == []
+    for number in (0, 7):
+        with VersionedFolder(spark, str(tmp_path)).new_version(number) as version:
+            assert version not in reader.versions()
+        assert reader.latest() == version
+
+
 def test_a_table_past_its_bound_is_refused_not_cut(spark):
     with pytest.raises(ValueError, match="more than 3 rows"):
         collect_bounded(spark.range(4), 3, "the model")
