@@ -28,6 +28,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A diagnosis compiles over the default 100 classes, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Records are shuffled in compact form and only then expand into windows, signals or seconds.
+    # The default of 1 MB would leave all that work of a micro-batch to a single core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
