@@ -17,8 +17,8 @@ from gaugeflow.llm.batches import offsets_of, raw_bytes
 
 # Costs are whole numbers of this many to the nat, so that their sums are the same in any batch.
 COST_UNITS = 1 << 36
-# About 40 MB. The words that come first, and so the frequent ones, are kept; others are rebuilt.
-MAX_KEPT_EDGES = 1_500_000
+# About 20 MB. The words that come first, and so the frequent ones, are kept; others are rebuilt.
+MAX_KEPT_EDGES = 750_000
 
 
 class PieceTrie(NamedTuple):

@@ -22,7 +22,7 @@ from gaugeflow.llm.path_search import sample_paths
 DEFAULT_MODEL = "piece_bpe_32k.model"
 N_SAMPLES = 2
 # A search takes over a hundred bytes per byte of text.
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 17
 _SAMPLES_TYPE = "array<struct<piece_ids: array<int>, log_prob: double, log_inclusion: double>>"
 
 
