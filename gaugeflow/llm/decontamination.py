@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.alignment import MATCH, alignment_score
@@ -50,14 +50,19 @@ _UNSPACED_SCRIPTS = (0x3040, 0x9FFF)
 class LeakRule:
     """Which n-grams are seeds, and which alignments are leaks.
 
-    An n-gram is rare if the corpus frequencies of its words multiply to at most ``max_chance`` and
-    it is in at most ``max_sharing`` different items, unlike the wording of a template. How often it
-    really occurs does not count, as that would hide the items that leaked most. An item's
-    ``min_seeds`` rarest n-grams are seeds in any case, so no verbatim copy is missed.
+    An n-gram is rare if the corpus frequencies of its words multiply to at most ``max_chance``. How
+    often it really occurs, in the corpus or among the items, does not count, as that would hide the
+    items that leaked most. The ``min_seeds`` rarest n-grams of an item's own wording, and of each
+    passage that it shares, are seeds in any case, so no verbatim copy is missed.
 
     An alignment gains 1 per matching word and loses 1/2 per word changed, added or dropped. It is a
     leak from ``sure_words``, or from both ``min_similarity`` of the item's length and
     ``min_words``; a shorter item must match in full.
+
+    A run of words that more than ``max_sharing`` different items share is aligned once for all of
+    them, and leaks like any other. The exception is a template, such as an instruction before each
+    question: shared wording shorter than both ``template_words`` and ``min_similarity`` of the
+    item. It makes no leak unless ``seed_words`` of the item's other words align too.
     """
 
     seed_words: int = 3
@@ -67,6 +72,15 @@ class LeakRule:
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
+    template_words: int = 26
+
+    def similar_from(self, n_words: Column) -> Column:
+        """The score at which an alignment covers enough of an item of this length."""
+        return F.least(F.greatest(self.min_similarity * n_words, F.lit(self.min_words)), n_words)
+
+    def leak_from(self, n_words: Column) -> Column:
+        """The score at which an alignment with an item of this length is a leak."""
+        return F.least(self.similar_from(n_words), F.lit(self.sure_words))
 
 
 def find_leaks(
@@ -87,40 +101,16 @@ def find_leaks(
     """
     hasher = _Hasher(folding_table("LMN"), rule.seed_words)
     item_parts = checkpointed(_item_parts(items, hasher, _word_chances(documents, hasher)))
-    parts = checkpointed(item_parts.drop("item_id").dropDuplicates(["part"]))
+    parts = checkpointed(_distinct_parts(item_parts, rule))
     seeds = checkpointed(_rare_seeds(parts, rule))
     found = checkpointed(_passages(documents, BloomFilter.of(seeds.select("seed")), hasher))
     # Passages are named by their content, so one that many documents share is aligned once.
     passages = checkpointed(found.drop("doc_id").dropDuplicates(["passage"]))
 
-    def meet(rows: DataFrame, stored: DataFrame, key: str, row_weight: int = 1) -> DataFrame:
-        if stored.count() * row_weight <= max_broadcast:
-            return rows.join(F.broadcast(stored), key)
-        return salted_lookup(checkpointed(rows), stored, key, rows.columns[0], how="inner")
-
-    start = F.col("at") - F.col("offset")
-    placed = (
-        meet(passages.select("passage", F.inline("hits")), seeds, "seed")
-        .groupBy("passage", "part")
-        .agg(
-            F.greatest(F.min(start) - _SLACK_WORDS, F.lit(0)).alias("low"),
-            (F.max(start) + _SLACK_WORDS).alias("high"),
-        )
-        .join(passages.select("passage", "context"), "passage")
-    )
-    n_words = F.size("words")
-    nearby = F.slice("context", F.col("low") + 1, F.col("high") - F.col("low") + n_words)
-    aligned = meet(placed, parts.select("part", "words"), "part", PART_WORDS // 4).select(
-        "passage",
-        "part",
-        n_words.alias("n_words"),
-        (alignment_score("words", nearby) / MATCH).alias("aligned_words"),
-    )
-    enough = F.greatest(rule.min_similarity * F.col("n_words"), F.lit(rule.min_words))
-    is_leak = F.col("aligned_words") >= F.least(enough, "n_words", F.lit(rule.sure_words))
-    leaks = meet(checkpointed(aligned).where(is_leak), item_parts.select("part", "item_id"), "part")
+    search = _Search(passages, parts, rule, max_broadcast)
+    leaks = search.meet(search.leaks(seeds), item_parts.select("part", "item_id"), "part")
     return (
-        meet(found.select("doc_id", "passage"), leaks, "passage")
+        search.meet(found.select("doc_id", "passage"), leaks, "passage")
         .groupBy("doc_id", "item_id")
         .agg(
             F.max("aligned_words").alias("aligned_words"),
@@ -139,6 +129,126 @@ def drop_contaminated(
     return without_keys(keyed, unwanted, "key", "row.text").select("row.*")
 
 
+@dataclass(frozen=True)
+class _Search:
+    """Aligns passages with the parts whose seeds they hold."""
+
+    passages: DataFrame
+    parts: DataFrame
+    rule: LeakRule
+    max_broadcast: int
+
+    def meet(self, rows: DataFrame, stored: DataFrame, key: str, row_weight: int = 1) -> DataFrame:
+        if stored.count() * row_weight <= self.max_broadcast:
+            return rows.join(F.broadcast(stored), key)
+        return salted_lookup(checkpointed(rows), stored, key, rows.columns[0], how="inner")
+
+    def leaks(self, seeds: DataFrame) -> DataFrame:
+        """Rows of ``passage, part, n_words, aligned_words``, of which a pair's best one counts."""
+        own, shared = seeds.where(F.isnull("run")), seeds.where(F.isnotnull("run"))
+        placed = self._placed(own.select("seed", "part", "offset"), "part")
+        if shared.isEmpty():
+            return self._part_leaks(placed)
+
+        members = checkpointed(
+            shared.select("part", "run", "start", "length")
+            .distinct()
+            .join(self.parts.select("part", "words", "template"), "part")
+        )
+        run_seeds = shared.selectExpr("seed", "run", "offset - start AS offset").distinct()
+        placed_runs = checkpointed(self._in_context(self._placed(run_seeds, "run"), "run"))
+        placed = placed.unionByName(self._placed_beyond_runs(placed_runs, members))
+        return self._part_leaks(placed).unionByName(self._run_leaks(placed_runs, members))
+
+    def _placed(self, seeds: DataFrame, key: str) -> DataFrame:
+        """For each hit, where in its passage the part or run would start."""
+        hits = self.meet(self.passages.select("passage", F.inline("hits")), seeds, "seed")
+        return hits.selectExpr("passage", key, "at - offset AS low", "at - offset AS high")
+
+    def _in_context(self, placed: DataFrame, key: str) -> DataFrame:
+        return (
+            placed.groupBy("passage", key)
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+            .join(self.passages.select("passage", "context"), "passage")
+        )
+
+    def _placed_beyond_runs(self, placed_runs: DataFrame, members: DataFrame) -> DataFrame:
+        """Place the parts that may score more than a run that they share.
+
+        A step from one matching word to the next gains only if it skips at most one word on either
+        side. So a part scores just what its run does unless such a pair outside the run matches.
+        """
+        inside = F.col("start"), F.col("start") + F.col("length")
+        wanted = members.select("part", "start", F.explode(_links("words", *inside)).alias("link"))
+        present = placed_runs.select(
+            "passage", "low", "high", F.explode(_links("context")).alias("link")
+        )
+        linked = self.meet(present, checkpointed(wanted), "link")
+        return linked.selectExpr("passage", "part", "low - start AS low", "high - start AS high")
+
+    def _run_leaks(self, placed_runs: DataFrame, members: DataFrame) -> DataFrame:
+        """Align each shared run once, and give its score to the parts that hold it."""
+        score, n_words = F.col("aligned_words"), F.col("n_words")
+        members = members.where(F.isnull("template")).withColumn("n_words", F.size("words"))
+        runs = members.groupBy("run").agg(
+            F.first(F.slice("words", F.col("start") + 1, "length")).alias("words"),
+            F.min(self.rule.leak_from(n_words)).alias("needed"),
+        )
+        aligned = self.meet(placed_runs, runs, "run", PART_WORDS // 4).select(
+            "passage", "run", "needed", _aligned_words(F.col("words")).alias("aligned_words")
+        )
+        leaking = checkpointed(aligned).where(score >= F.col("needed"))
+        return (
+            self.meet(leaking, members.select("run", "part", "n_words"), "run")
+            .where(score >= self.rule.leak_from(n_words))
+            .select("passage", "part", "n_words", "aligned_words")
+        )
+
+    def _part_leaks(self, placed: DataFrame) -> DataFrame:
+        """Align whole parts, then set aside those of which only the template matches."""
+        rule, score, n_words = self.rule, F.col("aligned_words"), F.col("n_words")
+
+        def blanked(word: Column, i: Column) -> Column:
+            in_template = (i - F.col("template.start")).between(0, F.col("template.length") - 1)
+            return F.when(in_template, 0).otherwise(word)
+
+        has_template = F.isnotnull("template")
+        rest = F.when(has_template, F.transform("words", blanked)).otherwise(F.array())
+        parts = self.parts.select("part", "words", "template")
+        pairs = self.meet(self._in_context(placed, "part"), parts, "part", PART_WORDS // 4)
+        aligned = pairs.select(
+            "passage",
+            "part",
+            F.size("words").alias("n_words"),
+            _aligned_words(F.col("words")).alias("aligned_words"),
+            (has_template & (_aligned_words(rest) < rule.seed_words)).alias("only_template"),
+        )
+        needed = F.when(F.col("only_template"), rule.similar_from(n_words))
+        is_leak = score >= needed.otherwise(rule.leak_from(n_words))
+        return checkpointed(aligned).where(is_leak).drop("only_template")
+
+
+def _aligned_words(words: Column) -> Column:
+    """The score of ``words`` in the ``context``, where they start from ``low`` to ``high``."""
+    low = F.greatest(F.col("low") - _SLACK_WORDS, F.lit(0))
+    length = F.greatest(F.col("high") + _SLACK_WORDS - low + F.size(words), F.lit(0))
+    return alignment_score(words, F.slice("context", low + 1, length)) / MATCH
+
+
+def _links(column: str, start: Column | int = 0, end: Column | int = 0) -> Column:
+    """Hashes of ``run`` with each two words at most one apart, but for those within a range."""
+    words = F.col(column)
+
+    def at_distance(step: int) -> Column:
+        def link(word: Column, i: Column) -> Column:
+            counts = (i + step < F.size(words)) & ((i < start) | (i + step >= end))
+            return F.when(counts, F.xxhash64("run", word, words[i + step]))
+
+        return F.transform(words, link)
+
+    return F.array_compact(F.array_union(at_distance(1), at_distance(2)))
+
+
 @dataclass(frozen=True)
 class _Hasher:
     table: np.ndarray
@@ -179,7 +289,7 @@ def _word_chances(documents: DataFrame, hasher: _Hasher) -> np.ndarray:
 
 
 def _item_parts(items: DataFrame, hasher: _Hasher, word_chances: np.ndarray) -> DataFrame:
-    """Rows of ``item_id, words, grams, part``, where ``part`` is a hash of the words."""
+    """Rows of ``item_id, text_hash, words, grams, part``; ``part`` is a hash of the words."""
 
     def cut(texts: pa.Array) -> pa.Array:
         words, bounds = hasher.words(texts)
@@ -200,21 +310,60 @@ def _item_parts(items: DataFrame, hasher: _Hasher, word_chances: np.ndarray) ->
 
     gram_type = "struct<offset: int, seed: bigint, log_chance: double>"
     parts_type = f"array<struct<words: array<bigint>, grams: array<{gram_type}>>>"
-    parts = items.select("item_id", F.inline(over_texts("text", cut, parts_type)))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    parts = items.select("item_id", text_hash, F.inline(over_texts("text", cut, parts_type)))
     return parts.withColumn("part", F.xxhash64("words"))
 
 
+def _distinct_parts(item_parts: DataFrame, rule: LeakRule) -> DataFrame:
+    """Rows of ``part, words, grams, runs, template``.
+
+    ``runs`` has the ``start, length`` of each stretch that many items share, and ``template`` is
+    the one among them that is a template, if any.
+    """
+    shared = (
+        item_parts.select("text_hash", F.inline("grams"))
+        .groupBy("seed")
+        .agg(F.count_distinct("text_hash").alias("n_items"))
+        .where(F.col("n_items") > rule.max_sharing)
+    )
+    parts = checkpointed(item_parts.select("part", "words", "grams").dropDuplicates(["part"]))
+    in_order = Window.partitionBy("part").orderBy("offset")
+    runs = (
+        salted_lookup(parts.select("part", F.inline("grams")), shared, "seed", "part", how="inner")
+        .withColumn("stretch", F.col("offset") - F.row_number().over(in_order))
+        .groupBy("part", "stretch")
+        .agg(F.min("offset").alias("start"), (F.max("offset") + rule.seed_words).alias("end"))
+        .groupBy("part")
+        .agg(F.expr("collect_list(struct(start, end - start AS length)) AS runs"))
+    )
+    long_runs = F.filter("runs", lambda run: run["length"] >= rule.sure_words)
+    only_run = F.when(F.size(long_runs) == 1, F.get(long_runs, 0))
+    limit = F.least(rule.similar_from(F.size("words")), F.lit(rule.template_words))
+    template = F.when(only_run["length"] < limit, only_run)
+    return parts.join(runs, "part", "left").withColumn("template", template)
+
+
 def _rare_seeds(parts: DataFrame, rule: LeakRule) -> DataFrame:
-    """Rows of ``seed, part, offset``."""
-    grams = parts.select("part", F.inline("grams"))
-    templates = grams.groupBy("seed").count().where(F.col("count") > rule.max_sharing)
-    is_rare = (F.col("log_chance") <= math.log(rule.max_chance)) & F.isnull("count")
-    by_rarity = Window.partitionBy("part").orderBy("count", "log_chance", "offset")
+    """Rows of ``seed, part, offset``, and ``run, start, length`` for a seed within a shared run."""
+
+    def holds_gram(run: Column) -> Column:
+        return (F.col("offset") - run["start"]).between(0, run["length"] - rule.seed_words)
+
+    grams = parts.select("part", "words", "runs", F.inline("grams"))
+    grams = grams.withColumn("run", F.get(F.filter("runs", holds_gram), 0))
+    run_words = F.slice("words", F.col("run.start") + 1, F.col("run.length"))
+    run = F.when(F.isnotnull("run"), F.xxhash64(run_words)).alias("run")
+    shared_passage = F.when(F.col("length") >= rule.min_words, F.col("start"))
+    by_rarity = Window.partitionBy("part", shared_passage).orderBy(
+        F.isnotnull("run"), "log_chance", "offset"
+    )
+    is_rare = F.col("log_chance") <= math.log(rule.max_chance)
     return (
-        salted_lookup(grams, templates, "seed", "part")
+        grams.select("seed", "part", "offset", "log_chance", "run.*", run)
         .withColumn("place", F.row_number().over(by_rarity))
         .where(is_rare | (F.col("place") <= rule.min_seeds))
-        .select("seed", "part", "offset")
+        .select("seed", "part", "offset", "run", "start", "length")
     )
 
 

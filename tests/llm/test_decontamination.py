@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.alignment import alignment_score
 from gaugeflow.llm.bloom import BloomFilter
-from gaugeflow.llm.decontamination import drop_contaminated, find_leaks
+from gaugeflow.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from gaugeflow.session import small_table
 from tests.building import rows_of
 from tests.llm.building import CLASHING, ODD_TEXTS, documents, prose
@@ -34,6 +34,21 @@ def items_of(spark, rows):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
 
 
+def plain_leaks(texts, items):
+    """The leaks among all pairs, for items of 26 to 128 words."""
+    return [
+        (doc_id, item_id, score, score / len(item))
+        for doc_id, text in enumerate(map(words_of, texts))
+        for item_id, item in enumerate(map(words_of, items))
+        if (score := plain_alignment(item, text) / 2) >= 13
+    ]
+
+
+def found_leaks(spark, texts, items, **options):
+    tables = documents(spark, [*enumerate(texts)]), items_of(spark, [*enumerate(items)])
+    return rows_of(find_leaks(*tables, **options))
+
+
 def test_alignment_matches_the_textbook_table(spark):
     rng = random.Random(14)
     pairs = [[rng.choices(range(4), k=rng.randint(0, 25)) for _ in "lr"] for _ in range(300)]
@@ -89,3 +104,24 @@ def test_long_templated_and_much_copied_items_among_odd_rows(spark):
     kept = drop_contaminated(documents(spark, clean + leaking), items_of(spark, items))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert [row[:2] for row in rows_of(kept)] == clean
+
+
+@pytest.mark.parametrize("n_items, max_broadcast", [(17, 0), (1000, 500_000)])
+def test_a_passage_leaks_however_many_items_share_it(spark, n_items, max_broadcast):
+    passage = prose(80, 50)
+    items = [f"{passage} {prose(300 + n, 12)}" for n in range(n_items)]
+    excerpt = " ".join(words_of(passage)[20:33])
+    texts = [f"{prose(81, 20)} {passage} {prose(82, 20)}", items[5], excerpt, excerpt[:40]]
+    expected = plain_leaks(texts, items)
+    assert len(expected) == 3 * n_items
+    assert found_leaks(spark, texts, items, max_broadcast=max_broadcast) == expected
+
+
+def test_shared_wording_is_scored_with_the_words_around_it_even_if_none_is_rare(spark):
+    pieces, template = [prose(83 + n, 10) for n in range(3)], prose(86, 15)
+    variants = [f" x{letter} ".join(pieces) for letter in "abcdefghijklmnopqrst"]
+    items = variants + [f"{template} {prose(400 + n, 30)}" for n in range(20)]
+    texts = [" other ".join(pieces), " ".join(words_of(items[25])[:19]), template]
+    expected = [row for row in plain_leaks(texts, items) if row[0] == 0 or row[:2] == (1, 25)]
+    assert len(expected) == 21
+    assert found_leaks(spark, texts, items, rule=LeakRule(max_chance=1e-99)) == expected
