@@ -19,25 +19,35 @@ _UTF32_ORDER_MARK = b"\x00\x00\xfe\xff"
 def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """The leftmost non-overlapping matches, as structs of ``start, end, value, before, after``.
 
-    ``before`` and ``after`` hold up to ``context`` characters on either side, as far as the
-    neighbouring match. ``pattern`` must not match the empty text.
+    ``before`` and ``after`` hold up to ``context`` characters on either side, other matches
+    included. ``pattern`` must not match the empty text.
     """
 
-    def located(values: Column, gaps: Column) -> Column:
-        steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(
-            running(steps),
-            lambda end, i: F.struct(
-                (end - F.length(values[i])).alias("start"),
+    def located(values: Column, gaps: Column, wide: Column | None = None) -> Column:
+        def match(end: Column, i: Column) -> Column:
+            start = end - F.length(values[i])
+            before = after = F.lit("")
+            if context:
+                before = _between(wide, F.greatest(start - context, F.lit(0)), start)
+                after = _between(wide, end, end + context)
+            return F.struct(
+                start.alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(context)).alias("before"),
-                F.left(gaps[i + 1], F.lit(context)).alias("after"),
-            ),
-        )
+                before.alias("before"),
+                after.alias("after"),
+            )
+
+        steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
+        return F.transform(running(steps), match)
 
     def if_any(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
+        def among(gaps: Column) -> Column:
+            if not context:
+                return located(values, gaps)
+            return let(F.encode(text, "UTF-32"), lambda wide: located(values, gaps, wide))
+
+        found = let(F.split(text, pattern), among)
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
@@ -58,17 +68,13 @@ def masked(
     """
 
     def rebuilt(ordered: Column, reach: Column, wide: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # Four bytes per character let a part be cut out without counting from the start.
-            part = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_UTF32_ORDER_MARK), part), "UTF-32")
-
         def up_to(span: Column, i: Column) -> Column:
             covered = F.zeroifnull(F.get(reach, i - 1))
             opens = span["start"] >= covered
-            return F.when(opens, F.concat(between(covered, span["start"]), mask(span["kind"])))
+            kept = _between(wide, covered, span["start"])
+            return F.when(opens, F.concat(kept, mask(span["kind"])))
 
-        rest = between(F.element_at(reach, -1), F.shiftright(F.length(wide), 2))
+        rest = _between(wide, F.element_at(reach, -1), F.shiftright(F.length(wide), 2))
         return F.concat_ws("", F.transform(ordered, up_to), rest)
 
     def if_any(ordered: Column) -> Column:
@@ -85,3 +91,9 @@ def masked(
     # Spark cannot plan a Python function whose argument holds nested lambdas. A generator keeps
     # these from being merged into whichever operator comes next.
     return rows.withColumn(text, F.explode(F.transform(F.array(F.sort_array(by_start)), if_any)))
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """A part of a text in UTF-32, whose four bytes per character spare counting from the start."""
+    part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_UTF32_ORDER_MARK), part), "UTF-32")

@@ -154,6 +154,20 @@ def test_checksums_and_context_decide(spark):
     assert {t: [(s["kind"], s["score"]) for s in spans] for t, spans in zip(cases, found)} == cases
 
 
+def test_context_reaches_forty_characters_past_other_numbers(spark):
+    cases = {
+        "Call 555-123-4567 or 555-987-6543.": "Call [LOCAL_PHONE] or [LOCAL_PHONE].",
+        "555-123-4567 or 555-987-6543 (fax)": "[LOCAL_PHONE] or [LOCAL_PHONE] (fax)",
+        "Call 10-12 on 555-987-6543": "Call 10-12 on [LOCAL_PHONE]",
+        f"Call 10-12 {'😀' * 28} 555-987-6543": f"Call 10-12 {'😀' * 28} [LOCAL_PHONE]",
+        f"Call 10-12 {'😀' * 29} 555-987-6543": f"Call 10-12 {'😀' * 29} 555-987-6543",
+        f"555-987-6543 {'😀' * 29} 10-12 fax": f"[LOCAL_PHONE] {'😀' * 29} 10-12 fax",
+        f"555-987-6543 {'😀' * 30} 10-12 fax": f"555-987-6543 {'😀' * 30} 10-12 fax",
+    }
+    rows = redact_personal_data(documents(spark, [*enumerate(cases)]))
+    assert [row[1] for row in rows_of(rows)] == list(cases.values())
+
+
 def test_personal_data_is_masked_by_kind(spark):
     rows = documents(spark, [(1, "é ann@mail.example.com from 10.0.0.1"), (2, None)])
     assert [row[1] for row in rows_of(redact_personal_data(rows))] == ["é [EMAIL] from [IP]", None]
