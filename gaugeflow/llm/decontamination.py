@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,9 @@ _UNSPACED_SCRIPTS = (0x3040, 0x9FFF)
 class LeakRule:
     """Which n-grams are seeds, and which alignments are leaks.
 
+    An n-gram has ``seed_words`` words, or two, and may skip one word between any two of them, in
+    the item or in the copy. So every leak shares n-grams with its item; one must be a seed.
+
     An n-gram is rare if the corpus frequencies of its words multiply to at most ``max_chance``. How
     often it really occurs, in the corpus or among the items, does not count, as that would hide the
     items that leaked most. The ``min_seeds`` rarest n-grams of an item's own wording, and of each
@@ -265,10 +269,20 @@ class _Hasher:
         terms = points * place_values[ranges(np.zeros_like(runs), runs)]
         return mix(np.add.reduceat(terms, starts)), np.searchsorted(starts, offsets_of(lengths))
 
-    def grams(self, words: np.ndarray) -> np.ndarray:
-        """A hash of the n-gram that starts at every word; near a text's end it means nothing."""
+    @property
+    def shapes(self) -> list[tuple[int, ...]]:
+        """For each kind of n-gram, how far its words lie from its first."""
+        sizes = sorted({min(2, self.seed_words), self.seed_words})
+        steps = [step for size in sizes for step in product((1, 2), repeat=size - 1)]
+        return [tuple(accumulate(step, initial=0)) for step in steps]
+
+    def grams(self, words: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+        """A hash of the n-gram that starts at every word; near a text's end it means nothing.
+
+        The same words give the same hash in any shape, so they meet across added and dropped words.
+        """
         grams = words
-        for step in range(1, self.seed_words):
+        for step in shape[1:]:
             grams = mix(grams) + np.roll(words, -step)
         return grams
 
@@ -294,21 +308,30 @@ def _item_parts(items: DataFrame, hasher: _Hasher, word_chances: np.ndarray) ->
     def cut(texts: pa.Array) -> pa.Array:
         words, bounds = hasher.words(texts)
         chances = word_chances[words & _WORD_SLOTS - 1]
-        log_chance = sum(np.roll(chances, -step) for step in range(hasher.seed_words))
+        shapes = hasher.shapes
+        log_chance = np.stack([sum(np.roll(chances, -step) for step in shape) for shape in shapes])
+        seeds = np.stack([hasher.grams(words, shape) for shape in shapes])
+        sizes, spans = np.array([(len(shape), shape[-1] + 1) for shape in shapes], np.int32).T
         lengths = np.diff(bounds)
         excess = np.maximum(lengths - PART_WORDS, 0)
         n_parts = (1 + np.ceil(excess / _PART_STRIDE).astype(int)) * (lengths >= hasher.seed_words)
         item, part_no = owners(n_parts), ranges(np.zeros_like(n_parts), n_parts)
         starts = bounds[item] + np.minimum(part_no * _PART_STRIDE, excess[item])
         n_words = (lengths - excess)[item]
-        n_grams = n_words - hasher.seed_words + 1
-        at = ranges(starts, n_grams)
-        offset = (at - np.repeat(starts, n_grams)).astype(np.int32)
-        grams = structs(offset=offset, seed=hasher.grams(words)[at], log_chance=log_chance[at])
-        part_words = lists(words[ranges(starts, n_words)], n_words)
-        return lists(structs(words=part_words, grams=lists(grams, n_grams)), n_parts)
-
-    gram_type = "struct<offset: int, seed: bigint, log_chance: double>"
+        at, owner = ranges(starts, n_words), owners(n_words)
+        offset = (at - starts[owner]).astype(np.int32)
+        first, kind = np.nonzero(spans <= (n_words[owner] - offset)[:, None])
+        grams = structs(
+            offset=offset[first],
+            size=sizes[kind],
+            span=spans[kind],
+            seed=seeds[kind, at[first]],
+            log_chance=log_chance[kind, at[first]],
+        )
+        n_grams = np.bincount(owner[first], minlength=len(starts))
+        return lists(structs(words=lists(words[at], n_words), grams=lists(grams, n_grams)), n_parts)
+
+    gram_type = "struct<offset: int, size: int, span: int, seed: bigint, log_chance: double>"
     parts_type = f"array<struct<words: array<bigint>, grams: array<{gram_type}>>>"
     text_hash = F.xxhash64("text").alias("text_hash")
     parts = items.select("item_id", text_hash, F.inline(over_texts("text", cut, parts_type)))
@@ -321,16 +344,19 @@ def _distinct_parts(item_parts: DataFrame, rule: LeakRule) -> DataFrame:
     ``runs`` has the ``start, length`` of each stretch that many items share, and ``template`` is
     the one among them that is a template, if any.
     """
+    is_unbroken = (F.col("size") == rule.seed_words) & (F.col("span") == rule.seed_words)
     shared = (
         item_parts.select("text_hash", F.inline("grams"))
+        .where(is_unbroken)
         .groupBy("seed")
         .agg(F.count_distinct("text_hash").alias("n_items"))
         .where(F.col("n_items") > rule.max_sharing)
     )
     parts = checkpointed(item_parts.select("part", "words", "grams").dropDuplicates(["part"]))
+    grams = parts.select("part", F.inline("grams")).where(is_unbroken)
     in_order = Window.partitionBy("part").orderBy("offset")
     runs = (
-        salted_lookup(parts.select("part", F.inline("grams")), shared, "seed", "part", how="inner")
+        salted_lookup(grams, shared, "seed", "part", how="inner")
         .withColumn("stretch", F.col("offset") - F.row_number().over(in_order))
         .groupBy("part", "stretch")
         .agg(F.min("offset").alias("start"), (F.max("offset") + rule.seed_words).alias("end"))
@@ -348,21 +374,21 @@ def _rare_seeds(parts: DataFrame, rule: LeakRule) -> DataFrame:
     """Rows of ``seed, part, offset``, and ``run, start, length`` for a seed within a shared run."""
 
     def holds_gram(run: Column) -> Column:
-        return (F.col("offset") - run["start"]).between(0, run["length"] - rule.seed_words)
+        return (F.col("offset") - run["start"]).between(0, run["length"] - F.col("span"))
 
     grams = parts.select("part", "words", "runs", F.inline("grams"))
     grams = grams.withColumn("run", F.get(F.filter("runs", holds_gram), 0))
     run_words = F.slice("words", F.col("run.start") + 1, F.col("run.length"))
     run = F.when(F.isnotnull("run"), F.xxhash64(run_words)).alias("run")
     shared_passage = F.when(F.col("length") >= rule.min_words, F.col("start"))
-    by_rarity = Window.partitionBy("part", shared_passage).orderBy(
+    by_rarity = Window.partitionBy("part", shared_passage, "size", "span").orderBy(
         F.isnotnull("run"), "log_chance", "offset"
     )
     is_rare = F.col("log_chance") <= math.log(rule.max_chance)
     return (
-        grams.select("seed", "part", "offset", "log_chance", "run.*", run)
+        grams.select("seed", "part", "offset", "size", "span", "log_chance", "run.*", run)
         .withColumn("place", F.row_number().over(by_rarity))
-        .where(is_rare | (F.col("place") <= rule.min_seeds))
+        .where(is_rare | ((F.col("place") <= rule.min_seeds) & (F.col("size") == rule.seed_words)))
         .select("seed", "part", "offset", "run", "start", "length")
     )
 
@@ -376,11 +402,16 @@ def _passages(documents: DataFrame, seeds: BloomFilter, hasher: _Hasher) -> Data
 
     def around_hits(texts: pa.Array) -> pa.Array:
         words, bounds = hasher.words(texts)
-        grams = hasher.grams(words)
-        hits = seeds.passing(grams)
-        text_no = np.searchsorted(bounds, hits, "right") - 1
-        is_whole = hits + hasher.seed_words <= bounds[text_no + 1]
-        hits, text_no = hits[is_whole], text_no[is_whole]
+
+        def hits_of(shape: tuple[int, ...]) -> np.ndarray:
+            grams = hasher.grams(words, shape)
+            hits = seeds.passing(grams)
+            text_no = np.searchsorted(bounds, hits, "right") - 1
+            is_whole = hits + shape[-1] < bounds[text_no + 1]
+            return np.stack([hits, text_no, grams[hits]])[:, is_whole]
+
+        all_hits = np.hstack([hits_of(shape) for shape in hasher.shapes])
+        hits, text_no, grams = all_hits[:, np.argsort(all_hits[0], kind="stable")]
         tile_start = hits - (hits - bounds[text_no]) % _TILE_WORDS
         _, first, n_hits = np.unique(tile_start, return_index=True, return_counts=True)
         text_no = text_no[first]
@@ -389,7 +420,7 @@ def _passages(documents: DataFrame, seeds: BloomFilter, hasher: _Hasher) -> Data
         at = (hits - np.repeat(low, n_hits)).astype(np.int32)
         passages = structs(
             context=lists(words[ranges(low, high - low)], high - low),
-            hits=lists(structs(at=at, seed=grams[hits]), n_hits),
+            hits=lists(structs(at=at, seed=grams), n_hits),
         )
         return lists(passages, np.bincount(text_no, minlength=len(texts)))
 

@@ -125,3 +125,21 @@ def test_shared_wording_is_scored_with_the_words_around_it_even_if_none_is_rare(
     expected = [row for row in plain_leaks(texts, items) if row[0] == 0 or row[:2] == (1, 25)]
     assert len(expected) == 21
     assert found_leaks(spark, texts, items, rule=LeakRule(max_chance=1e-99)) == expected
+
+
+def test_copies_without_three_intact_words_in_a_row_are_found(spark):
+    items = [prose(500 + n, 60) for n in range(5)]
+    edits = [
+        lambda i, word: "other" if i % 3 == 2 else word,
+        lambda i, word: "other" if i % 2 else word,
+        lambda i, word: "other" if i % 4 > 1 else word,
+        lambda i, word: "" if i % 3 == 2 else word,
+        lambda i, word: word + " well" * (i % 2),
+    ]
+    texts = [
+        " ".join(edit(i, word) for i, word in enumerate(words_of(item)))
+        for edit, item in zip(edits, items, strict=True)
+    ]
+    expected = plain_leaks(texts, items)
+    assert [row[:2] for row in expected] == [(n, n) for n in range(5)]
+    assert found_leaks(spark, texts, items) == expected
