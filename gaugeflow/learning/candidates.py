@@ -12,7 +12,8 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
-from gaugeflow.learning.tabular import CLASSIFIER_COLUMNS, ML_COLUMNS
+from gaugeflow.learning.forest import ForestEstimator
+from gaugeflow.learning.tabular import CLASSIFIER_COLUMNS, ML_COLUMNS, TrainingSet
 
 # Linear fits stop when their loss settles, and boosting when the validation loss does.
 _FAMILIES = {
@@ -35,6 +36,8 @@ _RANGES = {
     "boosting": {"maxIter": (10, 300), "maxDepth": (2, 8), "stepSize": (0.02, 0.5)},
 }
 _MUTATION = 0.5
+# Up to so many rows times trees times levels, MLlib grows a forest within seconds.
+_SMALL_FOREST = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,22 @@ class Candidate:
                 estimator.set(estimator.getParam(name), value)
         return estimator
 
+    def estimator_for(self, training: TrainingSet) -> Estimator | ForestEstimator:
+        """As :meth:`estimator`, but a large forest is grown by branches, with the same settings."""
+        estimator = self.estimator(training.baseline.task)
+        if self.family != "forest" or not self.settings.keys() <= _RANGES["forest"].keys():
+            return estimator
+        forest = ForestEstimator(
+            n_classes=len(training.baseline.classes),
+            n_trees=estimator.getNumTrees(),
+            max_depth=estimator.getMaxDepth(),
+            draws_per_row=estimator.getSubsamplingRate(),
+            min_leaf_rows=estimator.getMinInstancesPerNode(),
+            seed=estimator.getSeed(),
+        )
+        is_small = training.n_train * forest.n_trees * forest.max_depth <= _SMALL_FOREST
+        return estimator if is_small else forest
+
 
 # Where a search starts, from cheap to costly.
 OPENINGS = (

@@ -159,7 +159,7 @@ def _run_wave(
         rows = training.examples.selectExpr("*", "split = 'validation' AS _is_validation")
         stops_on_validation = candidate.family == "boosting"
         rows = rows.where("split <> 'test'" if stops_on_validation else "split = 'train'")
-        model = training.model(candidate.estimator(training.baseline.task).fit(rows))
+        model = training.model(candidate.estimator_for(training).fit(rows))
         return Trial(candidate, model, *training.evaluate(model, objective))
 
     if time.monotonic() >= deadline:

@@ -14,6 +14,7 @@ from gaugeflow.functions.names import clean_name, quoted
 from gaugeflow.functions.numbers import finite_sql, sigmoid
 from gaugeflow.learning.categories import N_FOLDS
 from gaugeflow.learning.encoding import KINDS, TableEncoder
+from gaugeflow.learning.forest import Forest
 from gaugeflow.learning.objectives import OBJECTIVES, Objective, binary_objectives, surprise
 from gaugeflow.learning.splits import Fractions, labelled_split_of
 from gaugeflow.operators.columns import evaluate_once
@@ -92,13 +93,13 @@ class Problem:
 
 @dataclass(frozen=True)
 class TabularModel:
-    """Encodings and a fitted MLlib model, or without one, the ``constant`` answer."""
+    """Encodings and a fitted model, or without one, the ``constant`` answer."""
 
     task: str
     encoder: TableEncoder
     classes: list[str]
     constant: list[float]
-    fitted: Model | None = None
+    fitted: Model | Forest | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``: a number, or for a classifier the probability of each class."""
@@ -116,6 +117,11 @@ class TabularModel:
             answer = F.lit(self.constant).cast("array<double>")
             prediction = answer[0] if self.task == "regression" else answer
             return examples.withColumn("prediction", prediction)
+        kept = [quoted(name) for name in examples.columns if name != "prediction"]
+        if isinstance(self.fitted, Forest):
+            answer = self.fitted.answer("_features")
+            prediction = answer[0] if self.task == "regression" else answer
+            return evaluate_once(examples.select(kept), prediction=prediction)
         if self.task == "regression":
             prediction = F.col("_prediction")
         elif self.fitted.hasParam("probabilityCol"):
@@ -124,7 +130,6 @@ class TabularModel:
             # A regression model that serves a binary task predicts the log odds.
             log_odds = F.col("_prediction")
             prediction = F.array(sigmoid(-log_odds), sigmoid(log_odds))
-        kept = [quoted(name) for name in examples.columns if name != "prediction"]
         answered = self.fitted.transform(examples.select(kept))
         return evaluate_once(answered, prediction=prediction).select(*kept, "prediction")
 
@@ -136,7 +141,9 @@ class TabularModel:
         with folder.new_version() as version:
             path = folder.path("model", version)
             self.encoder.save(spark, path)
-            if self.fitted is not None:
+            if isinstance(self.fitted, Forest):
+                self.fitted.save(spark, f"{path}/fitted")
+            elif self.fitted is not None:
                 self.fitted.save(f"{path}/fitted")
             description = {
                 "display_name": display_name,
@@ -155,7 +162,9 @@ class TabularModel:
         path = folder.path("model", folder.latest())
         stored = storage.read_json(spark, f"{path}/model.json")
         fitted = None
-        if family := stored["family"]:
+        if stored["family"] == Forest.__name__:
+            fitted = Forest.load(spark, f"{path}/fitted")
+        elif family := stored["family"]:
             module = classification if hasattr(classification, family) else regression
             fitted = getattr(module, family).load(f"{path}/fitted")
         encoder = TableEncoder.load(spark, path)
@@ -207,7 +216,7 @@ class TrainingSet:
         has_one_class = self.baseline.task != "regression" and 1 in self.baseline.constant
         return self.n_train > 1 and not has_one_class
 
-    def model(self, fitted: Model) -> TabularModel:
+    def model(self, fitted: Model | Forest) -> TabularModel:
         return replace(self.baseline, fitted=fitted)
 
     def evaluate(
