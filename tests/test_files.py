@@ -10,13 +10,13 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from gaugeflow.jobs import games, text
+from gaugeflow.jobs import games, logs, text
 from gaugeflow.operators.scores import parse_lines, sum_scores
-from gaugeflow.session import collect_bounded, small_table
+from gaugeflow.session import collect_bounded, default_settings, small_table
 from gaugeflow.sources import datasets
 from gaugeflow.sources import storage
 from gaugeflow.sources.brokers import as_messages
-from gaugeflow.sources.files import export_table, read_export
+from gaugeflow.sources.files import export_table, read_export, read_whole_files, stream_whole_files
 from gaugeflow.sources.versions import KeyedTable, VersionedFolder
 from tests.building import at, rows_of, table
 
@@ -45,6 +45,37 @@ def test_user_scores_tolerate_and_count_bad_lines(spark, tmp_path):
     assert n_errors == report["parse_errors"] == 4
 
 
+@pytest.mark.parametrize("reader", [read_whole_files, stream_whole_files])
+def test_the_largest_files_do_not_meet_in_one_task(spark, tmp_path, reader):
+    sizes, tasks = [50_000] * 40 + [100] * 360, []
+    (inbox := tmp_path / "inbox").mkdir()
+    for n, size in enumerate(sizes):
+        (inbox / f"{n}.csv").write_text("x" * size)
+
+    def note_tasks(files, *_):
+        tasks.extend(files.rdd.map(lambda file: len(file.body)).glom().collect())
+
+    limits = {"spark.sql.files.maxPartitionBytes": "300000", "spark.sql.files.minPartitionNum": "1"}
+    with default_settings(spark, limits):
+        files = reader(spark, str(inbox))
+        if files.isStreaming:
+            writer = files.writeStream.foreachBatch(note_tasks).trigger(availableNow=True)
+            writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+        else:
+            note_tasks(files)
+    assert sorted(size for task in tasks for size in task) == sorted(sizes)
+    assert max(map(sum, tasks)) <= 300_000 and len(tasks) <= 15
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_filter_on_the_upload_skips_the_other_log_files(spark, tmp_path):
+    for n in range(4):
+        (tmp_path / f"{n}.csv").write_text("ID,data,Recvtime")
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        odd = logs.read_log_files(spark, str(tmp_path)).where("upload_id % 2 = 1")
+        assert odd.rdd.getNumPartitions() == odd.count() == 2
+
+
 def test_partial_sums_may_pass_64_bits(spark):
     scores = [("a", 2**63 - 1), ("a", 5), ("a", -10), ("b", 2**63 - 1), ("b", 1)]
     lines = [(n, "f", at(0), f"u,{team},{score},1") for n, (team, score) in enumerate(scores)]
