Shuffle the readings of interpolate_gaps once, by block of time

Symptom: interpolate_gaps wrote and read 274 MB of shuffle for 23 MB of logs (2.4 million rows).
Evidence: The same points crossed three shuffles: 100 MB to pick first readings, 81 MB into blocks of time, and 74 MB into the same blocks again because the checkpoint forgot its partitioning.
Fix: Readings go to their block once; first readings are picked in the block's sort and the checkpoint keeps the partitioning. Logs with a stuck clock, found by a scan of two columns, are still grouped first so that no block grows with its log.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 846 -> 776 s, shuffle 3.10 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.33 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 4143 -> 2730 s, shuffle 18.68 -> 5.44 GB, spill 4.51 -> 3.48 GB, read 1.39 -> 1.95 GB, longest task 51 -> 28 s, peak JVM execution memory of a task 906 -> 1074 MB; with hot keys, at 1 GB of input CPU 838 -> 873 s, shuffle 3.10 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.33 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.session import checkpointed
+from gaugeflow.operators.resampling import with_block
+from gaugeflow.session import checkpointed_with_partitioning
 
 
 def align_series(points: DataFrame, series: Sequence[int], block_ms: int) -> DataFrame:
@@ -21,7 +22,7 @@ def align_series(points: DataFrame, series: Sequence[int], block_ms: int) -> Dat
     which has at most ``block_ms`` times, becomes one row with its sorted times and points. Each
     pair of neighbouring points then covers a slice of those times.
     """
-    blocks = checkpointed(_as_blocks(points, block_ms))
+    blocks = checkpointed_with_partitioning(_as_blocks(points, block_ms))
     segments = (
         blocks.join(_points_beyond(blocks, series), ["log_id", "block"])
         .selectExpr("log_id", "times", "points", "inline(beyond)")
@@ -52,7 +53,7 @@ def align_series(points: DataFrame, series: Sequence[int], block_ms: int) -> Dat
 def _as_blocks(points: DataFrame, block_ms: int) -> DataFrame:
     """Return per log and block its ``times``, and per series its ``points`` with their places."""
     return (
-        points.selectExpr("*", f"ms div {block_ms} AS block")
+        with_block(points, block_ms)
         .selectExpr("*", "dense_rank() OVER (PARTITION BY log_id, block ORDER BY ms) AS place")
         .groupBy("log_id", "block", "series")
         .agg(F.expr("sort_array(collect_list(struct(ms, value, place))) AS own"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.can_text import frame_number, payload_digits, payload_word, swap_bytes
 from gaugeflow.functions.times import parse_utc
 from gaugeflow.operators.columns import evaluate_once
+from gaugeflow.operators.skew import MAX_HOT_KEYS, ROWS_PER_SLICE
 from gaugeflow.sources.catalog import SignalCatalog
 from gaugeflow.sources.files import store
 
@@ -107,6 +108,24 @@ def unknown_ids(parsed: DataFrame, catalog: SignalCatalog) -> DataFrame:
     )
 
 
+def find_crowded_logs(rows: DataFrame, max_rows: int = ROWS_PER_SLICE) -> list[int]:
+    """List the logs with over ``max_rows`` rows in one minute, as when a clock is stuck.
+
+    Two columns are read and nothing is parsed. Only the fullest ``MAX_HOT_KEYS`` minutes are
+    fetched; any other has less than one part in that many of all rows.
+    """
+    fullest = (
+        rows.selectExpr("log_id", "left(trim(recv_time), 16) AS minute")
+        .dropna()
+        .groupBy("log_id", "minute")
+        .count()
+        .where(F.col("count") > max_rows)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+    )
+    return sorted({row.log_id for row in fullest.collect()})
+
+
 def first_rows(rows: DataFrame, n_rows: int, block_length: int = 1 << 16) -> DataFrame:
     """Keep the first ``n_rows`` of each log, numbered from 0 without gaps in ``seq_no``.
 

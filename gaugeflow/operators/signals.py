@@ -6,6 +6,7 @@ layout in the catalog, and its signals are cut from the payload word with shifts
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -189,22 +190,35 @@ def one_hot(readings: DataFrame, catalog: SignalCatalog, block_ms: int = BLOCK_M
     )
 
 
-def signal_points(readings: DataFrame) -> DataFrame:
+def signal_points(
+    readings: DataFrame, block_ms: int | None = None, crowded_logs: Sequence[int] = ()
+) -> DataFrame:
     """Return the first reading per log, millisecond and signal, with ``signal_no`` as its series.
 
-    Choice signals share series -1, since only their times matter.
+    Choice signals share series -1, since only their times matter. The options are those of
+    :func:`first_points`.
     """
     series = "nvl2(choice_code, -1, signal_no) AS series"
-    known = known_readings(readings)
-    return first_points(known.selectExpr("log_id", series, "ms", "row_no", "signal_value AS value"))
+    # What the readings of one frame share stands together, which compresses well in a shuffle.
+    known = known_readings(readings).selectExpr(
+        "log_id", "ms", "row_no", series, "signal_value AS value"
+    )
+    return first_points(known, block_ms, crowded_logs, by_time=True)
 
 
 def align_signals(
-    readings: DataFrame, catalog: SignalCatalog, block_ms: int = BLOCK_MS
+    readings: DataFrame,
+    catalog: SignalCatalog,
+    block_ms: int = BLOCK_MS,
+    crowded_logs: Sequence[int] = (),
 ) -> DataFrame:
-    """Give each numeric signal a value at every millisecond in which its log has any reading."""
+    """Give each numeric signal a value at every millisecond in which its log has any reading.
+
+    ``crowded_logs``, from :func:`gaugeflow.operators.frames.find_crowded_logs`, keeps a log with a
+    stuck clock from making one large task. It never changes the result.
+    """
     numeric = [number for number, signal in catalog.reading_signals.items() if not signal.is_choice]
-    aligned = align_series(signal_points(readings), numeric, block_ms)
+    aligned = align_series(signal_points(readings, block_ms, crowded_logs), numeric, block_ms)
     return aligned.select(*_as_signals(catalog), "is_filled")
 
 

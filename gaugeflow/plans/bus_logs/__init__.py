@@ -89,7 +89,10 @@ def one_hot_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric signal filled, linearly in time, at the times of its log's other signals."""
     catalog = signal_catalog(spark, data_dir)
-    return signals.align_signals(readings_of(_rows(spark, data_dir), catalog), catalog)
+    crowded = frames.find_crowded_logs(_rows(spark, data_dir))
+    return signals.align_signals(
+        readings_of(_rows(spark, data_dir), catalog), catalog, crowded_logs=crowded
+    )
 
 
 def resample_signals(spark: SparkSession, data_dir: str) -> DataFrame:

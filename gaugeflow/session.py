@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -91,6 +92,26 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with_partitioning(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpointed`, but later steps on the keys of the last shuffle need no new one.
+
+    Spark remembers those keys only of a plan that is not adaptive, so the session has adaptive
+    execution off during this call.
+    """
+    settings = rows.sparkSession.conf
+    adaptive = settings.get(ADAPTIVE_SETTING, None)
+    if adaptive == "false":
+        return checkpointed(rows)
+    settings.set(ADAPTIVE_SETTING, "false")
+    try:
+        return checkpointed(rows)
+    finally:
+        if adaptive is None:
+            settings.unset(ADAPTIVE_SETTING)
+        else:
+            settings.set(ADAPTIVE_SETTING, adaptive)
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table that is small by nature, and fail rather than cut it if it is not."""
     fetched = rows.limit(max_rows + 1).collect()

@@ -9,6 +9,7 @@ from gaugeflow import plans
 from gaugeflow.cli.queries import QUERIES
 from gaugeflow.plans.sql import statement
 from gaugeflow.session import default_settings
+from tests.building import AS_ON_A_CLUSTER
 from tests.comparing import assert_matches_sql
 
 RELATIONS = {file.stem for file in Path(plans.__file__).parent.rglob("*.sql")}
@@ -57,6 +58,32 @@ def test_plans_shuffle_decode_and_read_no_more_than_they_must(
     assert unread_column not in plan
 
 
+@pytest.mark.parametrize(
+    "name, shuffle_keys",
+    [
+        ("interpolate_gaps", ["log_id, block", "log_id, series", "log_id, block"]),
+    ],
+)
+def test_the_points_of_a_log_stay_in_their_blocks_of_time(
+    spark, small_data_dir, capsys, monkeypatch, name, shuffle_keys
+):
+    """The shuffles are listed in the order that they run, those before a checkpoint included."""
+    found = []
+
+    def note_shuffles(rows):
+        rows.explain()
+        plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+        found.extend(reversed(re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)))
+        return rows
+
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(note_shuffles(rows)))
+    with default_settings(spark, AS_ON_A_CLUSTER):
+        note_shuffles(QUERIES[name](spark, small_data_dir))
+    assert found == shuffle_keys
+
+
 @pytest.mark.parametrize("name", ["drop_repeated_frames", "merge_signal_table", "validate_uploads"])
 def test_generated_methods_are_small_enough_to_be_compiled(spark, data_dir, capsys, name):
     """The JVM only interprets a method of over 8,000 bytes, which slows a scan severalfold."""

@@ -3,10 +3,17 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from gaugeflow.plans import bus_logs, learning, orders
 from gaugeflow.plans.sql import statement
-from gaugeflow.session import default_settings, shared_folder, work_folder
+from gaugeflow.session import (
+    ADAPTIVE_SETTING,
+    checkpointed_with_partitioning,
+    default_settings,
+    shared_folder,
+    work_folder,
+)
 from tests.building import AS_ON_A_CLUSTER, lose_executor_data
 from tests.comparing import assert_matches_sql
 
@@ -24,12 +31,24 @@ def test_a_cluster_works_only_in_the_folder_that_it_names():
         shared_folder(cluster_session({}))
 
 
+@pytest.mark.parametrize("settings", [{}, {ADAPTIVE_SETTING: "true"}, {ADAPTIVE_SETTING: "false"}])
+def test_a_checkpoint_keeps_its_partitioning_and_the_session_its_settings(spark, capsys, settings):
+    with default_settings(spark, settings):
+        stored = checkpointed_with_partitioning(spark.range(9).repartition("id"))
+        with pytest.raises(PySparkException, match="unreadable"):
+            checkpointed_with_partitioning(stored.selectExpr("raise_error('unreadable')"))
+        assert spark.conf.get(ADAPTIVE_SETTING, None) == settings.get(ADAPTIVE_SETTING)
+        stored.groupBy("id").count().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "query",
     [
         orders.order_change_history,
         orders.merge_work_logs,
         bus_logs.diagnose_full_logs,
+        bus_logs.interpolate_gaps,
         learning.threshold_curve,
     ],
 )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gaugeflow.operators.alignment import align_series
-from gaugeflow.operators.resampling import Grid, LinkedPoints
+from gaugeflow.operators.resampling import Grid, LinkedPoints, first_points
 from gaugeflow.session import small_table
 from tests.building import at, rows_of
 
@@ -74,3 +74,38 @@ def test_alignment(points, block_ms):
         for ms in sorted(set().union(*series.values()))
     ]
     assert rows_of(align_series(points, range(3), block_ms)) == expected
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        {},
+        {"block_ms": 10},
+        {"block_ms": 10, "by_time": True},
+        {"block_ms": 10, "crowded_logs": [1, 9]},
+    ],
+)
+def test_first_points_of_null_repeated_and_no_rows(spark, options):
+    rows = [
+        *[(1, 0, 5, 2, 1.0)] * 2,
+        (1, 0, 5, 3, 2.0),
+        (1, 0, 5, None, 3.0),
+        (1, 0, -5, None, 4.0),
+        (1, 1, 5, 4, None),
+        (1, 1, 5, 5, 5.0),
+        (1, 1, None, 7, 6.0),
+        (1, 1, None, 6, 7.0),
+        (2, None, None, 0, 8.0),
+        (None, 0, 5, 1, 9.0),
+        (None, 0, 5, 0, 10.0),
+    ]
+    schema = "log_id bigint, series int, ms bigint, row_no bigint, value double"
+    assert rows_of(first_points(small_table(spark, [], schema), **options)) == []
+    assert rows_of(first_points(small_table(spark, rows, schema), **options).drop("block")) == [
+        (None, 0, 5, 10.0),
+        (1, 0, -5, None),
+        (1, 0, 5, 1.0),
+        (1, 1, None, 7.0),
+        (1, 1, 5, None),
+        (2, None, None, 8.0),
+    ]

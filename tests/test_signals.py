@@ -157,6 +157,23 @@ def test_indicators_cover_the_labels_of_the_whole_log(spark):
     ]
 
 
+def test_a_log_with_a_stuck_clock_is_found_and_aligned_like_any_other(spark):
+    stuck = [(1, n, TIME, "5", f"0x{9 - n:016x}") for n in range(5)]
+    sound = [(2, n, f"1970-01-01 00:0{n}:00", "5", f"0x{n:016x}") for n in range(5)]
+    without_time = [(3, n, None, "5", None) for n in range(5)]
+    without_log = [(None, *row[1:]) for row in stuck]
+    choice = (1, 5, "1970-01-01 00:02:00", "4", "0x01")
+    rows = table(spark, "can_frames", [*stuck, *sound, *sound, *without_time, *without_log, choice])
+    assert frames.find_crowded_logs(rows, max_rows=4) == [1]
+    for crowded in ([], [1]):
+        aligned = signals.align_signals(readings_of(rows, CATALOG), CATALOG, crowded_logs=crowded)
+        assert rows_of(aligned.drop("signal_name")) == [
+            (1, at(1), 9.0, False),
+            (1, at(120), 9.0, True),
+            *[(2, at(60 * n), n, False) for n in range(5)],
+        ]
+
+
 def test_a_catalog_does_not_depend_on_its_row_order(spark, data_dir):
     stored = read_table(spark, data_dir, "can_signals")
     reordered = stored.orderBy("signal_name")
