@@ -16,11 +16,13 @@ from gaugeflow.jobs.diagnosis import (
     Diagnoser,
     _bounded_groups,
     diagnose_and_archive,
+    diagnose_logs,
     retrain_fault_model,
 )
 from gaugeflow.learning.bundle import ModelBundle, Scaling
 from gaugeflow.learning.classifiers import FEATURE_LIST, ScaledClassifier
 from gaugeflow.operators.diagnosis import archive_entries
+from gaugeflow.operators.resampling import Grid
 from gaugeflow.operators.uploads import check_headers, header_columns, upload_rows
 from gaugeflow.plans.served import signal_catalog
 from gaugeflow.session import default_settings, small_table
@@ -127,6 +129,46 @@ def test_the_model_input_of_each_second(spark):
     ]
 
 
+@pytest.mark.parametrize("block_ms, crowded", [(700, []), (2000, [1]), (120_000, [])])
+def test_full_logs_with_null_repeated_and_no_rows(spark, tmp_path, monkeypatch, block_ms, crowded):
+    def row(log, row_no, second, frame, x):
+        return log, row_no, f"{at(second):%Y-%m-%d %H:%M:%S.%f}", str(frame), f"0x{x:02x}"
+
+    logged = [
+        *[row(1, 0, -1.5, 1, 10)] * 2,
+        row(1, 1, 9, 807, 5),
+        row(1, 2, 0, 807, 6),
+        row(1, 3, 2.5004, 1, 50),
+        row(1, 4, 2.5001, 1, 99),
+        row(1, 5, 3, 3, 1),
+        row(1, 6, 8, 1, 10),
+        (1, 7, None, "1", "0x01"),
+        (2, 0, None, None, None),
+        row(3, 0, 0, 1, 1),
+        row(3, 1, 90_000, 1, 2),
+        row(4, 0, 0, 807, 7),
+        row(None, 0, 0, 1, 1),
+        row(None, 1, 1, 1, 2),
+    ]
+    monkeypatch.setattr("gaugeflow.jobs.diagnosis.find_crowded_logs", lambda rows: crowded)
+    diagnoser = replace(VOLTS_ONLY, grid=Grid(block_ms=block_ms))
+    rows, no_rows = table(spark, "can_frames", logged), table(spark, "can_frames", [])
+    volts = {-1: 15.0, 0: 25.0, 1: 35.0, 2: 45.0, 3: 50.0}
+    assert rows_of(diagnoser.seconds(rows)) == [
+        (None, at(1), 2.0),
+        *[(1, at(second), value) for second, value in volts.items()],
+    ]
+    assert rows_of(diagnose_logs(rows, diagnoser, f"{tmp_path}/rows")) == [
+        (None, "too_short", None, None, None, None),
+        (1, "ok", 5, 5, pytest.approx(100), "ISO Fault"),
+        (2, "too_short", None, None, None, None),
+        (3, "too_long", None, None, None, None),
+        (4, "too_short", 7, None, None, None),
+    ]
+    assert rows_of(diagnoser.seconds(no_rows)) == []
+    assert rows_of(diagnose_logs(no_rows, diagnoser, f"{tmp_path}/none")) == []
+
+
 def test_verdicts_archive_and_malformed_rows(spark, tmp_path, monkeypatch):
     faulty = body((9, 807, 5), (0, 807, 6), (0.5, 1, 3), (1.5, 3, 0))
     bodies = [

@@ -18,6 +18,10 @@ CASES = {name: name for name in QUERIES if name in RELATIONS} | {
     "stream_window_word_count": "window_word_count",
 }
 UNSCALABLE_STEPS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+FRAME_SHUFFLES = [
+    "log_id, frame_id, word",
+    "log_id, (unix_millis(ts) - pmod(unix_millis(ts), 120000))",
+]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -62,6 +66,7 @@ def test_plans_shuffle_decode_and_read_no_more_than_they_must(
     "name, shuffle_keys",
     [
         ("interpolate_gaps", ["log_id, block", "log_id, series", "log_id, block"]),
+        ("fault_probability_series", [*FRAME_SHUFFLES, "log_id", "log_id, ms"]),
     ],
 )
 def test_the_points_of_a_log_stay_in_their_blocks_of_time(

@@ -165,6 +165,7 @@ def test_a_log_with_a_stuck_clock_is_found_and_aligned_like_any_other(spark):
     choice = (1, 5, "1970-01-01 00:02:00", "4", "0x01")
     rows = table(spark, "can_frames", [*stuck, *sound, *sound, *without_time, *without_log, choice])
     assert frames.find_crowded_logs(rows, max_rows=4) == [1]
+    assert frames.find_crowded_logs(frames.parse_frames(rows), max_rows=4) == [1]
     for crowded in ([], [1]):
         aligned = signals.align_signals(readings_of(rows, CATALOG), CATALOG, crowded_logs=crowded)
         assert rows_of(aligned.drop("signal_name")) == [
