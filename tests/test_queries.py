@@ -66,7 +66,8 @@ def test_plans_shuffle_decode_and_read_no_more_than_they_must(
     "name, shuffle_keys",
     [
         ("interpolate_gaps", ["log_id, block", "log_id, series", "log_id, block"]),
-        ("fault_probability_series", [*FRAME_SHUFFLES, "log_id", "log_id, ms"]),
+        ("fault_probability_series", [*FRAME_SHUFFLES, "log_id", "log_id, block"]),
+        ("diagnose_full_logs", [*FRAME_SHUFFLES, "log_id", "log_id, block", *["log_id"] * 3]),
     ],
 )
 def test_the_points_of_a_log_stay_in_their_blocks_of_time(

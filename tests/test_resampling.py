@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from gaugeflow.operators.alignment import align_series
-from gaugeflow.operators.resampling import Grid, LinkedPoints, first_points
+from gaugeflow.operators.diagnosis import features_per_second
+from gaugeflow.operators.resampling import Grid, LinkedPoints, first_points, with_block
 from gaugeflow.session import small_table
 from tests.building import at, rows_of
 
@@ -65,6 +66,17 @@ def test_resampling(points, step_ms, block_ms):
     assert rows_of(linked.overlong_logs()) == [(22, at(0), at(30.001))]
 
 
+@pytest.mark.parametrize("step_ms, block_ms", [(1000, 2500), (300, 100), (1000, 10**9)])
+def test_series_meet_in_their_blocks_with_the_same_values(points, step_ms, block_ms):
+    grid, features = Grid(step_ms, MAX_SPAN_MS, block_ms), ["a", "b", "c", "absent"]
+    plain = LinkedPoints.of(points, grid)
+    in_blocks = LinkedPoints.of(with_block(points, block_ms), grid)
+    assert rows_of(in_blocks.resample().drop("block")) == rows_of(plain.resample())
+    assert rows_of(features_per_second(in_blocks, features)) == rows_of(
+        features_per_second(plain, features)
+    )
+
+
 @pytest.mark.parametrize("block_ms", [700, 10**9])
 def test_alignment(points, block_ms):
     expected = [
