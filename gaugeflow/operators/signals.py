@@ -191,7 +191,10 @@ def one_hot(readings: DataFrame, catalog: SignalCatalog, block_ms: int = BLOCK_M
 
 
 def signal_points(
-    readings: DataFrame, block_ms: int | None = None, crowded_logs: Sequence[int] = ()
+    readings: DataFrame,
+    block_ms: int | None = None,
+    crowded_logs: Sequence[int] = (),
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Return the first reading per log, millisecond and signal, with ``signal_no`` as its series.
 
@@ -203,7 +206,7 @@ def signal_points(
     known = known_readings(readings).selectExpr(
         "log_id", "ms", "row_no", series, "signal_value AS value"
     )
-    return first_points(known, block_ms, crowded_logs, by_time=True)
+    return first_points(known, block_ms, crowded_logs, by_time=True, n_partitions=n_partitions)
 
 
 def align_signals(
@@ -218,7 +221,10 @@ def align_signals(
     stuck clock from making one large task. It never changes the result.
     """
     numeric = [number for number, signal in catalog.reading_signals.items() if not signal.is_choice]
-    aligned = align_series(signal_points(readings, block_ms, crowded_logs), numeric, block_ms)
+    # A task holds its readings twice, sorted by time and by series, so it gets half as many.
+    n_partitions = 2 * int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = signal_points(readings, block_ms, crowded_logs, n_partitions)
+    aligned = align_series(points, numeric, block_ms)
     return aligned.select(*_as_signals(catalog), "is_filled")
 
 

@@ -9,9 +9,10 @@ import pytest
 
 from gaugeflow.jobs.logs import readings_of
 from gaugeflow.operators import frames, signals
+from gaugeflow.session import default_settings
 from gaugeflow.sources.catalog import Signal, SignalCatalog
 from gaugeflow.sources.tables import read_table
-from tests.building import at, rows_of, table
+from tests.building import AS_ON_A_CLUSTER, at, rows_of, table
 
 SPARE_CODES = {-2: "Spare", 0: "Spare", 1: "On", 2: "3"}
 CATALOG = SignalCatalog(
@@ -166,6 +167,7 @@ def test_a_log_with_a_stuck_clock_is_found_and_aligned_like_any_other(spark):
     rows = table(spark, "can_frames", [*stuck, *sound, *sound, *without_time, *without_log, choice])
     assert frames.find_crowded_logs(rows, max_rows=4) == [1]
     assert frames.find_crowded_logs(frames.parse_frames(rows), max_rows=4) == [1]
+    assert rows_of(signals.align_signals(readings_of(rows.limit(0), CATALOG), CATALOG)) == []
     for crowded in ([], [1]):
         aligned = signals.align_signals(readings_of(rows, CATALOG), CATALOG, crowded_logs=crowded)
         assert rows_of(aligned.drop("signal_name")) == [
@@ -175,6 +177,13 @@ def test_a_log_with_a_stuck_clock_is_found_and_aligned_like_any_other(spark):
         ]
 
 
+def test_alignment_spreads_its_blocks_over_twice_the_usual_partitions(spark):
+    readings = readings_of(log_rows(spark, random_frames([1, 2], 20)), CATALOG)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with default_settings(spark, AS_ON_A_CLUSTER):
+        assert signals.align_signals(readings, CATALOG).rdd.getNumPartitions() == 2 * usual
+
+
 def test_a_catalog_does_not_depend_on_its_row_order(spark, data_dir):
     stored = read_table(spark, data_dir, "can_signals")
     reordered = stored.orderBy("signal_name")
